@@ -115,8 +115,8 @@ def review_key_profile(review_lines: DataFrame) -> DataFrame:
     is_object = F.col("json_type") == "object"
     levels, n_nested = [], 1
     while n_nested:
-        members = F.explode(json_text.parse(F.col("value"), "map<string, string>")).alias("key", "member")
-        opened = to_open.select("*", members).select(
+        members = last_per_key(F.map_entries(json_text.parse(F.col("value"), "map<string, string>")))
+        opened = to_open.select("*", F.inline(members).alias("key", "member")).select(
             "shape",
             "count",
             F.concat_ws(".", "key_path", "key").alias("key_path"),

@@ -7,7 +7,7 @@ Null says that the page lacks the field's container; an empty text or list says
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmill.functions.lists import after
+from shelfmill.functions.lists import last_per_key
 from shelfmill.functions.numbers import FREE
 from shelfmill.functions.text import strip
 from shelfmill.operators.extraction import Finder, Rule, tidy
@@ -125,8 +125,7 @@ def user_review(find: Finder) -> Column:
     keys = F.array_append(find(metas.attr("itemprop")), "status")
     values = F.array_append(find(metas.attr("content")), strip(find(RATING_STATUS.text())))
     entries = F.zip_with(keys, values, lambda key, value: F.struct(key.alias("key"), value.alias("value")))
-    last_entries = F.filter(entries, lambda entry, pos: ~F.array_contains(after(keys, pos), entry["key"]))
-    return F.when(F.forall(F.concat(keys, values), F.isnotnull), F.map_from_entries(last_entries))
+    return F.when(F.forall(F.concat(keys, values), F.isnotnull), F.map_from_entries(last_per_key(entries)))
 
 
 def genres(find: Finder) -> Column:

@@ -1,8 +1,9 @@
-"""The catalog's list fields as sets."""
+"""Lists of names, ids and key-value entries."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmill.functions.binding import let
 from shelfmill.functions.numbers import parse_id
 
 
@@ -19,3 +20,13 @@ def valid_ids(texts: Column | str) -> Column:
 def after(items: Column | str, position: Column) -> Column:
     """The elements that follow a zero-based position."""
     return F.slice(items, position + 2, F.size(items))
+
+
+def last_per_key(entries: Column) -> Column:
+    """Of entries with ``key`` and ``value``, those whose key does not come again."""
+    return let(
+        entries,
+        lambda bound: F.filter(
+            bound, lambda entry, pos: ~F.array_contains(after(bound["key"], pos), entry["key"])
+        ),
+    )
