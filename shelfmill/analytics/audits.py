@@ -9,12 +9,19 @@ from shelfmill.crawl import listings
 from shelfmill.crawl.review_lines import parse_review_lines
 from shelfmill.crawl.tags import newest_tag_array, unpack_tags
 from shelfmill.functions import json_text
+from shelfmill.functions.dates import hour_of
+from shelfmill.functions.lists import last_per_key
 from shelfmill.functions.numbers import parse_count, parse_id, parse_price
 from shelfmill.functions.text import name_key
 from shelfmill.operators.frames import lookup
+from shelfmill.operators.sequences import with_previous
 from shelfmill.schemas import SUMMARY_NUMBERS
 from shelfmill.scratch import materialize, materialize_measuring
 
+# The fields whose changes are worth a row. Review counts change at every visit, and HTML is too long.
+TRACKED_VALUES = ("name", "type", "required_age", "price_overview.original_price", "release_date")
+TRACKED_LISTS = ("dlc_list", "developers", "publishers", "genres", "user_tags")
+
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -44,6 +51,34 @@ def tag_snapshot_changes(old_tags: DataFrame, tag_responses: DataFrame, catalog:
     return changes.join(affected, "tagid", "left").fillna({"n_apps": 0})
 
 
+def field_changes(app_contents: DataFrame) -> DataFrame:
+    """One row per value that a field has at a visit and not at the app's visit before, or the reverse.
+
+    Every field is taken as the set of its non-null values, so a new name is one ``removed`` and one
+    ``added`` row, and a list that is merely reordered has not changed.
+    """
+    fields = {path.rpartition(".")[2]: F.array(path) for path in TRACKED_VALUES}
+    fields |= {name: F.coalesce(name, F.array()) for name in TRACKED_LISTS}
+    shown = F.array(*(F.array_compact(values) for values in fields.values()))
+    visits = app_contents.select("appid", "crawled_at", shown).toDF("appid", "seen_at", "shown").distinct()
+    before = F.col("previous.shown")[F.col("pos")]
+    return (
+        with_previous(visits, ["appid"], ["seen_at"], hour_of("seen_at"), ["seen_at", "shown"])
+        .where(F.col("shown") != F.col("previous.shown"))
+        .select("*", F.posexplode("shown").alias("pos", "now"))
+        .select(
+            "appid",
+            "seen_at",
+            F.col("previous.seen_at").alias("previous_at"),
+            F.lit(list(fields))[F.col("pos")].alias("field"),
+            F.array_except("now", before).alias("added"),
+            F.array_except(before, "now").alias("removed"),
+        )
+        .unpivot(["appid", "seen_at", "previous_at", "field"], ["added", "removed"], "change", "value")
+        .withColumn("value", F.explode("value"))
+    )
+
+
 def schema_fit(app_contents: DataFrame) -> DataFrame:
     """Per numeric field, over all visits: how many values are null, fit the declared type or are lost."""
     fields = {

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmill.operators.frames import matching, not_matching
+
 LISTED, DONE, REVIEWED = "all", "done", "reviewed"
 
 # Each stage's work list and finished list.
@@ -16,12 +18,12 @@ def manifest_ids(manifests: DataFrame, manifest: str) -> DataFrame:
 
 def without_apps(rows: DataFrame, apps: DataFrame) -> DataFrame:
     """The rows whose ``appid`` is not among ``apps``. Unlike with a set difference, repeats stay."""
-    return rows.join(apps.select("appid"), "appid", "left_anti")
+    return not_matching(rows, apps, ["appid"])
 
 
 def only_apps(rows: DataFrame, apps: DataFrame) -> DataFrame:
     """The rows whose ``appid`` is among ``apps``."""
-    return rows.join(apps.select("appid"), "appid", "left_semi")
+    return matching(rows, apps, ["appid"])
 
 
 def pending_apps(manifests: DataFrame, stage: str) -> DataFrame:

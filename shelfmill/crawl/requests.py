@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.crawl import review_walks
+from shelfmill.crawl import listings, review_walks
 from shelfmill.crawl.catalog import build_catalog
 from shelfmill.crawl.ledgers import only_apps
 from shelfmill.crawl.review_walks import DEFAULT_POLICY, FIRST_CURSOR, ReviewPolicy
 from shelfmill.functions.urls import percent_encode
+from shelfmill.operators.frames import count_off, lookup
+from shelfmill.operators.ranking import first_per_group
 
 STORE_URL = "https://store.example"
 LISTING_PAGE_SIZE = 5000
@@ -33,20 +35,60 @@ def reviews_url(cursor: Column, base_url: str = STORE_URL) -> Column:
     return F.format_string(REVIEWS_URL, F.lit(base_url), "appid", percent_encode(cursor))
 
 
+def _with_listing_query(pages: DataFrame, page_size: int) -> DataFrame:
+    query = F.format_string(LISTING_QUERY, "start_at", F.lit(page_size), "tagid")
+    start = F.col("page_no").cast("bigint") * page_size
+    numbered = pages.withColumns({"page_no": F.col("page_no").cast("int"), "start_at": start})
+    return numbered.withColumn("query_string", query)
+
+
 def listing_requests(tags: DataFrame, responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) -> DataFrame:
     """For each tag as many page requests as its longest earlier walk logged, and at least one."""
     longest_walks = (
-        responses.groupBy("tagid", "run_id")
+        responses.groupBy(listings.WALK)
         .agg(F.count_distinct("page_no").alias("n_pages"))
         .groupBy("tagid")
-        .agg(F.max("n_pages").cast("int").alias("n_pages"))
+        .agg(F.max("n_pages").alias("n_pages"))
     )
-    page_numbers = F.sequence(F.lit(0), F.coalesce("n_pages", F.lit(1)) - 1)
+    pages = count_off(tags.join(longest_walks, "tagid", "left"), F.coalesce("n_pages", F.lit(1)), "page_no")
+    return _with_listing_query(pages.select("tagid", "page_no"), page_size)
+
+
+def listing_retries(responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) -> DataFrame:
+    """The requests that would complete each tag's walk in its highest run.
+
+    A walk skips what it cannot fetch, and those apps stay unknown. ``reason`` is ``failed`` or ``missing``
+    for a page before the end, and ``unfinished`` for the next page of a walk that has no end yet.
+    """
+    responses = responses.where(F.col("page_no") >= 0)
+    walks = first_per_group(listings.walk_status(responses), ["tagid"], F.desc("run_id"))
+    n_covered = F.col("n_kept") + F.col("n_failed") + F.col("n_missing")
+    n_wanted = F.coalesce("end_page", n_covered + 1)
+    wanted = count_off(walks.where(~F.col("complete")), n_wanted, "page_no")
+    is_good = F.col("appids").isNotNull().alias("is_good")
+    logged = listings.parse_listings(responses).select(*listings.REQUEST, is_good).distinct()
+    reason = (
+        F.when(F.col("page_no") == n_covered, "unfinished")
+        .when(F.col("is_good").isNull(), "missing")
+        .when(~F.col("is_good"), "failed")
+    )
+    gaps = wanted.join(logged, listings.REQUEST, "left").select(*listings.REQUEST, reason.alias("reason"))
+    return _with_listing_query(gaps.dropna(), page_size)
+
+
+def refresh_requests(catalog: DataFrame, reviews: DataFrame, base_url: str = STORE_URL) -> DataFrame:
+    """A page request for each app that was reviewed after its last visit, or that was never visited.
+
+    A done app is otherwise never fetched again. ``n_new_reviews`` says how urgent the visit is.
+    """
+    visits = catalog.select("appid", F.col("crawled_at").alias("last_visit_at"))
+    is_new = F.coalesce(F.col("created_at") > F.col("last_visit_at"), F.lit(True))
     return (
-        tags.join(longest_walks, "tagid", "left")
-        .select("tagid", F.explode(page_numbers).alias("page_no"))
-        .withColumn("start_at", F.col("page_no").cast("bigint") * page_size)
-        .withColumn("query_string", F.format_string(LISTING_QUERY, "start_at", F.lit(page_size), "tagid"))
+        lookup(reviews, visits, ["appid"], "left")
+        .where(is_new)
+        .groupBy("appid", "last_visit_at")
+        .agg(F.count("*").alias("n_new_reviews"))
+        .select("appid", page_url(base_url).alias("url"), "last_visit_at", "n_new_reviews")
     )
 
 

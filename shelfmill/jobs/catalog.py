@@ -20,6 +20,12 @@ def extract_responses(page_responses: DataFrame) -> DataFrame:
     return materialize(catalog.build_catalog(pages, ["appid", "attempt", "crawled_at"]))
 
 
+def rejected_pages(lake: Lake) -> KeyedTable:
+    """Every fetched page that a run of ``catalog_pages`` has rejected, once."""
+    schema = "appid bigint, attempt int, crawled_at timestamp_ntz, reject_reason string"
+    return lake.keyed_table("rejects", "store_pages", ["appid", "attempt"], schema)
+
+
 def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> None:
     """Append a raw record for each of the apps that is not done and has an accepted page.
 
@@ -28,7 +34,7 @@ def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> Non
     """
     journal = lake.catalog_journal
     outcomes = extract_responses(only_apps(page_responses, without_apps(apps, journal.finished_ids())))
-    lake.report(catalog.rejected(outcomes), "store_pages", f"batch={journal.next_batch_number()}")
+    rejected_pages(lake).upsert(catalog.rejected(outcomes))
     journal.append(catalog.first_accepted(outcomes), catalog.record_line("crawled_at", "attempt"))
 
 
@@ -81,7 +87,7 @@ def current_records(lake: Lake) -> KeyedTable:
 def merge_records(lake: Lake, records: DataFrame) -> None:
     """Merge records, one per app, into the current table. Only a later visit replaces a stored one."""
     table = current_records(lake)
-    stored = only_apps(table.read(), records).select("appid", F.col("crawled_at").alias("stored_at"))
+    stored = table.read(among=records.select("appid")).select("appid", F.col("crawled_at").alias("stored_at"))
     is_newer = F.coalesce(F.col("crawled_at") > F.col("stored_at"), F.lit(True))
     table.upsert(records.join(stored, "appid", "left").where(is_newer))
 

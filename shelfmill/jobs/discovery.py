@@ -1,9 +1,6 @@
 """App discovery: from tag and listing responses to the manifest of app ids."""
 
-import json
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.crawl import listings
@@ -12,33 +9,20 @@ from shelfmill.functions import json_text
 from shelfmill.lake import APP_IDS, TAG_SNAPSHOT, Lake
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
-from shelfmill.sinks.files import write_files, write_id_manifest
+from shelfmill.sinks.files import write_id_manifest
 from shelfmill.sinks.keyed_table import KeyedTable
+from shelfmill.sinks.landing import listing_file, write_listing_pages, write_tags
 from shelfmill.sources.folders import with_file_text
 
 LISTING_PAGE = ["tagid", "page_no"]
 
 
-def _without_escapes(text: Column) -> Column:
-    """JSON text with all non-ASCII characters written out; Spark escapes those beyond 16 bits."""
-
-    @F.arrow_udf("string")
-    def respell(texts: pa.Array) -> pa.Array:
-        respelled = (json.dumps(json.loads(value), ensure_ascii=False) for value in texts.to_pylist())
-        return pa.array([value.encode(errors="backslashreplace") for value in respelled], texts.type)
-
-    return respell(text)
-
-
 def snapshot_tags(lake: Lake, tag_responses: DataFrame) -> DataFrame:
     """Replace the tag snapshot with the newest usable response, and return the snapshot as stored.
 
     Without a usable response the old snapshot, if there is one, stays.
     """
-    snapshot = newest_tag_array(tag_responses).select(
-        F.lit(TAG_SNAPSHOT).alias("path"), _without_escapes(F.col("tags")).alias("text")
-    )
-    write_files(snapshot, lake.path("raw", "tags"))
+    write_tags(newest_tag_array(tag_responses), lake.path("raw", "tags", TAG_SNAPSHOT))
     return lake.read("raw", "tags")
 
 
@@ -47,10 +31,6 @@ def _landing_index(lake: Lake) -> KeyedTable:
     return lake.keyed_table("processed", "landed_listings", LISTING_PAGE, schema)
 
 
-def _page_file() -> Column:
-    return F.format_string("%d/query_%d.json", *LISTING_PAGE).alias("path")
-
-
 def land_listings(lake: Lake, tags: DataFrame, responses: DataFrame) -> DataFrame:
     """Land one id file per kept page of the tags' walks, and return the kept pages of all runs.
 
@@ -68,16 +48,17 @@ def land_listings(lake: Lake, tags: DataFrame, responses: DataFrame) -> DataFram
     is_newer = F.coalesce(F.col("run_id") > F.col("landed_run_id"), F.lit(True))
     newest = first_per_group(kept, LISTING_PAGE, F.desc("run_id"))
     to_land = newest.join(landed, LISTING_PAGE, "left").where(is_newer)
-    id_array = json_text.parse(F.col("body"), "appids string")["appids"]
-    write_files(to_land.select(_page_file(), id_array.alias("text")), lake.path("raw", "appids"))
+    write_listing_pages(to_land, lake.path("raw", "appids"))
     index.upsert(to_land)
     return kept
 
 
 def landed_listings(lake: Lake) -> DataFrame:
     """Each landed page, with the run that wrote it and the ``appids`` in its file."""
-    files = with_file_text(_landing_index(lake).read().select("*", _page_file()), lake.path("raw", "appids"))
-    return files.select(*LISTING_PAGE, "run_id", json_text.parse(F.col("text"), "array<string>").alias("appids"))
+    pages = _landing_index(lake).read().select("*", listing_file())
+    files = with_file_text(pages, lake.path("raw", "appids"))
+    appids = json_text.parse(F.col("text"), "array<string>")
+    return files.select(*LISTING_PAGE, "run_id", appids.alias("appids"))
 
 
 def _publish_manifest(lake: Lake, apps: DataFrame) -> DataFrame:
@@ -91,12 +72,11 @@ def unite_landed_ids(lake: Lake) -> DataFrame:
 
     Returns each id with the numbers of tags and files that hold it. Unreadable files are reported.
     """
-    ids = F.array_distinct(json_text.id_texts(F.col("text")))
-    files = materialize(lake.read("raw", "appids").select("path", "tag", ids.alias("ids")))
-    unreadable = files.where(F.col("ids").isNull())
+    files = materialize(lake.read("raw", "appids"))
+    unreadable = files.where(F.col("appids").isNull())
     lake.report(unreadable.select("path", F.lit("not_one_json_array").alias("reason")), "listing_files")
     apps = (
-        files.select("tag", F.explode("ids").alias("appid"))
+        files.select("tag", F.explode(F.array_distinct("appids")).alias("appid"))
         .groupBy("appid")
         .agg(F.count_distinct("tag").alias("n_tags"), F.count("*").alias("n_files"))
     )

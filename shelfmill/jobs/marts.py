@@ -46,8 +46,8 @@ def build_bridge_tables(lake: Lake, catalog: DataFrame, tags: DataFrame) -> Data
         .join(tag_ids, (F.col("role") == "tag") & (name_key(F.col("name")) == F.col("spelling")), "left")
         .select(name_id, "name", "n_apps", "tagid", "role")
     )
-    dimensions = lake.publish(names, "dimensions", ["role"])
-    bridges = lake.publish(mentions.select("appid", name_id, "pos", "role"), "bridges", ["role"])
+    dimensions = lake.publish(names, "dimensions", partition_by="role")
+    bridges = lake.publish(mentions.select("appid", name_id, "pos", "role"), "bridges", partition_by="role")
     joined = lookup(bridges, dimensions, ["role", "name_id"])
     return joined.select("appid", "role", "name", "pos", "n_apps", "tagid")
 

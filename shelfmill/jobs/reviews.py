@@ -91,7 +91,7 @@ def merge_reviews(lake: Lake, fetches: DataFrame) -> None:
         F.col("fetched_at").alias("last_fetched_at"),
     )
     merged = (
-        incoming.unionByName(table.read().join(incoming, "review_id", "left_semi"))
+        incoming.unionByName(table.read(among=incoming.select("review_id")))
         .groupBy("review_id")
         .agg(
             F.max_by(F.struct(*_VERSIONED_COLUMNS), "last_fetched_at").alias("latest"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfmill import schemas
 from shelfmill.crawl.review_lines import parse_review_lines
 from shelfmill.scratch import scratch_folder
+from shelfmill.sinks.files import write_table
 from shelfmill.sinks.journal import Journal
 from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sources import landed
@@ -73,15 +74,15 @@ class Lake:
                 return self.spark.read.parquet(path)
         raise KeyError(f"no dataset {dataset!r} is registered in zone {zone!r}")
 
-    def publish(self, rows: DataFrame, dataset: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, rows: DataFrame, dataset: str, partition_by: str | None = None) -> DataFrame:
         """Replace a table of the transformed zone and return it as stored."""
         path = self.path("transformed", dataset)
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        write_table(rows, path, partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def report(self, rows: DataFrame, name: str, *parts: str) -> None:
         """Replace a job's report of the input that it could not use."""
-        rows.write.mode("overwrite").parquet(self.path("rejects", name, *parts))
+        write_table(rows, self.path("rejects", name, *parts))
 
     def keyed_table(self, zone: str, dataset: str, keys: Sequence[str], schema: str) -> KeyedTable:
         """A dataset that is kept current by upserts."""

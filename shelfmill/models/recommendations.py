@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.analytics.networks import shared_fans
-from shelfmill.operators.frames import lookup
+from shelfmill.operators.frames import count_off, lookup
 from shelfmill.operators.ranking import top_per_group, with_position
 from shelfmill.scratch import materialize_measuring
 
@@ -35,12 +35,12 @@ def recommend_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
 
     # An author with n reviews finds k new apps among the n + k most popular, if there are that many.
     chart = with_position(likes.groupBy("appid").count(), F.desc("count"), "appid")
-    positions = (
+    authors = (
         verdicts.groupBy("author_id")
         .agg(F.count("*").alias("n_reviewed"), F.bool_or("liked").alias("likes_any"))
         .where("likes_any")
-        .select("author_id", F.explode(F.sequence(F.lit(1), F.col("n_reviewed") + k)).alias("position"))
     )
+    positions = count_off(authors, F.col("n_reviewed") + k, "position")
     by_popularity = lookup(positions, chart, ["position"]).select(
         "author_id", "appid", F.try_divide("count", F.lit(n_likes))
     )

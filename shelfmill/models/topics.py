@@ -1,71 +1,83 @@
-"""What reviews talk about, by latent Dirichlet allocation."""
+"""What reviews talk about, by latent Dirichlet allocation.
+
+Single reviews are too short to show a topic, so an app's reviews with one verdict are pooled into one
+document. That is a count per term, and leaves the model a few vectors per app to pass over.
+"""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.text import words
 from shelfmill.models.training import SEED
-from shelfmill.operators.frames import empty_frame
-from shelfmill.scratch import materialize, materialize_measuring
+from shelfmill.operators.frames import empty_frame, total
+from shelfmill.scratch import materialize
 
-VOCABULARY_SIZE = 10_000
+VOCABULARY_SIZE = 5000
 LABEL_TERMS = 8
 
-_RESULT = """
-    appid bigint, topic int, top_terms string, n_positive bigint, n_negative bigint,
-    topic_share double, praised_share double, criticised_share double"""
+# A term that the reviews of more than this share of the apps use says nothing about any of them.
+MAX_APP_SHARE = 0.3
 
+_RESULT = "appid bigint, topic int, top_terms string, praised_share double, criticised_share double"
 
-def _vocabulary(documents: DataFrame, n_documents: int) -> list[str]:
-    """The commonest terms that can mark a topic: no stop words, and none that is in half of all reviews."""
-    term = F.col("term")
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    terms = (
-        documents.select(F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy(term)
-        .count()
-        .where((F.length(term) > 2) & ~term.isin(stop_words))
-        .where(F.col("count").between(max(2, n_documents / 1000), max(2, n_documents / 2)))
+
+def _vocabulary(uses: DataFrame) -> list[str]:
+    """The most widespread terms that can mark a topic: used for several apps, but not for most."""
+    n_apps = F.col("n_apps")
+    most_apps = F.greatest(MAX_APP_SHARE * total(uses, F.count_distinct("appid")), F.lit(100))
+    terms = uses.groupBy("term").agg(F.count_distinct("appid").alias("n_apps")).where(n_apps <= most_apps)
+    return [row["term"] for row in terms.orderBy(n_apps.desc(), "term").take(VOCABULARY_SIZE)]
+
+
+def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Per app and verdict, the counts of the vocabulary's terms as the vector ``features``."""
+    spark, size = uses.sparkSession, len(vocabulary)
+    slots = spark.createDataFrame(list(enumerate(vocabulary)), "slot int, term string")
+    as_vector = F.udf(lambda slots, counts: SparseVector(size, slots, counts), VectorUDT(), useArrow=False)
+    return materialize(
+        uses.join(F.broadcast(slots), "term")
+        .repartition(spark.sparkContext.defaultParallelism, "appid")
+        .groupBy("appid", "voted_up")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("entries"))
+        .select("appid", "voted_up", as_vector("entries.slot", "entries.count").alias("features"))
     )
-    return [row["term"] for row in terms.orderBy(F.desc("count"), term).take(VOCABULARY_SIZE)]
 
 
 def topic_mix(reviews: DataFrame, n_topics: int = 12, passes: int = 8) -> DataFrame:
     """One row per app and topic of its English reviews; ``top_terms`` says what the topic is about.
 
-    ``topic_share`` is the topic's mean weight in the app's reviews, ``praised_share`` that in its positive
-    and ``criticised_share`` that in its negative ones. Each sums to 1 over an app's topics, or is null if
-    the app has no such review with a known term.
+    ``praised_share`` is the topic's weight in the app's positive reviews and ``criticised_share`` that in
+    its negative ones. Each sums to 1 over an app's topics, or is null if no such review has a known term.
     """
-    texts = reviews.where(F.col("review").isNotNull())
-    documents, n_documents = materialize_measuring(
-        texts.select("appid", "voted_up", words(F.col("review")).alias("terms")), F.count("*")
+    term, stop_words = F.col("term"), StopWordsRemover.loadDefaultStopWords("english")
+    uses = materialize(
+        reviews.select("appid", "voted_up", F.explode(words(F.col("review"))).alias("term"))
+        .where(F.col("voted_up").isNotNull() & (F.length(term) > 2) & ~term.isin(stop_words))
+        .groupBy("appid", "voted_up", term)
+        .count()
     )
-    vocabulary = _vocabulary(documents, n_documents)
+    vocabulary = _vocabulary(uses)
     if not vocabulary:
         return empty_frame(reviews.sparkSession, _RESULT)
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    counts = materialize(vectorizer.transform(documents).drop("terms"))
+    documents = _documents(uses, vocabulary)
     allocation = LDA(k=n_topics, maxIter=passes, seed=SEED, subsamplingRate=1.0, learningOffset=0.01)
-    model = allocation.fit(counts)
-    described = model.describeTopics(LABEL_TERMS).orderBy("topic").collect()
+    model = allocation.fit(documents)
+    described = sorted(model.describeTopics(LABEL_TERMS).collect())
     labels = F.lit([", ".join(vocabulary[index] for index in row["termIndices"]) for row in described])
 
-    mixes = model.transform(counts).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    is_up, weight = F.col("voted_up"), F.nullifzero("weight")
+    mixes = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    is_up, weight = F.col("voted_up"), F.col("weight")
     return (
         mixes.select("appid", "voted_up", F.posexplode("mix").alias("topic", "weight"))
         .groupBy("appid", "topic")
         .agg(
             labels[F.col("topic")].alias("top_terms"),
-            F.count_if(is_up).alias("n_positive"),
-            F.count_if(~is_up).alias("n_negative"),
-            F.avg(weight).alias("topic_share"),
-            F.avg(F.when(is_up, weight)).alias("praised_share"),
-            F.avg(F.when(~is_up, weight)).alias("criticised_share"),
+            F.max(F.when(is_up, weight)).alias("praised_share"),
+            F.max(F.when(~is_up, weight)).alias("criticised_share"),
         )
     )

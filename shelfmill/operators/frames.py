@@ -13,6 +13,15 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
 
 
+def to_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of heavy work per row, deal out a scan that is too small to give every core a split.
+
+    Larger scans are never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns such that each is computed once per row.
 
@@ -37,3 +46,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     """
     route = F.hash(*on).alias("_route")
     return rows.select("*", route).join(table.select("*", route), [*on, "_route"], how).drop("_route")
+
+
+def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. A key may be very frequent on either side."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. A key may be very frequent on either side."""
+    return lookup(rows, others.select(*on).distinct(), on, "left_anti")
+
+
+def count_off(rows: DataFrame, count: Column, name: str, chunk: int = 4096) -> DataFrame:
+    """Repeat each row ``count`` times, numbered from 0 in a new column. Long runs are shared among tasks."""
+    starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
+    chunks = rows.where(count > 0).withColumn(name, starts)
+    chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return chunks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + chunk, count) - 1)))

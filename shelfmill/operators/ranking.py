@@ -37,12 +37,12 @@ def latest_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``position``, each row's place from 1 in a total order, without sorting in a single task."""
+    """Add ``position``, each row's place from 0 in a total order, without sorting in a single task."""
     origin = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(origin))
     shifts, passed = {0: 0}, 0
     for number, first_id, size in sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
-        shifts[number] = passed + 1 - first_id
+        shifts[number] = passed - first_id
         passed += size
     shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("_range")]
     return ranges.select(*rows.columns, (F.col("_id") + shift).alias("position"))

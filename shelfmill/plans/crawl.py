@@ -6,7 +6,7 @@ from shelfmill.analytics import audits, estimates
 from shelfmill.crawl import health, ledgers, listings, requests, review_walks
 from shelfmill.jobs.marts import store_walk_sketches
 from shelfmill.lake import Lake
-from shelfmill.plans.views import read_catalog
+from shelfmill.plans.views import read_catalog, read_reviews
 from shelfmill.sources.tables import read_table
 
 
@@ -21,6 +21,16 @@ def plan_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.listing_requests(tags, read_table(spark, data_dir, "listing_responses"))
 
 
+def plan_listing_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the listing pages that each tag's last walk lost or never reached."""
+    return requests.listing_retries(read_table(spark, data_dir, "listing_responses"))
+
+
+def plan_catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the store pages to fetch again because their apps were reviewed since the last visit."""
+    return requests.refresh_requests(read_catalog(spark, data_dir), read_reviews(spark, data_dir))
+
+
 def plan_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the store pages that are still to be fetched, retries included."""
     pending = ledgers.pending_apps(read_table(spark, data_dir, "id_manifests"), "catalog")
@@ -92,6 +102,11 @@ def listing_tag_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def catalog_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that each app's page gained and lost from one visit to the next."""
+    return audits.field_changes(read_table(spark, data_dir, "app_contents"))
+
+
 def schema_fit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many raw catalog values the declared numeric types would lose."""
     return audits.schema_fit(read_table(spark, data_dir, "app_contents"))

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.crawl.ledgers import DONE, LISTED, manifest_ids, pending_apps
 from shelfmill.crawl.review_lines import review_text
 from shelfmill.lake import Lake
-from shelfmill.plans.views import read_catalog
 from shelfmill.scratch import scratch_folder
-from shelfmill.sources.tables import read_table
+from shelfmill.streaming.assembly import assemble
 from shelfmill.streaming.base import Landing, Stream
 from shelfmill.streaming.ingest import CatalogIngest, ReviewCollection
 from shelfmill.streaming.monitors import CrawlHealth, ListingToPageLag, NewAppIds
@@ -16,22 +14,20 @@ from shelfmill.streaming.replay import replay
 from shelfmill.streaming.reviews import DailyReviews, VerdictFlips
 
 
-def _backfill(spark: SparkSession, data_dir: str, stream: type[Stream], *side_tables: DataFrame) -> DataFrame:
+def _backfill(spark: SparkSession, data_dir: str, kind: type[Stream]) -> DataFrame:
     landing = Landing(scratch_folder(spark, "landing"))
-    return replay(stream(Lake.scratch(spark), landing, *side_tables), data_dir)
+    return replay(assemble(kind, Lake.scratch(spark), landing, data_dir), data_dir)
 
 
 def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog store pages as they land, picking up retries of failed pages."""
-    done = manifest_ids(read_table(spark, data_dir, "id_manifests"), DONE)
-    records = _backfill(spark, data_dir, CatalogIngest, done)
+    records = _backfill(spark, data_dir, CatalogIngest)
     return records.select("appid", "attempt", "name", "type", "dlc_list", "price_overview.original_price")
 
 
 def stream_review_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish each app's review collection as its pages land."""
-    pending = pending_apps(read_table(spark, data_dir, "id_manifests"), "reviews")
-    return _backfill(spark, data_dir, ReviewCollection, pending).select(
+    return _backfill(spark, data_dir, ReviewCollection).select(
         "appid",
         "outcome",
         F.size("reviews").alias("n_reviews"),
@@ -41,8 +37,7 @@ def stream_review_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a feed of new app ids with their first sighting."""
-    known = manifest_ids(read_table(spark, data_dir, "id_manifests"), LISTED)
-    return _backfill(spark, data_dir, NewAppIds, known)
+    return _backfill(spark, data_dir, NewAppIds)
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +52,7 @@ def stream_listing_to_page_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily review counts per app right while reviews arrive, repeat and get edited."""
-    return _backfill(spark, data_dir, DailyReviews, read_catalog(spark, data_dir))
+    return _backfill(spark, data_dir, DailyReviews)
 
 
 def stream_verdict_flips(spark: SparkSession, data_dir: str) -> DataFrame:

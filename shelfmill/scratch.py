@@ -5,10 +5,17 @@ A written table outlives any executor, cuts the lineage of a loop, and tells the
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfmill import storage
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,7 +31,22 @@ def _scratch_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{_scratch_root(spark)}/shelfmill-{application}/{label}-{uuid.uuid4().hex}"
+    folder = f"{_scratch_root(spark)}/shelfmill-{application}/{label}-{uuid.uuid4().hex}"
+    if cleanup := _cleanup.get():
+        system, own_folder = storage.locate(spark, folder)
+        cleanup.callback(system.delete, own_folder, True)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that are made within the block, and only those, when it ends.
+
+    Outside such a block they stay, because a returned DataFrame may still read them.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Text output. Line files are folders of parts, so that all tasks write at once."""
+"""File output. Line files and tables are folders of parts, so that all tasks write at once."""
 
 import uuid
 from collections.abc import Iterator
@@ -44,14 +44,24 @@ def write_files(files: DataFrame, root: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def write_lines(rows: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
-    """Write one line of text per row."""
-    rows.select(line).write.mode(mode).text(path)
+def write_lines(rows: DataFrame, line: Column, path: str, append: bool = False) -> None:
+    """Write one line of text per row, in place of the lines at ``path`` or after them."""
+    if append:
+        rows.select(line).write.mode("append").text(path)
+        return
+    with storage.replacing(rows.sparkSession, path) as target:
+        rows.select(line).write.text(target)
 
 
-def write_id_manifest(ids: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_id_manifest(ids: DataFrame, path: str, append: bool = False) -> None:
     """Write each row's ``appid`` on a line of its own."""
-    write_lines(ids, F.col("appid").cast("string"), path, mode)
+    write_lines(ids, F.col("appid").cast("string"), path, append)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows as Parquet, in place of the table at ``path``."""
+    with storage.replacing(rows.sparkSession, path) as target:
+        rows.write.parquet(target, partitionBy=partition_by)
 
 
 def restore_files(bucket_files: DataFrame, root: str, folder: str) -> None:

@@ -32,21 +32,22 @@ class Journal:
         self._record_open_batches()
         return read_id_manifest(self.spark, self.ledger_path).select(F.col("appid").try_cast("bigint"))
 
-    def next_batch_number(self) -> int:
-        """The number that the next appended batch gets."""
-        taken = self._batches(self.data_path) + self._batches(self.ledger_path)
-        return max((int(_BATCH.fullmatch(name)[1]) for name in taken), default=0) + 1
-
     def append(self, apps: DataFrame, line: Column) -> None:
         """Store one JSON line per app and record the apps. Without apps, nothing is written."""
         if apps.isEmpty():
             return
-        write_lines(apps, line, f"{self.data_path}/batch-{self.next_batch_number():06d}", "errorifexists")
+        taken = self._batches(self.data_path) + self._batches(self.ledger_path)
+        number = max((int(_BATCH.fullmatch(name)[1]) for name in taken), default=0) + 1
+        write_lines(apps, line, f"{self.data_path}/batch-{number:06d}", append=True)
         self._record_open_batches()
 
     def adopt(self, ids: DataFrame) -> None:
         """Record apps as finished whose lines an earlier system holds."""
-        write_id_manifest(ids, f"{self.ledger_path}/adopted", mode="append")
+        self._record(ids, "adopted")
+
+    def _record(self, ids: DataFrame, part: str) -> None:
+        storage.turn_file_into_folder(self.spark, self.ledger_path)
+        write_id_manifest(ids, f"{self.ledger_path}/{part}", append=True)
 
     def _batches(self, folder: str) -> list[str]:
         return [name for name in storage.child_names(self.spark, folder) if _BATCH.fullmatch(name)]
@@ -54,5 +55,4 @@ class Journal:
     def _record_open_batches(self) -> None:
         for batch in self._batches(self.data_path):
             if not storage.is_committed(self.spark, f"{self.ledger_path}/{batch}"):
-                ids = read_json_lines(self.spark, f"{self.data_path}/{batch}", "appid string")
-                write_id_manifest(ids, f"{self.ledger_path}/{batch}", mode="append")
+                self._record(read_json_lines(self.spark, f"{self.data_path}/{batch}", "appid string"), batch)

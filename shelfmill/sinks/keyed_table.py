@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmill import storage
-from shelfmill.operators.frames import empty_frame
+from shelfmill.operators.frames import empty_frame, matching
 from shelfmill.operators.ranking import first_per_group
 
 _COMMIT = re.compile(r"([0-9]+)-(changes|snapshot)-[0-9a-f]+")
@@ -38,16 +38,18 @@ class KeyedTable:
     schema: str
     max_commits: int = 32
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        A semi join of the result on key columns is pushed down to the scan.
+        With ``among``, a table of some of the key columns, all other rows are dropped at the scan.
         """
         commits = self._live_commits(before)
         if not commits:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean")
         rows = reader.parquet(*(commit.folder for commit in commits))
+        if among is not None:
+            rows = matching(rows, among, among.columns)
         if len(commits) > 1:
             rows = first_per_group(rows, self.keys, F.desc("_version"))
         return rows.where(~F.col("_removed")).drop("_version", "_removed")
@@ -62,8 +64,9 @@ class KeyedTable:
         if version is None:
             version = commits[0].version + 1 if commits else 0
         removed = F.lit(False) if remove is None else remove
-        changes = rows.select(*StructType.fromDDL(self.schema).names, removed.alias("_removed"))
-        self._commit(changes, version, "changes")
+        declared = StructType.fromDDL(self.schema)
+        changes = rows.select(*declared.names, removed.alias("_removed"))
+        self._commit(changes.to(declared.add("_removed", "boolean")), version, "changes")
         if len(commits) >= self.max_commits:
             self.compact()
 

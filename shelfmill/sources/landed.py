@@ -35,9 +35,10 @@ def read_tags(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listing_pages(spark: SparkSession, root: str) -> DataFrame:
-    """``path``, ``tag`` and ``text`` of each ``<root>/<tag>/<file>``, whatever its name."""
+    """``path``, ``tag`` and ``appids`` of each ``<root>/<tag>/<file>``; an unreadable file has null ids."""
     files = list_files(spark, root, depth=1).withColumn("tag", F.substring_index("path", "/", 1))
-    return with_file_text(files, root)
+    appids = json_text.id_texts(F.col("text"))
+    return with_file_text(files, root).select("path", "tag", appids.alias("appids"))
 
 
 def read_id_manifest(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:

@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.operators.frames import to_all_cores
 from shelfmill.schemas import INPUT_TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared schema.
-
-    Ask for ``spread`` ahead of heavy work per row: a table too small to give every core a split is then
-    dealt out to all cores. Larger tables are never shuffled for this.
-    """
+    """Read an input table with its declared schema. Ask for ``spread`` ahead of heavy work per row."""
     table = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread and table.rdd.getNumPartitions() <= cores:
-        return table.repartition(cores)
-    return table
+    return to_all_cores(table) if spread else table

@@ -4,37 +4,42 @@ Jobs use the session's Hadoop client. Tasks, which have no session, use Arrow's
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``, so that every machine understands it alike."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.makeQualified(located).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether a path or glob names anything."""
-    system, located = _locate(spark, pattern)
+    system, located = locate(spark, pattern)
     return bool(system.globStatus(located))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder of batches or commits; none if it is missing."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(located))
@@ -47,16 +52,42 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path that nothing else has."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(origin, destination):
         raise OSError(f"cannot move {source} to {target}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free path to write to, whose content takes the place of ``path`` once the block has succeeded.
+
+    Spark's overwrite mode deletes first and writes afterwards. Here the old output stays readable while
+    the new one is written, and is then kept in the hidden folder ``_replaced`` beside it.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    folder, _, name = qualify(spark, path).rpartition("/")
+    suffix = uuid.uuid4().hex
+    yield f"{folder}/_staging-{suffix}"
+    move(spark, path, f"{folder}/_replaced/{name}-{suffix}")
+    move(spark, f"{folder}/_staging-{suffix}", path)
+
+
+def turn_file_into_folder(spark: SparkSession, path: str) -> None:
+    """If ``path`` is a single file, make it the first part of a folder of that name, which can grow."""
+    system, located = locate(spark, path)
+    if system.isFile(located):
+        aside = f"{path}-{uuid.uuid4().hex}"
+        move(spark, path, aside)
+        move(spark, aside, f"{path}/part-original")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they are there."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     system.mkdirs(located)
 
 

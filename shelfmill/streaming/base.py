@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmill import storage
 from shelfmill.lake import Lake
 from shelfmill.schemas import INPUT_TABLES
+from shelfmill.scratch import temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Stream(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.path("processed", "checkpoints", self.name))
             .trigger(**trigger)
-            .foreachBatch(self.commit)
+            .foreachBatch(temporary_scratch()(self.commit))
             .start()
         )
 

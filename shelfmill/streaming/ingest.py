@@ -9,6 +9,7 @@ from shelfmill.crawl import catalog, review_walks
 from shelfmill.crawl.ledgers import only_apps, without_apps
 from shelfmill.crawl.review_walks import DEFAULT_POLICY, PAGE_SUMMARY, ReviewPolicy
 from shelfmill.jobs.catalog import extract_responses
+from shelfmill.operators.frames import to_all_cores
 from shelfmill.schemas import RECORD_FIELDS
 from shelfmill.scratch import materialize
 from shelfmill.sinks.keyed_table import KeyedTable
@@ -36,9 +37,9 @@ class CatalogIngest(Stream):
         return self.read("page_responses")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        outcomes = extract_responses(without_apps(batch, self.done_apps))
+        outcomes = extract_responses(without_apps(to_all_cores(batch), self.done_apps))
         self.lake.report(catalog.rejected(outcomes), self.name, f"batch={number}")
-        stored = only_apps(self._records.read(before=number), outcomes)
+        stored = self._records.read(before=number, among=outcomes.select("appid"))
         stored = stored.select("appid", F.col("attempt").alias("stored_attempt"))
         is_better = F.coalesce(F.col("attempt") < F.col("stored_attempt"), F.lit(True))
         records = catalog.first_accepted(outcomes).join(stored, "appid", "left").where(is_better)
@@ -79,8 +80,9 @@ class ReviewCollection(Stream):
         return self.read("review_responses")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        landed = review_walks.summarise_responses(only_apps(batch, self.pending_apps), self.policy)
-        stored = only_apps(self._pages.read(before=number), batch)
+        responses = only_apps(to_all_cores(batch), self.pending_apps)
+        landed = review_walks.summarise_responses(responses, self.policy)
+        stored = self._pages.read(before=number, among=batch.select("appid"))
         summaries = landed.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         pages = materialize(review_walks.best_answers(summaries))
         self._pages.upsert(pages.where("is_new"), number)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.crawl import health
-from shelfmill.crawl.ledgers import only_apps, without_apps
+from shelfmill.crawl.ledgers import without_apps
 from shelfmill.crawl.listings import parse_listings, sightings
 from shelfmill.functions.dates import from_instant, to_instant, whole_seconds_between
 from shelfmill.operators.sequences import as_of_join
@@ -120,10 +120,10 @@ class ListingToPageLag(Stream):
         listed = events.where(is_listing).select("appid", F.col("fetched_at").alias("listed_at"))
         self._sightings.upsert(listed, number)
 
-        earlier_fetches = only_apps(self._fetches.read(before=number), listed).drop("listed_at")
+        earlier_fetches = self._fetches.read(before=number, among=listed.select("appid")).drop("listed_at")
         since = F.timestamp_add("SECOND", F.lit(-int(self.horizon.total_seconds())), "fetched_at")
         fetches = events.where(~is_listing).unionByName(earlier_fetches).distinct().withColumn("since", since)
-        history = only_apps(self._sightings.read(), events)
+        history = self._sightings.read(among=fetches.select("appid"))
         matched = as_of_join(fetches, history, "appid", "since", "listed_at", forward=True)
         in_time = F.when(F.col("listed_at") <= F.col("fetched_at"), F.col("listed_at"))
         self._fetches.upsert(matched.withColumn("listed_at", in_time), number)

@@ -52,7 +52,7 @@ class DailyReviews(Stream):
         return self.read("user_reviews").select("review_id", "fetched_at", "appid", review_date, "voted_up")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        stored = self._versions.read(before=number).join(batch, "review_id", "left_semi")
+        stored = self._versions.read(before=number, among=batch.select("review_id"))
         changes = materialize(
             latest_per_key(batch, "review_id", "fetched_at")
             .join(stored.select("review_id", F.struct("*").alias("old")), "review_id", "left")
@@ -60,7 +60,7 @@ class DailyReviews(Stream):
         )
         replaced = changes.where(F.col("old").isNotNull()).select("old.*")
         deltas = _contributions(changes, 1).unionByName(_contributions(replaced, -1))
-        standing = self._counts.read(before=number).join(deltas, _DAY, "left_semi")
+        standing = self._counts.read(before=number, among=deltas.select(_DAY))
         totals = deltas.unionByName(standing).groupBy(_DAY).agg(*(F.sum(n).alias(n) for n in _COUNTS))
         self._counts.upsert(totals, number, remove=F.col("n_reviews") == 0)
         self._versions.upsert(changes, number)
@@ -94,7 +94,7 @@ class VerdictFlips(Stream):
         return verdicts.select("review_id", "fetched_at", "appid", "voted_up", digest)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        stored = self._verdicts.read(before=number).join(batch, "review_id", "left_semi").drop("previous")
+        stored = self._verdicts.read(before=number, among=batch.select("review_id")).drop("previous")
         history = with_previous(
             batch.unionByName(stored).distinct(),
             keys=["review_id"],

@@ -78,6 +78,24 @@ def listing_walk_status(tables):
         yield *walk, end, len(kept), failed, missing, sum(map(len, kept)), complete
 
 
+@expected
+def plan_listing_retries(tables):
+    for tag, pages in grouped((p for p in listing_pages(tables) if p["page_no"] >= 0), "tagid").items():
+        run = max(page["run_id"] for page in pages)
+        lists = {page["page_no"]: page["appids"] for page in pages if page["run_id"] == run}
+        for number in range(max(lists) + 2):
+            if lists.get(number) == []:
+                break
+            if not lists.get(number):
+                reason = "failed" if number in lists else "missing" if number < max(lists) else "unfinished"
+                query = (
+                    f"cc=VN&l=english&start={5000 * number}&count=5000&flavor=contenthub_all"
+                    f"&strContentHubType=tags&nContentHubTagID={tag}"
+                    "&bContentHubDiscountedOnly=False&bAllowDemos=False&return_capsules=True"
+                )
+                yield run, tag, number, reason, 5000 * number, query
+
+
 @expected
 def listing_churn(tables):
     walks = grouped(kept_pages(tables), "tagid", "run_id")

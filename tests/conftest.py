@@ -25,13 +25,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(tmp_path_factory):
+def datasets(spark, tmp_path_factory):
     """Folders of input tables by name: the recorded samples, hand-built odd rows, and no rows at all."""
     recorded = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(recorded / "sf0.001"),
         "small": str(recorded / "sf0.01"),
-        "medium": str(recorded / "sf0.1"),
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build()),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

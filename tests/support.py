@@ -1,4 +1,4 @@
-"""Writing, reading and comparing small tables without Spark."""
+"""Building, reading and comparing small tables."""
 
 import json
 import math
@@ -9,48 +9,35 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmill.schemas import INPUT_TABLES
 
-LONG, INT, TEXT, TIME, TEXTS = pa.int64(), pa.int32(), pa.string(), pa.timestamp("us"), pa.list_(pa.string())
-SUMMARY_FIELDS = ["review_count", "rating_value", "best_rating", "worst_rating", "status"]
-RESPONSE = {"fetched_at": TIME, "status": INT}
-ARROW_SCHEMAS = {
-    "store_tags": {"tagid": LONG, "name": TEXT},
-    "tag_responses": {"fetch_id": LONG, **RESPONSE, "body": TEXT},
-    "listing_responses": {"run_id": LONG, "tagid": LONG, "page_no": INT, **RESPONSE, "body": TEXT},
-    "page_responses": {"appid": LONG, "attempt": INT, **RESPONSE, "html": TEXT},
-    "review_responses": {
-        "appid": LONG, "page_no": INT, "attempt": INT, "sent_cursor": TEXT, **RESPONSE, "body": TEXT,
-    },
-    "id_manifests": {"appid": LONG, "manifest": TEXT},
-    "bucket_files": {"file_path": TEXT, "modified_at": TIME, "file_text": TEXT},
-    "app_contents": {
-        "appid": LONG, "crawled_at": TIME, "name": TEXT, "type": TEXT, "required_age": TEXT,
-        "dlc_list": TEXTS, "price_overview": pa.struct({"currency": TEXT, "original_price": TEXT}),
-        "about_the_game": TEXT, "pc_requirements": TEXT,
-        "user_review": pa.struct(dict.fromkeys(SUMMARY_FIELDS, TEXT)), "release_date": TEXT,
-        "developers": TEXTS, "publishers": TEXTS, "genres": TEXTS, "user_tags": TEXTS,
-    },
-    "review_lines": {"line_id": LONG, "line_text": TEXT},
-    "user_reviews": {
-        "review_id": LONG, "appid": LONG, "author_id": LONG, "lang": TEXT, "review": TEXT,
-        "voted_up": pa.bool_(), "votes_up": INT, "playtime_minutes": INT, "created_at": TIME,
-        "fetched_at": TIME,
-    },
-    "pages": {"page_id": LONG, "url": TEXT, "html": TEXT},
-}
-
 # Columns that hold JSON text, which is compared by value.
 JSON_COLUMNS = {"document", "review_json", "reviews"}
 
 
+def _arrow_table(ddl, rows):
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark, rows, schema):
+    """A DataFrame of dicts, or of tuples in column order."""
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def input_frame(spark, name, rows):
+    """A DataFrame with the schema of an input table."""
+    return frame(spark, rows, INPUT_TABLES[name])
+
+
 def write_table(path, name, rows):
-    """Write dicts, or tuples in column order, as a Parquet file of an input table."""
-    columns = ARROW_SCHEMAS[name]
-    records = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in rows]
+    """Write rows as a Parquet file of an input table."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), path)
+    pq.write_table(_arrow_table(INPUT_TABLES[name], rows), path)
 
 
 def write_tables(folder, **rows):
