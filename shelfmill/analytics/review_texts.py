@@ -31,7 +31,7 @@ def complaint_phrases(reviews: DataFrame, min_share: float = 0.00175) -> DataFra
     costs one row per task.
     """
     negative = reviews.where(~F.col("voted_up"))
-    phrases = negative.select(F.explode(word_pairs(F.col("review"))).alias("phrase"))
+    phrases = negative.select(F.explode(word_pairs(words(F.col("review")))).alias("phrase"))
     counts, n_phrases = materialize_measuring(
         phrases.groupBy("phrase").agg(F.count("*").alias("n_uses")), F.sum("n_uses")
     )

@@ -1,6 +1,7 @@
 """A repeatable, model-free language test that counts very common words."""
 
-from functools import reduce
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,14 +34,18 @@ def _short_words(text: Column) -> Column:
 
 def winning_score(text: Column, language: str = "en") -> Column:
     """How many of the text's words are on the language's list, if no other list has as many; else null."""
+    rivals = [listed for name, listed in COMMON_WORDS.items() if name != language]
 
     def decide(found: Column) -> Column:
-        scores = {
-            name: F.size(found) - F.size(reduce(F.array_remove, listed, found))
-            for name, listed in COMMON_WORDS.items()
-        }
-        own = scores.pop(language)
-        return let(own, lambda score: F.when(score > F.greatest(*scores.values()), score))
+        def hits(listed: Iterable[str]) -> Column:
+            return F.size(F.filter(found, lambda word: word.isin(sorted(set(listed)))))
+
+        def if_winning(score: Column) -> Column:
+            # Most winners outscore all other lists together, which takes one count instead of one each.
+            wins = (score > hits(chain(*rivals))) | (score > F.greatest(*map(hits, rivals)))
+            return F.when((score > 0) & wins, score)
+
+        return let(hits(COMMON_WORDS[language]), if_winning)
 
     return let(_short_words(text), decide)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmill.functions.binding import let
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
     map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
@@ -29,7 +31,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def word_pairs(text: Column) -> Column:
-    """Every two consecutive words, joined by one space."""
-    spaced = F.concat(F.lit(" "), F.array_join(words(text), " "))
-    return F.regexp_extract_all(spaced, F.lit(" (?=([^ ]+ [^ ]+))"), 1)
+def word_pairs(found: Column) -> Column:
+    """Every two consecutive elements of an array of words, joined by one space."""
+
+    def pairs(bound: Column) -> Column:
+        followers = F.slice(bound, 2, F.array_size(bound))
+        return F.transform(followers, lambda word, pos: F.concat_ws(" ", bound[pos], word))
+
+    return let(found, pairs)

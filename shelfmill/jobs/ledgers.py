@@ -1,6 +1,5 @@
 """Jobs on the id manifests: reading them, resuming from them and repairing them."""
 
-import re
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,26 +10,20 @@ from shelfmill.crawl.review_lines import apps_with_reviews
 from shelfmill.lake import APP_ID_ARRAY, APP_IDS, DONE_IDS, REVIEWED_IDS, Lake
 from shelfmill.scratch import materialize
 from shelfmill.sinks.files import write_id_manifest
-from shelfmill.sources.landed import list_landed_ids, read_id_manifest
+from shelfmill.sources.landed import list_landed_ids, read_batch_manifests
 
 LEDGER_FILES = {ledgers.DONE: DONE_IDS, ledgers.REVIEWED: REVIEWED_IDS}
 
-# What being in each of a batch's files says of an app.
-_STATUS_OF_FILE = {APP_ID_ARRAY: "listed", APP_IDS: "listed", DONE_IDS: "done", REVIEWED_IDS: "reviewed"}
+# The files of a batch that give an app each status.
+_FILES_OF_STATUS = {"listed": [APP_ID_ARRAY, APP_IDS], "done": [DONE_IDS], "reviewed": [REVIEWED_IDS]}
 
 
 def batch_status(lake: Lake) -> DataFrame:
     """Per batch folder of manifests and id in it: whether the app is listed, done and reviewed."""
-
-    def entries(file: str, status: str) -> DataFrame:
-        ids = read_id_manifest(lake.spark, lake.path("processed", "appids", "*", file))
-        folder = F.regexp_extract("file_path", rf".*/([^/]+)/{re.escape(file)}(?:/|\z)", 1)
-        batch = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-        return ids.select(batch.alias("batch"), "appid", F.lit(status).alias("status"))
-
-    found = reduce(DataFrame.unionByName, (entries(*item) for item in _STATUS_OF_FILE.items()))
-    flags = (F.bool_or(F.col("status") == name).alias(name) for name in ("listed", "done", "reviewed"))
-    return found.groupBy("batch", "appid").agg(*flags)
+    files = [file for names in _FILES_OF_STATUS.values() for file in names]
+    ids = read_batch_manifests(lake.spark, lake.path("processed", "appids"), files)
+    flags = (F.bool_or(F.col("name").isin(names)).alias(status) for status, names in _FILES_OF_STATUS.items())
+    return ids.groupBy("batch", "appid").agg(*flags)
 
 
 def not_landed(apps: DataFrame, folder: str, suffix: str = ".json") -> DataFrame:

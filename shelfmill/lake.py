@@ -66,8 +66,7 @@ class Lake:
                 lines = parse_review_lines(landed.read_text(self.spark, path), "text")
                 return lines.where("is_valid").select("appid", "reviews")
             case "processed", "appids":
-                manifest = landed.read_id_manifest(self.spark, self.path(zone, dataset, file or APP_IDS))
-                return manifest.select("appid")
+                return landed.read_id_manifest(self.spark, self.path(zone, dataset, file or APP_IDS))
             case "transformed", _ if dataset in schemas.TRANSFORMED_DATASETS:
                 return self.spark.read.schema(schemas.TRANSFORMED_DATASETS[dataset]).parquet(path)
             case "transformed" | "rejects", _:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.analytics.networks import shared_fans
-from shelfmill.operators.frames import count_off, lookup
+from shelfmill.operators.frames import count_off, lookup, to_all_cores
 from shelfmill.operators.ranking import top_per_group, with_position
 from shelfmill.scratch import materialize_measuring
 
@@ -29,7 +29,7 @@ def recommend_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
     likes = verdicts.where("liked")
 
     neighbours = shared_fans(likes, NEIGHBOURS_PER_APP)
-    by_taste = lookup(likes, neighbours, ["appid"]).select(
+    by_taste = lookup(to_all_cores(likes), neighbours, ["appid"]).select(
         "author_id", "other_appid", F.col("n_shared") / (F.col("n_fans") + CAUTION)
     )
 

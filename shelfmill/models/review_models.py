@@ -5,6 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmill.functions.binding import let
 from shelfmill.functions.language import is_long
 from shelfmill.functions.text import word_pairs, words
 from shelfmill.models.training import classify, is_held_out, with_features
@@ -38,7 +39,7 @@ def predict_verdicts(reviews: DataFrame) -> DataFrame:
         "review_id",
         is_held_out("review_id"),
         "voted_up",
-        F.concat(words(text), word_pairs(text)).alias("tokens"),
+        let(words(text), lambda found: F.concat(found, word_pairs(found))).alias("tokens"),
     )
     label = F.when(~F.col("held_out"), F.col("voted_up").cast("double"))
     examples, approval = materialize_measuring(

@@ -14,6 +14,8 @@ from shelfmill.scratch import materialize, materialize_measuring
 
 EDGE = ["source", "target"]
 
+_ITERATIONS_PER_PLAN = 4
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse; other columns are repeated."""
@@ -90,26 +92,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """The ``score`` of each distinct ``node`` after some iterations over edges with a ``weight``.
+    """The ``score`` of each distinct ``node`` after one or more iterations over edges with a ``weight``.
 
-    A score is the node's own inflow plus a share that is equal for all nodes. Because scores sum to 1,
-    that share follows from the total inflow, and nodes without outgoing edges need no separate pass.
+    Nodes without outgoing edges all behave alike, so they are lumped into one state with an edge to every
+    node (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007). An
+    iteration then needs no total over all nodes, and several run as one plan.
     """
-    nodes, n_nodes = materialize_measuring(nodes, F.count("*"))
-    if not n_nodes:
-        return nodes.withColumn("score", F.lit(0.0))
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    fraction = damping * F.col("weight") / F.col("out_weight")
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    nodes = materialize(nodes.join(senders.withColumnRenamed("source", "node"), "node", "left"))
+    is_dangling = F.col("out_weight").isNull()
+    n_nodes, lump = nodes.agg(F.count("*"), F.min(F.when(is_dangling, F.col("node")))).collect()[0]
+    even_share = 1 / max(n_nodes, 1)
+
+    followed = lookup(edges, senders, ["source"]).select(
+        *EDGE, damping * F.col("weight") / F.col("out_weight"), F.lit(0.0)
+    )
+    dealt = nodes.select(F.lit(lump), "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
     transitions = materialize(
-        lookup(edges, out_weights, ["source"]).select(
-            F.col("source").alias("node"), "target", fraction.alias("fraction")
-        )
+        lookup(followed.union(dealt).toDF("state", "node", "fraction", "fixed"), nodes, ["node"])
+        .withColumn("next_state", F.when(is_dangling, F.lit(lump)).otherwise(F.col("node")))
+        .drop("out_weight")
     )
-    inflows, even_share = nodes.limit(0).withColumn("inflow", F.lit(0.0)), 1 / n_nodes
-    for _ in range(iterations):
-        flow = F.col("fraction") * (F.zeroifnull("inflow") + even_share)
-        arriving = transitions.join(inflows, "node", "left").groupBy("target").agg(F.sum(flow))
-        inflows, total_inflow = materialize_measuring(arriving.toDF("node", "inflow"), F.sum("inflow"))
-        even_share = (1 - (total_inflow or 0)) / n_nodes
-    score = F.zeroifnull("inflow") + even_share
-    return nodes.join(inflows, "node", "left").select("node", score.alias("score"))
+    flows = transitions.where(F.col("state").eqNullSafe(lump)).withColumn("flow", F.lit(even_share))
+    for iteration in range(iterations):
+        scores = flows.groupBy("next_state").agg(F.sum("flow")).toDF("state", "score")
+        if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+        flow = F.col("fraction") * F.col("score") + F.col("fixed")
+        flows = lookup(transitions, scores, ["state"], "left").fillna({"score": 0}).withColumn("flow", flow)
+    return flows.groupBy("node").agg(F.sum("flow").alias("score"))

@@ -99,7 +99,7 @@ class Selector:
 PAGE = Selector()
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     attribute_source: str
@@ -151,8 +151,8 @@ class ScannedPage:
             if not found:
                 return None
             limit = None if step.move == "every" else 1
-            reached = {element for origin in found for element in islice(self._reach(origin, step), limit)}
-            found = sorted(reached, key=_START)[:limit]
+            reached = [element for origin in found for element in islice(self._reach(origin, step), limit)]
+            found = reached if len(found) == 1 else sorted(set(reached), key=_START)[:limit]
         values = [self._value(element, selector) for element in found]
         return values if selector.gives_list else next(iter(values), None)
 
@@ -163,9 +163,9 @@ class ScannedPage:
         named = self._by_tag[step.tag]
         class_word = step.has_class or (step.classes or "").partition(" ")[0]
         for element in named[bisect_left(named, start, key=_START) : bisect_left(named, end, key=_START)]:
-            may_match = class_word in element.attribute_source or "&" in element.attribute_source
-            in_place = not among_siblings or element.parent is origin.parent
-            if may_match and in_place and self._passes(element, step):
+            if class_word not in element.attribute_source and "&" not in element.attribute_source:
+                continue
+            if (not among_siblings or element.parent is origin.parent) and self._passes(element, step):
                 yield element
 
     def _passes(self, element: _Element, step: Step) -> bool:

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.lists import after
-from shelfmill.operators.frames import lookup
+from shelfmill.operators.frames import lookup, to_all_cores
 from shelfmill.operators.ranking import top_distinct_per_group, top_per_group
 from shelfmill.scratch import materialize, materialize_measuring
 
-MAX_SEEKERS = 256
+MAX_SEEKERS = 1024
 
 _PAIR = ["item", "other", "jaccard"]
-_ENTRY = ["item", "tokens", "bucket", "rest"]
+_ENTRY = ["item", "tokens", "bits", "bucket", "rest"]
 
 
 def most_similar_sets(
@@ -38,16 +38,17 @@ def most_similar_sets(
 
 
 def _rare_tokens_first(sets: DataFrame) -> DataFrame:
-    """The sets with their tokens as sorted numbers that rise with frequency."""
+    """The sets with their tokens as sorted numbers that rise with frequency, and hashed into 64 ``bits``."""
     tokens = sets.select("item", F.explode("tokens").alias("token"))
     by_frequency = tokens.groupBy("token").count().orderBy("count", "token")
     numbers = materialize(by_frequency.select("token", F.monotonically_increasing_id().alias("number")))
-    numbered = lookup(tokens, numbers, ["token"])
-    return materialize(numbered.groupBy("item").agg(F.sort_array(F.collect_list("number")).alias("tokens")))
+    bits = F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("bits")
+    numbered = lookup(tokens, numbers, ["token"]).groupBy("item")
+    return materialize(numbered.agg(F.sort_array(F.collect_list("number")).alias("tokens"), bits))
 
 
 def _search(sets: DataFrame, k: int, min_similarity: float, max_seekers: int) -> DataFrame:
-    entries = sets.select("item", "tokens", F.slice("tokens", 1, 0), "tokens").toDF(*_ENTRY)
+    entries = sets.select("item", "tokens", "bits", F.slice("tokens", 1, 0), "tokens").toDF(*_ENTRY)
     found = sets.limit(0).select("item", "item", F.lit(0.0)).toDF(*_PAIR)
     crowded = True
     while crowded:
@@ -92,14 +93,17 @@ def _compare_in_buckets(entries: DataFrame, k: int, min_similarity: float) -> Da
     others = (
         entries.where(~F.col("crowded"))
         .unionByName(smallest.drop("place"))
-        .select("bucket", "item", "tokens", "reach")
-        .toDF("bucket", "other", "other_tokens", "other_reach")
+        .select("bucket", "item", "tokens", "bits", "reach")
+        .toDF("bucket", "other", "other_tokens", "other_bits", "other_reach")
     )
-    best_case = _jaccard(F.least("reach", "other_reach"))
+    # Each differing bit stands for a token that is not shared, which rules out most pairs at little cost.
+    unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    most_shared = F.shiftright(F.size("tokens") + F.size("other_tokens") - unshared, 1)
+    best_case = _jaccard(F.least("reach", "other_reach", most_shared))
     is_promising = (best_case >= min_similarity) & (best_case > F.col("to_beat"))
     similarity = F.when(is_promising, _jaccard(F.size(F.array_intersect("tokens", "other_tokens"))))
     return (
-        lookup(entries.where("seeks"), others, ["bucket"])
+        lookup(to_all_cores(entries).where("seeks"), others, ["bucket"])
         .withColumn("jaccard", similarity)
         .where((F.col("item") != F.col("other")) & (F.col("jaccard") >= min_similarity))
         .select(_PAIR)

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmill import storage
 
-_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "is_file": pa.bool_()})
+_ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
 _FILES_PER_BATCH = 256
 
 
@@ -23,26 +23,27 @@ def _spread(entries: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
-    """The relative ``path`` of each file exactly ``depth`` folders below ``root``; no file is opened."""
+    """Relative ``path`` and ``size`` of each file exactly ``depth`` folders below ``root``; none is opened."""
     uri = storage.qualify(spark, root)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = storage.open_in_task(uri)
         for batch in batches:
             entries = [
-                {"path": f"{folder}/{entry.base_name}".lstrip("/"), "is_file": entry.is_file}
+                {"path": f"{folder}/{entry.base_name}".lstrip("/"), "size": entry.size}
                 for folder in batch["path"].to_pylist()
                 for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
             ]
             yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
 
     def children(folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(list_entries, "path string, is_file boolean")
+        return folders.mapInArrow(list_entries, "path string, size bigint")
 
+    is_folder = F.col("size").isNull()
     entries = children(spark.range(1, numPartitions=1).select(F.lit("").alias("path")))
     for _ in range(depth):
-        entries = children(_spread(entries.where(~F.col("is_file"))))
-    return entries.where("is_file").select("path")
+        entries = children(_spread(entries.where(is_folder)))
+    return entries.where(~is_folder)
 
 
 def with_file_text(files: DataFrame, root: str) -> DataFrame:

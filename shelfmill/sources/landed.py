@@ -1,6 +1,8 @@
 """Readers for each kind of file in the crawlers' folders. A missing folder reads as empty."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import storage
@@ -8,15 +10,18 @@ from shelfmill.crawl.tags import unpack_tags
 from shelfmill.functions import json_text
 from shelfmill.functions.text import strip
 from shelfmill.operators.frames import empty_frame
+from shelfmill.scratch import materialize
 from shelfmill.sources.folders import list_files, with_file_text
 
+WHOLE_FILE_BYTES = 4 * 2**20
+
 
 def read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
-    """The ``text`` of each line, or with ``whole`` of each file, at or below a path or glob.
+    """The ``text`` of each line, or with ``whole`` of each file, at or below a path.
 
     ``file_path`` is the URI of the file that it came from.
     """
-    if not storage.matches_any(spark, path):
+    if not storage.exists(spark, path):
         return empty_frame(spark, "file_path string, text string")
     lines = spark.read.text(path, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
     return lines.select("_metadata.file_path", F.col("value").alias("text"))
@@ -41,18 +46,39 @@ def read_listing_pages(spark: SparkSession, root: str) -> DataFrame:
     return with_file_text(files, root).select("path", "tag", appids.alias("appids"))
 
 
+def _manifest_ids(texts: DataFrame, is_array: Column, *keep: str) -> DataFrame:
+    text = F.col("text")
+    line_ids = F.array_remove(F.transform(F.split(text, "\n"), strip), "")
+    ids = F.when(is_array, json_text.id_texts(text)).otherwise(line_ids)
+    return texts.select(*keep, F.explode(ids).alias("appid"))
+
+
 def read_id_manifest(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
-    """``file_path`` and ``appid``, as text, of each id in a manifest; repeats stay.
+    """The ``appid``, as text, of each id in a manifest; repeats stay.
 
     A ``.json`` manifest is one array of ids. Any other has one id per line and may be of any size.
     """
-    if not (missing_ok or storage.matches_any(spark, path)):
+    if not (missing_ok or storage.exists(spark, path)):
         raise FileNotFoundError(path)
     if path.endswith(".json"):
-        ids = F.explode(json_text.id_texts(F.col("text")))
-        return read_text(spark, path, whole=True).select("file_path", ids.alias("appid"))
-    lines = read_text(spark, path).select("file_path", strip(F.col("text")).alias("appid"))
-    return lines.where(F.col("appid") != "")
+        return _manifest_ids(read_text(spark, path, whole=True), F.lit(True))
+    return read_text(spark, path).select(strip(F.col("text")).alias("appid")).where(F.col("appid") != "")
+
+
+def read_batch_manifests(
+    spark: SparkSession, root: str, names: Collection[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """``batch``, ``name`` and ``appid`` of each id in the manifests ``<root>/<batch>/<name>``.
+
+    The many small ones are read whole. Each larger one gets a scan of its own, which Spark can split.
+    """
+    name = F.substring_index("path", "/", -1)
+    files = materialize(list_files(spark, root, depth=1).where(name.isin(*names)))
+    is_small = F.col("size") <= whole_file_bytes
+    ids = _manifest_ids(with_file_text(files.where(is_small), root), name.endswith(".json"), "path")
+    for path, _ in files.where(~is_small).collect():
+        ids = ids.union(read_id_manifest(spark, f"{root}/{path}").select(F.lit(path), "appid"))
+    return ids.select(F.substring_index("path", "/", 1).alias("batch"), name.alias("name"), "appid")
 
 
 def list_landed_ids(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

@@ -31,12 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path or glob names anything."""
-    system, located = locate(spark, pattern)
-    return bool(system.globStatus(located))
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder of batches or commits; none if it is missing."""
     system, located = locate(spark, folder)

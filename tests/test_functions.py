@@ -13,7 +13,7 @@ from shelfmill.functions import dates, json_text
 from shelfmill.functions.language import is_usable, winning_score
 from shelfmill.functions.markup import plain_text, unescape
 from shelfmill.functions.numbers import parse_id, parse_price
-from shelfmill.functions.text import strip, word_pairs
+from shelfmill.functions.text import strip, word_pairs, words
 from shelfmill.functions.urls import percent_encode
 from tests.brute_force.values import is_english, load
 from tests.odd_tables import NOT_ONE_OBJECT, ODD_ELEMENTS, spoiled
@@ -36,7 +36,7 @@ def apply(spark, function, values, sql_type="string"):
     ("function", "cases"),
     [
         (strip, {"\xa0\t a b　\n": "a b", " ": "", "​x": "​x"}),
-        (word_pairs, {"One, 2 twö\nTHREE": ["one twö", "twö three"], "one": [], "": []}),
+        (lambda text: word_pairs(words(text)), {"A, 2 twö\nB": ["a twö", "twö b"], "one": [], "": []}),
         (parse_id, {"007": 7, "9" * 18: 10**18 - 1, "9" * 19: None, "1\n": None, "+1": None, "٣": None}),
         (parse_price, {"Free": 0.0, "1,299.00": 1299.0, "free": None, "9.": None, "1e2": None, "NaN": None}),
         (winning_score, {"The end of it": 3, "in": None, "the der": None, "1234": None, "éthe the": 1}),

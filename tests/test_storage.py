@@ -23,8 +23,9 @@ def failing(rows):
 def test_named_files_come_back_as_written(spark, tmp_path):
     files = [("a/empty.json", ""), ("a/_hidden.gz", "é\r\n🎮"), ("b c/x:y%20.txt", "two\nlines\n")]
     write_files(frame(spark, [*files, ("top.txt", "")], "path string, text string"), str(tmp_path))
-    assert_same_rows(with_file_text(list_files(spark, str(tmp_path), depth=1), str(tmp_path)), files)
-    assert_same_rows(list_files(spark, f"file://{tmp_path}"), [("top.txt",)])
+    listed = list_files(spark, str(tmp_path), depth=1).select("path")
+    assert_same_rows(with_file_text(listed, str(tmp_path)), files)
+    assert_same_rows(list_files(spark, f"file://{tmp_path}"), [("top.txt", 0)])
 
 
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside"])
@@ -43,6 +44,15 @@ def test_missing_inputs_read_as_empty(spark, lake):
         lake.read("raw", "unknown")
 
 
+def test_large_manifests_of_a_batch_read_like_small_ones(spark, tmp_path):
+    (tmp_path / "b").mkdir()
+    for name, text in {"small.txt": "1\n", "large.txt": " 2\r\n\n3", "large.json": '[4, "5"]'}.items():
+        (tmp_path / "b" / name).write_text(text)
+    names = ["small.txt", "large.txt", "large.txt", "large.json", "large.json"]
+    ids = landed.read_batch_manifests(spark, str(tmp_path), names, whole_file_bytes=2)
+    assert_same_rows(ids, [("b", name, str(appid)) for appid, name in enumerate(names, 1)])
+
+
 def test_a_manifest_is_replaced_or_extended(spark, lake):
     path = lake.path("processed", "appids", "appids.txt")
     for first, append in [(1, False), (2, False), (3, True)]:
