@@ -60,8 +60,12 @@ def request_counts() -> list[Column]:
 
 
 def outages(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """The longest runs of clock hours in which more than half of all requests failed."""
-    hours = pooled_requests(logs).distinct().groupBy(hour_of("fetched_at").alias("hour")).agg(*request_counts())
+    """The longest runs of clock hours in which more than half of all requests failed.
+
+    Only the bad hours meet in one task, and the calendar bounds their number.
+    """
+    requests = pooled_requests(logs).distinct()
+    hours = requests.groupBy(hour_of("fetched_at").alias("hour")).agg(*request_counts())
     counts = hours.columns[1:]
     return (
         hours.where(F.col("n_failed") * 2 > F.col("n_requests"))

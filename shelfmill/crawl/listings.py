@@ -55,6 +55,11 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return failed.select(*REQUEST, "status", reason.alias("reason")).distinct()
 
 
+def endless_walks(pages: DataFrame) -> DataFrame:
+    """Of ``walk_pages``, the walks that never reached an empty page."""
+    return pages.where(F.col("end_page").isNull()).select(WALK).distinct()
+
+
 def sightings(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per id on the parsed pages, as ``appid`` beside the ``keep`` columns; repeats stay."""
     return pages.select(*keep, F.explode(valid_ids("appids")).alias("appid"))

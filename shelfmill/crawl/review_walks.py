@@ -20,9 +20,6 @@ from shelfmill.scratch import materialize
 PAGE = ["appid", "page_no"]
 FIRST_CURSOR = "*"
 FINISHED_OUTCOMES = ("empty", "quota", "same_cursor")
-PAGE_SUMMARY = """
-    appid bigint, page_no int, answer int, fault string, next_cursor string, repeats_cursor boolean,
-    n_seen int, n_kept int, kept array<string>"""
 
 
 @dataclass(frozen=True)
@@ -87,7 +84,7 @@ def unpack_reviews(responses: DataFrame) -> DataFrame:
 
 
 def summarise_responses(responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY) -> DataFrame:
-    """What a walk needs to know of each response, as ``PAGE_SUMMARY``.
+    """What a walk needs to know of each response: its cursor, its counts and the ``kept`` reviews.
 
     ``answer`` is the attempt's number if it succeeded in time. ``fault`` says why the response is of no use.
     """

@@ -7,10 +7,9 @@ from shelfmill.crawl import catalog
 from shelfmill.crawl.ledgers import only_apps, without_apps
 from shelfmill.lake import DONE_IDS, Lake
 from shelfmill.operators.ranking import first_per_group
-from shelfmill.schemas import RECORD_FIELDS
 from shelfmill.scratch import materialize
+from shelfmill.session import side_by_side
 from shelfmill.sinks.files import write_id_manifest, write_lines
-from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sources.landed import read_html_pages, read_json_documents
 
 
@@ -20,12 +19,6 @@ def extract_responses(page_responses: DataFrame) -> DataFrame:
     return materialize(catalog.build_catalog(pages, ["appid", "attempt", "crawled_at"]))
 
 
-def rejected_pages(lake: Lake) -> KeyedTable:
-    """Every fetched page that a run of ``catalog_pages`` has rejected, once."""
-    schema = "appid bigint, attempt int, crawled_at timestamp_ntz, reject_reason string"
-    return lake.keyed_table("rejects", "store_pages", ["appid", "attempt"], schema)
-
-
 def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> None:
     """Append a raw record for each of the apps that is not done and has an accepted page.
 
@@ -34,8 +27,11 @@ def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> Non
     """
     journal = lake.catalog_journal
     outcomes = extract_responses(only_apps(page_responses, without_apps(apps, journal.finished_ids())))
-    rejected_pages(lake).upsert(catalog.rejected(outcomes))
-    journal.append(catalog.first_accepted(outcomes), catalog.record_line("crawled_at", "attempt"))
+    side_by_side(
+        lake.spark,
+        lambda: journal.append(catalog.first_accepted(outcomes), catalog.record_line("crawled_at", "attempt")),
+        lambda: lake.keyed_table("store_pages").upsert(catalog.rejected(outcomes)),
+    )
 
 
 def parse_saved_pages(lake: Lake, folder: str) -> DataFrame:
@@ -78,15 +74,9 @@ def conform_contents(lake: Lake) -> DataFrame:
     return lake.publish(catalog.conform_catalog(latest), "contents")
 
 
-def current_records(lake: Lake) -> KeyedTable:
-    """The table with one current raw record per app."""
-    schema = f"appid bigint, crawled_at timestamp_ntz, {RECORD_FIELDS}"
-    return lake.keyed_table("transformed", "current_catalog", ["appid"], schema)
-
-
 def merge_records(lake: Lake, records: DataFrame) -> None:
     """Merge records, one per app, into the current table. Only a later visit replaces a stored one."""
-    table = current_records(lake)
+    table = lake.keyed_table("current_catalog")
     stored = table.read(among=records.select("appid")).select("appid", F.col("crawled_at").alias("stored_at"))
     is_newer = F.coalesce(F.col("crawled_at") > F.col("stored_at"), F.lit(True))
     table.upsert(records.join(stored, "appid", "left").where(is_newer))
@@ -97,7 +87,7 @@ def merge_pages(lake: Lake, page_responses: DataFrame) -> DataFrame:
 
     Returns the table with ``action``: whether each record was ``inserted``, ``updated`` or ``kept``.
     """
-    before = current_records(lake).read().select("appid", F.col("crawled_at").alias("stored_at"))
+    before = lake.read("transformed", "current_catalog").select("appid", F.col("crawled_at").alias("stored_at"))
     fresh = catalog.accepted(extract_responses(page_responses))
     merge_records(lake, first_per_group(fresh, ["appid"], F.desc("crawled_at"), F.desc("attempt")))
     action = (
@@ -105,5 +95,5 @@ def merge_pages(lake: Lake, page_responses: DataFrame) -> DataFrame:
         .when(F.col("crawled_at") > F.col("stored_at"), "updated")
         .otherwise("kept")
     )
-    after = current_records(lake).read()
+    after = lake.read("transformed", "current_catalog")
     return after.join(before, "appid", "left").withColumn("action", action).drop("stored_at")

@@ -9,8 +9,8 @@ from shelfmill.functions import json_text
 from shelfmill.lake import APP_IDS, TAG_SNAPSHOT, Lake
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
+from shelfmill.session import side_by_side
 from shelfmill.sinks.files import write_id_manifest
-from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sinks.landing import listing_file, write_listing_pages, write_tags
 from shelfmill.sources.folders import with_file_text
 
@@ -26,36 +26,37 @@ def snapshot_tags(lake: Lake, tag_responses: DataFrame) -> DataFrame:
     return lake.read("raw", "tags")
 
 
-def _landing_index(lake: Lake) -> KeyedTable:
-    schema = "tagid bigint, page_no int, run_id bigint"
-    return lake.keyed_table("processed", "landed_listings", LISTING_PAGE, schema)
-
-
-def land_listings(lake: Lake, tags: DataFrame, responses: DataFrame) -> DataFrame:
-    """Land one id file per kept page of the tags' walks, and return the kept pages of all runs.
-
-    A file holds the page of the highest run that kept it; other files stay. The index of landed pages is
-    written after the files, so a restart writes what is missing and nothing else. Failed pages and walks
-    that never reached an empty page are reported.
-    """
-    of_known_tags = responses.join(tags, "tagid", "left_semi")
-    pages = materialize(listings.walk_pages(of_known_tags))
-    lake.report(listings.failed_pages(pages), "listing_pages")
-    lake.report(pages.where(F.col("end_page").isNull()).select(listings.WALK).distinct(), "endless_walks")
-
-    kept, index = listings.kept_pages(pages), _landing_index(lake)
+def _land_newer_pages(lake: Lake, kept: DataFrame) -> None:
+    """Write the files first and their index second, so a restart writes what is missing and nothing else."""
+    index = lake.keyed_table("landed_listings")
     landed = index.read().withColumnRenamed("run_id", "landed_run_id")
     is_newer = F.coalesce(F.col("run_id") > F.col("landed_run_id"), F.lit(True))
     newest = first_per_group(kept, LISTING_PAGE, F.desc("run_id"))
     to_land = newest.join(landed, LISTING_PAGE, "left").where(is_newer)
     write_listing_pages(to_land, lake.path("raw", "appids"))
     index.upsert(to_land)
+
+
+def land_listings(lake: Lake, tags: DataFrame, responses: DataFrame) -> DataFrame:
+    """Land one id file per kept page of the tags' walks, and return the kept pages of all runs.
+
+    A file holds the page of the highest run that kept it; other files stay. Failed pages and walks that
+    never reached an empty page are reported.
+    """
+    pages = materialize(listings.walk_pages(responses.join(tags, "tagid", "left_semi")))
+    kept = listings.kept_pages(pages)
+    side_by_side(
+        lake.spark,
+        lambda: _land_newer_pages(lake, kept),
+        lambda: lake.report(listings.failed_pages(pages), "listing_pages"),
+        lambda: lake.report(listings.endless_walks(pages), "endless_walks"),
+    )
     return kept
 
 
 def landed_listings(lake: Lake) -> DataFrame:
     """Each landed page, with the run that wrote it and the ``appids`` in its file."""
-    pages = _landing_index(lake).read().select("*", listing_file())
+    pages = lake.keyed_table("landed_listings").read().select("*", listing_file())
     files = with_file_text(pages, lake.path("raw", "appids"))
     appids = json_text.parse(F.col("text"), "array<string>")
     return files.select(*LISTING_PAGE, "run_id", appids.alias("appids"))

@@ -11,6 +11,8 @@ from shelfmill.jobs.catalog import catalog_pages, conform_contents
 from shelfmill.jobs.discovery import discover_apps
 from shelfmill.jobs.reviews import collect_reviews, conform_reviews
 from shelfmill.lake import Lake
+from shelfmill.scratch import temporary_scratch
+from shelfmill.session import side_by_side
 from shelfmill.sources.tables import read_table
 
 STAGES = ("discover", "catalog", "reviews", "conform")
@@ -32,13 +34,13 @@ class Crawl:
         """Run the given stages in their natural order."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
-        for name, stage in zip(STAGES, (self.discover, self.catalog, self.reviews, self.conform), strict=True):
-            if name in stages:
-                stage()
+        for name in sorted(set(stages), key=STAGES.index):
+            with temporary_scratch():
+                getattr(self, name)()
 
     def discover(self) -> None:
         """Land tags and listings, and list the apps."""
-        discover_apps(self.lake, self._log("tag_responses"), self._log("listing_responses"))
+        discover_apps(self.lake, self._log("tag_responses"), self._log("listing_responses", spread=True))
 
     def catalog(self) -> None:
         """Land a record for each listed app."""
@@ -51,9 +53,12 @@ class Crawl:
 
     def conform(self) -> None:
         """Write typed tags, contents and reviews."""
-        self.lake.publish(self.lake.read("raw", "tags"), "tags")
-        conform_contents(self.lake)
-        conform_reviews(self.lake)
+        side_by_side(
+            self.lake.spark,
+            lambda: self.lake.publish(self.lake.read("raw", "tags"), "tags"),
+            lambda: conform_contents(self.lake),
+            lambda: conform_reviews(self.lake),
+        )
 
     def status(self) -> DataFrame:
         """Per listed app of a conformed lake: the last stage it reached, and what is known of it."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.analytics import estimates, networks
-from shelfmill.crawl import listings
 from shelfmill.crawl.catalog import list_price
 from shelfmill.functions.lists import distinct_names
 from shelfmill.functions.text import name_key
@@ -54,8 +53,7 @@ def build_bridge_tables(lake: Lake, catalog: DataFrame, tags: DataFrame) -> Data
 
 def store_walk_sketches(lake: Lake, listing_responses: DataFrame) -> DataFrame:
     """Store a sketch of each walk in the responses, beside those of earlier walks; return them all."""
-    schema = "run_id bigint, tagid bigint, n_sightings bigint, sketch binary"
-    table = lake.keyed_table("transformed", "walk_sketches", listings.WALK, schema)
+    table = lake.keyed_table("walk_sketches")
     table.upsert(estimates.walk_sketches(listing_responses))
     return table.read()
 

@@ -11,7 +11,6 @@ from shelfmill.lake import Lake
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
 from shelfmill.sinks.files import write_lines
-from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sources.landed import read_text
 
 _VERSIONED_COLUMNS = ["appid", "author_id", "review", "voted_up", "votes_up", "created_at"]
@@ -70,20 +69,12 @@ def build_review_facts(lake: Lake, lines: DataFrame) -> DataFrame:
     return lake.publish(facts.drop(*origin), "review_facts")
 
 
-def current_reviews_table(lake: Lake) -> KeyedTable:
-    """The table with the latest version of each review."""
-    schema = """
-        review_id bigint, appid bigint, author_id bigint, review string, voted_up boolean, votes_up int,
-        created_at timestamp_ntz, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz"""
-    return lake.keyed_table("transformed", "current_reviews", ["review_id"], schema)
-
-
 def merge_reviews(lake: Lake, fetches: DataFrame) -> None:
     """Merge a load of fetched reviews into the current table, rewriting only the reviews that it names.
 
     The merge takes a minimum and a maximum, so loads may come in any order and any number of times.
     """
-    table = current_reviews_table(lake)
+    table = lake.keyed_table("current_reviews")
     incoming = fetches.select(
         "review_id",
         *_VERSIONED_COLUMNS,

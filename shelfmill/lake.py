@@ -4,12 +4,12 @@
 typed Parquet, and ``rejects`` whatever a job could not use, with the reason.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmill import schemas
 from shelfmill.crawl.review_lines import parse_review_lines
@@ -54,6 +54,8 @@ class Lake:
 
     def read(self, zone: str, dataset: str, file: str | None = None) -> DataFrame:
         """Read a dataset, or one file or folder of it, with its registered schema."""
+        if (keyed := schemas.KEYED_DATASETS.get(dataset)) and keyed.zone == zone:
+            return self.keyed_table(dataset).read()
         path = self.path(zone, dataset, *([file] if file else []))
         match zone, dataset:
             case "raw", "tags":
@@ -83,9 +85,11 @@ class Lake:
         """Replace a job's report of the input that it could not use."""
         write_table(rows, self.path("rejects", name, *parts))
 
-    def keyed_table(self, zone: str, dataset: str, keys: Sequence[str], schema: str) -> KeyedTable:
-        """A dataset that is kept current by upserts."""
-        return KeyedTable(self.spark, self.path(zone, dataset), keys, schema)
+    def keyed_table(self, dataset: str) -> KeyedTable:
+        """A registered dataset that is kept current by upserts."""
+        zone, keys, values = schemas.KEYED_DATASETS[dataset]
+        schema = f"{keys}, {values}" if values else keys
+        return KeyedTable(self.spark, self.path(zone, dataset), StructType.fromDDL(keys).names, schema)
 
     @property
     def catalog_journal(self) -> Journal:

@@ -5,9 +5,8 @@ document. That is a count per term, and leaves the model a few vectors per app t
 """
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,35 +14,39 @@ from shelfmill.functions.text import words
 from shelfmill.models.training import SEED
 from shelfmill.operators.frames import empty_frame, total
 from shelfmill.scratch import materialize
+from shelfmill.session import task_count
 
 VOCABULARY_SIZE = 5000
 LABEL_TERMS = 8
 
-# A term that the reviews of more than this share of the apps use says nothing about any of them.
+# A term that the reviews of more than this share of the apps use says nothing about any of them,
+# unless those apps are too few to tell.
 MAX_APP_SHARE = 0.3
+FEW_APPS = 100
 
 _RESULT = "appid bigint, topic int, top_terms string, praised_share double, criticised_share double"
 
 
-def _vocabulary(uses: DataFrame) -> list[str]:
-    """The most widespread terms that can mark a topic: used for several apps, but not for most."""
-    n_apps = F.col("n_apps")
-    most_apps = F.greatest(MAX_APP_SHARE * total(uses, F.count_distinct("appid")), F.lit(100))
-    terms = uses.groupBy("term").agg(F.count_distinct("appid").alias("n_apps")).where(n_apps <= most_apps)
-    return [row["term"] for row in terms.orderBy(n_apps.desc(), "term").take(VOCABULARY_SIZE)]
-
+def _documents(uses: DataFrame) -> DataFrame:
+    """Per app and verdict, its ``terms`` among the most widespread ones that can mark a topic.
 
-def _documents(uses: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Per app and verdict, the counts of the vocabulary's terms as the vector ``features``."""
-    spark, size = uses.sparkSession, len(vocabulary)
-    slots = spark.createDataFrame(list(enumerate(vocabulary)), "slot int, term string")
-    as_vector = F.udf(lambda slots, counts: SparseVector(size, slots, counts), VectorUDT(), useArrow=False)
+    A term is repeated by the logarithm of its count, or the most reviewed app would get topics of its own.
+    """
+    n_apps = F.col("n_apps")
+    most_apps = F.greatest(MAX_APP_SHARE * total(uses, F.count_distinct("appid")), F.lit(FEW_APPS))
+    vocabulary = (
+        uses.groupBy("term")
+        .agg(F.count_distinct("appid").alias("n_apps"))
+        .where(n_apps <= most_apps)
+        .orderBy(n_apps.desc(), "term")
+        .limit(VOCABULARY_SIZE)
+    )
+    repeated = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
     return materialize(
-        uses.join(F.broadcast(slots), "term")
-        .repartition(spark.sparkContext.defaultParallelism, "appid")
+        uses.join(F.broadcast(vocabulary), "term")
+        .repartition(task_count(uses.sparkSession), "appid")
         .groupBy("appid", "voted_up")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("entries"))
-        .select("appid", "voted_up", as_vector("entries.slot", "entries.count").alias("features"))
+        .agg(F.flatten(F.collect_list(repeated)).alias("terms"))
     )
 
 
@@ -60,11 +63,12 @@ def topic_mix(reviews: DataFrame, n_topics: int = 12, passes: int = 8) -> DataFr
         .groupBy("appid", "voted_up", term)
         .count()
     )
-    vocabulary = _vocabulary(uses)
-    if not vocabulary:
+    pooled = _documents(uses)
+    if pooled.isEmpty():
         return empty_frame(reviews.sparkSession, _RESULT)
 
-    documents = _documents(uses, vocabulary)
+    vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(pooled)
+    vocabulary, documents = vectorizer.vocabulary, materialize(vectorizer.transform(pooled).drop("terms"))
     allocation = LDA(k=n_topics, maxIter=passes, seed=SEED, subsamplingRate=1.0, learningOffset=0.01)
     model = allocation.fit(documents)
     described = sorted(model.describeTopics(LABEL_TERMS).collect())

@@ -1,7 +1,7 @@
 """Communities of a weighted, undirected graph, at a local optimum of modularity.
 
 Moving a node changes modularity by at most four times its share of all strength, so only the strongest
-``4 / tolerance`` nodes can matter by more than the tolerance. Spark contracts the graph to that core,
+``4 / tolerance`` nodes can matter by more than the tolerance. Spark reduces the graph to that core,
 whose size does not depend on the data. The core is optimised as a matrix, and Spark attaches all other
 nodes to the result.
 """
@@ -33,13 +33,13 @@ def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     core = nodes.orderBy(F.desc("strength"), "node").limit(math.ceil(4 / tolerance)).toArrow()
     n_core = len(core)
     units = edges.sparkSession.createDataFrame(pa.table({"node": core["node"], "unit": np.arange(n_core)}))
-    labels = _optimise(*_contract(links, units, n_core), total_strength, np.arange(n_core))
+    labels = _optimise(*_condense(links, units, n_core), total_strength, np.arange(n_core))
     if core["strength"].to_numpy().sum() < total_strength:
         # Each community's followers join the matrix as one more unit, and the optimum is restored.
         followers = _follow_strongest_link(links, _labelled(units, labels))
         units = materialize(units.union(followers.select("node", F.col("label") + n_core)))
         labels = np.concatenate([labels, np.arange(labels.max() + 1)])
-        labels = _optimise(*_contract(links, units, len(labels)), total_strength, labels)
+        labels = _optimise(*_condense(links, units, len(labels)), total_strength, labels)
 
     members = _labelled(units, labels)
     named = lookup(members, members.groupBy("label").agg(F.min("node").alias("community")), ["label"])
@@ -63,7 +63,7 @@ def _follow_strongest_link(links: DataFrame, core: DataFrame) -> DataFrame:
     return first_per_group(pulls, ["node"], F.desc("weight"), "label")
 
 
-def _contract(links: DataFrame, units: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _condense(links: DataFrame, units: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The weights between ``size`` units of nodes, and each unit's strength in the whole graph."""
     cells = (
         links.join(units.toDF("source", "row"), "source")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmill.session import task_count
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
@@ -61,6 +63,5 @@ def not_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
 def count_off(rows: DataFrame, count: Column, name: str, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in a new column. Long runs are shared among tasks."""
     starts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk)))
-    chunks = rows.where(count > 0).withColumn(name, starts)
-    chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    chunks = rows.where(count > 0).withColumn(name, starts).repartition(task_count(rows.sparkSession))
     return chunks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + chunk, count) - 1)))

@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.lists import after
+from shelfmill.operators.frames import count_off
 from shelfmill.scratch import materialize, materialize_measuring
 
+# The pairs of a basket with more items than this are shared among several tasks.
+_ITEMS_PER_TASK = 64
+
 
 def weigh_baskets(baskets: DataFrame) -> tuple[DataFrame, int]:
     """The distinct non-empty baskets, sorted and with their ``weight``, and the sum of the weights."""
@@ -31,7 +35,8 @@ def item_counts(weighted: DataFrame) -> DataFrame:
 def pair_counts(weighted: DataFrame) -> DataFrame:
     """Each two items that share a basket, as ``source`` before ``target``, with their ``weight``."""
     return (
-        weighted.select("*", F.posexplode("items").alias("pos", "source"))
+        count_off(weighted, F.size("items") - 1, "pos", chunk=_ITEMS_PER_TASK)
+        .withColumn("source", F.get("items", "pos"))
         .select("source", F.explode(after("items", F.col("pos"))).alias("target"), "weight")
         .groupBy("source", "target")
         .agg(F.sum("weight").alias("weight"))

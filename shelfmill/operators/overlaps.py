@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmill.operators.frames import lookup
 from shelfmill.operators.ranking import top_per_group
 from shelfmill.scratch import materialize
+from shelfmill.session import task_count
 
 TILE_ITEMS = 256
 
@@ -45,7 +46,7 @@ def _count_in_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
         "member", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), F.col("item").alias("other")
     )
     # A fixed number, because adaptive execution would size the join by its small input and not its output.
-    n_partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = task_count(memberships.sparkSession)
     return (
         items.repartition(n_partitions, *tile)
         .join(others.repartition(n_partitions, *tile), tile)

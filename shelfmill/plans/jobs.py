@@ -132,7 +132,7 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     in_first_load = F.xxhash64("fetched_at") < 0
     for load in (fetches.where(in_first_load), fetches.where(~in_first_load)):
         reviews.merge_reviews(lake, load)
-    return reviews.current_reviews_table(lake).read()
+    return lake.read("transformed", "current_reviews")
 
 
 def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

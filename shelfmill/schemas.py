@@ -4,6 +4,8 @@ Nothing is inferred from data: inference costs a pass and lets one odd file chan
 All times are UTC and carry no zone.
 """
 
+from typing import NamedTuple
+
 INPUT_TABLES = {
     "store_tags": "tagid bigint, name string",
     "tag_responses": "fetch_id bigint, fetched_at timestamp_ntz, status int, body string",
@@ -62,3 +64,61 @@ TRANSFORMED_DATASETS = {
         genres array<string>, user_tags array<string>""",
     "reviews": "appid bigint, reviews array<string>",
 }
+
+
+class Keyed(NamedTuple):
+    """A dataset that is kept current by upserts: its zone, its key columns and its other columns."""
+
+    zone: str
+    keys: str
+    values: str
+
+
+KEYED_DATASETS = {
+    "landed_listings": Keyed("processed", "tagid bigint, page_no int", "run_id bigint"),
+    "store_pages": Keyed(
+        "rejects", "appid bigint, attempt int", "crawled_at timestamp_ntz, reject_reason string"
+    ),
+    "current_catalog": Keyed("transformed", "appid bigint", f"crawled_at timestamp_ntz, {RECORD_FIELDS}"),
+    "current_reviews": Keyed(
+        "transformed",
+        "review_id bigint",
+        """appid bigint, author_id bigint, review string, voted_up boolean, votes_up int,
+        created_at timestamp_ntz, first_fetched_at timestamp_ntz, last_fetched_at timestamp_ntz""",
+    ),
+    "walk_sketches": Keyed("transformed", "run_id bigint, tagid bigint", "n_sightings bigint, sketch binary"),
+    "catalog_ingest": Keyed(
+        "transformed", "appid bigint", f"attempt int, crawled_at timestamp_ntz, {RECORD_FIELDS}"
+    ),
+    "review_pages": Keyed(
+        "processed",
+        "appid bigint, page_no int",
+        """answer int, fault string, next_cursor string, repeats_cursor boolean,
+        n_seen int, n_kept int, kept array<string>""",
+    ),
+    "review_collection": Keyed("transformed", "appid bigint", "outcome string, reviews array<string>"),
+    "new_app_ids": Keyed("transformed", "appid bigint", "first_seen_at timestamp_ntz, first_tagid bigint"),
+    "crawl_health": Keyed(
+        "transformed",
+        "kind string, window_start timestamp_ntz",
+        "n_requests bigint, n_failed bigint, n_throttled bigint, n_no_response bigint",
+    ),
+    "app_sightings": Keyed("processed", "appid bigint, listed_at timestamp_ntz", ""),
+    "listing_to_page_lag": Keyed(
+        "transformed", "appid bigint, attempt int", "fetched_at timestamp_ntz, listed_at timestamp_ntz"
+    ),
+    "counted_reviews": Keyed(
+        "processed",
+        "review_id bigint",
+        "fetched_at timestamp_ntz, appid bigint, review_date date, voted_up boolean",
+    ),
+    "daily_reviews": Keyed(
+        "transformed", "appid bigint, review_date date", "n_reviews bigint, n_up bigint, n_down bigint"
+    ),
+    "verdict_flips": Keyed(
+        "transformed",
+        "review_id bigint, fetched_at timestamp_ntz",
+        """appid bigint, voted_up boolean, digest binary,
+        previous struct<fetched_at: timestamp_ntz, voted_up: boolean, digest: binary>""",
+    ),
+}

@@ -1,7 +1,10 @@
-"""A Spark session with the settings that suit these jobs. The library works with any session."""
+"""Starting and using a Spark session. The library works with any session and never changes its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -21,3 +24,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work whose cost the size of its input does not show."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], object]) -> None:
+    """Run independent writes at the same time, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(copy_context().run), w) for w in writes]
+    for write in started:
+        write.result()

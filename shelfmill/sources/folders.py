@@ -13,17 +13,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmill import storage
+from shelfmill.scratch import materialize
+from shelfmill.session import task_count
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
 _FILES_PER_BATCH = 256
 
 
 def _spread(entries: DataFrame) -> DataFrame:
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "path")
+    return entries.repartition(task_count(entries.sparkSession), "path")
 
 
 def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
-    """Relative ``path`` and ``size`` of each file exactly ``depth`` folders below ``root``; none is opened."""
+    """Relative ``path`` and ``size`` of each file exactly ``depth`` folders below ``root``; none is opened.
+
+    The listing is stored. Otherwise the optimizer would take it for the single row that it grows from, and
+    might broadcast it.
+    """
     uri = storage.qualify(spark, root)
 
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +49,7 @@ def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
     entries = children(spark.range(1, numPartitions=1).select(F.lit("").alias("path")))
     for _ in range(depth):
         entries = children(_spread(entries.where(is_folder)))
-    return entries.where(~is_folder)
+    return materialize(entries.where(~is_folder))
 
 
 def with_file_text(files: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from shelfmill.crawl.tags import unpack_tags
 from shelfmill.functions import json_text
 from shelfmill.functions.text import strip
 from shelfmill.operators.frames import empty_frame
-from shelfmill.scratch import materialize
 from shelfmill.sources.folders import list_files, with_file_text
 
 WHOLE_FILE_BYTES = 4 * 2**20
@@ -73,7 +72,7 @@ def read_batch_manifests(
     The many small ones are read whole. Each larger one gets a scan of its own, which Spark can split.
     """
     name = F.substring_index("path", "/", -1)
-    files = materialize(list_files(spark, root, depth=1).where(name.isin(*names)))
+    files = list_files(spark, root, depth=1).where(name.isin(*names))
     is_small = F.col("size") <= whole_file_bytes
     ids = _manifest_ids(with_file_text(files.where(is_small), root), name.endswith(".json"), "path")
     for path, _ in files.where(~is_small).collect():

@@ -11,6 +11,7 @@ from shelfmill import storage
 from shelfmill.lake import Lake
 from shelfmill.schemas import INPUT_TABLES
 from shelfmill.scratch import temporary_scratch
+from shelfmill.sinks.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
@@ -44,9 +45,14 @@ class Stream(ABC):
     def commit(self, batch: DataFrame, number: int) -> None:
         """Store one batch. Doing so twice under one number is the same as doing it once."""
 
-    @abstractmethod
+    @property
+    def output(self) -> KeyedTable:
+        """The dataset with the stream's name."""
+        return self.lake.keyed_table(self.name)
+
     def result(self) -> DataFrame:
         """The outcome of all committed batches."""
+        return self.output.read()
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval such as ``1 minute``, or until nothing is left."""

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfmill.crawl import catalog, review_walks
 from shelfmill.crawl.ledgers import only_apps, without_apps
-from shelfmill.crawl.review_walks import DEFAULT_POLICY, PAGE_SUMMARY, ReviewPolicy
+from shelfmill.crawl.review_walks import DEFAULT_POLICY, ReviewPolicy
 from shelfmill.jobs.catalog import extract_responses
 from shelfmill.operators.frames import to_all_cores
-from shelfmill.schemas import RECORD_FIELDS
 from shelfmill.scratch import materialize
-from shelfmill.sinks.keyed_table import KeyedTable
+from shelfmill.session import side_by_side
 from shelfmill.streaming.base import Stream
 
 
@@ -28,25 +27,20 @@ class CatalogIngest(Stream):
     name = "catalog_ingest"
     tables = ("page_responses",)
 
-    @property
-    def _records(self) -> KeyedTable:
-        schema = f"appid bigint, attempt int, crawled_at timestamp_ntz, {RECORD_FIELDS}"
-        return self.lake.keyed_table("transformed", self.name, ["appid"], schema)
-
     def source(self) -> DataFrame:
         return self.read("page_responses")
 
     def commit(self, batch: DataFrame, number: int) -> None:
         outcomes = extract_responses(without_apps(to_all_cores(batch), self.done_apps))
-        self.lake.report(catalog.rejected(outcomes), self.name, f"batch={number}")
-        stored = self._records.read(before=number, among=outcomes.select("appid"))
+        stored = self.output.read(before=number, among=outcomes.select("appid"))
         stored = stored.select("appid", F.col("attempt").alias("stored_attempt"))
         is_better = F.coalesce(F.col("attempt") < F.col("stored_attempt"), F.lit(True))
         records = catalog.first_accepted(outcomes).join(stored, "appid", "left").where(is_better)
-        self._records.upsert(records, number)
-
-    def result(self) -> DataFrame:
-        return self._records.read()
+        side_by_side(
+            self.lake.spark,
+            lambda: self.output.upsert(records, number),
+            lambda: self.lake.report(catalog.rejected(outcomes), self.name, f"batch={number}"),
+        )
 
     def done_ids(self) -> DataFrame:
         """The apps that were done before or have a committed record."""
@@ -67,29 +61,22 @@ class ReviewCollection(Stream):
     name = "review_collection"
     tables = ("review_responses",)
 
-    @property
-    def _pages(self) -> KeyedTable:
-        return self.lake.keyed_table("processed", "review_pages", review_walks.PAGE, PAGE_SUMMARY)
-
-    @property
-    def _finished(self) -> KeyedTable:
-        schema = "appid bigint, outcome string, reviews array<string>"
-        return self.lake.keyed_table("transformed", self.name, ["appid"], schema)
-
     def source(self) -> DataFrame:
         return self.read("review_responses")
 
     def commit(self, batch: DataFrame, number: int) -> None:
         responses = only_apps(to_all_cores(batch), self.pending_apps)
         landed = review_walks.summarise_responses(responses, self.policy)
-        stored = self._pages.read(before=number, among=batch.select("appid"))
+        page_table = self.lake.keyed_table("review_pages")
+        stored = page_table.read(before=number, among=batch.select("appid"))
         summaries = landed.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
         pages = materialize(review_walks.best_answers(summaries))
-        self._pages.upsert(pages.where("is_new"), number)
-        self._finished.upsert(review_walks.walk(pages, self.policy.quota), number, remove=~F.col("finished"))
-
-    def result(self) -> DataFrame:
-        return self._finished.read()
+        walks = review_walks.walk(pages, self.policy.quota)
+        side_by_side(
+            self.lake.spark,
+            lambda: self.output.upsert(walks, number, remove=~F.col("finished")),
+            lambda: page_table.upsert(pages.where("is_new"), number),
+        )
 
     def ledger(self) -> DataFrame:
         """The apps whose reviews are committed."""

@@ -12,7 +12,6 @@ from shelfmill.crawl.listings import parse_listings, sightings
 from shelfmill.functions.dates import from_instant, to_instant, whole_seconds_between
 from shelfmill.operators.sequences import as_of_join
 from shelfmill.scratch import materialize
-from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.streaming.base import Stream
 
 
@@ -26,22 +25,13 @@ class NewAppIds(Stream):
     tables = ("listing_responses",)
     output_mode = "update"
 
-    @property
-    def _ids(self) -> KeyedTable:
-        schema = "appid bigint, first_seen_at timestamp_ntz, first_tagid bigint"
-        return self.lake.keyed_table("transformed", self.name, ["appid"], schema)
-
     def source(self) -> DataFrame:
         seen = sightings(parse_listings(self.read("listing_responses")), "fetched_at", "tagid")
         sighting = F.struct(F.col("fetched_at").alias("first_seen_at"), F.col("tagid").alias("first_tagid"))
-        firsts = without_apps(seen, self.known_apps).groupBy("appid").agg(F.min(sighting).alias("first"))
-        return firsts.select("appid", "first.*")
+        return seen.groupBy("appid").agg(F.min(sighting).alias("first")).select("appid", "first.*")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self._ids.upsert(batch, number)
-
-    def result(self) -> DataFrame:
-        return self._ids.read()
+        self.output.upsert(without_apps(batch, self.known_apps), number)
 
 
 @dataclass(frozen=True)
@@ -60,13 +50,6 @@ class CrawlHealth(Stream):
     tables = tuple(health.LOG_TABLES.values())
     output_mode = "update"
 
-    @property
-    def _windows(self) -> KeyedTable:
-        schema = """
-            kind string, window_start timestamp_ntz,
-            n_requests bigint, n_failed bigint, n_throttled bigint, n_no_response bigint"""
-        return self.lake.keyed_table("transformed", self.name, ["kind", "window_start"], schema)
-
     def source(self) -> DataFrame:
         requests = health.pooled_requests({kind: self.read(log) for kind, log in health.LOG_TABLES.items()})
         # Spark sets watermarks only on instants.
@@ -81,10 +64,7 @@ class CrawlHealth(Stream):
         )
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self._windows.upsert(batch, number)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
+        self.output.upsert(batch, number)
 
 
 @dataclass(frozen=True)
@@ -100,16 +80,6 @@ class ListingToPageLag(Stream):
     name = "listing_to_page_lag"
     tables = ("listing_responses", "page_responses")
 
-    @property
-    def _sightings(self) -> KeyedTable:
-        schema = "appid bigint, listed_at timestamp_ntz"
-        return self.lake.keyed_table("processed", "app_sightings", ["appid", "listed_at"], schema)
-
-    @property
-    def _fetches(self) -> KeyedTable:
-        schema = "appid bigint, attempt int, fetched_at timestamp_ntz, listed_at timestamp_ntz"
-        return self.lake.keyed_table("transformed", self.name, ["appid", "attempt"], schema)
-
     def source(self) -> DataFrame:
         listed = sightings(parse_listings(self.read("listing_responses")), "fetched_at")
         fetched = self.read("page_responses").select("appid", "attempt", "fetched_at")
@@ -118,16 +88,17 @@ class ListingToPageLag(Stream):
     def commit(self, batch: DataFrame, number: int) -> None:
         events, is_listing = materialize(batch.distinct()), F.col("attempt").isNull()
         listed = events.where(is_listing).select("appid", F.col("fetched_at").alias("listed_at"))
-        self._sightings.upsert(listed, number)
+        all_listed = self.lake.keyed_table("app_sightings")
+        all_listed.upsert(listed, number)
 
-        earlier_fetches = self._fetches.read(before=number, among=listed.select("appid")).drop("listed_at")
+        earlier_fetches = self.output.read(before=number, among=listed.select("appid")).drop("listed_at")
         since = F.timestamp_add("SECOND", F.lit(-int(self.horizon.total_seconds())), "fetched_at")
         fetches = events.where(~is_listing).unionByName(earlier_fetches).distinct().withColumn("since", since)
-        history = self._sightings.read(among=fetches.select("appid"))
+        history = all_listed.read(among=fetches.select("appid"))
         matched = as_of_join(fetches, history, "appid", "since", "listed_at", forward=True)
         in_time = F.when(F.col("listed_at") <= F.col("fetched_at"), F.col("listed_at"))
-        self._fetches.upsert(matched.withColumn("listed_at", in_time), number)
+        self.output.upsert(matched.withColumn("listed_at", in_time), number)
 
     def result(self) -> DataFrame:
         lag = whole_seconds_between(F.col("listed_at"), F.col("fetched_at"))
-        return self._fetches.read().dropna().select("appid", "attempt", "listed_at", lag.alias("lag_seconds"))
+        return self.output.read().dropna().select("appid", "attempt", "listed_at", lag.alias("lag_seconds"))

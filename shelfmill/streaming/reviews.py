@@ -9,7 +9,7 @@ from shelfmill.functions.dates import date_of, hour_of
 from shelfmill.operators.ranking import latest_per_key
 from shelfmill.operators.sequences import with_previous
 from shelfmill.scratch import materialize
-from shelfmill.sinks.keyed_table import KeyedTable
+from shelfmill.session import side_by_side
 from shelfmill.streaming.base import Stream
 
 _DAY = ["appid", "review_date"]
@@ -36,23 +36,13 @@ class DailyReviews(Stream):
     name = "daily_reviews"
     tables = ("user_reviews",)
 
-    @property
-    def _versions(self) -> KeyedTable:
-        schema = """
-            review_id bigint, fetched_at timestamp_ntz, appid bigint, review_date date, voted_up boolean"""
-        return self.lake.keyed_table("processed", "counted_reviews", ["review_id"], schema)
-
-    @property
-    def _counts(self) -> KeyedTable:
-        schema = "appid bigint, review_date date, n_reviews bigint, n_up bigint, n_down bigint"
-        return self.lake.keyed_table("transformed", self.name, _DAY, schema)
-
     def source(self) -> DataFrame:
         review_date = date_of("created_at").alias("review_date")
         return self.read("user_reviews").select("review_id", "fetched_at", "appid", review_date, "voted_up")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        stored = self._versions.read(before=number, among=batch.select("review_id"))
+        versions = self.lake.keyed_table("counted_reviews")
+        stored = versions.read(before=number, among=batch.select("review_id"))
         changes = materialize(
             latest_per_key(batch, "review_id", "fetched_at")
             .join(stored.select("review_id", F.struct("*").alias("old")), "review_id", "left")
@@ -60,13 +50,16 @@ class DailyReviews(Stream):
         )
         replaced = changes.where(F.col("old").isNotNull()).select("old.*")
         deltas = _contributions(changes, 1).unionByName(_contributions(replaced, -1))
-        standing = self._counts.read(before=number, among=deltas.select(_DAY))
+        standing = self.output.read(before=number, among=deltas.select(_DAY))
         totals = deltas.unionByName(standing).groupBy(_DAY).agg(*(F.sum(n).alias(n) for n in _COUNTS))
-        self._counts.upsert(totals, number, remove=F.col("n_reviews") == 0)
-        self._versions.upsert(changes, number)
+        side_by_side(
+            self.lake.spark,
+            lambda: self.output.upsert(totals, number, remove=F.col("n_reviews") == 0),
+            lambda: versions.upsert(changes, number),
+        )
 
     def result(self) -> DataFrame:
-        named = self._counts.read().join(self.catalog.select("appid", "name"), "appid", "left")
+        named = self.output.read().join(self.catalog.select("appid", "name"), "appid", "left")
         return named.select(*_DAY, "name", *_COUNTS)
 
 
@@ -81,20 +74,13 @@ class VerdictFlips(Stream):
     name = "verdict_flips"
     tables = ("user_reviews",)
 
-    @property
-    def _verdicts(self) -> KeyedTable:
-        schema = """
-            review_id bigint, fetched_at timestamp_ntz, appid bigint, voted_up boolean, digest binary,
-            previous struct<fetched_at: timestamp_ntz, voted_up: boolean, digest: binary>"""
-        return self.lake.keyed_table("transformed", "verdict_history", ["review_id", "fetched_at"], schema)
-
     def source(self) -> DataFrame:
         verdicts = self.read("user_reviews").where(F.col("voted_up").isNotNull())
         digest = F.unhex(F.sha2("review", 256)).alias("digest")
         return verdicts.select("review_id", "fetched_at", "appid", "voted_up", digest)
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        stored = self._verdicts.read(before=number, among=batch.select("review_id")).drop("previous")
+        stored = self.output.read(before=number, among=batch.select("review_id")).drop("previous")
         history = with_previous(
             batch.unionByName(stored).distinct(),
             keys=["review_id"],
@@ -102,10 +88,10 @@ class VerdictFlips(Stream):
             block=hour_of("fetched_at"),
             columns=["fetched_at", "voted_up", "digest"],
         )
-        self._verdicts.upsert(history, number)
+        self.output.upsert(history, number)
 
     def result(self) -> DataFrame:
-        flips = self._verdicts.read().where(F.col("voted_up") != F.col("previous.voted_up"))
+        flips = self.output.read().where(F.col("voted_up") != F.col("previous.voted_up"))
         return flips.select(
             "review_id",
             F.col("fetched_at").alias("flipped_at"),

@@ -63,7 +63,7 @@ def test_the_catalog_grows_by_retries_and_never_doubles(spark, lake):
     assert list(first)[:14] == ["appid", *FIELDS] and first["genres"] is None
     assert (first["appid"], second["appid"], second["attempt"]) == ("1", "2", 2)
     assert sorted(lines_below(lake.catalog_journal.ledger_path)) == ["1", "2", "3"]
-    assert_same_rows(catalog.rejected_pages(lake).read().select("appid", "reject_reason"), [(2, "no_name")])
+    assert_same_rows(lake.read("rejects", "store_pages").select("appid", "reject_reason"), [(2, "no_name")])
 
 
 def test_a_crash_between_reviews_and_ledger_neither_doubles_nor_loses_an_app(spark, lake, monkeypatch):
@@ -135,7 +135,7 @@ def test_review_loads_may_come_late_and_twice(spark, lake):
     for minute, text in [(5, None), (1, "older"), (5, None), (3, "between")]:
         fetch = {"review_id": 1, "appid": 2, "review": text, "created_at": at(0), "fetched_at": at(minute)}
         reviews.merge_reviews(lake, input_frame(spark, "user_reviews", [fetch]))
-    stored = reviews.current_reviews_table(lake).read()
+    stored = lake.read("transformed", "current_reviews")
     assert_same_rows(stored.select("review", "first_fetched_at", "last_fetched_at"), [(None, at(1), at(5))])
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import lookup, matching, to_all_cores
 from shelfmill.plans import crawl, pages, reviews
+from shelfmill.sinks.keyed_table import KeyedTable
 from tests.support import executed_plan, settings
 
 AS_IF_LARGE = {
@@ -58,8 +59,8 @@ def test_attempt_limits_reach_the_scan(spark, datasets):
     assert "LessThanOrEqual(attempt,5)" in plan
 
 
-def test_a_keyed_table_resolves_versions_only_for_the_keys_asked(spark, lake):
-    table = lake.keyed_table("processed", "numbers", ["id"], "id bigint")
+def test_a_keyed_table_resolves_versions_only_for_the_keys_asked(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint")
     for _ in range(2):
         table.upsert(spark.range(100))
     plan = executed_plan(table.read(among=spark.range(3)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.scratch import materialize, scratch_folder, temporary_scratch
 from shelfmill.sinks.files import write_files, write_id_manifest
+from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sources import landed
 from shelfmill.sources.folders import list_files, with_file_text
 from tests.support import assert_same_rows, frame, lines_below
@@ -91,8 +92,8 @@ def test_a_journal_takes_over_a_ledger_that_is_a_single_file(spark, lake):
 
 
 @pytest.fixture
-def table(lake):
-    return lake.keyed_table("transformed", "letters", ["key"], "key int, value string")
+def table(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "letters"), ["key"], "key int, value string")
 
 
 def test_a_keyed_table_replaces_removes_and_remembers(spark, table):
