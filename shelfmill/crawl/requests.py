@@ -9,7 +9,8 @@ from shelfmill.crawl.ledgers import only_apps
 from shelfmill.crawl.review_walks import DEFAULT_POLICY, FIRST_CURSOR, ReviewPolicy
 from shelfmill.functions.urls import percent_encode
 from shelfmill.operators.frames import count_off, lookup
-from shelfmill.operators.ranking import first_per_group
+from shelfmill.operators.sequences import number_block, with_previous
+from shelfmill.scratch import materialize
 
 STORE_URL = "https://store.example"
 LISTING_PAGE_SIZE = 5000
@@ -57,23 +58,38 @@ def listing_requests(tags: DataFrame, responses: DataFrame, page_size: int = LIS
 def listing_retries(responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) -> DataFrame:
     """The requests that would complete each tag's walk in its highest run.
 
-    A walk skips what it cannot fetch, and those apps stay unknown. ``reason`` is ``failed`` or ``missing``
-    for a page before the end, and ``unfinished`` for the next page of a walk that has no end yet.
+    A walk skips what it cannot fetch, and those apps stay unknown. ``reason`` is ``failed`` for a bad page
+    before the end, ``missing`` for the first of ``n_pages`` that were never logged, and ``unfinished`` for
+    the next page of a walk that has no end yet.
     """
-    responses = responses.where(F.col("page_no") >= 0)
-    walks = first_per_group(listings.walk_status(responses), ["tagid"], F.desc("run_id"))
-    n_covered = F.col("n_kept") + F.col("n_failed") + F.col("n_missing")
-    n_wanted = F.coalesce("end_page", n_covered + 1)
-    wanted = count_off(walks.where(~F.col("complete")), n_wanted, "page_no")
-    is_good = F.col("appids").isNotNull().alias("is_good")
-    logged = listings.parse_listings(responses).select(*listings.REQUEST, is_good).distinct()
-    reason = (
-        F.when(F.col("page_no") == n_covered, "unfinished")
-        .when(F.col("is_good").isNull(), "missing")
-        .when(~F.col("is_good"), "failed")
+    page_no, end_page = F.col("page_no"), F.col("end_page")
+    responses = responses.where(page_no >= 0)
+    last_request = F.max(F.struct("run_id", page_no.alias("last_page"))).alias("last")
+    last_walks = responses.groupBy("tagid").agg(last_request).select("tagid", "last.*")
+    pages = materialize(
+        listings.walk_pages(lookup(responses, last_walks, listings.WALK))
+        .where(end_page.isNull() | (page_no <= end_page))
+        .select(
+            *listings.REQUEST,
+            F.col("appids").isNull().alias("failed"),
+            (end_page.isNull() & (page_no == F.col("last_page"))).alias("unfinished"),
+        )
+        .distinct()
+    )
+    due = F.coalesce(F.col("previous.page_no") + 1, F.lit(0))
+    stretches = F.array(
+        *(
+            F.struct(first.alias("page_no"), n_pages.cast("int").alias("n_pages"), F.lit(reason).alias("reason"))
+            for reason, first, n_pages in [
+                ("missing", due, page_no - due),
+                ("failed", page_no, F.col("failed")),
+                ("unfinished", F.try_add(page_no, F.lit(1)), F.col("unfinished")),
+            ]
+        )
     )
-    gaps = wanted.join(logged, listings.REQUEST, "left").select(*listings.REQUEST, reason.alias("reason"))
-    return _with_listing_query(gaps.dropna(), page_size)
+    in_order = with_previous(pages, listings.WALK, ["page_no"], number_block("page_no"), ["page_no"])
+    wanted = in_order.select(*listings.WALK, F.inline(stretches)).where(F.col("n_pages") > 0)
+    return _with_listing_query(wanted, page_size)
 
 
 def refresh_requests(catalog: DataFrame, reviews: DataFrame, base_url: str = STORE_URL) -> DataFrame:

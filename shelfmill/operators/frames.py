@@ -16,12 +16,16 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def to_all_cores(scan: DataFrame) -> DataFrame:
-    """Ahead of heavy work per row, deal out a scan that is too small to give every core a split.
+    """Ahead of heavy work per row, deal out a scan that would leave half of the cores idle.
 
     Larger scans are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    n_splits = scan.rdd.getNumPartitions()
+    if cores / 2 < n_splits <= cores:
+        # A file is split by bytes but read by row groups, so some of its splits may be empty.
+        n_splits = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores) if n_splits <= cores / 2 else scan
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

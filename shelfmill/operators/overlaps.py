@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import lookup
+from shelfmill.operators.graphs import both_directions
 from shelfmill.operators.ranking import top_per_group
 from shelfmill.scratch import materialize
 from shelfmill.session import task_count
@@ -47,13 +48,14 @@ def _count_in_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     )
     # A fixed number, because adaptive execution would size the join by its small input and not its output.
     n_partitions = task_count(memberships.sparkSession)
-    return (
+    counts = (
         items.repartition(n_partitions, *tile)
         .join(others.repartition(n_partitions, *tile), tile)
-        .where(F.col("item") != F.col("other"))
+        .where(F.col("item") < F.col("other"))
         .groupBy("item", "other")
-        .agg(F.count("*").alias("n_shared"))
+        .count()
     )
+    return both_directions(counts.toDF("source", "target", "count")).toDF("item", "other", "n_shared")
 
 
 def _signatures(memberships: DataFrame, heavy: list) -> DataFrame:

@@ -13,6 +13,9 @@ from shelfmill.schemas import INPUT_TABLES
 from shelfmill.scratch import temporary_scratch
 from shelfmill.sinks.keyed_table import KeyedTable
 
+# By default Spark ignores a file that lands with a time stamp a week older than the newest one.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -76,5 +79,6 @@ class Stream(ABC):
         return (
             self.lake.spark.readStream.schema(INPUT_TABLES[table])
             .option("maxFilesPerTrigger", self.landing.max_files_per_batch)
+            .option("maxFileAge", _ANY_FILE_AGE)
             .parquet(self.landing.path(table), recursiveFileLookup=True)
         )

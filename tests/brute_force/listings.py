@@ -86,14 +86,16 @@ def plan_listing_retries(tables):
         for number in range(max(lists) + 2):
             if lists.get(number) == []:
                 break
-            if not lists.get(number):
-                reason = "failed" if number in lists else "missing" if number < max(lists) else "unfinished"
-                query = (
-                    f"cc=VN&l=english&start={5000 * number}&count=5000&flavor=contenthub_all"
-                    f"&strContentHubType=tags&nContentHubTagID={tag}"
-                    "&bContentHubDiscountedOnly=False&bAllowDemos=False&return_capsules=True"
-                )
-                yield run, tag, number, reason, 5000 * number, query
+            if lists.get(number) or (number > 0 and number not in lists and number - 1 not in lists):
+                continue
+            reason = "failed" if number in lists else "missing" if number < max(lists) else "unfinished"
+            n_pages = min(n for n in lists if n > number) - number if reason == "missing" else 1
+            query = (
+                f"cc=VN&l=english&start={5000 * number}&count=5000&flavor=contenthub_all"
+                f"&strContentHubType=tags&nContentHubTagID={tag}"
+                "&bContentHubDiscountedOnly=False&bAllowDemos=False&return_capsules=True"
+            )
+            yield run, tag, number, n_pages, reason, 5000 * number, query
 
 
 @expected

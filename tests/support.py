@@ -82,12 +82,11 @@ def _respell(text):
     return None if text is None else canonical(json.loads(text))
 
 
-def rows_of(frame):
-    """A DataFrame's rows as tuples, with JSON text in its canonical spelling."""
-    respell = [name in JSON_COLUMNS for name in frame.columns]
+def comparable(rows):
+    """Collected rows as tuples, with JSON text in its canonical spelling."""
     return [
-        tuple(_respell(value) if is_json else value for value, is_json in zip(row, respell, strict=True))
-        for row in frame.collect()
+        tuple(_respell(value) if name in JSON_COLUMNS else value for name, value in zip(row.__fields__, row))
+        for row in rows
     ]
 
 
@@ -103,7 +102,7 @@ def assert_same_rows(actual, expected):
     def order(row):
         return repr([value for value in row if not isinstance(value, float)])
 
-    actual = sorted(actual if isinstance(actual, list) else rows_of(actual), key=order)
+    actual = sorted(actual if isinstance(actual, list) else comparable(actual.collect()), key=order)
     expected = sorted(map(tuple, expected), key=order)
     for found, wanted in zip(actual, expected, strict=False):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"{found} is not {wanted}"
@@ -129,7 +128,12 @@ def settings(spark, values):
             spark.conf.set(key, value)
 
 
-def executed_plan(frame):
-    """The text of the physical plan that ran when the rows were fetched."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(result):
+    """The text of a DataFrame's physical plan, as adapted if it has run."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def executed_plan(result):
+    """Run a DataFrame and return the text of the plan that ran."""
+    result.collect()
+    return physical_plan(result)

@@ -1,37 +1,62 @@
 """Every query against its SQL, its plain Python version or its guarantee, on recorded, odd and no rows."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
+
 import pytest
 
 from shelfmill.plans.registry import all_queries, equivalent_sql
+from shelfmill.scratch import temporary_scratch
 from tests.brute_force import EXPECTED
 from tests.guarantees import GUARANTEES
-from tests.support import Tables, assert_same_rows, run_sql
+from tests.support import Tables, assert_same_rows, comparable, physical_plan, run_sql
 
 QUERIES, STATEMENTS = all_queries(), equivalent_sql()
 
+on_all_datasets = pytest.mark.parametrize("dataset", ["small", "odd", "empty"])
+
+
+def run(spark, name, data_dir):
+    with temporary_scratch():
+        result = QUERIES[name](spark, data_dir)
+        rows = result.collect()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    return SimpleNamespace(columns=result.columns, rows=rows, tables=Tables(data_dir))
+
 
-@pytest.fixture(params=["small", "odd", "empty"])
-def data_dir(request, datasets):
-    return datasets[request.param]
+@pytest.fixture(scope="module")
+def runs(request, spark, datasets):
+    """The runs that the selected tests need, a few at a time, because small queries mostly wait."""
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    cases = [(params["name"], params["dataset"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, dataset): pool.submit(run, spark, name, datasets[dataset]) for name, dataset in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 def test_every_query_has_exactly_one_check():
     assert sorted([*STATEMENTS, *EXPECTED, *GUARANTEES]) == sorted(QUERIES)
 
 
+@on_all_datasets
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    columns, rows = run_sql(STATEMENTS[name], data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def test_query_matches_its_sql(runs, name, dataset):
+    outcome = runs[name, dataset].result()
+    columns, rows = run_sql(STATEMENTS[name], outcome.tables.folder)
+    assert outcome.columns == columns
+    assert_same_rows(outcome.rows, rows)
 
 
+@on_all_datasets
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_brute_force(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), EXPECTED[name](Tables(data_dir)))
+def test_query_matches_brute_force(runs, name, dataset):
+    outcome = runs[name, dataset].result()
+    assert_same_rows(comparable(outcome.rows), EXPECTED[name](outcome.tables))
 
 
+@on_all_datasets
 @pytest.mark.parametrize("name", GUARANTEES)
-def test_query_keeps_its_guarantee(spark, data_dir, name):
-    GUARANTEES[name](QUERIES[name](spark, data_dir).collect(), Tables(data_dir))
+def test_query_keeps_its_guarantee(runs, name, dataset):
+    outcome = runs[name, dataset].result()
+    GUARANTEES[name](outcome.rows, outcome.tables)

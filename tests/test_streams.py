@@ -1,6 +1,7 @@
 """Streams under restarts, replayed batches and late rows. The rows are made up."""
 
-import uuid
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,11 @@ def landing(tmp_path):
 
 
 def deliver(stream, table, *rows):
-    write_table(f"{stream.landing.path(table)}/{uuid.uuid4().hex}.parquet", table, rows)
+    """Land a file that looks a year older than the one before, and process it."""
+    folder = Path(stream.landing.path(table))
+    years = len(list(folder.glob("*")))
+    write_table(folder / f"{years}.parquet", table, rows)
+    os.utime(folder / f"{years}.parquet", (0, time.time() - years * 365 * 86400))
     stream.catch_up()
     return stream.result()
 
