@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfmill.crawl import catalog
 from shelfmill.crawl.ledgers import only_apps, without_apps
-from shelfmill.lake import DONE_IDS, Lake
+from shelfmill.lake import Lake
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
 from shelfmill.session import side_by_side
-from shelfmill.sinks.files import write_id_manifest, write_lines
+from shelfmill.sinks.files import write_lines
 from shelfmill.sources.landed import read_html_pages, read_json_documents
 
 
@@ -27,9 +27,10 @@ def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> Non
     """
     journal = lake.catalog_journal
     outcomes = extract_responses(only_apps(page_responses, without_apps(apps, journal.finished_ids())))
+    line = catalog.record_line("crawled_at", "attempt")
     side_by_side(
         lake.spark,
-        lambda: journal.append(catalog.first_accepted(outcomes), catalog.record_line("crawled_at", "attempt")),
+        lambda: journal.append(catalog.first_accepted(outcomes), line),
         lambda: lake.keyed_table("store_pages").upsert(catalog.rejected(outcomes)),
     )
 
@@ -56,7 +57,7 @@ def compact_documents(lake: Lake, folder: str) -> DataFrame:
     files = materialize(files.withColumn("text", F.when(~is_valid, F.col("text"))))
     documents = files.where(is_valid).select("appid", "document")
     write_lines(documents.hint("rebalance"), F.col("document"), lake.path("raw", "contents", "compacted"))
-    write_id_manifest(documents, lake.path("processed", "appids", DONE_IDS, "compacted"))
+    lake.catalog_journal.record(documents, "compacted")
     invalid = files.where(~is_valid).select("appid", F.lit("not_one_json_object").alias("reason"), "text")
     lake.report(invalid, "documents")
     return documents
@@ -87,7 +88,8 @@ def merge_pages(lake: Lake, page_responses: DataFrame) -> DataFrame:
 
     Returns the table with ``action``: whether each record was ``inserted``, ``updated`` or ``kept``.
     """
-    before = lake.read("transformed", "current_catalog").select("appid", F.col("crawled_at").alias("stored_at"))
+    table = lake.keyed_table("current_catalog")
+    before = table.read().select("appid", F.col("crawled_at").alias("stored_at"))
     fresh = catalog.accepted(extract_responses(page_responses))
     merge_records(lake, first_per_group(fresh, ["appid"], F.desc("crawled_at"), F.desc("attempt")))
     action = (
@@ -95,5 +97,4 @@ def merge_pages(lake: Lake, page_responses: DataFrame) -> DataFrame:
         .when(F.col("crawled_at") > F.col("stored_at"), "updated")
         .otherwise("kept")
     )
-    after = lake.read("transformed", "current_catalog")
-    return after.join(before, "appid", "left").withColumn("action", action).drop("stored_at")
+    return table.read().join(before, "appid", "left").withColumn("action", action).drop("stored_at")

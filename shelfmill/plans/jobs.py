@@ -54,7 +54,7 @@ def discover_apps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the pages of pending apps into raw records, rejects and a done manifest."""
     lake, manifests = Lake.scratch(spark), read_table(spark, data_dir, "id_manifests")
-    lake.catalog_journal.adopt(manifest_ids(manifests, DONE))
+    lake.catalog_journal.record(manifest_ids(manifests, DONE), "earlier")
     pages = read_table(spark, data_dir, "page_responses", spread=True)
     catalog.catalog_pages(lake, manifest_ids(manifests, LISTED), pages)
     records = lake.read("raw", "contents")
@@ -81,7 +81,7 @@ def compact_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect long English reviews up to the quota for each cataloged app, and keep the ledger."""
     lake, manifests = Lake.scratch(spark), read_table(spark, data_dir, "id_manifests")
-    lake.review_journal.adopt(manifest_ids(manifests, REVIEWED))
+    lake.review_journal.record(manifest_ids(manifests, REVIEWED), "earlier")
     responses = read_table(spark, data_dir, "review_responses", spread=True)
     return reviews.collect_reviews(lake, manifest_ids(manifests, DONE), responses).select(
         "appid",

@@ -41,13 +41,10 @@ class Journal:
         write_lines(apps, line, f"{self.data_path}/batch-{number:06d}", append=True)
         self._record_open_batches()
 
-    def adopt(self, ids: DataFrame) -> None:
-        """Record apps as finished whose lines an earlier system holds."""
-        self._record(ids, "adopted")
-
-    def _record(self, ids: DataFrame, part: str) -> None:
+    def record(self, ids: DataFrame, part: str) -> None:
+        """Replace one named part of the ledger, such as the apps that an earlier system finished."""
         storage.turn_file_into_folder(self.spark, self.ledger_path)
-        write_id_manifest(ids, f"{self.ledger_path}/{part}", append=True)
+        write_id_manifest(ids, f"{self.ledger_path}/{part}")
 
     def _batches(self, folder: str) -> list[str]:
         return [name for name in storage.child_names(self.spark, folder) if _BATCH.fullmatch(name)]
@@ -55,4 +52,4 @@ class Journal:
     def _record_open_batches(self) -> None:
         for batch in self._batches(self.data_path):
             if not storage.is_committed(self.spark, f"{self.ledger_path}/{batch}"):
-                self._record(read_json_lines(self.spark, f"{self.data_path}/{batch}", "appid string"), batch)
+                self.record(read_json_lines(self.spark, f"{self.data_path}/{batch}", "appid string"), batch)

@@ -61,8 +61,11 @@ class KeyedTable:
         A replayed batch then commits the same changes again, which changes nothing.
         """
         commits = self._live_commits()
+        newest = commits[0].version if commits else -1
         if version is None:
-            version = commits[0].version + 1 if commits else 0
+            version = newest + 1
+        elif version < newest:
+            raise ValueError(f"{self.path} is at version {newest}, beyond {version}; was a checkpoint lost?")
         removed = F.lit(False) if remove is None else remove
         declared = StructType.fromDDL(self.schema)
         changes = rows.select(*declared.names, removed.alias("_removed"))
@@ -86,7 +89,8 @@ class KeyedTable:
         found = (_Commit(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}") for name in names)
         live = []
         for commit in sorted(found, reverse=True):
-            if (before is None or commit.version < before) and storage.is_committed(self.spark, commit.folder):
+            is_wanted = before is None or commit.version < before
+            if is_wanted and storage.is_committed(self.spark, commit.folder):
                 live.append(commit)
                 before = commit.version
                 if commit.is_snapshot:

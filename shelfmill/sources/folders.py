@@ -14,14 +14,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmill import storage
 from shelfmill.scratch import materialize
-from shelfmill.session import task_count
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
 _FILES_PER_BATCH = 256
+_PATHS_PER_TASK = 5000
 
 
 def _spread(entries: DataFrame) -> DataFrame:
-    return entries.repartition(task_count(entries.sparkSession), "path")
+    """Share out paths by their number. Their bytes say nothing about the work of opening them."""
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(cores, entries.count() // _PATHS_PER_TASK), "path")
 
 
 def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfmill import storage
 from shelfmill.lake import Lake
 from shelfmill.schemas import INPUT_TABLES
 from shelfmill.scratch import temporary_scratch
+from shelfmill.session import overriding
 from shelfmill.sinks.keyed_table import KeyedTable
 
 # By default Spark ignores a file that lands with a time stamp a week older than the newest one.
@@ -57,21 +58,26 @@ class Stream(ABC):
         """The outcome of all committed batches."""
         return self.output.read()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: at an interval such as ``1 minute``, or until nothing is left."""
+    def start(self, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Resume from the checkpoint: at an interval such as ``1 minute``, or until nothing is left.
+
+        ``partitions`` replaces the session's number of shuffle partitions. Spark fixes it for good at the
+        first start, and every batch of a stateful stream pays for each partition, however empty.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.source()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.lake.path("processed", "checkpoints", self.name))
             .trigger(**trigger)
             .foreachBatch(temporary_scratch()(self.commit))
-            .start()
         )
+        with overriding(self.lake.spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+            return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process all that has landed, then stop."""
-        self.start().awaitTermination()
+        self.start(partitions=partitions).awaitTermination()
 
     def read(self, table: str) -> DataFrame:
         """The landing files of an input table as a stream, with the table's declared schema."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill import storage
+from shelfmill.session import task_count
 from shelfmill.sources.tables import read_table
 from shelfmill.streaming.base import Stream
 
@@ -15,13 +16,16 @@ def replay(stream: Stream, data_dir: str, waves: int = 3) -> DataFrame:
     versions, attempts and pages of one thing arrive apart and out of order, as they do from a live crawl.
     """
     spark, landing = stream.lake.spark, stream.landing
-    waiting = f"{landing.folder}/waiting"
+    waiting, n_splits = f"{landing.folder}/waiting", 0
     for table in stream.tables:
-        rows = read_table(spark, data_dir, table).withColumn("wave", F.monotonically_increasing_id() % waves)
-        rows.write.partitionBy("wave").parquet(f"{waiting}/{table}")
+        rows = read_table(spark, data_dir, table)
+        n_splits += rows.rdd.getNumPartitions()
+        dealt = rows.withColumn("wave", F.monotonically_increasing_id() % waves)
+        dealt.write.partitionBy("wave").parquet(f"{waiting}/{table}")
+    needed = max(n_splits, spark.sparkContext.defaultParallelism)
     for wave in range(waves):
         for table in stream.tables:
             if storage.exists(spark, files := f"{waiting}/{table}/wave={wave}"):
                 storage.move(spark, files, f"{landing.path(table)}/wave-{wave}")
-        stream.catch_up()
+        stream.catch_up(partitions=needed if needed < task_count(spark) else None)
     return stream.result()

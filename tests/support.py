@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -115,19 +114,6 @@ def lines_below(folder):
     return [line for part in parts for line in part.read_bytes().decode().split("\n")[:-1]]
 
 
-@contextmanager
-def settings(spark, values):
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def physical_plan(result):
     """The text of a DataFrame's physical plan, as adapted if it has run."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -56,7 +56,7 @@ def test_landing_replaces_only_the_pages_of_a_higher_run(spark, lake):
 def test_the_catalog_grows_by_retries_and_never_doubles(spark, lake):
     log = [(1, 1, at(0), 200, edited_page({"Genre:": ""})), (2, 1, at(0), 503, ""), (3, 1, at(0), 200, STORE_PAGE)]
     retried = [*log, (2, 2, at(9), 200, STORE_PAGE)]
-    lake.catalog_journal.adopt(apps(spark, 3))
+    lake.catalog_journal.record(apps(spark, 3), "earlier")
     for rows in (log, retried, retried):
         catalog.catalog_pages(lake, apps(spark, 1, 1, 2, 3, 4), input_frame(spark, "page_responses", rows))
     first, second = map(json.loads, lines_below(lake.path("raw", "contents")))
@@ -150,7 +150,7 @@ def test_lines_and_elements_without_ids_are_quarantined(spark, lake):
 
 
 def test_ledgers_are_rebuilt_from_the_data(spark, lake):
-    lake.catalog_journal.adopt(apps(spark, 9))
+    lake.catalog_journal.record(apps(spark, 9), "earlier")
     manifests = input_frame(spark, "id_manifests", [(9, "done"), (2, "reviewed")])
     lines = input_frame(spark, "review_lines", [(n, '{"appid": 2, "reviews": []}') for n in range(2)])
     problems = ledgers.repair_ledgers(lake, manifests, apps(spark, 1, 1), lines)

@@ -15,9 +15,10 @@ from shelfmill.operators.overlaps import top_overlaps
 from shelfmill.operators.ranking import with_position
 from shelfmill.operators.sequences import number_block, with_previous, with_running_sums
 from shelfmill.operators.similarity import most_similar_sets
+from shelfmill.session import overriding
 from tests.brute_force.catalog import distances
 from tests.guarantees import check_communities, check_nearest_sets
-from tests.support import assert_same_rows, frame, settings
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_sequences_do_not_depend_on_the_blocks(spark, chance, width):
 
 
 def test_positions_run_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(with_position(spark.range(500), F.desc("id")), [(n, 499 - n) for n in range(500)])
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import lookup, matching, to_all_cores
 from shelfmill.plans import crawl, pages, reviews
+from shelfmill.session import overriding
 from shelfmill.sinks.keyed_table import KeyedTable
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,7 +24,7 @@ AS_IF_LARGE = {
 def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, join):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("value"))
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         joined = join(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("value")))
 

@@ -103,6 +103,8 @@ def test_a_keyed_table_replaces_removes_and_remembers(spark, table):
         table.upsert(frame(spark, [(1, None), (2, "x")], table.schema), version=1, remove=F.col("key") == 2)
     assert_same_rows(table.read(), [(1, None), (3, "c")])
     assert_same_rows(table.read(before=1), [(1, "a"), (2, "b"), (3, "c")])
+    with pytest.raises(ValueError, match="at version 1"):
+        table.upsert(table.read(), version=0)
 
 
 def test_a_keyed_table_ignores_an_upsert_that_did_not_commit(spark, table):

@@ -70,3 +70,12 @@ def test_a_limit_on_lateness_drops_only_requests_beyond_it(lake, landing):
     deliver(stream, "page_responses", (1, 1, at(5000), 200, ""))
     windows = deliver(stream, "page_responses", (2, 1, at(4000), 429, ""), (3, 1, at(0), 429, ""))
     assert_same_rows(windows.select("n_requests", "n_throttled"), [(1, 0), (1, 1)])
+
+
+def test_a_stream_has_its_own_partitions_and_leaves_the_session_alone(spark, lake, landing):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    write_table(f"{landing.path('page_responses')}/first.parquet", "page_responses", [(1, 1, at(0), 200, "")])
+    query = CrawlHealth(lake, landing).start(partitions=1)
+    query.awaitTermination()
+    assert {state["numShufflePartitions"] for state in query.lastProgress["stateOperators"]} == {1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
