@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfmill.functions.text import strip
-from shelfmill.operators.selectors import ScannedPage, Selector
+from shelfmill.operators.selectors import PageReader, Selector
 
 Finder = Callable[[Selector], Column]
 Rule = Callable[[Finder], Column]
@@ -22,22 +22,20 @@ def extract_fragments(
     pages: DataFrame, profile: Mapping[str, Selector], keep: Sequence[str], html: str = "html"
 ) -> DataFrame:
     """The ``keep`` columns and one untouched value per selector. Null HTML is an empty page."""
-    selectors = dict(profile)
+    selectors = list(profile.values())
+    gives_list = {name: selector.gives_list for name, selector in profile.items()}
     fields = [pages.schema[name] for name in keep] + [
-        StructField(name, ArrayType(StringType()) if selector.gives_list else StringType())
-        for name, selector in selectors.items()
+        StructField(name, ArrayType(StringType()) if is_list else StringType())
+        for name, is_list in gives_list.items()
     ]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = PageReader(selectors)
         for batch in batches:
-            values = {name: [] for name in selectors}
-            for source in batch[html]:
-                page = ScannedPage(source.as_py().decode(errors="replace"))
-                for name, selector in selectors.items():
-                    values[name].append(page.select(selector))
+            rows = [reader.read(source.as_py().decode(errors="replace")) for source in batch[html]]
             found = {
-                name: pa.array(values[name], pa.list_(pa.string()) if selector.gives_list else pa.string())
-                for name, selector in selectors.items()
+                name: pa.array([row[i] for row in rows], pa.list_(pa.string()) if is_list else pa.string())
+                for i, (name, is_list) in enumerate(gives_list.items())
             }
             yield pa.record_batch({name: batch[name] for name in keep} | found)
 

@@ -9,13 +9,12 @@ ends with its parent or the page, and comments, scripts and styles hold neither
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import islice
-from operator import attrgetter
-from typing import Self
+from functools import lru_cache
+from typing import NamedTuple, Self
 
 from shelfmill.functions.markup import unescape
 
@@ -24,19 +23,22 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 _ATTRIBUTES = r"""(?: [^>=]++ | =\s*"[^"]*+" | =\s*'[^']*+' | = )*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style) (?=[\s/>]) ({_ATTRIBUTES}) > .*? (?: </\1 (?=[\s/>]) [^>]* > | \Z )
-            | (/?) ([a-z][^\s/>]*+) ({_ATTRIBUTES}) >
-            | !-- .*? (?: --> | \Z )
-            | [a-z/!?] [^>]* >? )""",
+    rf"""(< (?: script (?=[\s/>]) .*? (?: </script (?=[\s/>]) [^>]* >? | \Z )
+              | style (?=[\s/>]) .*? (?: </style (?=[\s/>]) [^>]* >? | \Z )
+              | [a-z] {_ATTRIBUTES} >?
+              | !-- .*? (?: --> | \Z )
+              | [/!?] [^>]* >? ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_TAG = re.compile(rf"< (/?) ([A-Za-z][^\s/>]*+) ({_ATTRIBUTES}) >", re.ASCII | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
-_START = attrgetter("start")
 
+_CACHED_TAGS = 20_000
+_CACHED_TAG_LENGTH = 500
 
-@dataclass(frozen=True)
-class Step:
+
+class Step(NamedTuple):
     """One move from the elements found so far, and the tests that an element must pass."""
 
     move: str
@@ -46,6 +48,15 @@ class Step:
     where: tuple[str, str] | None = None
     text: str | None = None
 
+    def accepts(self, attributes: dict[str, str]) -> bool:
+        """Whether a start tag's attributes pass the tests."""
+        classes = attributes.get("class", "").split()
+        return (
+            (not self.has_class or self.has_class in classes)
+            and (not self.classes or self.classes.split() == classes)
+            and (not self.where or attributes.get(self.where[0].lower()) == self.where[1])
+        )
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -99,92 +110,104 @@ class Selector:
 PAGE = Selector()
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    tag: str
-    attribute_source: str
-    parent: "_Element | None"
-    start: int
-    content_start: int
-    content_end: int
-    end: int
-
-    def attributes(self) -> dict[str, str]:
-        found = _ATTRIBUTE.findall(self.attribute_source)
-        return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
-
-
-class ScannedPage:
-    """The source offsets of one page's elements, found in a single pass and listed by tag name."""
-
-    def __init__(self, source: str):
-        size = len(source)
-        self._source = source
-        self._root = _Element("", "", None, 0, 0, size, size)
-        self._by_tag: dict[str, list[_Element]] = defaultdict(list)
-        current, n_open = self._root, defaultdict(int)
-        for token in _MARKUP.finditer(source):
-            opaque, opaque_attributes, closes, tag, attributes = token.groups("")
-            tag = (tag or opaque).lower()
-            start, end = token.span()
-            if closes and n_open[tag]:
-                while current.tag != tag:
-                    current.content_end = current.end = start
-                    n_open[current.tag] -= 1
-                    current = current.parent
-                current.content_end, current.end = start, end
-                n_open[tag] -= 1
-                current = current.parent
-            elif tag and not closes:
-                element = _Element(tag, attributes or opaque_attributes, current, start, end, end, end)
-                self._by_tag[tag].append(element)
-                self_closing = attributes.endswith("/") and _SELF_CLOSING.search(attributes)
-                if not (opaque or tag in VOID_TAGS or self_closing):
-                    element.content_end = element.end = size
-                    n_open[tag] += 1
-                    current = element
+@dataclass(frozen=True, slots=True)
+class _Tag:
+    name: str = ""
+    is_end: bool = False
+    has_content: bool = False
+    passes: tuple[Step, ...] = ()
+    attributes: dict[str, str] | None = None
+
+
+class PageReader:
+    """Applies a fixed list of selectors to one page after another.
+
+    The pages of a site repeat the same tags, so each distinct tag is parsed and tested only once.
+    """
+
+    def __init__(self, selectors: Iterable[Selector]):
+        self._selectors = list(selectors)
+        self._steps = {step for selector in self._selectors for step in selector.steps}
+        self._parse_cached = lru_cache(_CACHED_TAGS)(self._parse)
+
+    def read(self, source: str) -> list[str | list[str | None] | None]:
+        """The value of each selector on a page."""
+        pieces = _MARKUP.split(source)
+        tags = [
+            self._parse_cached(markup) if len(markup) < _CACHED_TAG_LENGTH else self._parse(markup)
+            for markup in pieces[1::2]
+        ]
+        page = _Page(pieces, tags)
+        return [page.select(selector) for selector in self._selectors]
+
+    def _parse(self, markup: str) -> _Tag:
+        if not (match := _TAG.match(markup)):
+            return _Tag()
+        name, source = match[2].lower(), match[3]
+        if match[1]:
+            return _Tag(name, is_end=True)
+        attributes = {key.lower(): unescape("".join(value)) for key, *value in _ATTRIBUTE.findall(source)}
+        passes = tuple(step for step in self._steps if step.tag == name and step.accepts(attributes))
+        is_empty = name in VOID_TAGS or name in ("script", "style") or _SELF_CLOSING.search(source)
+        return _Tag(name, False, not is_empty, passes, attributes)
+
+
+class _Page:
+    """A page as alternating text and markup. An element is the number of its start tag; the page is -1."""
+
+    def __init__(self, pieces: list[str], tags: list[_Tag]):
+        self._pieces, self._tags = pieces, tags
+        self._passing = passing = defaultdict(list)
+        self._parent = parent = {-1: -1}
+        self._ended_by = ended_by = [len(tags)] * (len(tags) + 1)
+        stack, n_open = [-1], defaultdict(int)
+        for number, tag in enumerate(tags):
+            if tag.passes:
+                parent[number] = stack[-1]
+                for step in tag.passes:
+                    passing[step].append(number)
+            if tag.has_content:
+                stack.append(number)
+                n_open[tag.name] += 1
+            elif tag.is_end and n_open[tag.name]:
+                ended = None
+                while ended != tag.name:
+                    element = stack.pop()
+                    ended, ended_by[element] = tags[element].name, number
+                    n_open[ended] -= 1
+            else:
+                ended_by[number] = number
 
     def select(self, selector: Selector) -> str | list[str | None] | None:
-        """The selector's value on this page."""
-        found = [self._root]
+        found = [-1]
         for step in selector.steps:
             if not found:
                 return None
-            limit = None if step.move == "every" else 1
-            reached = [element for origin in found for element in islice(self._reach(origin, step), limit)]
-            found = reached if len(found) == 1 else sorted(set(reached), key=_START)[:limit]
+            reached = [self._reach(origin, step) for origin in found]
+            found = reached[0] if len(reached) == 1 else sorted(set().union(*reached))
+            if step.move != "every":
+                found = found[:1]
         values = [self._value(element, selector) for element in found]
         return values if selector.gives_list else next(iter(values), None)
 
-    def _reach(self, origin: _Element, step: Step) -> Iterator[_Element]:
-        among_siblings = step.move == "sibling"
-        start = origin.end if among_siblings else origin.content_start
-        end = (origin.parent or origin).content_end if among_siblings else origin.content_end
-        named = self._by_tag[step.tag]
-        class_word = step.has_class or (step.classes or "").partition(" ")[0]
-        for element in named[bisect_left(named, start, key=_START) : bisect_left(named, end, key=_START)]:
-            if class_word not in element.attribute_source and "&" not in element.attribute_source:
-                continue
-            if (not among_siblings or element.parent is origin.parent) and self._passes(element, step):
-                yield element
-
-    def _passes(self, element: _Element, step: Step) -> bool:
-        attributes = element.attributes() if step.has_class or step.classes or step.where else {}
-        classes = attributes.get("class", "").split()
-        return (
-            (not step.has_class or step.has_class in classes)
-            and (not step.classes or step.classes.split() == classes)
-            and (not step.where or attributes.get(step.where[0].lower()) == step.where[1])
-            and (step.text is None or self._text(element) == step.text)
-        )
+    def _reach(self, origin: int, step: Step) -> list[int]:
+        scope = self._parent[origin] if step.move == "sibling" else origin
+        passing = self._passing[step]
+        found = passing[bisect_right(passing, origin) : bisect_right(passing, self._ended_by[scope])]
+        if step.move == "sibling":
+            found = [element for element in found if self._parent[element] == scope]
+        if step.text is not None:
+            found = [element for element in found if self._text(element) == step.text]
+        return found
 
-    def _text(self, element: _Element) -> str:
-        content = self._source[element.content_start : element.content_end]
-        return "".join(map(unescape, _MARKUP.split(content)[:: _MARKUP.groups + 1]))
+    def _text(self, element: int) -> str:
+        return "".join(map(unescape, self._pieces[2 * element + 2 : 2 * self._ended_by[element] + 1 : 2]))
 
-    def _value(self, element: _Element, selector: Selector) -> str | None:
+    def _value(self, element: int, selector: Selector) -> str | None:
         if selector.take == "text":
             return self._text(element)
+        tag, end = self._tags[element], self._ended_by[element]
         if selector.take == "html":
-            return self._source[element.start : element.end]
-        return element.attributes().get(selector.attribute) if selector.take == "attr" else element.tag
+            has_own_end = end < len(self._tags) and self._tags[end].name == tag.name
+            return "".join(self._pieces[2 * element + 1 : 2 * end + 1 + has_own_end])
+        return tag.attributes.get(selector.attribute) if selector.take == "attr" else tag.name

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.crawl.catalog import build_catalog, conform_catalog
 from shelfmill.operators.extraction import apply_profile
-from shelfmill.operators.selectors import PAGE, ScannedPage
+from shelfmill.operators.selectors import PAGE, PageReader
 from tests.brute_force.pages import tree
 from tests.odd_tables import STORE_PAGE, edited_page
 
@@ -39,23 +39,26 @@ PIECES = [
     ],
 )
 def test_selector(html, selector, value):
-    assert ScannedPage(html).select(selector) == value
+    assert PageReader([selector]).read(html) == [value]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(PIECES), min_size=5, max_size=30).map("".join))
 def test_selectors_agree_with_a_parsed_tree(html):
-    page, root, marked = ScannedPage(html), tree(html), PAGE.first("div", has_class="x")
-    assert page.select(PAGE.every("div").html()) == [node.html for node in root.find_all("div")]
-    assert page.select(PAGE.every("a").text()) == [node.raw_text() for node in root.find_all("a")]
-    assert page.select(marked.first("a").html()) == root.find("div", "x").find("a").html
-    assert page.select(marked.next_sibling("p").html()) == root.find("div", "x").sibling("p").html
+    root, marked = tree(html), PAGE.first("div", has_class="x")
+    expected = {
+        PAGE.every("div").html(): [node.html for node in root.find_all("div")],
+        PAGE.every("a").text(): [node.raw_text() for node in root.find_all("a")],
+        marked.first("a").html(): root.find("div", "x").find("a").html,
+        marked.next_sibling("p").html(): root.find("div", "x").sibling("p").html,
+    }
+    assert PageReader(expected).read(html) == list(expected.values())
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', "<!--", "<script ", "<p></i>", "<a b= "])
+@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', "<!--", "<script ", "<p></i>", "<a b= ", "<style></style "])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
-    ScannedPage(piece * 100_000).select(PAGE.first("div").text())
+    PageReader([PAGE.first("div").text()]).read(piece * 100_000)
     assert time.process_time() - started < 10
 
 
