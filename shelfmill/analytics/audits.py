@@ -9,7 +9,6 @@ from shelfmill.crawl import listings
 from shelfmill.crawl.review_lines import parse_review_lines
 from shelfmill.crawl.tags import newest_tag_array, unpack_tags
 from shelfmill.functions import json_text
-from shelfmill.functions.dates import hour_of
 from shelfmill.functions.lists import last_per_key
 from shelfmill.functions.numbers import parse_count, parse_id, parse_price
 from shelfmill.functions.text import name_key
@@ -63,7 +62,7 @@ def field_changes(app_contents: DataFrame) -> DataFrame:
     visits = app_contents.select("appid", "crawled_at", shown).toDF("appid", "seen_at", "shown").distinct()
     before = F.col("previous.shown")[F.col("pos")]
     return (
-        with_previous(visits, ["appid"], ["seen_at"], hour_of("seen_at"), ["seen_at", "shown"])
+        with_previous(visits, ["appid"], ["seen_at"], ["seen_at", "shown"])
         .where(F.col("shown") != F.col("previous.shown"))
         .select("*", F.posexplode("shown").alias("pos", "now"))
         .select(

@@ -52,7 +52,7 @@ def genre_price_cube(catalog: DataFrame) -> DataFrame:
         (F.sum(price * count) / n_paid).alias("mean_price"),
         n_paid.alias("n_paid"),
     )
-    running = with_running_sums(histograms.where(price > 0), _CELL, [price], F.rint(price), up_to=count)
+    running = with_running_sums(histograms.where(price > 0), _CELL, ["price"], up_to=count)
     past_half = 2 * F.col("up_to") - F.col("n_paid")
     median = (F.min(F.when(past_half >= 0, price)) + F.min(F.when(past_half > 0, price))) / 2
     medians = lookup(running, cells, _CELL).groupBy(_CELL).agg(median.alias("median_price"))

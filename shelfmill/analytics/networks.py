@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.dates import hour_of
 from shelfmill.functions.lists import distinct_names, valid_ids
 from shelfmill.operators import graphs
 from shelfmill.operators.frames import lookup
@@ -49,7 +48,7 @@ def influence_rank(reviews: DataFrame, iterations: int = 20) -> DataFrame:
     reviews = materialize(reviews.select("review_id", "appid", "author_id", "created_at"))
     signed = reviews.where(F.col("author_id").isNotNull())
     moves = materialize(
-        with_previous(signed, ["author_id"], ["created_at", "review_id"], hour_of("created_at"), ["appid"])
+        with_previous(signed, ["author_id"], ["created_at", "review_id"], ["appid"])
         .where(F.col("previous.appid") != F.col("appid"))
         .groupBy(F.col("previous.appid").alias("source"), F.col("appid").alias("target"))
         .agg(F.count("*").alias("weight"))

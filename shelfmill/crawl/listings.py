@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmill.functions import json_text
 from shelfmill.functions.lists import valid_ids
 from shelfmill.operators.frames import evaluate_once, lookup
-from shelfmill.operators.sequences import number_block, with_previous
+from shelfmill.operators.sequences import with_previous
 from shelfmill.scratch import materialize
 
 WALK = ["run_id", "tagid"]
@@ -93,7 +93,7 @@ def churn(responses: DataFrame) -> DataFrame:
     """Per tag and run: how many apps joined, left and stayed since the tag's previous run."""
     walks = responses.select(WALK).distinct()
     successions = materialize(
-        with_previous(walks, ["tagid"], ["run_id"], number_block("run_id"), ["run_id"])
+        with_previous(walks, ["tagid"], ["run_id"], ["run_id"])
         .where(F.col("previous").isNotNull())
         .select("tagid", "run_id", F.col("previous.run_id").alias("previous_run_id"))
     )

@@ -9,7 +9,7 @@ from shelfmill.crawl.ledgers import only_apps
 from shelfmill.crawl.review_walks import DEFAULT_POLICY, FIRST_CURSOR, ReviewPolicy
 from shelfmill.functions.urls import percent_encode
 from shelfmill.operators.frames import count_off, lookup
-from shelfmill.operators.sequences import number_block, with_previous
+from shelfmill.operators.sequences import with_previous
 from shelfmill.scratch import materialize
 
 STORE_URL = "https://store.example"
@@ -87,7 +87,7 @@ def listing_retries(responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) ->
             ]
         )
     )
-    in_order = with_previous(pages, listings.WALK, ["page_no"], number_block("page_no"), ["page_no"])
+    in_order = with_previous(pages, listings.WALK, ["page_no"], ["page_no"])
     wanted = in_order.select(*listings.WALK, F.inline(stretches)).where(F.col("n_pages") > 0)
     return _with_listing_query(wanted, page_size)
 

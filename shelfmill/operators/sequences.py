@@ -1,9 +1,8 @@
 """Ordered computations per key that never put a whole key into one task.
 
-A plain window sorts all rows of a key in one place. Here each key's rows are cut into blocks, by an
-expression that never falls along the order, such as the hour of a time. Blocks are worked on
-independently, and at most two rows per block meet to carry values across the borders.
-Keys and blocks must not be null.
+A plain window sorts all rows of a key in one place. Here each key's rows are cut into blocks of bounded
+size. Blocks are worked on independently, and at most two rows per block meet to carry values across the
+borders. Keys must not be null, and the order must leave no ties within a key.
 """
 
 from collections.abc import Sequence
@@ -11,15 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfmill.functions.dates import hour_of
 from shelfmill.scratch import materialize
 
-BLOCK_WIDTH = 256
+BLOCK_ROWS = 2048
 
 
-def number_block(number: str, width: int = BLOCK_WIDTH) -> Column:
-    """Blocks for a sequence that is ordered by a numeric column."""
-    return F.floor(F.col(number) / width)
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``_block``, a number that rises along the order and that few of a key's rows share.
+
+    A 32-bit counter, such as a page number, can simply be divided. Any other order may be dense in one
+    place and sparse in another, as times are in a burst, so the rows are sorted and counted off.
+    """
+    if rows.select(*order).dtypes == [(order[0], "int")]:
+        return rows.withColumn("_block", F.floor(F.col(order[0]) / BLOCK_ROWS))
+    in_order = rows.orderBy(*keys, *order)
+    return materialize(in_order.withColumn("_block", F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)))
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -27,13 +32,13 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 
 def with_running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, **amounts: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
     """Add, per named amount, its sum over the key's rows up to and including each row.
 
     ``rows`` is read twice; materialize it if it is costly.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = _in_blocks(rows, keys, order)
     block_keys = [*keys, "_block"]
     earlier_blocks = _up_to(Window.partitionBy(*keys).orderBy("_block"), -1)
     carried = F.struct(*(F.zeroifnull(F.sum(name).over(earlier_blocks)).alias(name) for name in amounts))
@@ -51,15 +56,12 @@ def with_running_sums(
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add the struct ``previous`` with ``columns`` of the key's preceding row; null for its first.
-
-    ``order`` must leave no ties within a key.
-    """
+    """Add the struct ``previous`` with ``columns`` of the key's preceding row; null for its first."""
     values = F.struct(*columns)
     within_block = Window.partitionBy(*keys, "_block").orderBy(*order)
-    lagged = rows.withColumn("_block", block).withColumns(
+    lagged = _in_blocks(rows, keys, order).withColumns(
         {"previous": F.lag(values).over(within_block), "_next": F.lead(F.lit(True)).over(within_block)}
     )
     opens_block = F.col("previous").isNull()
@@ -95,12 +97,11 @@ def validity_periods(rows: DataFrame, key: str, time: str, value: str) -> DataFr
     """One row per longest run of a key's observations with an equal value, null included.
 
     A period has ``valid_from``, ``valid_to`` (the next one's start, null for the last) and ``n_rows``.
-    A key has at most one observation per time.
     """
-    observations = rows.select(
+    observations = _in_blocks(rows.select(key, time, value), [key], [time]).select(
         key,
         value,
-        hour_of(time).alias("_block"),
+        "_block",
         F.col(time).alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
         F.lit(1).alias("n_rows"),
@@ -123,22 +124,24 @@ def as_of_join(
     entry = F.struct(*(name for name in history.columns if name != key))
     entries = history.select(key, F.col(history_time).alias("_time"), entry.alias("_entry"))
     probes = rows.select(key, F.col(row_time).alias("_time"), F.struct(*rows.columns).alias("_row"))
-    timeline = materialize(entries.unionByName(probes, allowMissingColumns=True))
-    timeline = timeline.withColumn("_block", hour_of("_time"))
+    # At equal times an entry is passed before the rows, and the rows are spread by their hashes.
+    is_row = F.col("_entry").isNull()
+    ties = {"_side": ~is_row if forward else is_row, "_hash": F.xxhash64("_row")}
+    merged = entries.unionByName(probes, allowMissingColumns=True).withColumns(ties)
+    timeline = _in_blocks(merged, [key], ["_time", *ties])
 
     towards_row, nearest = (F.desc, F.min_by) if forward else (F.asc, F.max_by)
     last_entry = F.last("_entry", ignorenulls=True)
     passed_blocks = _up_to(Window.partitionBy(key).orderBy(towards_row("_block")), -1)
     carries = (
         timeline.groupBy(key, "_block")
-        .agg(nearest("_entry", F.when(F.col("_entry").isNotNull(), F.col("_time"))).alias("_entry"))
+        .agg(nearest("_entry", F.when(~is_row, F.col("_time"))).alias("_entry"))
         .select(key, "_block", last_entry.over(passed_blocks).alias("_carried"))
     )
-    entries_first = F.col("_entry").isNull()
-    within_block = _up_to(Window.partitionBy(key, "_block").orderBy(towards_row("_time"), entries_first), 0)
+    within_block = Window.partitionBy(key, "_block").orderBy(towards_row("_time"), towards_row("_side"))
     return (
         timeline.join(carries, [key, "_block"])
-        .withColumn("_match", F.coalesce(last_entry.over(within_block), "_carried"))
-        .where(F.col("_entry").isNull())
+        .withColumn("_match", F.coalesce(last_entry.over(_up_to(within_block, 0)), "_carried"))
+        .where(is_row)
         .select("_row.*", "_match.*")
     )

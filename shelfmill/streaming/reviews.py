@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.dates import date_of, hour_of
+from shelfmill.functions.dates import date_of
 from shelfmill.operators.ranking import latest_per_key
 from shelfmill.operators.sequences import with_previous
 from shelfmill.scratch import materialize
@@ -85,7 +85,6 @@ class VerdictFlips(Stream):
             batch.unionByName(stored).distinct(),
             keys=["review_id"],
             order=["fetched_at"],
-            block=hour_of("fetched_at"),
             columns=["fetched_at", "voted_up", "digest"],
         )
         self.output.upsert(history, number)

@@ -55,7 +55,9 @@ def test_selectors_agree_with_a_parsed_tree(html):
     assert PageReader(expected).read(html) == list(expected.values())
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a ", '<a b="', "<!--", "<script ", "<p></i>", "<a b= ", "<style></style "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a ", '<a b="', "<!--", "<script ", "<p></i>", "<a b= ", "<style></style "]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
     PageReader([PAGE.first("div").text()]).read(piece * 100_000)

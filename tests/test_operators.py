@@ -2,22 +2,22 @@
 
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import accumulate, combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmill.operators import graphs
+from shelfmill.operators import graphs, sequences
 from shelfmill.operators.chains import follow_chains
 from shelfmill.operators.communities import find_communities
 from shelfmill.operators.frames import count_off
 from shelfmill.operators.overlaps import top_overlaps
 from shelfmill.operators.ranking import with_position
-from shelfmill.operators.sequences import number_block, with_previous, with_running_sums
 from shelfmill.operators.similarity import most_similar_sets
 from shelfmill.session import overriding
 from tests.brute_force.catalog import distances
 from tests.guarantees import check_communities, check_nearest_sets
+from tests.odd_tables import at
 from tests.support import assert_same_rows, frame
 
 
@@ -26,24 +26,68 @@ def chance():
     return random.Random(3)
 
 
-@pytest.mark.parametrize("width", [1, 7, 1000])
-def test_sequences_do_not_depend_on_the_blocks(spark, chance, width):
+@pytest.fixture(params=[1, 4])
+def tiny_blocks(request, spark, monkeypatch):
+    monkeypatch.setattr(sequences, "BLOCK_ROWS", request.param)
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.parametrize("order_type", ["int", "bigint"])
+def test_sums_and_previous_rows_cross_block_borders(spark, chance, tiny_blocks, order_type):
     rows = [(key, n, chance.choice([None, 1, 5])) for key in "ab" for n in chance.sample(range(-40, 40), 30)]
-    table, block = frame(spark, rows, "key string, n int, amount int"), number_block("n", width)
+    table = frame(spark, rows, f"key string, n {order_type}, amount int")
 
     def earlier(key, n):
         return sorted(row[1:] for row in rows if row[0] == key and row[1] < n)
 
     assert_same_rows(
-        with_running_sums(table, ["key"], ["n"], block, so_far=F.col("amount")),
+        sequences.with_running_sums(table, ["key"], ["n"], so_far=F.col("amount")),
         [(key, n, amount, sum(row[1] or 0 for row in earlier(key, n + 1))) for key, n, amount in rows],
     )
     assert_same_rows(
-        with_previous(table, ["key"], ["n"], block, ["n", "amount"]).select("key", "n", "previous.*"),
+        sequences.with_previous(table, ["key"], ["n"], ["n", "amount"]).select("key", "n", "previous.*"),
         [(key, n, *[(None, None), *earlier(key, n)][-1]) for key, n, _ in rows],
     )
 
 
+def test_periods_cross_block_borders(spark, tiny_blocks):
+    runs = [(None, 2), (1, 11), (2, 1), (1, 1), (2, 1), (None, 6), (1, 3)]
+    values = [value for value, length in runs for _ in range(length)]
+    starts = [*accumulate((length for _, length in runs[:-1]), initial=0)]
+    ends = [*map(at, starts[1:]), None]
+    rows = [(key, at(minute), value) for key in "ab" for minute, value in enumerate(values)]
+    table = frame(spark, rows, "key string, time timestamp_ntz, value int")
+    assert_same_rows(
+        sequences.validity_periods(table, "key", "time", "value"),
+        [(key, at(start), end, *run) for key in "ab" for start, end, run in zip(starts, ends, runs)],
+    )
+
+
+@pytest.mark.parametrize("forward", [False, True])
+def test_as_of_matches_cross_block_borders_and_bursts(spark, tiny_blocks, forward):
+    seen = {"a": [2, 5, 6], "b": [], "c": [0]}
+    probes = [(key, minute) for key in "ab" for minute in [*range(9), *[5] * 10]]
+    rows = [(key, at(minute), number) for number, (key, minute) in enumerate(probes)]
+    history = [(key, at(minute)) for key in seen for minute in seen[key]]
+
+    def match(key, time):
+        own = [seen_at for owner, seen_at in history if owner == key]
+        if forward:
+            return min((seen_at for seen_at in own if seen_at >= time), default=None)
+        return max((seen_at for seen_at in own if seen_at <= time), default=None)
+
+    found = sequences.as_of_join(
+        frame(spark, rows, "key string, time timestamp_ntz, number int"),
+        frame(spark, history, "key string, seen_at timestamp_ntz"),
+        "key",
+        "time",
+        "seen_at",
+        forward,
+    )
+    assert_same_rows(found, [(*row, match(*row[:2])) for row in rows])
+
+
 def test_positions_run_across_partitions(spark):
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_same_rows(with_position(spark.range(500), F.desc("id")), [(n, 499 - n) for n in range(500)])
