@@ -55,6 +55,10 @@ def listing_requests(tags: DataFrame, responses: DataFrame, page_size: int = LIS
     return _with_listing_query(pages.select("tagid", "page_no"), page_size)
 
 
+def _stretch(reason: str, first_page: Column, n_pages: Column) -> Column:
+    return F.struct(first_page.alias("page_no"), n_pages.alias("n_pages"), F.lit(reason).alias("reason"))
+
+
 def listing_retries(responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) -> DataFrame:
     """The requests that would complete each tag's walk in its highest run.
 
@@ -78,14 +82,9 @@ def listing_retries(responses: DataFrame, page_size: int = LISTING_PAGE_SIZE) ->
     )
     due = F.coalesce(F.col("previous.page_no") + 1, F.lit(0))
     stretches = F.array(
-        *(
-            F.struct(first.alias("page_no"), n_pages.cast("int").alias("n_pages"), F.lit(reason).alias("reason"))
-            for reason, first, n_pages in [
-                ("missing", due, page_no - due),
-                ("failed", page_no, F.col("failed")),
-                ("unfinished", F.try_add(page_no, F.lit(1)), F.col("unfinished")),
-            ]
-        )
+        _stretch("missing", due, page_no - due),
+        _stretch("failed", page_no, F.col("failed").cast("int")),
+        _stretch("unfinished", F.try_add(page_no, F.lit(1)), F.col("unfinished").cast("int")),
     )
     in_order = with_previous(pages, listings.WALK, ["page_no"], ["page_no"])
     wanted = in_order.select(*listings.WALK, F.inline(stretches)).where(F.col("n_pages") > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmill.functions.binding import let
 
-# The ten most common words of each language.
+# Ten very common words of each language.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "a", "in", "is", "that", "it", "for"],
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich"],

@@ -50,6 +50,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     But it splits only a join that has shuffles of its own, and a join shares them with a neighbouring
     aggregate or window on the same key. Joining on the key's hash as well gives the join its own.
     """
+    for key, kind in set(rows.dtypes) - set(table.dtypes):
+        if key in on:
+            # Equal values hash alike only if their types are the same.
+            table = table.withColumn(key, F.col(key).try_cast(kind))
     route = F.hash(*on).alias("_route")
     return rows.select("*", route).join(table.select("*", route), [*on, "_route"], how).drop("_route")
 

@@ -6,6 +6,7 @@ most ``k`` rows per group, so a hot group never arrives whole anywhere.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,9 +41,9 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position``, each row's place from 0 in a total order, without sorting in a single task."""
     origin = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     ranges = materialize(rows.orderBy(*order).withColumns(origin))
-    shifts, passed = {0: 0}, 0
-    for number, first_id, size in sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()):
-        shifts[number] = passed - first_id
-        passed += size
-    shift = F.map_from_arrays(F.lit(list(shifts)), F.lit(list(shifts.values())))[F.col("_range")]
-    return ranges.select(*rows.columns, (F.col("_id") + shift).alias("position"))
+    extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).toArrow().sort_by("_range")
+    number, first_id, size = (column.to_numpy() for column in extents.columns)
+    shifts = pa.table({"_range": number, "_shift": size.cumsum() - size - first_id})
+    # One row per partition, whatever the size of the table.
+    shifted = ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
+    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias("position"))

@@ -36,7 +36,7 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, per named amount, its sum over the key's rows up to and including each row.
 
-    ``rows`` is read twice; materialize it if it is costly.
+    ``rows`` may be read twice; materialize it if it is costly.
     """
     blocked = _in_blocks(rows, keys, order)
     block_keys = [*keys, "_block"]

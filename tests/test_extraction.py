@@ -1,10 +1,13 @@
 """Selectors and catalog records. All pages are made up for the tests."""
 
+import subprocess
+import sys
 import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from shelfmill.crawl.catalog import build_catalog, conform_catalog
@@ -64,6 +67,16 @@ def test_hostile_pages_take_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_the_reader_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((PageReader, [PAGE.first("p").text()]))
+    worker = (
+        "import pickle, sys; sys.modules['shelfmill'] = None;"
+        "reader, selectors = pickle.load(sys.stdin.buffer); print(reader(selectors).read('<p>&lt;'))"
+    )
+    ran = subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, capture_output=True)
+    assert ran.stdout.strip() == b"['<']", ran.stderr
+
+
 def record(spark, html, strict=False):
     page = spark.range(1).select(F.lit(10).alias("appid"), F.lit(html).cast("string").alias("html"))
     return build_catalog(page, ["appid"], strict=strict)

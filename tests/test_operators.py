@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmill.operators import graphs, sequences
 from shelfmill.operators.chains import follow_chains
 from shelfmill.operators.communities import find_communities
-from shelfmill.operators.frames import count_off
+from shelfmill.operators.frames import count_off, matching
 from shelfmill.operators.overlaps import top_overlaps
 from shelfmill.operators.ranking import with_position
 from shelfmill.operators.similarity import most_similar_sets
@@ -93,6 +93,12 @@ def test_positions_run_across_partitions(spark):
         assert_same_rows(with_position(spark.range(500), F.desc("id")), [(n, 499 - n) for n in range(500)])
 
 
+@pytest.mark.parametrize("key_type", ["int", "string"])
+def test_keys_of_another_type_still_match(spark, key_type):
+    others = spark.range(2).select(F.col("id").cast(key_type))
+    assert_same_rows(matching(spark.range(5), others, ["id"]), [(0,), (1,)])
+
+
 def test_counting_off_spans_chunks(spark):
     counted = count_off(spark.range(9), F.col("id"), "number", chunk=4)
     assert_same_rows(counted, [(count, number) for count in range(9) for number in range(count)])
