@@ -1,24 +1,23 @@
 """The command line. Run it with ``python -m shelfmill``, or hand ``__main__.py`` to spark-submit."""
 
 import argparse
-import tomllib
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from shelfmill.crawl.review_walks import ReviewPolicy
 from shelfmill.jobs.full_crawl import STAGES, Crawl
-from shelfmill.lake import Lake
+from shelfmill.lake import CONFIG_SETTING, Lake, read_config
 from shelfmill.plans.registry import all_queries
 from shelfmill.scratch import temporary_scratch
-from shelfmill.session import build_session
+from shelfmill.session import build_session, overriding
 from shelfmill.streaming.assembly import STREAMS, assemble
 from shelfmill.streaming.base import Landing
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](spark, arguments.data)
+    with overriding(spark, {CONFIG_SETTING: arguments.config} if arguments.config else {}):
+        result = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -26,31 +25,31 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_crawl(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    policy = ReviewPolicy(**arguments.config.get("reviews", {}))
-    Crawl(Lake.from_config(spark, arguments.config), arguments.data, policy).run(arguments.stage or STAGES)
+    config = read_config(arguments.config)
+    policy = ReviewPolicy(**config.get("reviews", {}))
+    Crawl(Lake.from_config(spark, config), arguments.data, policy).run(arguments.stage or STAGES)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    lake, landing = Lake.from_config(spark, arguments.config), Landing(arguments.landing)
+    lake, landing = Lake.from_config(spark, read_config(arguments.config)), Landing(arguments.landing)
     stream = assemble(STREAMS[arguments.name], lake, landing, arguments.data)
     stream.start(arguments.interval).awaitTermination()
 
 
-def _read_config(path: str) -> dict:
+def _config_file(path: str) -> str:
+    """Check the file before a session is started for nothing."""
     try:
-        config = tomllib.loads(Path(path).read_text("utf-8"))
-    except (OSError, tomllib.TOMLDecodeError) as error:
+        read_config(path)
+    except (OSError, ValueError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
-    if "root" not in config:
-        raise argparse.ArgumentTypeError(f"{path} does not name the lake's root")
-    return config
+    return path
 
 
 def _parser() -> argparse.ArgumentParser:
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
     lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--config", required=True, type=_read_config, help="TOML file that describes the lake")
+    lake.add_argument("--config", required=True, type=_config_file, help="TOML file that describes the lake")
 
     parser = argparse.ArgumentParser(prog="shelfmill", description="Turn store crawls into tables.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -58,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[data], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--config", type=_config_file, help="lake for a job to write to, instead of scratch")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
     query.set_defaults(run=_run_query)
 

@@ -4,8 +4,10 @@
 typed Parquet, and ``rejects`` whatever a job could not use, with the reason.
 """
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,17 @@ DONE_IDS = "done_appids.txt"
 REVIEWED_IDS = "resumable_app_review.txt"
 SAVED_PAGES = "databucket"
 
+# The session setting that names a configuration file.
+CONFIG_SETTING = "spark.shelfmill.config"
+
+
+def read_config(path: str) -> dict[str, Any]:
+    """The content of a TOML file that names at least a lake's ``root``."""
+    config = tomllib.loads(Path(path).read_text("utf-8"))
+    if "root" not in config:
+        raise ValueError(f"{path} does not name the lake's root")
+    return config
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -47,6 +60,12 @@ class Lake:
         """A new, empty lake in the cluster's shared checkpoint folder."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Self:
+        """The lake of the configuration file that the session names, or else a new scratch lake."""
+        path = spark.conf.get(CONFIG_SETTING, None)
+        return cls.from_config(spark, read_config(path)) if path else cls.scratch(spark)
+
     def path(self, zone: str, dataset: str, *parts: str) -> str:
         """The path of a dataset, or of something within it."""
         folders = [self.zones.get(zone, zone), self.datasets.get(dataset, dataset)]

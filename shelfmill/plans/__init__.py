@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-Those that write do so to a new lake in the shared checkpoint folder. To fill a lasting lake, call the
-functions in ``shelfmill.jobs`` and ``shelfmill.streaming`` with a ``Lake`` of your own.
+Jobs write to the lake whose configuration file the session names in ``spark.shelfmill.config``. Without
+that setting, and always for the backfilled streams, they write to a new lake in the scratch folder.
 """

@@ -81,7 +81,7 @@ def listing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_apps_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct apps per tag and in the whole store from a stored sketch of each walk."""
     responses = read_table(spark, data_dir, "listing_responses")
-    return estimates.apps_per_tag(store_walk_sketches(Lake.scratch(spark), responses))
+    return estimates.apps_per_tag(store_walk_sketches(Lake.of_session(spark), responses))
 
 
 def tag_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

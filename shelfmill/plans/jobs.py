@@ -16,20 +16,20 @@ from shelfmill.sources.tables import read_table
 
 
 def _restored_lake(spark: SparkSession, data_dir: str, folder: str) -> Lake:
-    """A new lake that holds the archived files of one of the crawlers' folders."""
-    lake = Lake.scratch(spark)
+    """The lake, after laying out in it the archived files of one of the crawlers' folders."""
+    lake = Lake.of_session(spark)
     restore_files(read_table(spark, data_dir, "bucket_files", spread=True), lake.root, folder)
     return lake
 
 
 def tag_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest usable tag response as the tag snapshot, and read it back."""
-    return discovery.snapshot_tags(Lake.scratch(spark), read_table(spark, data_dir, "tag_responses"))
+    return discovery.snapshot_tags(Lake.of_session(spark), read_table(spark, data_dir, "tag_responses"))
 
 
 def listing_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one id file per known tag and listing page, and list what the files hold."""
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     responses = read_table(spark, data_dir, "listing_responses", spread=True)
     discovery.land_listings(lake, read_table(spark, data_dir, "store_tags"), responses)
     return discovery.landed_listings(lake)
@@ -43,7 +43,7 @@ def app_id_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_apps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all apps from the tag and listing responses, and mark those that are not done yet."""
     apps = discovery.discover_apps(
-        Lake.scratch(spark),
+        Lake.of_session(spark),
         read_table(spark, data_dir, "tag_responses"),
         read_table(spark, data_dir, "listing_responses", spread=True),
     )
@@ -53,12 +53,12 @@ def discover_apps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the pages of pending apps into raw records, rejects and a done manifest."""
-    lake, manifests = Lake.scratch(spark), read_table(spark, data_dir, "id_manifests")
+    lake, manifests = Lake.of_session(spark), read_table(spark, data_dir, "id_manifests")
     lake.catalog_journal.record(manifest_ids(manifests, DONE), "earlier")
     pages = read_table(spark, data_dir, "page_responses", spread=True)
     catalog.catalog_pages(lake, manifest_ids(manifests, LISTED), pages)
     records = lake.read("raw", "contents")
-    return flatten(records.select(F.col("appid").cast("bigint"), "attempt", *FIELDS))
+    return flatten(records.select(F.col("appid").try_cast("bigint"), "attempt", *FIELDS))
 
 
 def saved_pages_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def compact_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect long English reviews up to the quota for each cataloged app, and keep the ledger."""
-    lake, manifests = Lake.scratch(spark), read_table(spark, data_dir, "id_manifests")
+    lake, manifests = Lake.of_session(spark), read_table(spark, data_dir, "id_manifests")
     lake.review_journal.record(manifest_ids(manifests, REVIEWED), "earlier")
     responses = read_table(spark, data_dir, "review_responses", spread=True)
     return reviews.collect_reviews(lake, manifest_ids(manifests, DONE), responses).select(
@@ -93,14 +93,14 @@ def review_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw catalog and write each app's latest record in the declared schema."""
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     catalog.import_visits(lake, read_table(spark, data_dir, "app_contents", spread=True))
     return flatten(catalog.conform_contents(lake))
 
 
 def publish_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the review file to the lake and write its valid lines in the declared schema."""
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     reviews.publish_review_file(lake, read_table(spark, data_dir, "review_lines", spread=True))
     return reviews.conform_reviews(lake).select(
         "appid",
@@ -112,14 +112,14 @@ def publish_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_to_lake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run discovery, catalog, reviews and conforming in order, and say how far each app got."""
-    crawl = Crawl(Lake.scratch(spark), data_dir)
+    crawl = Crawl(Lake.of_session(spark), data_dir)
     crawl.run()
     return crawl.status()
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly crawled pages into the stored catalog, leaving one current record per app."""
-    lake = Lake.scratch(spark)
+    lake = Lake.of_session(spark)
     catalog.merge_records(lake, visits_as_records(read_catalog(spark, data_dir)))
     merged = catalog.merge_pages(lake, read_table(spark, data_dir, "page_responses", spread=True))
     as_of = F.col("crawled_at").alias("as_of")
@@ -128,7 +128,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current reviews by merging all fetches, in two loads that overlap in time."""
-    lake, fetches = Lake.scratch(spark), read_table(spark, data_dir, "user_reviews")
+    lake, fetches = Lake.of_session(spark), read_table(spark, data_dir, "user_reviews")
     in_first_load = F.xxhash64("fetched_at") < 0
     for load in (fetches.where(in_first_load), fetches.where(~in_first_load)):
         reviews.merge_reviews(lake, load)
@@ -137,30 +137,30 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each app's prices as validity periods."""
-    return marts.build_price_history(Lake.scratch(spark), read_table(spark, data_dir, "app_contents"))
+    return marts.build_price_history(Lake.of_session(spark), read_table(spark, data_dir, "app_contents"))
 
 
 def catalog_bridge_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store developers, publishers, genres and tags as dimensions with bridges to the apps."""
     tags = read_table(spark, data_dir, "store_tags")
-    return marts.build_bridge_tables(Lake.scratch(spark), read_catalog(spark, data_dir), tags)
+    return marts.build_bridge_tables(Lake.of_session(spark), read_catalog(spark, data_dir), tags)
 
 
 def review_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the review file as a typed table with one row per review."""
     lines = read_table(spark, data_dir, "review_lines", spread=True)
-    return reviews.build_review_facts(Lake.scratch(spark), lines)
+    return reviews.build_review_facts(Lake.of_session(spark), lines)
 
 
 def dlc_crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow add-on links to any depth, and list the ids that the catalog lacks for the next crawl."""
-    return marts.extend_frontier(Lake.scratch(spark), read_catalog(spark, data_dir))
+    return marts.extend_frontier(Lake.of_session(spark), read_catalog(spark, data_dir))
 
 
 def repair_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where the ledgers and the stored data disagree, and rebuild the ledgers from the data."""
     return ledgers.repair_ledgers(
-        Lake.scratch(spark),
+        Lake.of_session(spark),
         read_table(spark, data_dir, "id_manifests"),
         read_table(spark, data_dir, "app_contents"),
         read_table(spark, data_dir, "review_lines", spread=True),

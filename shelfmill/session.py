@@ -35,14 +35,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def task_count(spark: SparkSession) -> int:

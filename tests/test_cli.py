@@ -37,7 +37,13 @@ def test_query_writes_its_result(spark, datasets, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")).select("stage"), [("catalog",), ("reviews",)])
 
 
-def test_a_crawl_that_is_stopped_and_started_again_fills_the_configured_lake(spark, datasets, config, tmp_path):
+def test_a_job_writes_to_the_configured_lake_only_when_asked(spark, datasets, config, tmp_path):
+    main(["query", "review_upsert", "--data", datasets["tiny"], "--config", config])
+    assert not Lake(spark, f"{tmp_path}/lake").read("transformed", "current_reviews").isEmpty()
+    assert Lake.of_session(spark).root != f"{tmp_path}/lake"
+
+
+def test_a_stopped_crawl_resumes_and_fills_the_configured_lake(spark, datasets, config, tmp_path):
     command = ["crawl", "--config", config, "--data", datasets["odd"]]
     main([*command, "--stage", "discover", "--stage", "catalog", "--stage", "reviews"])
     main(command)
