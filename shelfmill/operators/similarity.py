@@ -1,24 +1,27 @@
-"""Each set's most similar sets by Jaccard similarity, exactly and without comparing all pairs.
+"""Each set's most similar sets by Jaccard similarity, exactly.
 
 Tokens are ordered from rare to common. Two sets meet in the bucket that is named by the first few tokens
 they share. A bucket in which few sets still look for neighbours is settled by direct comparison. A crowded
 one is split by one more shared token; sets that share nothing beyond its name are then best served by its
 smallest sets, so only those are compared. The comparisons in a bucket thus grow only linearly with its
 size, and a set stops seeking wherever it cannot beat what it has found.
+
+Large, unrelated sets over few tokens do not thin out when split. Once splitting has cost more than it would
+have to settle the crowded buckets of some level directly, that is done instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.lists import after
-from shelfmill.operators.frames import lookup, to_all_cores
+from shelfmill.operators.frames import evaluate_once, lookup, to_all_cores
 from shelfmill.operators.ranking import top_distinct_per_group, top_per_group
 from shelfmill.scratch import materialize, materialize_measuring
 
 MAX_SEEKERS = 1024
 
 _PAIR = ["item", "other", "jaccard"]
-_ENTRY = ["item", "tokens", "bits", "bucket", "rest"]
+_ENTRY = ["item", "tokens", "bits", "bucket", "rest", "smallest_size"]
 
 
 def most_similar_sets(
@@ -38,34 +41,42 @@ def most_similar_sets(
 
 
 def _rare_tokens_first(sets: DataFrame) -> DataFrame:
-    """The sets with their tokens as sorted numbers that rise with frequency, and hashed into 64 ``bits``."""
+    """The sets with their tokens as sorted numbers that rise with frequency, and folded into 64 ``bits``."""
     tokens = sets.select("item", F.explode("tokens").alias("token"))
     by_frequency = tokens.groupBy("token").count().orderBy("count", "token")
     numbers = materialize(by_frequency.select("token", F.monotonically_increasing_id().alias("number")))
-    bits = F.bit_or(F.expr("shiftleft(1L, pmod(hash(token), 64))")).alias("bits")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
     numbered = lookup(tokens, numbers, ["token"]).groupBy("item")
     return materialize(numbered.agg(F.sort_array(F.collect_list("number")).alias("tokens"), bits))
 
 
 def _search(sets: DataFrame, k: int, min_similarity: float, max_seekers: int) -> DataFrame:
-    entries = sets.select("item", "tokens", "bits", F.slice("tokens", 1, 0), "tokens").toDF(*_ENTRY)
+    entries = sets.select("item", "tokens", "bits", F.slice("tokens", 1, 0), "tokens", F.lit(1)).toDF(*_ENTRY)
     found = sets.limit(0).select("item", "item", F.lit(0.0)).toDF(*_PAIR)
-    crowded = True
-    while crowded:
+
+    def improved_by(compared: DataFrame) -> DataFrame:
+        candidates = found.unionByName(_compare_in_buckets(compared, k, min_similarity))
+        return materialize(top_distinct_per_group(candidates, ["item"], [F.desc("jaccard"), "other"], k))
+
+    workload = F.struct(F.count("*"), F.sum(F.when(F.col("crowded") & F.col("seeks"), F.col("n_sets"))))
+    spent, settlements = 0, {}
+    while True:
         lists = found.groupBy("item").agg(F.count("*").alias("n"), F.min("jaccard").alias("to_beat"))
         bars = lists.where(F.col("n") == k).drop("n")
         entries = _split_buckets(entries.join(bars, "item", "left").fillna({"to_beat": 0.0}), min_similarity)
-        buckets = (
-            entries.groupBy("bucket")
-            .agg(F.count("*").alias("n_sets"), F.count_if("seeks").alias("n_seekers"))
-            .where((F.col("n_sets") > 1) & (F.col("n_seekers") > 0))
-            .select("bucket", (F.col("n_seekers") > max_seekers).alias("crowded"))
-        )
-        entries, crowded = materialize_measuring(lookup(entries, buckets, ["bucket"]), F.bool_or("crowded"))
-        candidates = found.unionByName(_compare_in_buckets(entries, k, min_similarity))
-        found = materialize(top_distinct_per_group(candidates, ["item"], [F.desc("jaccard"), "other"], k))
-        entries = entries.where("crowded").select(_ENTRY)
-    return found
+        entries, (n_entries, n_deferred) = materialize_measuring(_drop_hopeless(entries, max_seekers), workload)
+        spent += n_entries * max_seekers
+        if settlements and spent > min(settlements):
+            return improved_by(settlements[min(settlements)].withColumn("crowded", F.lit(False)))
+        found = improved_by(entries)
+        if not n_deferred:
+            return found
+        settlements[n_deferred] = entries.where("crowded")
+        entries = settlements[n_deferred].select(_ENTRY)
+
+
+def _jaccard(shared: Column, other_size: Column) -> Column:
+    return shared / (F.size("tokens") + other_size - shared)
 
 
 def _split_buckets(entries: DataFrame, min_similarity: float) -> DataFrame:
@@ -74,18 +85,26 @@ def _split_buckets(entries: DataFrame, min_similarity: float) -> DataFrame:
     ``reach`` is the most tokens that the set can share with a set it meets there for the first time.
     """
     longer = {"bucket": F.array_append("bucket", F.col("token")), "rest": after("rest", F.col("pos"))}
-    best_case = F.col("reach") / F.size("tokens")
+    best_case = _jaccard(F.col("reach"), F.greatest("reach", "smallest_size"))
     return (
         entries.select("*", F.posexplode("rest").alias("pos", "token"))
         .withColumn("reach", F.size("bucket") + F.size("rest") - F.col("pos"))
         .where(best_case >= min_similarity)
-        .withColumns(longer | {"seeks": best_case > F.col("to_beat")})
-        .drop("pos", "token")
+        .withColumns(longer | {"best_case": best_case, "seeks": best_case > F.col("to_beat")})
+        .drop("pos", "token", "smallest_size")
     )
 
 
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.size("tokens") + F.size("other_tokens") - shared)
+def _drop_hopeless(entries: DataFrame, max_seekers: int) -> DataFrame:
+    """Keep the entries that could improve some seeker's list in their bucket, and mark the crowded buckets."""
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("n_sets"),
+        F.min(F.size("tokens")).alias("smallest_size"),
+        F.min(F.when(F.col("seeks"), F.col("to_beat"))).alias("lowest_to_beat"),
+        (F.count_if("seeks") > max_seekers).alias("crowded"),
+    )
+    shared = lookup(entries, buckets.where(F.col("n_sets") > 1), ["bucket"])
+    return shared.where(F.col("best_case") > F.col("lowest_to_beat"))
 
 
 def _compare_in_buckets(entries: DataFrame, k: int, min_similarity: float) -> DataFrame:
@@ -96,15 +115,16 @@ def _compare_in_buckets(entries: DataFrame, k: int, min_similarity: float) -> Da
         .select("bucket", "item", "tokens", "bits", "reach")
         .toDF("bucket", "other", "other_tokens", "other_bits", "other_reach")
     )
+    other_size = F.size("other_tokens")
+
+    def would_help(similarity: Column) -> Column:
+        return (similarity >= min_similarity) & (similarity > F.col("to_beat"))
+
     # Each differing bit stands for a token that is not shared, which rules out most pairs at little cost.
     unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
-    most_shared = F.shiftright(F.size("tokens") + F.size("other_tokens") - unshared, 1)
-    best_case = _jaccard(F.least("reach", "other_reach", most_shared))
-    is_promising = (best_case >= min_similarity) & (best_case > F.col("to_beat"))
-    similarity = F.when(is_promising, _jaccard(F.size(F.array_intersect("tokens", "other_tokens"))))
-    return (
-        lookup(to_all_cores(entries).where("seeks"), others, ["bucket"])
-        .withColumn("jaccard", similarity)
-        .where((F.col("item") != F.col("other")) & (F.col("jaccard") >= min_similarity))
-        .select(_PAIR)
+    most_shared = F.least("reach", "other_reach", F.shiftright(F.size("tokens") + other_size - unshared, 1))
+    promising = lookup(to_all_cores(entries).where("seeks"), others, ["bucket"]).where(
+        (F.col("item") != F.col("other")) & would_help(_jaccard(most_shared, other_size))
     )
+    similarity = _jaccard(F.size(F.array_intersect("tokens", "other_tokens")), other_size)
+    return evaluate_once(promising, jaccard=similarity).where(would_help(F.col("jaccard"))).select(_PAIR)

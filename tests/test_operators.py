@@ -147,8 +147,11 @@ def test_overlaps_stay_exact_with_heavy_members(spark, chance, n_members, tile_i
     assert_same_rows(found, expected)
 
 
-def test_similar_sets_stay_exact_when_buckets_are_split(spark, chance):
-    sets = {item: set(chance.choices("aaaabbbccdefghijk", k=chance.randint(1, 7))) for item in range(250)}
+@pytest.mark.parametrize(
+    ("n_sets", "tokens", "sizes"), [(250, "aaaabbbccdefghijk", (1, 7)), (40, "abcdefghijklmnopqrstuvwx", (12, 20))]
+)
+def test_similar_sets_stay_exact_when_buckets_are_split(spark, chance, n_sets, tokens, sizes):
+    sets = {item: set(chance.choices(tokens, k=chance.randint(*sizes))) for item in range(n_sets)}
     sets |= {item: {"a", "z"} for item in range(300, 320)}
     table = frame(spark, [(item, sorted(sets[item])) for item in sets], "item long, tokens array<string>")
     check_nearest_sets(most_similar_sets(table, 3, 0.4, max_seekers=5).collect(), sets, 3, 0.4)
