@@ -44,7 +44,8 @@ def _places_and_sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return places, np.diff(strings.to_bytes(texts)[1]) + _ROW_BYTES
 
 
-def _survey(totals: dict[str, np.ndarray], texts: pa.Array) -> None:
+def _survey(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
+    texts = portion["text"]
     postings = Postings(texts)
     np.add.at(totals["document_frequency"], postings.slot, 1)
     np.add.at(totals["place_bytes"], *_places_and_sizes(texts))
@@ -155,12 +156,11 @@ def pack_with_neighbours(
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with its ``sequence_id`` and the CRC-32 of its ids there."""
-    with_checksums = F.transform(
-        "pieces",
-        lambda piece: piece.withField(
-            "ids_crc32", F.crc32(F.substring("ids", 4 * piece["offset"] + 1, 4 * piece["length"]))
-        ),
-    )
-    pieces = sequences.select("sequence_id", F.inline(with_checksums))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """One row per piece of packed sequences, with its ``sequence_id``, its ``ids`` there and their CRC-32."""
+
+    def with_ids(piece: Column) -> Column:
+        return piece.withField("ids", F.substring("ids", 4 * piece["offset"] + 1, 4 * piece["length"]))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

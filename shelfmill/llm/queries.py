@@ -3,18 +3,21 @@
 Tokenizer files are read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.llm import bpe, inputs, packing, simhash
 from shelfmill.llm.embedding_dedup import CollisionSearch, near_duplicate_vectors
 from shelfmill.llm.exact_dedup import DigestIndex, single_spaced
 from shelfmill.llm.language_model import LanguageModel
+from shelfmill.llm.quality import QualityClassifier
 from shelfmill.llm.substring_dedup import remove_repeated_passages
 from shelfmill.llm.tasks import whole_text
 from shelfmill.llm.token_counts import count_tokens, frequent_pre_tokens
+from shelfmill.llm.toxicity import ToxicityClassifier
 
 TOKEN_LIMIT = 1024
+SCORE_THRESHOLD = 0.7
 
 EXACT_DEDUP_SQL = r"""
 WITH digests AS (
@@ -51,6 +54,11 @@ GROUP BY doc_id
 """
 
 
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and its group of fingerprints within 3 bits."""
     groups = simhash.near_duplicates(inputs.documents(spark, data_dir), shingle_words=3, max_distance=3)
@@ -88,7 +96,15 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens that are filled with BM25 neighbours."""
     docs = inputs.documents(spark, data_dir)
-    return packing.pieces_of(packing.pack_with_neighbours(docs, inputs.byte_bpe(), inputs.END_ID, window=2048))
+    sequences = packing.pack_with_neighbours(docs, inputs.byte_bpe(), inputs.END_ID, window=2048)
+    return packing.pieces_of(sequences).drop("ids")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learned from the labels of three quarters of the ids."""
+    docs, held_out = inputs.documents(spark, data_dir), inputs.in_fold(2, of=4)
+    classifier = QualityClassifier.fit(docs, inputs.labels(spark, data_dir).where(~held_out))
+    return _predictions(classifier.score(docs), held_out)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +119,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels of two thirds of the ids."""
+    docs, held_out = inputs.documents(spark, data_dir), inputs.in_fold(1, of=3)
+    classifier = ToxicityClassifier.fit(docs, inputs.labels(spark, data_dir).where(~held_out))
+    return _predictions(classifier.score(docs), held_out)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that a smaller id also has."""
     cleaned = remove_repeated_passages(inputs.documents(spark, data_dir).select("doc_id", "text"), window_words=13)

@@ -21,9 +21,9 @@ def _add_up(rows: pa.Table) -> pa.Table:
 
 
 def sum_over_portions(
-    texts: DataFrame, add: Callable[[dict[str, np.ndarray], pa.Array], None], **sizes: int
+    texts: DataFrame, add: Callable[[dict[str, np.ndarray], pa.RecordBatch], None], **sizes: int
 ) -> dict[str, np.ndarray]:
-    """Named integer arrays of the given sizes, after ``add`` has counted every portion of ``text`` into them.
+    """Named integer arrays of the given sizes, after ``add`` has counted every portion of ``texts`` into them.
 
     Each task sends its totals once, in blocks. A block is summed from at most 512 senders at a time, and
     only the final arrays reach the application. Being integers, they do not depend on the partitioning.
@@ -36,12 +36,12 @@ def sum_over_portions(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = np.zeros(bounds[-1], np.int64)
         for portion in portions(batches):
-            add(by_name(flat), portion["text"])
+            add(by_name(flat), portion)
         for start in range(0, len(flat), _BLOCK):
             if flat[start : start + _BLOCK].any():
                 yield pa.record_batch({"block": [start], "counts": [flat[start : start + _BLOCK].tobytes()]})
 
-    blocks = texts.select("text").mapInArrow(count, _BLOCKS).withColumn("sender", F.spark_partition_id())
+    blocks = texts.mapInArrow(count, _BLOCKS).withColumn("sender", F.spark_partition_id())
     n_senders = texts.rdd.getNumPartitions()
     while n_senders > 1:
         n_senders = -(-n_senders // _FAN_IN)
