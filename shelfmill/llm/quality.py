@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from shelfmill.llm import ragged
 from shelfmill.llm.tasks import map_texts, per_worker, whole_text
 from shelfmill.llm.training import labelled_sample, minimise, sigmoid
-from shelfmill.llm.word_vectors import WordVectors
+from shelfmill.llm.word_vectors import WordVectors, fit_word_vectors
 
 _FOLDS = 4
 _STEPS, _BATCH, _DECAY = 1000, 256, 1e-3
@@ -106,7 +106,7 @@ class QualityClassifier:
         Only their pooled vectors reach the application, half a kilobyte each. ``labelled_sample`` says how
         odd labels count. Without any, every score is 0.5.
         """
-        words = WordVectors.fit(docs.select(whole_text(text_col).alias("text")))
+        words = fit_word_vectors(docs.select(whole_text(text_col).alias("text")))
         shared = per_worker(docs.sparkSession, WordVectors, words.vocabulary, words.vectors)
         n_features = words.pool(pa.array([""])).size
 

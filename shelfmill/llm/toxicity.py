@@ -117,7 +117,7 @@ def _train(
 
 
 @dataclass(frozen=True)
-class ToxicityClassifier:
+class SubwordSoftmax:
     """The ``embeddings`` of some n-gram ``slots``, and the softmax's ``weights`` and ``biases``."""
 
     slots: np.ndarray
@@ -125,6 +125,23 @@ class ToxicityClassifier:
     weights: np.ndarray
     biases: np.ndarray
 
+    def probabilities(self, texts: pa.Array) -> pa.Array:
+        """For each of a task's texts, the probability that it is toxic."""
+        slot_logits = np.zeros((_SLOTS, 2), np.float32)
+        slot_logits[self.slots] = self.embeddings @ self.weights
+        has_vector = slot_logits.any(axis=1)
+        subwords = _Subwords(texts)
+        text, slot, count = subwords.bags(has_vector)
+        totals = ragged.sums(slot_logits[slot] * count[:, None], np.searchsorted(text, np.arange(len(texts) + 1)))
+        return pa.array(_softmax(totals * subwords.word_share[:, None] + self.biases)[:, 1])
+
+
+@dataclass(frozen=True)
+class ToxicityClassifier:
+    """Scores a text by the probability that it would be labelled 1, toxic. The model takes under 1 MB."""
+
+    model: SubwordSoftmax
+
     @classmethod
     def fit(
         cls,
@@ -156,17 +173,8 @@ class ToxicityClassifier:
 
         bag = map_texts(subword_bags, "array<struct<row: int, share: float>>", "text")
         table = examples.select("doc_id", "label", bag.alias("bag")).toArrow().sort_by("doc_id")
-        return cls(slots, *_train(table["bag"].combine_chunks(), table["label"].to_numpy(), log_odds, dimensions))
-
-    def probabilities(self, texts: pa.Array) -> pa.Array:
-        """For each of a task's texts, the probability that it is toxic."""
-        slot_logits = np.zeros((_SLOTS, 2), np.float32)
-        slot_logits[self.slots] = self.embeddings @ self.weights
-        has_vector = slot_logits.any(axis=1)
-        subwords = _Subwords(texts)
-        text, slot, count = subwords.bags(has_vector)
-        totals = ragged.sums(slot_logits[slot] * count[:, None], np.searchsorted(text, np.arange(len(texts) + 1)))
-        return pa.array(_softmax(totals * subwords.word_share[:, None] + self.biases)[:, 1])
+        layers = _train(table["bag"].combine_chunks(), table["label"].to_numpy(), log_odds, dimensions)
+        return cls(SubwordSoftmax(slots, *layers))
 
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, replacing any column of that name.
@@ -175,4 +183,4 @@ class ToxicityClassifier:
         null or empty text scores like any without a telling n-gram. Every row, repeated or not, gives one
         row, and an empty table none.
         """
-        return docs.withColumn(score_col, map_texts(self.probabilities, "double", text_col))
+        return docs.withColumn(score_col, map_texts(self.model.probabilities, "double", text_col))

@@ -42,27 +42,6 @@ class WordVectors:
     vocabulary: pa.Array
     vectors: np.ndarray
 
-    @classmethod
-    def fit(cls, texts: DataFrame, vocabulary_size: int = 16_384, dimensions: int = 64) -> "WordVectors":
-        """Learn from every word of the column ``text``. Words keep their case and punctuation."""
-        vocabulary = frequent_strings(texts, lambda part: strings.split_words(part)[0], vocabulary_size, _WORD_BYTES)
-        n_rows = len(vocabulary) + _ENDING_ROWS
-        identities = np.append(strings.hashes(vocabulary), np.arange(_ENDING_ROWS, dtype=np.uint64) << 8)
-        places = [(strings.mix(identities + n) % dimensions).view(np.int64) for n in range(len(_INDEX_SIGNS))]
-
-        def add_neighbours(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
-            rows, offsets = _rows(portion["text"], vocabulary)
-            followed = ragged.ranges(offsets[:-1], np.maximum(np.diff(offsets) - 1, 0))
-            before, after = rows[followed], rows[followed + 1]
-            for cells, neighbours, turn in ((before * dimensions, after, 1), (after * dimensions, before, -1)):
-                for place, sign in zip(places, _INDEX_SIGNS):
-                    np.add.at(totals["contexts"], cells + ((place + turn) % dimensions)[neighbours], sign)
-
-        contexts = sum_over_portions(texts, add_neighbours, contexts=n_rows * dimensions)["contexts"]
-        # The root keeps the few commonest neighbours from drowning out the rest.
-        damped = (np.sign(contexts) * np.sqrt(np.abs(contexts))).reshape(n_rows, dimensions)
-        return cls(vocabulary, (damped / np.maximum(np.linalg.norm(damped, axis=1), 1)[:, None]).astype(np.float32))
-
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text: its mean word vector, the mean size of the step between adjacent vectors, and its log length."""
         rows, offsets = _rows(texts, self.vocabulary)
@@ -74,3 +53,24 @@ class WordVectors:
                 steps[text] += np.abs(vectors[1:] - vectors[:-1]).sum(axis=0)
         n_words = np.diff(offsets).astype(np.float32)[:, None]
         return np.hstack([totals / np.maximum(n_words, 1), steps / np.maximum(n_words - 1, 1), np.log1p(n_words)])
+
+
+def fit_word_vectors(texts: DataFrame, vocabulary_size: int = 16_384, dimensions: int = 64) -> WordVectors:
+    """Learn from every word of the column ``text``. Words keep their case and punctuation."""
+    vocabulary = frequent_strings(texts, lambda part: strings.split_words(part)[0], vocabulary_size, _WORD_BYTES)
+    n_rows = len(vocabulary) + _ENDING_ROWS
+    identities = np.append(strings.hashes(vocabulary), np.arange(_ENDING_ROWS, dtype=np.uint64) << 8)
+    places = [(strings.mix(identities + n) % dimensions).view(np.int64) for n in range(len(_INDEX_SIGNS))]
+
+    def add_neighbours(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
+        rows, offsets = _rows(portion["text"], vocabulary)
+        followed = ragged.ranges(offsets[:-1], np.maximum(np.diff(offsets) - 1, 0))
+        before, after = rows[followed], rows[followed + 1]
+        for cells, neighbours, turn in ((before * dimensions, after, 1), (after * dimensions, before, -1)):
+            for place, sign in zip(places, _INDEX_SIGNS):
+                np.add.at(totals["contexts"], cells + ((place + turn) % dimensions)[neighbours], sign)
+
+    contexts = sum_over_portions(texts, add_neighbours, contexts=n_rows * dimensions)["contexts"]
+    # The root keeps the few commonest neighbours from drowning out the rest.
+    damped = (np.sign(contexts) * np.sqrt(np.abs(contexts))).reshape(n_rows, dimensions)
+    return WordVectors(vocabulary, (damped / np.maximum(np.linalg.norm(damped, axis=1), 1)[:, None]).astype(np.float32))
