@@ -5,7 +5,7 @@ the corpus. The counts of the commonest words are broadcast, which keeps every h
 that fetches the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +30,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
 
 
-def _tally(texts: pa.Array, subwords: SubwordModel, common: pa.Table) -> pa.Array:
+def _tally(texts: pa.Array, log10_words: Callable, log10_end: float, common: pa.Table) -> pa.Array:
     """Per text: its lattice score, what its common words add to the baseline, and its other words."""
     words, offsets = strings.split_words(texts, lower=True)
     words, word_at = strings.distinct(words)
@@ -43,7 +43,7 @@ def _tally(texts: pa.Array, subwords: SubwordModel, common: pa.Table) -> pa.Arra
     rare_offsets = np.searchsorted(rare >> 32, np.arange(len(offsets)))
     return record(
         n_words=np.diff(offsets),
-        score=ragged.sums(subwords.log10_words(words).take(word_at), offsets) + subwords.log10_end,
+        score=ragged.sums(log10_words(words).to_numpy().take(word_at), offsets) + log10_end,
         n_common=ragged.sums(is_common, offsets),
         common_sum=ragged.sums(np.log10(counts + 1).take(word_at), offsets),
         rare=ragged.to_arrow(record(word=words.take(rare & 0xFFFFFFFF), n=n), rare_offsets),
@@ -89,10 +89,11 @@ class LanguageModel:
         """
         is_common = F.col("count") >= self.n_tokens / common_words
         common = self.word_counts.where(is_common & (F.octet_length("word") <= _COMMON_WORD_BYTES))
-        shared, subwords = per_worker(docs.sparkSession, lambda table: table, common.toArrow()), self.subwords
+        shared = per_worker(docs.sparkSession, lambda table: table, common.toArrow())
+        log10_words, log10_end = strings.Memo(self.subwords.log10_words), self.subwords.log10_end
 
         def tally_words(texts: pa.Array) -> pa.Array:
-            return _tally(texts, subwords, shared())
+            return _tally(texts, log10_words, log10_end, shared())
 
         tallied = id_and_text(docs, id_col, text_col).withColumn("tally", map_texts(tally_words, _TALLIES, "text"))
         rows = materialize(tallied.select("doc_id", "tally.*", F.monotonically_increasing_id().alias("serial")))

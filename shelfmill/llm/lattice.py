@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from shelfmill.llm import ragged, strings
 
-_LATTICE_BYTES = 1 << 19
+_LATTICE_BYTES = 1 << 16
 _END = -1
 
 

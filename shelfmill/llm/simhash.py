@@ -11,9 +11,11 @@ it, on the bits outside its segment.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,17 +33,13 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     words, text_offsets = strings.split_words(texts, lower=True)
-    data, word_offsets = strings.to_bytes(words)
-    spaced = np.insert(data, word_offsets[1:], ord(" ")).tobytes()
-    word_starts = word_offsets + np.arange(len(word_offsets))
-
     n_words = np.diff(text_offsets)
     widths = np.minimum(n_words, shingle_words)
     n_shingles = n_words - widths + (n_words > 0)
-    firsts = ragged.ranges(text_offsets[:-1], n_shingles)
-    spans = zip(word_starts[firsts].data, (word_starts[firsts + np.repeat(widths, n_shingles)] - 1).data)
-    hashes = np.fromiter((xxh64_intdigest(spaced[start:stop], _SEED) for start, stop in spans), "<u8", len(firsts))
-    return hashes, n_shingles
+    firsts, widths = ragged.ranges(text_offsets[:-1], n_shingles), np.repeat(widths, n_shingles)
+    shingles = ragged.to_arrow(words.take(ragged.ranges(firsts, widths)), ragged.offsets_of(widths))
+    as_bytes = pc.binary_join(shingles.cast(pa.list_(pa.binary())), b" ").to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, as_bytes, repeat(_SEED)), "<u8", len(as_bytes)), n_shingles
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:

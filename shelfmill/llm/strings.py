@@ -1,5 +1,7 @@
 """Whole-array operations on the Arrow strings that a task receives."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +41,29 @@ def distinct(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
+class Memo:
+    """A function of many different strings that remembers its first ``max_bytes`` of arguments and results.
+
+    The words that a task meets first include the common ones, so nothing is ever evicted.
+    """
+
+    def __init__(self, function: Callable[[pa.Array], pa.Array | np.ndarray], max_bytes: int = 12 << 20):
+        self._function, self._max_bytes, self._known = function, max_bytes, None
+
+    def _computed(self, strings: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"string": strings, "result": self._function(strings)})
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        known = self._computed(strings[:0]) if self._known is None else self._known
+        rows = pc.index_in(strings, known["string"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(known) + np.arange(len(new))
+        known = pa.concat_batches([known, self._computed(strings.take(new))])
+        if known.nbytes <= self._max_bytes:
+            self._known = known
+        return known["result"].take(rows)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
     values = (values ^ values >> 30) * _MIX_1

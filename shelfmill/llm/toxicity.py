@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.tasks import map_texts, record
 from shelfmill.llm.totals import sum_over_portions
-from shelfmill.llm.training import labelled_sample, minimise
+from shelfmill.llm.training import labelled_sample, minimise, sigmoid
 
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
@@ -127,13 +127,13 @@ class SubwordSoftmax:
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """For each of a task's texts, the probability that it is toxic."""
-        slot_logits = np.zeros((_SLOTS, 2), np.float32)
-        slot_logits[self.slots] = self.embeddings @ self.weights
-        has_vector = slot_logits.any(axis=1)
+        # Both layers are linear, so each n-gram adds a fixed amount to the difference of the two logits.
+        log_odds = np.zeros(_SLOTS, np.float32)
+        log_odds[self.slots] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         subwords = _Subwords(texts)
-        text, slot, count = subwords.bags(has_vector)
-        totals = ragged.sums(slot_logits[slot] * count[:, None], np.searchsorted(text, np.arange(len(texts) + 1)))
-        return pa.array(_softmax(totals * subwords.word_share[:, None] + self.biases)[:, 1])
+        of_word = sum(ragged.sums(log_odds.take(slots).astype(float), offsets) for slots, offsets in subwords.slots())
+        average = ragged.sums(of_word.take(subwords.word_at), subwords.offsets) * subwords.word_share
+        return pa.array(sigmoid(average + self.biases[1] - self.biases[0]))
 
 
 @dataclass(frozen=True)
