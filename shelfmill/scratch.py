@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,12 @@ from shelfmill import storage
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for sessions in local mode, which goes when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="shelfmill-", ignore_cleanup_errors=True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,8 +31,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmill-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

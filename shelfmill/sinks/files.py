@@ -23,10 +23,10 @@ def write_files(files: DataFrame, root: str) -> None:
     Spark's writers cannot choose file names, and the crawlers' layout lives in them. Each file appears
     whole or not at all, so a lost or repeated task does no harm.
     """
-    uri = storage.qualify(files.sparkSession, root)
+    client = storage.task_client(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = storage.open_in_task(uri)
+        system, base = client()
         staging = f"{base}/.writing-{uuid.uuid4().hex}"
         for batch in batches:
             targets = [f"{base}/{path}" for path in batch["path"].to_pylist()]
@@ -47,7 +47,7 @@ def write_files(files: DataFrame, root: str) -> None:
 def write_lines(rows: DataFrame, line: Column, path: str, append: bool = False) -> None:
     """Write one line of text per row, in place of the lines at ``path`` or after them."""
     if append:
-        rows.select(line).write.mode("append").text(path)
+        rows.select(line).write.mode("append").text(storage.current(rows.sparkSession, path))
         return
     with storage.replacing(rows.sparkSession, path) as target:
         rows.select(line).write.text(target)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill import storage
+from shelfmill.operators.frames import not_matching
 from shelfmill.sinks.files import write_id_manifest, write_lines
-from shelfmill.sources.landed import read_id_manifest, read_json_lines
+from shelfmill.sources.landed import ids_on_lines, read_json_lines, read_text
 
 _BATCH = re.compile(r"batch-([0-9]+)")
 
@@ -19,7 +20,7 @@ class Journal:
 
     Every run appends one batch folder of lines and then a ledger part of the same name, whose ids are
     read back from those lines. A crash can therefore leave lines without a ledger part, but never the
-    reverse, and ``finished_ids`` fills that gap first. Older batches are not read again.
+    reverse, and reading the ledger fills that gap first. Older batches are not read again for it.
     One job writes to a journal at a time.
     """
 
@@ -28,28 +29,44 @@ class Journal:
     ledger_path: str
 
     def finished_ids(self) -> DataFrame:
-        """The ``appid`` of each stored app, possibly repeated. A missing ledger is empty."""
+        """The ``appid`` of each app in the ledger, possibly repeated. A missing ledger is empty."""
         self._record_open_batches()
-        return read_id_manifest(self.spark, self.ledger_path).select(F.col("appid").try_cast("bigint"))
+        return self._ids(self.ledger_path)
+
+    def stored_ids(self) -> DataFrame:
+        """The ``appid`` of each app with a line in one of the journal's own batches."""
+        self._record_open_batches()
+        return self._ids(*map(self._part, self._batches(self.data_path)))
+
+    def lines(self) -> DataFrame:
+        """The ``text`` of each line of the journal's own batches, whatever else lies beside them."""
+        return read_text(self.spark, *(f"{self.data_path}/{batch}" for batch in self._batches(self.data_path)))
 
     def append(self, apps: DataFrame, line: Column) -> None:
         """Store one JSON line per app and record the apps. Without apps, nothing is written."""
         if apps.isEmpty():
             return
-        taken = self._batches(self.data_path) + self._batches(self.ledger_path)
+        taken = self._batches(self.data_path) + self._batches(storage.current(self.spark, self.ledger_path))
         number = max((int(_BATCH.fullmatch(name)[1]) for name in taken), default=0) + 1
         write_lines(apps, line, f"{self.data_path}/batch-{number:06d}", append=True)
         self._record_open_batches()
 
     def record(self, ids: DataFrame, part: str) -> None:
-        """Replace one named part of the ledger, such as the apps that an earlier system finished."""
+        """Add apps to a named part of the ledger, such as those that an earlier system finished."""
         storage.turn_file_into_folder(self.spark, self.ledger_path)
-        write_id_manifest(ids, f"{self.ledger_path}/{part}")
+        path, ids = self._part(part), ids.select(F.col("appid").cast("string"))
+        write_id_manifest(not_matching(ids, ids_on_lines(read_text(self.spark, path)), ["appid"]), path, append=True)
+
+    def _part(self, name: str) -> str:
+        return f"{storage.current(self.spark, self.ledger_path)}/{name}"
+
+    def _ids(self, *paths: str) -> DataFrame:
+        return ids_on_lines(read_text(self.spark, *paths)).select(F.col("appid").try_cast("bigint"))
 
     def _batches(self, folder: str) -> list[str]:
         return [name for name in storage.child_names(self.spark, folder) if _BATCH.fullmatch(name)]
 
     def _record_open_batches(self) -> None:
         for batch in self._batches(self.data_path):
-            if not storage.is_committed(self.spark, f"{self.ledger_path}/{batch}"):
+            if not storage.is_committed(self.spark, self._part(batch)):
                 self.record(read_json_lines(self.spark, f"{self.data_path}/{batch}", "appid string"), batch)

@@ -1,8 +1,8 @@
-"""A Parquet table with one row per key, kept current by appending changes."""
+"""A Parquet table with one row per key, kept current by appending changes to its buckets."""
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,13 +13,18 @@ from pyspark.sql.types import StructType
 from shelfmill import storage
 from shelfmill.operators.frames import empty_frame, matching
 from shelfmill.operators.ranking import first_per_group
+from shelfmill.session import task_count
 
-_COMMIT = re.compile(r"([0-9]+)-(changes|snapshot)-[0-9a-f]+")
+_COMMIT = re.compile(r"([0-9]+)-(changes|snapshot)-([0-9]+)-[0-9a-f]+")
+
+# The commit folders that this process made. It removes no others.
+_own_commits: set[str] = set()
 
 
 class _Commit(NamedTuple):
     version: int
     is_snapshot: bool
+    n_buckets: int
     folder: str
 
 
@@ -27,32 +32,36 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """Each upsert writes only its changed rows, to a new folder; a read takes the newest row per key.
 
-    No file is ever rewritten, and a folder counts only once Spark has committed it, so a stopped upsert
-    leaves the table as it was. After ``max_commits`` upserts the rows are written out as a snapshot, at
-    which reads then start. One job writes to a table at a time.
+    Rows lie in buckets by the hash of the first key column, sorted by key. A new table gets ``buckets`` of
+    them, by default one per shuffle partition. No file is ever rewritten, and a folder counts only once
+    Spark has committed it, so a stopped upsert leaves the table as it was. A bucket with more than
+    ``max_commits`` commits is written out as a snapshot, at which its reads then start. The last
+    ``kept_versions`` versions stay readable. One job writes to a table at a time.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: str
+    buckets: int | None = None
     max_commits: int = 32
+    kept_versions: int = 8
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        With ``among``, a table of some of the key columns, all other rows are dropped at the scan.
+        ``among`` is a table of the first key column and any further ones. Only the buckets of its keys are
+        opened, and within them only the row groups between its least and greatest key.
         """
-        commits = self._live_commits(before)
+        commits = self._commits(before)
         if not commits:
             return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean")
-        rows = reader.parquet(*(commit.folder for commit in commits))
-        if among is not None:
-            rows = matching(rows, among, among.columns)
-        if len(commits) > 1:
-            rows = first_per_group(rows, self.keys, F.desc("_version"))
-        return rows.where(~F.col("_removed")).drop("_version", "_removed")
+        if among is None:
+            return self._newest(self._live_folders(commits, range(commits[0].n_buckets)))
+        key = F.col(self.keys[0]).try_cast(StructType.fromDDL(self.schema)[self.keys[0]].dataType)
+        bucket = F.pmod(F.hash(key), commits[0].n_buckets)
+        buckets, least, greatest = among.agg(F.collect_set(bucket), F.min(key), F.max(key)).collect()[0]
+        return self._newest(self._live_folders(commits, buckets), among, key.between(least, greatest))
 
     def upsert(self, rows: DataFrame, version: int | None = None, remove: Column | None = None) -> None:
         """Store ``rows``, one per key, in one commit. Where ``remove`` holds, the key is dropped instead.
@@ -60,8 +69,8 @@ class KeyedTable:
         A stream passes its batch number as ``version`` and derives the rows from ``read(before=version)``.
         A replayed batch then commits the same changes again, which changes nothing.
         """
-        commits = self._live_commits()
-        newest = commits[0].version if commits else -1
+        commits = self._commits()
+        newest = self._newest_version(commits)
         if version is None:
             version = newest + 1
         elif version < newest:
@@ -69,30 +78,79 @@ class KeyedTable:
         removed = F.lit(False) if remove is None else remove
         declared = StructType.fromDDL(self.schema)
         changes = rows.select(*declared.names, removed.alias("_removed"))
-        self._commit(changes.to(declared.add("_removed", "boolean")), version, "changes")
-        if len(commits) >= self.max_commits:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, so that reads need no older folder."""
-        commits = self._live_commits()
-        if len(commits) > 1:
-            self._commit(self.read().withColumn("_removed", F.lit(False)), commits[0].version, "snapshot")
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.parquet(folder)
-
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """One committed folder per version, newest first, back to the nearest snapshot."""
+        n_buckets = commits[0].n_buckets if commits else self.buckets or task_count(self.spark)
+        self._commit(changes.to(declared.add("_removed", "boolean")), version, "changes", n_buckets)
+        if version >= self.max_commits:
+            self.compact(self.max_commits)
+            self._expire()
+
+    def compact(self, beyond: int = 1) -> None:
+        """Write the current rows of each bucket with more than ``beyond`` commits as a snapshot."""
+        commits = self._commits()
+        live = self._live_folders(commits, range(commits[0].n_buckets if commits else 0))
+        if long := {bucket: folders for bucket, folders in live.items() if len(folders) > beyond}:
+            rows = self._newest(long).withColumn("_removed", F.lit(False))
+            self._commit(rows, self._newest_version(commits), "snapshot", commits[0].n_buckets, long)
+
+    def superseded(self) -> list[str]:
+        """The commit folders that no kept version reads.
+
+        Upserts remove those that the same process wrote. The others are left to the lake's owner.
+        """
+        old = self._commits(self._newest_version(self._commits()) - self.kept_versions + 1)
+        live = self._live_folders(old, range(old[0].n_buckets if old else 0))
+        needed = {folder.rpartition("/")[0] for folders in live.values() for folder in folders}
+        return [commit.folder for commit in old if commit.folder not in needed]
+
+    def _expire(self) -> None:
+        for folder in _own_commits.intersection(self.superseded()):
+            system, own_folder = storage.locate(self.spark, folder)
+            system.delete(own_folder, True)
+            _own_commits.remove(folder)
+
+    def _commit(self, rows: DataFrame, version: int, kind: str, n_buckets: int, covered: Collection[int] = ()) -> None:
+        folder = f"{self.path}/{version:010d}-{kind}-{n_buckets}-{uuid.uuid4().hex}"
+        _own_commits.add(folder)
+        # A snapshot also stands for those of its buckets in which no row is left.
+        for bucket in covered:
+            storage.make_folder(self.spark, f"{folder}/bucket={bucket}")
+        added = {"_version": F.lit(version).cast("bigint"), "bucket": F.pmod(F.hash(self.keys[0]), n_buckets)}
+        placed = rows.withColumns(added).hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        placed.write.parquet(folder, mode="append", partitionBy="bucket")
+
+    def _commits(self, before: int | None = None) -> list[_Commit]:
+        """All attempts to commit, newest first."""
         names = filter(None, map(_COMMIT.fullmatch, storage.child_names(self.spark, self.path)))
-        found = (_Commit(int(name[1]), name[2] == "snapshot", f"{self.path}/{name[0]}") for name in names)
-        live = []
-        for commit in sorted(found, reverse=True):
-            is_wanted = before is None or commit.version < before
-            if is_wanted and storage.is_committed(self.spark, commit.folder):
-                live.append(commit)
-                before = commit.version
+        found = (_Commit(int(name[1]), name[2] == "snapshot", int(name[3]), f"{self.path}/{name[0]}") for name in names)
+        return sorted((commit for commit in found if before is None or commit.version < before), reverse=True)
+
+    def _newest_version(self, commits: list[_Commit]) -> int:
+        return next((commit.version for commit in commits if storage.is_committed(self.spark, commit.folder)), -1)
+
+    def _live_folders(self, commits: list[_Commit], buckets: Collection[int]) -> dict[int, list[str]]:
+        """Per bucket, one committed folder per version, newest first, back to its nearest snapshot."""
+        live, unfinished, seen = {bucket: [] for bucket in buckets}, set(buckets), set()
+        for commit in commits:
+            if unfinished and commit[:2] not in seen and storage.is_committed(self.spark, commit.folder):
+                names = set(storage.child_names(self.spark, commit.folder))
+                present = {bucket for bucket in unfinished if f"bucket={bucket}" in names}
+                for bucket in present:
+                    live[bucket].append(f"{commit.folder}/bucket={bucket}")
                 if commit.is_snapshot:
-                    break
+                    unfinished -= present
+                else:
+                    seen.add(commit[:2])
         return live
+
+    def _newest(
+        self, live: dict[int, list[str]], among: DataFrame | None = None, in_range: Column | None = None
+    ) -> DataFrame:
+        if not any(live.values()):
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _removed boolean")
+        rows = reader.parquet(*(folder for folders in live.values() for folder in folders))
+        if among is not None:
+            rows = matching(rows.where(in_range), among, among.columns)
+        if any(len(folders) > 1 for folders in live.values()):
+            rows = first_per_group(rows, self.keys, F.desc("_version"))
+        return rows.where(~F.col("_removed")).drop("_version", "_removed")

@@ -4,7 +4,9 @@ Spark's file sources pass over empty files and names that start with ``_`` or ``
 listing in one process. For a crawl, an empty file is a fact to report and there is a file per app.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmill import storage
+from shelfmill.operators.frames import count_off
 from shelfmill.scratch import materialize
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
-_FILES_PER_BATCH = 256
+_ENTRIES_PER_BATCH = 10_000
+_TEXT_PER_BATCH = 8 << 20
 _PATHS_PER_TASK = 5000
 
 
@@ -26,26 +30,29 @@ def _spread(entries: DataFrame) -> DataFrame:
     return entries.repartition(max(cores, entries.count() // _PATHS_PER_TASK), "path")
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each entry of a folder; a subfolder has no size.
+
+    A mounted folder is streamed. Arrow's remote clients offer only a folder's whole listing at once.
+    """
+    if not isinstance(system, fs.LocalFileSystem):
+        listing = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.base_name, entry.size) for entry in listing)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as listing:
+            yield from ((entry.name, entry.stat().st_size if entry.is_file() else None) for entry in listing)
+
+
 def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
     """Relative ``path`` and ``size`` of each file exactly ``depth`` folders below ``root``; none is opened.
 
-    The listing is stored. Otherwise the optimizer would take it for the single row that it grows from, and
-    might broadcast it.
+    The listing leaves its task in bounded batches and is stored. Otherwise the optimizer would take it for
+    the single row that it grows from, and might broadcast it.
     """
-    uri = storage.qualify(spark, root)
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = storage.open_in_task(uri)
-        for batch in batches:
-            entries = [
-                {"path": f"{folder}/{entry.base_name}".lstrip("/"), "size": entry.size}
-                for folder in batch["path"].to_pylist()
-                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY_SCHEMA)
+    client = storage.task_client(spark, root)
 
     def children(folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(list_entries, "path string, size bigint")
+        return folders.mapInArrow(lambda batches: listing_batches(*client(), batches), "path string, size bigint")
 
     is_folder = F.col("size").isNull()
     entries = children(spark.range(1, numPartitions=1).select(F.lit("").alias("path")))
@@ -54,21 +61,55 @@ def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
     return materialize(entries.where(~is_folder))
 
 
+def listing_batches(system: fs.FileSystem, base: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of each ``path`` below ``base``, a bounded number at a time."""
+    entries = (
+        {"path": f"{folder}/{name}".lstrip("/"), "size": size}
+        for batch in folders
+        for folder in batch["path"].to_pylist()
+        for name, size in _entries(system, f"{base}/{folder}")
+    )
+    while portion := list(islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(portion, _ENTRY_SCHEMA)
+
+
+def _with_text(files: DataFrame, root: str, content: Callable[[pa.NativeFile, dict], bytes]) -> DataFrame:
+    """Add as ``text`` what ``content`` reads from each row's open file."""
+    client = storage.task_client(files.sparkSession, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = client()
+        for batch in batches:
+            texts, n_chars = [], 0
+            for end, row in enumerate(batch.to_pylist(), 1):
+                with system.open_input_file(f"{base}/{row['path']}") as file:
+                    texts.append(content(file, row).decode(errors="replace"))
+                n_chars += len(texts[-1])
+                if n_chars >= _TEXT_PER_BATCH or end == len(batch):
+                    yield batch[end - len(texts) : end].append_column("text", pa.array(texts, pa.string()))
+                    texts, n_chars = [], 0
+
+    return files.mapInArrow(read, StructType([*files.schema, StructField("text", StringType())]))
+
+
 def with_file_text(files: DataFrame, root: str) -> DataFrame:
     """Add ``text``, the whole UTF-8 content of the file at each row's ``path`` below ``root``."""
-    uri = storage.qualify(files.sparkSession, root)
+    return _with_text(_spread(files), root, lambda file, _: file.read())
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = storage.open_in_task(uri)
 
-        def content(path: str) -> str:
-            with system.open_input_stream(f"{base}/{path}", compression=None) as stream:
-                return stream.readall().decode(errors="replace")
+def with_file_lines(files: DataFrame, root: str) -> DataFrame:
+    """Cut each listed file into splits of its ``split_bytes``, and add as ``text`` the lines that start in each.
 
-        for batch in batches:
-            for offset in range(0, len(batch), _FILES_PER_BATCH):
-                part = batch.slice(offset, _FILES_PER_BATCH)
-                texts = [content(path) for path in part["path"].to_pylist()]
-                yield part.append_column("text", pa.array(texts, pa.string()))
+    The splits of a large file are read by many tasks. An empty file has none.
+    """
+
+    def lines_starting_in_split(file: pa.NativeFile, row: dict) -> bytes:
+        start, length = row["split"] * row["split_bytes"], row["split_bytes"]
+        file.seek(max(start - 1, 0))
+        pieces = [file.read(length + 1).partition(b"\n")[2] if start else file.read(length)]
+        while pieces[-1] and not pieces[-1].endswith(b"\n"):
+            pieces.append(b"".join(file.read(4096).partition(b"\n")[:2]))
+        return b"".join(pieces)
 
-    return _spread(files).mapInArrow(read, StructType([*files.schema, StructField("text", StringType())]))
+    splits = count_off(files, F.ceil(F.col("size") / F.col("split_bytes")), "split", chunk=1)
+    return _with_text(splits, root, lines_starting_in_split)

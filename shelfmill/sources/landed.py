@@ -10,19 +10,18 @@ from shelfmill.crawl.tags import unpack_tags
 from shelfmill.functions import json_text
 from shelfmill.functions.text import strip
 from shelfmill.operators.frames import empty_frame
-from shelfmill.sources.folders import list_files, with_file_text
+from shelfmill.sources.folders import list_files, with_file_lines, with_file_text
 
-WHOLE_FILE_BYTES = 4 * 2**20
 
-
-def read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
-    """The ``text`` of each line, or with ``whole`` of each file, at or below a path.
+def read_text(spark: SparkSession, *paths: str, whole: bool = False) -> DataFrame:
+    """The ``text`` of each line, or with ``whole`` of each file, that is current at or below some paths.
 
     ``file_path`` is the URI of the file that it came from.
     """
-    if not storage.exists(spark, path):
+    parts = [part for path in paths for part in storage.current_parts(spark, path)]
+    if not parts:
         return empty_frame(spark, "file_path string, text string")
-    lines = spark.read.text(path, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(parts, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
     return lines.select("_metadata.file_path", F.col("value").alias("text"))
 
 
@@ -52,6 +51,11 @@ def _manifest_ids(texts: DataFrame, is_array: Column, *keep: str) -> DataFrame:
     return texts.select(*keep, F.explode(ids).alias("appid"))
 
 
+def ids_on_lines(lines: DataFrame) -> DataFrame:
+    """The ``appid``, as text, of each line that is not blank."""
+    return lines.select(strip(F.col("text")).alias("appid")).where(F.col("appid") != "")
+
+
 def read_id_manifest(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """The ``appid``, as text, of each id in a manifest; repeats stay.
 
@@ -61,22 +65,22 @@ def read_id_manifest(spark: SparkSession, path: str, missing_ok: bool = True) ->
         raise FileNotFoundError(path)
     if path.endswith(".json"):
         return _manifest_ids(read_text(spark, path, whole=True), F.lit(True))
-    return read_text(spark, path).select(strip(F.col("text")).alias("appid")).where(F.col("appid") != "")
+    return ids_on_lines(read_text(spark, path))
 
 
 def read_batch_manifests(
-    spark: SparkSession, root: str, names: Collection[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, root: str, names: Collection[str], split_bytes: int = 4 << 20
 ) -> DataFrame:
     """``batch``, ``name`` and ``appid`` of each id in the manifests ``<root>/<batch>/<name>``.
 
-    The many small ones are read whole. Each larger one gets a scan of its own, which Spark can split.
+    One scan reads them all, and shares a long file of lines among tasks. An array is one split, since it
+    counts only if it is complete.
     """
     name = F.substring_index("path", "/", -1)
+    is_array = name.endswith(".json")
     files = list_files(spark, root, depth=1).where(name.isin(*names))
-    is_small = F.col("size") <= whole_file_bytes
-    ids = _manifest_ids(with_file_text(files.where(is_small), root), name.endswith(".json"), "path")
-    for path, _ in files.where(~is_small).collect():
-        ids = ids.union(read_id_manifest(spark, f"{root}/{path}").select(F.lit(path), "appid"))
+    files = files.withColumn("split_bytes", F.when(is_array, F.col("size") + 1).otherwise(split_bytes))
+    ids = _manifest_ids(with_file_lines(files, root), is_array, "path")
     return ids.select(F.substring_index("path", "/", 1).alias("batch"), name.alias("name"), "appid")
 
 

@@ -5,17 +5,31 @@ Jobs use the session's Hadoop client. Tasks, which have no session, use Arrow's
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# File systems that rename a folder in one step. On an object store, a rename copies every file.
+ATOMIC_RENAMES = {"file", "hdfs", "viewfs"}
+
+_VERSIONS = "_versions"
+
+# The options of Arrow's S3 client, and the Hadoop settings that they are taken from.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for ``path``."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -53,30 +67,61 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def _beside(path: str, hidden_folder: str) -> str:
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}{hidden_folder}/{name}"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders that replacements of ``path`` wrote and that have not taken its place, oldest first."""
+    folder = _beside(path, _VERSIONS)
+    return [f"{folder}/{number}" for number in child_names(spark, folder) if number.isdigit()]
+
+
+def current(spark: SparkSession, path: str) -> str:
+    """Where the content of an output is: in its newest committed version, or else at the path itself."""
+    return next((folder for folder in reversed(_versions(spark, path)) if is_committed(spark, folder)), path)
+
+
+def current_parts(spark: SparkSession, path: str) -> list[str]:
+    """The existing paths that hold the content of a folder whose entries may be outputs themselves."""
+    path = current(spark, path)
+    parts = [path]
+    if versioned := child_names(spark, f"{path}/{_VERSIONS}"):
+        visible = (name for name in child_names(spark, path) if not name.startswith(("_", ".")))
+        parts = [current(spark, f"{path}/{name}") for name in sorted({*versioned, *visible})]
+    return [part for part in parts if exists(spark, part)]
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
-    """A free path to write to, whose content takes the place of ``path`` once the block has succeeded.
+    """A free path for one Spark write, whose commit makes it the ``current`` content of ``path``.
 
-    Spark's overwrite mode deletes first and writes afterwards. Here the old output stays readable while
-    the new one is written, and is then kept in the hidden folder ``_replaced`` beside it.
+    Spark's overwrite mode deletes first and writes afterwards. Here a replacement is a new, numbered folder
+    in ``_versions`` beside the path, so after a stop at any step either the old or the new output is read.
+    Where renames are atomic, it then moves to the path itself for the sake of other tools, and what it
+    replaces to ``_replaced``.
     """
-    if not exists(spark, path):
+    older = _versions(spark, path)
+    if not older and not exists(spark, path):
         yield path
         return
-    folder, _, name = qualify(spark, path).rpartition("/")
-    suffix = uuid.uuid4().hex
-    yield f"{folder}/_staging-{suffix}"
-    move(spark, path, f"{folder}/_replaced/{name}-{suffix}")
-    move(spark, f"{folder}/_staging-{suffix}", path)
+    number = int(older[-1].rpartition("/")[2]) + 1 if older else 1
+    version = f"{_beside(path, _VERSIONS)}/{number:010d}"
+    yield version
+    if qualify(spark, path).partition(":")[0] in ATOMIC_RENAMES:
+        for outdated in (*older, path):
+            if exists(spark, outdated):
+                move(spark, outdated, f"{_beside(path, '_replaced')}-{uuid.uuid4().hex}")
+        move(spark, version, path)
 
 
 def turn_file_into_folder(spark: SparkSession, path: str) -> None:
-    """If ``path`` is a single file, make it the first part of a folder of that name, which can grow."""
-    system, located = locate(spark, path)
+    """If ``path`` is a single file of lines, replace it by a folder of those lines, which can grow."""
+    system, located = locate(spark, current(spark, path))
     if system.isFile(located):
-        aside = f"{path}-{uuid.uuid4().hex}"
-        move(spark, path, aside)
-        move(spark, aside, f"{path}/part-original")
+        with replacing(spark, path) as target:
+            spark.read.text(path).write.text(target)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -85,8 +130,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(located)
 
 
-def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system of a qualified URI, and the path within it."""
+def task_client(spark: SparkSession, path: str) -> Callable[[], tuple[fs.FileSystem, str]]:
+    """A function by which a task gets the Arrow file system of ``path``, and the path within it.
+
+    On S3 it uses the endpoint, region and keys of the session's Hadoop settings, as far as they are set.
+    """
+    if on_s3 := re.fullmatch(r"s3[an]?://(.*?)/*", path):
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        options = {option: value for option, key in _S3_SETTINGS.items() if (value := settings.get(key))}
+        within = on_s3[1]
+        return lambda: (fs.S3FileSystem(**options), within) if options else fs.FileSystem.from_uri(f"s3://{within}")
+    uri = qualify(spark, path)
     if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        return lambda: (fs.LocalFileSystem(), re.sub(r"^file:/*", "/", uri))
+    return task_client(spark, uri) if re.match("s3[an]?://", uri) else lambda: fs.FileSystem.from_uri(uri)

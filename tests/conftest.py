@@ -26,9 +26,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, tmp_path_factory):
+def recorded():
+    """The folder that holds the recorded samples."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(spark, recorded, tmp_path_factory):
     """Folders of input tables by name: the recorded samples, hand-built odd rows, and no rows at all."""
-    recorded = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(recorded / "sf0.001"),
         "small": str(recorded / "sf0.01"),

@@ -1,18 +1,24 @@
 """Files, journals, keyed tables and scratch space, above all when a write is cut short."""
 
+from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfmill import storage
 from shelfmill.scratch import materialize, scratch_folder, temporary_scratch
+from shelfmill.session import overriding
+from shelfmill.sinks import keyed_table
 from shelfmill.sinks.files import write_files, write_id_manifest
 from shelfmill.sinks.keyed_table import KeyedTable
 from shelfmill.sources import landed
-from shelfmill.sources.folders import list_files, with_file_text
+from shelfmill.sources.folders import list_files, listing_batches, with_file_text
 from tests.support import assert_same_rows, frame, lines_below
 
 
@@ -50,10 +56,37 @@ def test_large_manifests_of_a_batch_read_like_small_ones(spark, tmp_path):
     for name, text in {"small.txt": "1\n", "large.txt": " 2\r\n\n3", "large.json": '[4, "5"]'}.items():
         (tmp_path / "b" / name).write_text(text)
     names = ["small.txt", "large.txt", "large.txt", "large.json", "large.json"]
-    ids = landed.read_batch_manifests(spark, str(tmp_path), names, whole_file_bytes=2)
+    ids = landed.read_batch_manifests(spark, str(tmp_path), names, split_bytes=2)
     assert_same_rows(ids, [("b", name, str(appid)) for appid, name in enumerate(names, 1)])
 
 
+@pytest.mark.parametrize("split_bytes", [3, 5000])
+def test_each_line_of_a_manifest_lies_in_one_split(spark, tmp_path, split_bytes):
+    ids = [*(str(n) * (n % 4 + 1) for n in range(30)), "9" * (3 * split_bytes), "7"]
+    for batch, text in {"_hidden": "\n".join(ids), "12:00": "\n5\n", "empty": ""}.items():
+        (tmp_path / batch).mkdir()
+        (tmp_path / batch / "ids.txt").write_text(text)
+    found = landed.read_batch_manifests(spark, str(tmp_path), ["ids.txt"], split_bytes)
+    assert_same_rows(found.drop("name"), [("12:00", "5"), *(("_hidden", appid) for appid in ids)])
+
+
+def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmill.sources.folders._ENTRIES_PER_BATCH", 4)
+    for number in range(10):
+        (tmp_path / f"_{number}").touch()
+    batches = listing_batches(fs.LocalFileSystem(), str(tmp_path), iter([pa.record_batch({"path": [""]})]))
+    assert [len(batch) for batch in batches] == [4, 4, 2]
+
+
+def test_tasks_reach_an_object_store_with_the_session_settings(spark, monkeypatch):
+    monkeypatch.setattr(fs, "S3FileSystem", dict)
+    # The endpoint and the key are made up for the test.
+    with overriding(spark, {"fs.s3a.endpoint": "https://store.example", "fs.s3a.access.key": "made-up"}):
+        options, path = storage.task_client(spark, "s3a://example-bucket/lake/")()
+    assert options == {"endpoint_override": "https://store.example", "access_key": "made-up"}
+    assert path == "example-bucket/lake"
+
+
 def test_a_manifest_is_replaced_or_extended(spark, lake):
     path = lake.path("processed", "appids", "appids.txt")
     for first, append in [(1, False), (2, False), (3, True)]:
@@ -69,6 +102,46 @@ def test_a_failed_replacement_leaves_the_old_table(spark, lake):
     assert_same_rows(doubled, [(0,), (2,)])
 
 
+@pytest.mark.parametrize("n_renames", [0, 1])
+def test_a_replacement_that_stops_between_renames_stays_readable(spark, lake, monkeypatch, n_renames):
+    def write(appid):
+        write_id_manifest(spark.range(appid, appid + 1).toDF("appid"), f"{ledger}/part")
+
+    def move_until_stopped(*arguments):
+        if not next(allowed, False):
+            raise OSError("stopped")
+        move(*arguments)
+
+    ledger, move = lake.catalog_journal.ledger_path, storage.move
+    write(1)
+    for appid in (2, 3):
+        allowed = iter([True] * n_renames)
+        with monkeypatch.context() as patch, suppress(OSError):
+            patch.setattr(storage, "move", move_until_stopped)
+            write(appid)
+        assert_same_rows(landed.read_id_manifest(spark, f"{ledger}/part"), [(str(appid),)])
+        assert_same_rows(lake.catalog_journal.finished_ids(), [(appid,)])
+    write(4)
+    assert lines_below(f"{ledger}/part") == ["4"]
+    assert_same_rows(lake.catalog_journal.finished_ids(), [(4,)])
+
+
+def test_nothing_is_renamed_on_an_object_store(spark, lake, monkeypatch):
+    monkeypatch.setattr(storage, "ATOMIC_RENAMES", set())
+    monkeypatch.delattr(storage, "move")
+    for n in (1, 2, 3):
+        assert lake.publish(spark.range(n), "numbers").count() == n
+    with pytest.raises(PySparkException):
+        lake.publish(failing(spark.range(5)), "numbers")
+    assert lake.read("transformed", "numbers").count() == 3
+
+
+def test_a_ledger_part_only_grows(spark, lake):
+    for appid in (7, 8, 8):
+        lake.catalog_journal.record(spark.range(appid, appid + 1).toDF("appid"), "earlier")
+    assert_same_rows(lake.catalog_journal.finished_ids(), [(7,), (8,)])
+
+
 def test_a_journal_records_the_lines_of_a_batch_that_was_cut_short(spark, lake):
     journal, line = lake.review_journal, F.to_json(F.struct("appid"))
     journal.append(spark.range(1, 3).toDF("appid"), line)
@@ -118,7 +191,7 @@ def test_a_keyed_table_ignores_an_upsert_that_did_not_commit(spark, table):
 
 
 def test_a_keyed_table_compacts_itself(spark, table):
-    table = replace(table, max_commits=2)
+    table = replace(table, buckets=1, max_commits=2)
     for key, value in [(1, "a"), (2, "b"), (1, "gone"), (3, "c")]:
         table.upsert(frame(spark, [(key, value)], table.schema), remove=F.col("value") == "gone")
     assert_same_rows(table.read(), [(2, "b"), (3, "c")])
@@ -126,6 +199,36 @@ def test_a_keyed_table_compacts_itself(spark, table):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_keyed_table_reads_and_compacts_only_the_buckets_touched(spark, table):
+    table = replace(table, buckets=8, max_commits=2)
+    table.upsert(frame(spark, [(key, "old") for key in range(100)], table.schema))
+    for value in "ab":
+        replace(table, buckets=None).upsert(frame(spark, [(5, value)], table.schema))
+    one_key = table.read(among=spark.range(5, 6).toDF("key"))
+    assert_same_rows(one_key, [(5, "b")])
+    [snapshot] = Path(table.path).glob("*snapshot*/bucket=*")
+    assert {Path(file.removeprefix("file:")).parent.resolve() for file in one_key.inputFiles()} == {snapshot}
+    assert table.read().count() == 100
+
+
+def test_superseded_commits_expire_unless_another_run_wrote_them(spark, table, monkeypatch):
+    table = replace(table, buckets=2, max_commits=1, kept_versions=1)
+    table.upsert(frame(spark, [(1, "of an earlier run")], table.schema))
+    [foreign] = Path(table.path).iterdir()
+    monkeypatch.setattr(keyed_table, "_own_commits", set())
+    for value in ("a", "gone", "c"):
+        table.upsert(frame(spark, [(1, value)], table.schema), remove=F.col("value") == "gone")
+    assert table.superseded() == [str(foreign)]
+    assert sorted(int(folder.name[:10]) for folder in Path(table.path).iterdir()) == [0, 2, 3, 3]
+    assert table.read(before=3).isEmpty()
+    assert_same_rows(table.read(), [(1, "c")])
+
+
+def test_local_scratch_needs_no_change_to_the_session():
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+    assert Path(scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")).parents[1].is_dir()
+
+
 def test_only_scratch_from_within_a_temporary_block_is_removed(spark):
     def folder_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file:")).parent
