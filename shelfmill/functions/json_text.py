@@ -14,6 +14,10 @@ from shelfmill.functions.binding import let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# A number that may not survive as a double: one with an exponent, or a fraction and over 15 digits.
+_FRAGILE_NUMBER = r"[:,\[]\s*+-?[0-9](?:(?=[0-9.]{16})[0-9]*+\.|[0-9.]*+[eE])"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object, white space aside. Never null.
@@ -71,25 +75,40 @@ def string_member(text: Column, key: str) -> Column:
     return let(parse(text, f"{key} variant")[key], as_string)
 
 
+def _protect(text: Column) -> Column:
+    """JSON text with each string ``"s"`` as ``":s"`` and each fraction or exponent ``n`` as ``"n:"``."""
+    return F.regexp_replace(text, f'"({_STRING_BODY})"|(-?[0-9]++[.eE][0-9eE+-]*+)', '"$2:$1"')
+
+
+def _unprotect(item: Column) -> Column:
+    """The JSON text of a protected element, as ``from_json`` hands it to a string field."""
+    quoted = F.to_json(F.array(F.substr(item, F.lit(2))))
+    return (
+        F.when(item.isNull(), "null")
+        .when(item.startswith(":"), F.substr(quoted, F.lit(2), F.length(quoted) - 2))
+        .when(item.endswith(":"), F.left(item, F.length(item) - 1))
+        .otherwise(F.regexp_replace(item, f'("):({_STRING_BODY}")|"([^:]++):"', "$1$2$3"))
+    )
+
+
 def elements(text: Column, key: str | None = None) -> Column:
-    """The JSON text of each element of an array, or null if there is no such array.
+    """The JSON text of each element of an array, equal in value, or null if there is no such array.
 
-    ``text`` is complete JSON: the array itself, or with ``key`` an object that holds it.
-    Objects come out of the first parse as they should. Strings lose their quotes there, so a second,
-    typed parse restores them, but only for arrays that may hold one.
+    ``text`` is complete JSON: the array itself, or with ``key`` an object that holds it. A plain parse is
+    right for objects with ordinary numbers. It would drop the quotes of strings and round long decimals, so
+    an array that may hold either is parsed again with both protected.
     """
-    unquoted = parse(text, f"{key} array<string>")[key] if key else parse(text, "array<string>")
-    typed = F.try_variant_get(F.try_parse_json(text), f"$.{key}" if key else "$", "array<variant>")
+    plain = parse(text, f"{key} array<string>")[key] if key else parse(text, "array<string>")
+    safe = _protect(text)
+    protected = parse(safe, f"`:{key}` array<string>")[f":{key}"] if key else parse(safe, "array<string>")
     string_may_mimic_object = text.contains('"{') | text.contains('"\\u007')
 
-    def spell(plain: Column, value: Column) -> Column:
-        return F.coalesce(F.when(as_string(value).isNotNull(), F.to_json(value)), plain, F.lit("null"))
-
-    def restore_quotes(items: Column) -> Column:
+    def exactly(items: Column) -> Column:
         all_objects = F.forall(items, lambda item: item.startswith("{")) & ~string_may_mimic_object
-        return F.when(all_objects, items).otherwise(F.zip_with(items, F.coalesce(typed, F.array()), spell))
+        is_exact = items.isNull() | all_objects & ~text.rlike(_FRAGILE_NUMBER)
+        return F.when(is_exact, items).otherwise(F.transform(protected, _unprotect))
 
-    return let(unquoted, restore_quotes)
+    return let(plain, exactly)
 
 
 def id_texts(text: Column) -> Column:

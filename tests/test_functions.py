@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from decimal import Decimal
 from urllib.parse import quote
 
 import pytest
@@ -91,6 +92,21 @@ def test_elements_keep_their_values_and_types(spark, arrays):
     assert canonical([list(map(json.loads, texts)) for texts in found]) == canonical(arrays)
 
 
+def test_elements_survive_repeated_keys_and_long_numbers(spark):
+    arrays = [
+        '["abc", {"k": 1, "k": 2}]',
+        '[{"a": 1.10000000000000000001}, {"b": [1e400, -2.5E-400, "3.5", ":", "1.5:"]}]',
+        '[1.10000000000000000001, 123456789012345678901234567890, ":", "", "\\"1.5\\\\", true, null]',
+    ]
+
+    def exact(text):
+        return json.loads(text, parse_float=Decimal, object_pairs_hook=tuple)
+
+    bodies = [f'{{"x": 1, "x": 2, "reviews": {array}}}' for array in arrays]
+    found = apply(spark, lambda body: json_text.elements(body, "reviews"), bodies)
+    assert [list(map(exact, texts)) for texts in found] == list(map(exact, arrays))
+
+
 @in_batches
 @given(st.lists(st.lists(st.sampled_from([*"THE in a der de la une é 7 , ß".split(), " ", " "])), min_size=40))
 def test_language_test_agrees_with_counting_by_hand(spark, pieces):
