@@ -9,6 +9,7 @@ from shelfmill.crawl.review_walks import ReviewPolicy
 from shelfmill.jobs.full_crawl import STAGES, Crawl
 from shelfmill.lake import CONFIG_SETTING, Lake, read_config
 from shelfmill.plans.registry import all_queries
+from shelfmill.plans.views import CATALOG_SETTING
 from shelfmill.scratch import temporary_scratch
 from shelfmill.session import build_session, overriding
 from shelfmill.streaming.assembly import STREAMS, assemble
@@ -16,7 +17,8 @@ from shelfmill.streaming.base import Landing
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    with overriding(spark, {CONFIG_SETTING: arguments.config} if arguments.config else {}):
+    settings = {CONFIG_SETTING: arguments.config, CATALOG_SETTING: arguments.catalog}
+    with overriding(spark, {key: value for key, value in settings.items() if value}):
         result = all_queries()[arguments.name](spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -58,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[data], help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--config", type=_config_file, help="lake for a job to write to, instead of scratch")
+    query.add_argument("--catalog", choices=("raw", "transformed"), help="read the catalog from this zone of the lake")
     query.add_argument("--output", help="new folder for the result as Parquet; without it, rows are shown")
     query.set_defaults(run=_run_query)
 

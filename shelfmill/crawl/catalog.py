@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from shelfmill.crawl import page_rules
 from shelfmill.functions import json_text
@@ -51,6 +52,43 @@ def current_catalog(records: DataFrame) -> DataFrame:
     return latest_per_key(records, "appid", "crawled_at")
 
 
+def latest_records(lines: DataFrame) -> DataFrame:
+    """Each app's latest record among raw lines.
+
+    Saved pages and compacted documents have no visit time. They rank last, and among themselves by a hash.
+    """
+    content = F.when(F.col("crawled_at").isNull(), F.xxhash64(record_line()))
+    return first_per_group(lines, ["appid"], F.desc("crawled_at"), F.desc("attempt"), content)
+
+
+def catalog_view(records: DataFrame) -> DataFrame:
+    """One record per app in the form that reports and models take, which is that of the table of visits.
+
+    ``records`` may be that table, the lake's raw lines or its typed catalog. Of the lake's records, those
+    whose id is not a number are left out.
+    """
+    summary = F.col("user_review")
+    if "description" in records.columns:
+        price = F.col("price_overview.original_price")
+        in_digits = F.when(price.isNotNull(), F.format_string("%.17f", price))
+        records = records.withColumnsRenamed({"require_age": "required_age", "description": "about_the_game"})
+        records = records.withColumns(
+            {
+                "crawled_at": F.lit(None).cast("timestamp_ntz"),
+                "dlc_list": F.col("dlc_list").cast("array<string>"),
+                "price_overview": F.col("price_overview").withField("original_price", in_digits),
+            }
+        )
+    elif isinstance(records.schema["user_review"].dataType, MapType):
+        records = latest_records(records)
+    else:
+        return current_catalog(records)
+    keys = SUMMARY_NUMBERS | {"status": "status"}
+    as_struct = F.struct(*(summary[key].cast("string").alias(name) for name, key in keys.items()))
+    records = records.withColumn("user_review", F.when(summary.isNotNull(), as_struct))
+    return records.select(F.col("appid").try_cast("bigint"), "crawled_at", *FIELDS).dropna(subset="appid")
+
+
 def list_price() -> Column:
     """A raw record's price as a number."""
     return parse_price(F.col("price_overview.original_price"))

@@ -19,8 +19,9 @@ def review_text(review: Column) -> Column:
 
 
 def review_line() -> Column:
-    """The line of an app with ``appid`` and ``reviews``, the JSON text of each object."""
-    return F.format_string('{"appid":"%s","reviews":[%s]}', "appid", F.array_join("reviews", ","))
+    """The line of a walk with ``appid``, ``last_page`` and ``reviews``, the JSON text of each object."""
+    values = "appid", F.col("last_page") + 1, F.array_join("reviews", ",")
+    return F.format_string('{"appid":"%s","n_pages":%d,"reviews":[%s]}', *values)
 
 
 def parse_review_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:

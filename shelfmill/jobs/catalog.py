@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfmill.crawl import catalog
 from shelfmill.crawl.ledgers import only_apps, without_apps
+from shelfmill.functions import json_text
 from shelfmill.lake import Lake
+from shelfmill.operators.frames import evaluate_once
 from shelfmill.operators.ranking import first_per_group
+from shelfmill.schemas import RAW_CONTENT
 from shelfmill.scratch import materialize
 from shelfmill.session import side_by_side
 from shelfmill.sinks.files import write_lines
@@ -19,14 +22,15 @@ def extract_responses(page_responses: DataFrame) -> DataFrame:
     return materialize(catalog.build_catalog(pages, ["appid", "attempt", "crawled_at"]))
 
 
-def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> None:
+def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame, done: DataFrame | None = None) -> None:
     """Append a raw record for each of the apps that is not done and has an accepted page.
 
-    Pages of other apps are dropped before they are parsed. Rejected pages are reported, and their apps
-    stay pending.
+    ``done`` is by default the lake's done manifest. Pages of other apps are dropped before they are parsed.
+    Rejected pages are reported, and their apps stay pending.
     """
     journal = lake.catalog_journal
-    outcomes = extract_responses(only_apps(page_responses, without_apps(apps, journal.finished_ids())))
+    pending = without_apps(apps, journal.finished_ids() if done is None else done)
+    outcomes = extract_responses(only_apps(page_responses, pending))
     line = catalog.record_line("crawled_at", "attempt")
     side_by_side(
         lake.spark,
@@ -35,6 +39,12 @@ def catalog_pages(lake: Lake, apps: DataFrame, page_responses: DataFrame) -> Non
     )
 
 
+def cataloged_pages(lake: Lake) -> DataFrame:
+    """The records that all runs of ``catalog_pages`` have stored."""
+    lines = evaluate_once(lake.catalog_journal.lines(), record=json_text.parse(F.col("text"), RAW_CONTENT))
+    return lines.select("record.*").select(F.col("appid").try_cast("bigint"), "attempt", *catalog.FIELDS)
+
+
 def parse_saved_pages(lake: Lake, folder: str) -> DataFrame:
     """Build strict records from a folder of saved pages; return every page's outcome.
 
@@ -71,7 +81,7 @@ def import_visits(lake: Lake, app_contents: DataFrame) -> None:
 
 def conform_contents(lake: Lake) -> DataFrame:
     """Replace the typed catalog with each app's latest raw record, and return it as stored."""
-    latest = catalog.current_catalog(lake.read("raw", "contents"))
+    latest = catalog.latest_records(lake.read("raw", "contents"))
     return lake.publish(catalog.conform_catalog(latest), "contents")
 
 

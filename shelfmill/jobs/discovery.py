@@ -20,7 +20,7 @@ LISTING_PAGE = ["tagid", "page_no"]
 def snapshot_tags(lake: Lake, tag_responses: DataFrame) -> DataFrame:
     """Replace the tag snapshot with the newest usable response, and return the snapshot as stored.
 
-    Without a usable response the old snapshot, if there is one, stays.
+    Without a usable response the snapshot is empty, so that no later step works from outdated tags.
     """
     write_tags(newest_tag_array(tag_responses), lake.path("raw", "tags", TAG_SNAPSHOT))
     return lake.read("raw", "tags")
@@ -31,8 +31,8 @@ def _land_newer_pages(lake: Lake, kept: DataFrame) -> None:
     index = lake.keyed_table("landed_listings")
     landed = index.read().withColumnRenamed("run_id", "landed_run_id")
     is_newer = F.coalesce(F.col("run_id") > F.col("landed_run_id"), F.lit(True))
-    newest = first_per_group(kept, LISTING_PAGE, F.desc("run_id"))
-    to_land = newest.join(landed, LISTING_PAGE, "left").where(is_newer)
+    newest = first_per_group(kept.select(*LISTING_PAGE, "run_id", "body"), LISTING_PAGE, F.desc("run_id"))
+    to_land = materialize(newest.join(landed, LISTING_PAGE, "left").where(is_newer))
     write_listing_pages(to_land, lake.path("raw", "appids"))
     index.upsert(to_land)
 

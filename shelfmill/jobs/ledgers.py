@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.crawl import ledgers
-from shelfmill.crawl.review_lines import apps_with_reviews
+from shelfmill.crawl.review_lines import apps_with_reviews, conform_reviews
 from shelfmill.lake import APP_ID_ARRAY, APP_IDS, DONE_IDS, REVIEWED_IDS, Lake
 from shelfmill.scratch import materialize
 from shelfmill.sinks.files import write_id_manifest
@@ -41,11 +41,17 @@ def _by_manifest(ids: dict[str, DataFrame]) -> DataFrame:
 
 
 def repair_ledgers(lake: Lake, manifests: DataFrame, records: DataFrame, lines: DataFrame) -> DataFrame:
-    """Write both ledgers anew from the catalog records and review lines; return what was wrong before."""
-    with_data = {ledgers.DONE: records, ledgers.REVIEWED: apps_with_reviews(lines)}
-    stored = materialize(_by_manifest(with_data).distinct())
+    """Write both ledgers anew, and return where the manifests disagreed with the records and review lines.
+
+    The new ledgers name each app that has data in those tables or in the lake's raw zone.
+    """
+    given = materialize(_by_manifest({ledgers.DONE: records, ledgers.REVIEWED: apps_with_reviews(lines)}).distinct())
     recorded = manifests.where(F.col("manifest").isin(*LEDGER_FILES))
-    problems = materialize(ledgers.disagreements(recorded, stored))
+    problems = materialize(ledgers.disagreements(recorded, given))
+
+    reviewed = conform_reviews(lake.read("raw", "reviews")).dropna()
+    held = {ledgers.DONE: lake.read("raw", "contents"), ledgers.REVIEWED: reviewed}
+    stored = materialize(given.unionByName(_by_manifest(held)).dropna().distinct())
     for manifest, file in LEDGER_FILES.items():
         write_id_manifest(ledgers.manifest_ids(stored, manifest), lake.path("processed", "appids", file))
 

@@ -8,6 +8,7 @@ from shelfmill.crawl.ledgers import only_apps, without_apps
 from shelfmill.crawl.review_walks import DEFAULT_POLICY, ReviewPolicy
 from shelfmill.functions import json_text
 from shelfmill.lake import Lake
+from shelfmill.operators.frames import evaluate_once
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
 from shelfmill.sinks.files import write_lines
@@ -17,15 +18,19 @@ _VERSIONED_COLUMNS = ["appid", "author_id", "review", "voted_up", "votes_up", "c
 
 
 def collect_reviews(
-    lake: Lake, apps: DataFrame, responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY
+    lake: Lake,
+    apps: DataFrame,
+    responses: DataFrame,
+    policy: ReviewPolicy = DEFAULT_POLICY,
+    done: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the kept reviews of each of the apps that is not in the ledger and whose walk has finished.
+    """Append the kept reviews of each of the apps that is not done and whose walk has finished.
 
-    Returns the walks that this run finished. Apps whose walks failed, broke off or never began are
-    reported and stay pending.
+    ``done`` is by default the lake's ledger. Returns the walks that this run finished. Apps whose walks
+    failed, broke off or never began are reported and stay pending.
     """
     journal = lake.review_journal
-    pending = without_apps(apps, journal.finished_ids())
+    pending = without_apps(apps, journal.finished_ids() if done is None else done)
     pages = review_walks.answered_pages(only_apps(responses, pending), policy)
     walks = materialize(review_walks.walk(pages, policy.quota))
     unfinished = (
@@ -40,6 +45,13 @@ def collect_reviews(
     return finished
 
 
+def collected_reviews(lake: Lake) -> DataFrame:
+    """``appid``, ``n_pages`` and the review ``texts`` of each app that a run of ``collect_reviews`` has stored."""
+    line = json_text.parse(F.col("text"), "appid string, n_pages int, reviews array<struct<review: string>>")
+    lines = evaluate_once(lake.review_journal.lines(), line=line).select("line.*")
+    return lines.select(F.col("appid").try_cast("bigint"), "n_pages", F.col("reviews.review").alias("texts"))
+
+
 def publish_review_file(lake: Lake, lines: DataFrame) -> None:
     """Copy the crawler's review file to the raw zone, in place of its last copy.
 

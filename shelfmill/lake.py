@@ -13,7 +13,8 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfmill import schemas
+from shelfmill import schemas, storage
+from shelfmill.crawl.catalog import catalog_view
 from shelfmill.crawl.review_lines import parse_review_lines
 from shelfmill.scratch import scratch_folder
 from shelfmill.sinks.files import write_table
@@ -29,6 +30,9 @@ DONE_IDS = "done_appids.txt"
 REVIEWED_IDS = "resumable_app_review.txt"
 SAVED_PAGES = "databucket"
 
+# The dataset of the transformed zone that holds the learned language detector.
+LANGUAGE_DETECTOR = "language_detector"
+
 # The session setting that names a configuration file.
 CONFIG_SETTING = "spark.shelfmill.config"
 
@@ -75,7 +79,7 @@ class Lake:
         """Read a dataset, or one file or folder of it, with its registered schema."""
         if (keyed := schemas.KEYED_DATASETS.get(dataset)) and keyed.zone == zone:
             return self.keyed_table(dataset).read()
-        path = self.path(zone, dataset, *([file] if file else []))
+        path = storage.current(self.spark, self.path(zone, dataset)) + (f"/{file}" if file else "")
         match zone, dataset:
             case "raw", "tags":
                 return landed.read_tags(self.spark, self.path(zone, dataset, file or TAG_SNAPSHOT))
@@ -94,11 +98,15 @@ class Lake:
                 return self.spark.read.parquet(path)
         raise KeyError(f"no dataset {dataset!r} is registered in zone {zone!r}")
 
+    def catalog(self, zone: str = "raw") -> DataFrame:
+        """Each app's latest record in a zone's ``contents``, in the form that reports and models take."""
+        return catalog_view(self.read(zone, "contents"))
+
     def publish(self, rows: DataFrame, dataset: str, partition_by: str | None = None) -> DataFrame:
         """Replace a table of the transformed zone and return it as stored."""
         path = self.path("transformed", dataset)
         write_table(rows, path, partition_by)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(storage.current(self.spark, path))
 
     def report(self, rows: DataFrame, name: str, *parts: str) -> None:
         """Replace a job's report of the input that it could not use."""

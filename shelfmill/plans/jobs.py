@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.crawl.catalog import FIELDS, flatten, visits_as_records
-from shelfmill.crawl.ledgers import DONE, LISTED, REVIEWED, manifest_ids
+from shelfmill.crawl.catalog import flatten, visits_as_records
+from shelfmill.crawl.ledgers import DONE, LISTED, REVIEWED, manifest_ids, pending_apps
 from shelfmill.crawl.review_lines import review_text
 from shelfmill.functions import json_text
 from shelfmill.jobs import catalog, discovery, ledgers, marts, reviews
@@ -56,9 +56,9 @@ def catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, manifests = Lake.of_session(spark), read_table(spark, data_dir, "id_manifests")
     lake.catalog_journal.record(manifest_ids(manifests, DONE), "earlier")
     pages = read_table(spark, data_dir, "page_responses", spread=True)
-    catalog.catalog_pages(lake, manifest_ids(manifests, LISTED), pages)
-    records = lake.read("raw", "contents")
-    return flatten(records.select(F.col("appid").try_cast("bigint"), "attempt", *FIELDS))
+    pending = pending_apps(manifests, "catalog")
+    catalog.catalog_pages(lake, pending, pages, done=lake.catalog_journal.stored_ids())
+    return flatten(catalog.cataloged_pages(lake).join(pending, "appid", "left_semi"))
 
 
 def saved_pages_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +83,10 @@ def review_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, manifests = Lake.of_session(spark), read_table(spark, data_dir, "id_manifests")
     lake.review_journal.record(manifest_ids(manifests, REVIEWED), "earlier")
     responses = read_table(spark, data_dir, "review_responses", spread=True)
-    return reviews.collect_reviews(lake, manifest_ids(manifests, DONE), responses).select(
-        "appid",
-        (F.col("last_page") + 1).alias("n_pages"),
-        F.size("reviews").alias("n_reviews"),
-        F.transform("reviews", review_text).alias("texts"),
-    )
+    pending = pending_apps(manifests, "reviews")
+    reviews.collect_reviews(lake, pending, responses, done=lake.review_journal.stored_ids())
+    collected = reviews.collected_reviews(lake).join(pending, "appid", "left_semi")
+    return collected.select("appid", "n_pages", F.size("texts").alias("n_reviews"), "texts")
 
 
 def conform_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,24 @@
-"""The views of the input tables that many queries start from."""
+"""The views that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmill.analytics.inputs import current_reviews, english_reviews
-from shelfmill.crawl.catalog import current_catalog
+from shelfmill.crawl.catalog import catalog_view
+from shelfmill.lake import CONFIG_SETTING, Lake
 from shelfmill.sources.tables import read_table
 
+# The session setting that names the zone of the configured lake whose catalog the queries are to read.
+CATALOG_SETTING = "spark.shelfmill.catalog"
+
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's raw record from its latest visit."""
-    return current_catalog(read_table(spark, data_dir, "app_contents"))
+    """Each app's latest record: from the table of visits, or from the lake if the session names a zone."""
+    zone = spark.conf.get(CATALOG_SETTING, None)
+    if not zone:
+        return catalog_view(read_table(spark, data_dir, "app_contents"))
+    if not spark.conf.get(CONFIG_SETTING, None):
+        raise ValueError(f"{CATALOG_SETTING} needs a lake: set {CONFIG_SETTING} as well")
+    return Lake.of_session(spark).catalog(zone)
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

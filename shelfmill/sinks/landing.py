@@ -22,9 +22,10 @@ def _without_escapes(text: Column) -> Column:
 
 
 def write_tags(tag_array: DataFrame, path: str) -> None:
-    """Replace the snapshot file with the JSON array ``tags`` of one row. Without a row it stays."""
+    """Replace the snapshot file with the JSON array ``tags`` of one row. Without a row it is empty."""
     folder, _, name = path.rpartition("/")
-    write_files(tag_array.select(F.lit(name), _without_escapes(F.col("tags"))).toDF("path", "text"), folder)
+    snapshot = tag_array.agg(F.coalesce(F.first("tags"), F.lit("[]")).alias("tags"))
+    write_files(snapshot.select(F.lit(name), _without_escapes(F.col("tags"))).toDF("path", "text"), folder)
 
 
 def listing_file() -> Column:

@@ -25,12 +25,15 @@ def files_below(folder):
     return {str(file.relative_to(folder)): file.read_text() for file in Path(folder).rglob("*.json")}
 
 
-def test_the_tag_snapshot_is_one_array_that_only_a_usable_response_replaces(spark, lake):
-    bodies = ['{"tags": [{"tagid": 1}]}', json.dumps({"tags": [{"tagid": 2, "name": "é🎮", "x": None}]}), "{"]
-    for body in bodies:
-        stored = discovery.snapshot_tags(lake, input_frame(spark, "tag_responses", [(1, at(0), 200, body)]))
-    assert_same_rows(stored, [(2, "é🎮")])
+def test_the_tag_snapshot_is_one_array_and_nothing_older_survives(spark, lake):
+    def snapshot(body):
+        return discovery.snapshot_tags(lake, input_frame(spark, "tag_responses", [(1, at(0), 200, body)]))
+
+    snapshot('{"tags": [{"tagid": 1}]}')
+    assert_same_rows(snapshot(json.dumps({"tags": [{"tagid": 2, "name": "é🎮", "x": None}]})), [(2, "é🎮")])
     assert files_below(lake.path("raw", "tags")) == {"tags.json": '[{"tagid": 2, "name": "é🎮", "x": null}]'}
+    assert snapshot("{").isEmpty()
+    assert files_below(lake.path("raw", "tags")) == {"tags.json": "[]"}
 
 
 def test_landing_replaces_only_the_pages_of_a_higher_run(spark, lake):
@@ -83,7 +86,8 @@ def test_a_crash_between_reviews_and_ledger_neither_doubles_nor_loses_an_app(spa
     assert_same_rows(collect(log).select("appid"), [(3,)])
     lines = sorted(map(json.loads, lines_below(lake.path("raw", "reviews"))), key=lambda line: line["appid"])
     whole = {"review": ENGLISH, "extra": [None]}
-    assert lines == [{"appid": appid, "reviews": [whole] * n} for appid, n in (("1", 3), ("2", 0), ("3", 1))]
+    walks = (("1", 1, 3), ("2", 1, 0), ("3", 2, 1))
+    assert lines == [{"appid": appid, "n_pages": pages, "reviews": [whole] * n} for appid, pages, n in walks]
     assert sorted(lines_below(lake.review_journal.ledger_path)) == ["1", "2", "3"]
 
 
@@ -124,6 +128,16 @@ def test_typed_tables_have_the_declared_schemas_and_are_replaced(spark, lake):
         assert table.schema.simpleString() == StructType.fromDDL(TRANSFORMED_DATASETS[dataset]).simpleString()
 
 
+def test_records_without_a_visit_time_are_chosen_alike_in_any_order(lake):
+    names = set()
+    Path(lake.path("raw", "contents")).mkdir(parents=True)
+    for order in ("ab", "ba"):
+        lines = [json.dumps({"appid": "1", "name": name}) for name in order]
+        Path(lake.path("raw", "contents", "lines.txt")).write_text("\n".join(lines))
+        names.add(catalog.conform_contents(lake).first().name)
+    assert len(names) == 1
+
+
 def test_merging_the_same_pages_again_keeps_every_record(spark, lake):
     pages = input_frame(spark, "page_responses", [(1, 1, at(0), 200, STORE_PAGE), (1, 2, at(5), 500, "")])
     [first], [second] = (catalog.merge_pages(lake, pages).collect() for _ in range(2))
