@@ -17,6 +17,14 @@ from shelfmill.sinks.keyed_table import KeyedTable
 # By default Spark ignores a file that lands with a time stamp a week older than the newest one.
 _ANY_FILE_AGE = "36500d"
 
+# State lives on the executors' disks instead of their heaps, and a batch uploads only what it changed.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -72,7 +80,8 @@ class Stream(ABC):
             .trigger(**trigger)
             .foreachBatch(temporary_scratch()(self.commit))
         )
-        with overriding(self.lake.spark, {"spark.sql.shuffle.partitions": partitions} if partitions else {}):
+        sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
+        with overriding(self.lake.spark, _STATE_STORE | sizing):
             return writer.start()
 
     def catch_up(self, partitions: int | None = None) -> None:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.crawl import health
-from shelfmill.crawl.ledgers import without_apps
 from shelfmill.crawl.listings import parse_listings, sightings
 from shelfmill.functions.dates import from_instant, to_instant, whole_seconds_between
 from shelfmill.operators.sequences import as_of_join
@@ -28,10 +27,11 @@ class NewAppIds(Stream):
     def source(self) -> DataFrame:
         seen = sightings(parse_listings(self.read("listing_responses")), "fetched_at", "tagid")
         sighting = F.struct(F.col("fetched_at").alias("first_seen_at"), F.col("tagid").alias("first_tagid"))
-        return seen.groupBy("appid").agg(F.min(sighting).alias("first")).select("appid", "first.*")
+        new = seen.join(self.known_apps.select("appid"), "appid", "left_anti")
+        return new.groupBy("appid").agg(F.min(sighting).alias("first")).select("appid", "first.*")
 
     def commit(self, batch: DataFrame, number: int) -> None:
-        self.output.upsert(without_apps(batch, self.known_apps), number)
+        self.output.upsert(batch, number)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ import pytest
 from shelfmill.streaming.assembly import STREAMS, assemble
 from shelfmill.streaming.base import Landing
 from shelfmill.streaming.ingest import CatalogIngest, ReviewCollection
-from shelfmill.streaming.monitors import CrawlHealth
+from shelfmill.streaming.monitors import CrawlHealth, NewAppIds
 from shelfmill.streaming.replay import replay
 from tests.odd_tables import ENGLISH, STORE_PAGE, at, review_body
 from tests.support import assert_same_rows, write_table
@@ -79,3 +79,12 @@ def test_a_stream_has_its_own_partitions_and_leaves_the_session_alone(spark, lak
     query.awaitTermination()
     assert {state["numShufflePartitions"] for state in query.lastProgress["stateOperators"]} == {1}
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_state_is_kept_off_the_heap_and_only_for_new_apps(spark, lake, landing):
+    page = (1, 7, 0, at(0), 200, '{"appids": [1, 2, 3, 4]}')
+    write_table(f"{landing.path('listing_responses')}/first.parquet", "listing_responses", [page])
+    query = NewAppIds(lake, landing, known_apps=spark.range(4).toDF("appid")).start(partitions=1)
+    query.awaitTermination()
+    [state] = query.lastProgress["stateOperators"]
+    assert state["numRowsTotal"] == 1 and any(name.startswith("rocksdb") for name in state["customMetrics"])
