@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.crawl.review_lines import review_text
 from shelfmill.functions import json_text
-from shelfmill.functions.language import SHORT_TEXT_LENGTH, is_usable
+from shelfmill.functions.language import SHORT_TEXT_LENGTH, is_long, is_usable
+from shelfmill.models.language_detector import LanguageDetector
 from shelfmill.operators.frames import evaluate_once
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.operators.sequences import with_running_sums
@@ -24,12 +25,16 @@ FINISHED_OUTCOMES = ("empty", "quota", "same_cursor")
 
 @dataclass(frozen=True)
 class ReviewPolicy:
-    """Which reviews to keep, how many to look for per app, and how often to try a request."""
+    """Which reviews to keep, how many to look for per app, and how often to try a request.
+
+    A review's language is judged by its common words, or by the stored detector at ``language_detector``.
+    """
 
     language: str = "en"
     longer_than: int = SHORT_TEXT_LENGTH
     quota: int = 100
     max_attempts: int = 5
+    language_detector: str | None = None
 
 
 DEFAULT_POLICY = ReviewPolicy()
@@ -83,6 +88,20 @@ def unpack_reviews(responses: DataFrame) -> DataFrame:
     )
 
 
+def _with_kept(pages: DataFrame, policy: ReviewPolicy) -> DataFrame:
+    """Add ``kept``, those of each page's ``reviews`` whose ``texts`` are long and in the policy's language."""
+    if not policy.language_detector:
+        kept = F.filter("reviews", lambda _, pos: is_usable(F.col("texts")[pos], policy.language, policy.longer_than))
+        return evaluate_once(pages, kept=kept)
+    pages = materialize(pages.drop("body").withColumn("serial", F.monotonically_increasing_id()))
+    texts = pages.select("serial", F.posexplode("texts").alias("pos", "review"))
+    detector = LanguageDetector.load(pages.sparkSession, policy.language_detector)
+    detected = detector.detect(texts.where(is_long(F.col("review"), policy.longer_than)), ["serial", "pos"])
+    wanted = detected.where(F.col("predicted_lang") == policy.language).groupBy("serial")
+    pages = pages.join(wanted.agg(F.collect_set("pos").alias("wanted")), "serial", "left")
+    return pages.withColumn("kept", F.filter("reviews", lambda _, pos: F.array_contains("wanted", pos)))
+
+
 def summarise_responses(responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY) -> DataFrame:
     """What a walk needs to know of each response: its cursor, its counts and the ``kept`` reviews.
 
@@ -92,13 +111,12 @@ def summarise_responses(responses: DataFrame, policy: ReviewPolicy = DEFAULT_POL
     pages = _parse_bodies(responses.withColumn("answer", answer), F.col("answer").isNotNull())
     pages = evaluate_once(pages, texts=F.transform("reviews", review_text))
     texts = F.col("texts")
-    kept = F.filter("reviews", lambda _, pos: is_usable(texts[pos], policy.language, policy.longer_than))
     fault = (
         F.when(F.col("answer").isNull(), "failed_request")
         .when(texts.isNull(), "bad_body")
         .when(F.exists(texts, F.isnull), "no_text")
     )
-    return evaluate_once(pages, kept=kept).select(
+    return _with_kept(pages, policy).select(
         *PAGE,
         "answer",
         fault.alias("fault"),

@@ -12,7 +12,8 @@ from shelfmill.crawl.catalog import list_price
 from shelfmill.functions.lists import distinct_names
 from shelfmill.functions.markup import plain_text
 from shelfmill.functions.text import words
-from shelfmill.models.training import FEATURE_SLOTS, SEED, classify, is_held_out, with_features
+from shelfmill.models.naive_bayes import NaiveBayes
+from shelfmill.models.training import FEATURE_SLOTS, SEED, is_held_out, slot_of, with_features
 from shelfmill.operators.frames import lookup
 from shelfmill.operators.itemsets import weigh_baskets
 from shelfmill.scratch import materialize, materialize_measuring
@@ -29,8 +30,9 @@ def predict_main_genres(catalog: DataFrame) -> DataFrame:
     described = catalog.withColumn("text", plain_text(F.coalesce("about_the_game", F.lit(""))))
     tokens = F.concat(F.array_distinct(words(F.col("text"))), _tokens("tag", distinct_names("user_tags")))
     main_genre = F.nullif(F.get("genres", 0), F.lit("")).alias("main_genre")
-    examples = described.select("appid", is_held_out("appid"), main_genre, tokens.alias("tokens"))
-    return classify(examples, "main_genre", smoothing=0.1).select(
+    examples = materialize(described.select("appid", is_held_out("appid"), main_genre, tokens.alias("tokens")))
+    model = NaiveBayes.fit(examples.where(~F.col("held_out")), "main_genre", smoothing=0.1)
+    return model.predict(examples, ["appid"]).select(
         "appid", "held_out", "main_genre", F.col("predicted").alias("predicted_genre")
     )
 
@@ -60,8 +62,9 @@ def estimate_prices(catalog: DataFrame) -> DataFrame:
 
 
 def _cluster_tag_sets(tag_sets: DataFrame, n_segments: int) -> DataFrame:
-    vectorizer = CountVectorizer(inputCol="items", outputCol="flags", vocabSize=FEATURE_SLOTS)
-    flagged = vectorizer.fit(tag_sets).transform(tag_sets)
+    hashed = tag_sets.withColumn("slots", F.transform("items", slot_of))
+    vectorizer = CountVectorizer(inputCol="slots", outputCol="flags", vocabSize=FEATURE_SLOTS)
+    flagged = vectorizer.fit(hashed).transform(hashed)
     vectors = Normalizer(inputCol="flags", outputCol="features").transform(flagged)
     means = KMeans(k=n_segments, seed=SEED, weightCol="weight", predictionCol="segment", tol=0.005)
     return materialize(means.fit(vectors).transform(vectors).select("items", "weight", "segment"))
@@ -87,7 +90,8 @@ def _distances_to_means(tag_sets: DataFrame) -> DataFrame:
 def segment_games(catalog: DataFrame, n_segments: int = 12) -> DataFrame:
     """Split the tagged games by k-means on their tag vectors of length 1.
 
-    Equal tag sets are clustered once, with a weight, and so always share a segment.
+    Equal tag sets are clustered once, with a weight, and so always share a segment. Every tag takes part,
+    through the slot that it is hashed to.
     """
     tagged = materialize(games(catalog).select("appid", "user_tags"))
     sets, n_games = weigh_baskets(tag_baskets(tagged))

@@ -8,17 +8,17 @@ from shelfmill.operators.frames import count_off, lookup, to_all_cores
 from shelfmill.operators.ranking import top_per_group, with_position
 from shelfmill.scratch import materialize_measuring
 
-NEIGHBOURS_PER_APP = 20
-
 # Added to an app's fan count, so that two fans of a tiny app weigh less than two hundred of a large one.
 CAUTION = 50
 
 
-def recommend_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
+def recommend_apps(reviews: DataFrame, k: int = 10, n_neighbours: int = 20) -> DataFrame:
     """For each author who likes an app, ``k`` apps that someone likes and the author has not reviewed.
 
-    Each liked app votes for its nearest neighbours with the share of its fans who like them too. Popularity
-    adds a little and fills the list, so no author is ever scored against the whole catalog.
+    This is an item-based nearest-neighbour model. Each liked app votes for the ``n_neighbours`` apps with
+    which it shares the most fans, counted exactly over all authors, with the share of its fans who like them
+    too. More neighbours give smoother scores at proportional cost. Popularity adds a little and fills the
+    list, so no author is ever scored against the whole catalog.
     """
     verdicts = (
         reviews.where(F.col("author_id").isNotNull())
@@ -28,7 +28,7 @@ def recommend_apps(reviews: DataFrame, k: int = 10) -> DataFrame:
     verdicts, n_likes = materialize_measuring(verdicts, F.count_if("liked"))
     likes = verdicts.where("liked")
 
-    neighbours = shared_fans(likes, NEIGHBOURS_PER_APP)
+    neighbours = shared_fans(likes, n_neighbours)
     by_taste = lookup(to_all_cores(likes), neighbours, ["appid"]).select(
         "author_id", "other_appid", F.col("n_shared") / (F.col("n_fans") + CAUTION)
     )

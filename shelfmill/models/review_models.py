@@ -8,25 +8,22 @@ from pyspark.sql import functions as F
 from shelfmill.functions.binding import let
 from shelfmill.functions.language import is_long
 from shelfmill.functions.text import word_pairs, words
-from shelfmill.models.training import classify, is_held_out, with_features
-from shelfmill.scratch import materialize_measuring
+from shelfmill.models.language_detector import LanguageDetector
+from shelfmill.models.training import is_held_out, with_features
+from shelfmill.scratch import materialize, materialize_measuring
 
-# Pieces of up to four letters carry over to unseen words; a Chinese character is a piece by itself.
-_WORD_PIECE = r"[\x{4E00}-\x{9FFF}]|\p{L}{1,4}"
 
+def detect_languages(reviews: DataFrame, save_to: str | None = None) -> DataFrame:
+    """Learn languages from what authors declared, and give each long review a ``predicted_lang``.
 
-def detect_languages(reviews: DataFrame) -> DataFrame:
-    """Learn languages from what authors declared, and give each long review a ``predicted_lang``."""
-    text = F.col("review")
-    examples = reviews.where(is_long(text)).select(
-        "review_id",
-        is_held_out("review_id"),
-        "lang",
-        text.rlike(r"\p{L}").alias("has_letters"),
-        F.regexp_extract_all(F.lower(text), F.lit(_WORD_PIECE), 0).alias("tokens"),
-    )
-    predicted = F.when(F.col("has_letters"), F.col("predicted")).alias("predicted_lang")
-    return classify(examples, "lang", smoothing=0.01).select("review_id", "held_out", "lang", predicted)
+    With ``save_to``, the detector is also stored at that path, for a ``ReviewPolicy`` to name.
+    """
+    long_reviews = reviews.where(is_long(F.col("review")))
+    examples = materialize(long_reviews.select("review_id", is_held_out("review_id"), "lang", "review"))
+    detector = LanguageDetector.fit(examples.where(~F.col("held_out")))
+    if save_to:
+        detector.save(save_to)
+    return detector.detect(examples, ["review_id"])
 
 
 def predict_verdicts(reviews: DataFrame) -> DataFrame:

@@ -1,83 +1,81 @@
 """What reviews talk about, by latent Dirichlet allocation.
 
 Single reviews are too short to show a topic, so an app's reviews with one verdict are pooled into one
-document. That is a count per term, and leaves the model a few vectors per app to pass over.
+document. That is a count per term, and leaves the model a few vectors per app to pass over. Every term is
+hashed to a slot, so the model has a fixed size and no term is left out.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import IDF, CountVectorizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.text import words
-from shelfmill.models.training import SEED
-from shelfmill.operators.frames import empty_frame, total
+from shelfmill.models.training import FEATURE_SLOTS, SEED, slot_of
+from shelfmill.operators.frames import empty_frame
 from shelfmill.scratch import materialize
 from shelfmill.session import task_count
 
-VOCABULARY_SIZE = 5000
 LABEL_TERMS = 8
 
-# A term that the reviews of more than this share of the apps use says nothing about any of them,
-# unless those apps are too few to tell.
-MAX_APP_SHARE = 0.3
-FEW_APPS = 100
-
 _RESULT = "appid bigint, topic int, top_terms string, praised_share double, criticised_share double"
 
 
+def _term_uses(reviews: DataFrame) -> DataFrame:
+    """How often each app's reviews with a verdict use each ``term``. The empty term stands for reviews without any."""
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    terms = F.filter(words(F.col("review")), lambda term: (F.length(term) > 2) & ~term.isin(stop_words))
+    uses = reviews.select("appid", "voted_up", F.explode_outer(terms).alias("term")).fillna({"term": ""})
+    return materialize(uses.groupBy("appid", "voted_up", "term").count().withColumn("slot", slot_of(F.col("term"))))
+
+
 def _documents(uses: DataFrame) -> DataFrame:
-    """Per app and verdict, its ``terms`` among the most widespread ones that can mark a topic.
+    """Per app and verdict, the ``slots`` of its terms.
 
     A term is repeated by the logarithm of its count, or the most reviewed app would get topics of its own.
     """
-    n_apps = F.col("n_apps")
-    most_apps = F.greatest(MAX_APP_SHARE * total(uses, F.count_distinct("appid")), F.lit(FEW_APPS))
-    vocabulary = (
-        uses.groupBy("term")
-        .agg(F.count_distinct("appid").alias("n_apps"))
-        .where(n_apps <= most_apps)
-        .orderBy(n_apps.desc(), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    repeated = F.array_repeat("term", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    return materialize(
-        uses.join(F.broadcast(vocabulary), "term")
-        .repartition(task_count(uses.sparkSession), "appid")
-        .groupBy("appid", "voted_up")
-        .agg(F.flatten(F.collect_list(repeated)).alias("terms"))
-    )
+    repeated = F.array_repeat("slot", F.ceil(F.log2(F.col("count") + 1)).cast("int"))
+    by_app = uses.repartition(task_count(uses.sparkSession), "appid").groupBy("appid", "voted_up")
+    return materialize(by_app.agg(F.flatten(F.collect_list(repeated)).alias("slots")))
+
+
+def _labels(model: LDAModel, slots: list[str], uses: DataFrame) -> list[str]:
+    """Per topic, the most widespread term of each of its heaviest slots."""
+    described = sorted(model.describeTopics(LABEL_TERMS).collect())
+    heaviest = [[slots[index] for index in row["termIndices"]] for row in described]
+    wanted = uses.where(F.col("slot").isin(sorted(set().union(*heaviest)))).groupBy("slot", "term").count()
+    term_of = dict(wanted.groupBy("slot").agg(F.max(F.struct("count", "term"))["term"]).collect())
+    return [", ".join(filter(None, map(term_of.get, topic))) for topic in heaviest]
 
 
 def topic_mix(reviews: DataFrame, n_topics: int = 12, passes: int = 8) -> DataFrame:
-    """One row per app and topic of its English reviews; ``top_terms`` says what the topic is about.
+    """One row for every reviewed app and topic; ``top_terms`` says what the topic is about.
 
+    All reviews help to find the topics, and a term counts the less the more documents use it.
     ``praised_share`` is the topic's weight in the app's positive reviews and ``criticised_share`` that in
-    its negative ones. Each sums to 1 over an app's topics, or is null if no such review has a known term.
+    its negative ones. Each sums to 1 over an app's topics, or is null if it has no such review. Reviews
+    without a telling term give all topics the same share.
     """
-    term, stop_words = F.col("term"), StopWordsRemover.loadDefaultStopWords("english")
-    uses = materialize(
-        reviews.select("appid", "voted_up", F.explode(words(F.col("review"))).alias("term"))
-        .where(F.col("voted_up").isNotNull() & (F.length(term) > 2) & ~term.isin(stop_words))
-        .groupBy("appid", "voted_up", term)
-        .count()
-    )
+    uses = _term_uses(reviews)
     pooled = _documents(uses)
     if pooled.isEmpty():
         return empty_frame(reviews.sparkSession, _RESULT)
 
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(pooled)
-    vocabulary, documents = vectorizer.vocabulary, materialize(vectorizer.transform(pooled).drop("terms"))
+    vectorizer = CountVectorizer(inputCol="slots", outputCol="counts", vocabSize=FEATURE_SLOTS).fit(pooled)
+    counted = vectorizer.transform(pooled)
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    documents = materialize(weighted.drop("slots", "counts"))
     allocation = LDA(k=n_topics, maxIter=passes, seed=SEED, subsamplingRate=1.0, learningOffset=0.01)
     model = allocation.fit(documents)
-    described = sorted(model.describeTopics(LABEL_TERMS).collect())
-    labels = F.lit([", ".join(vocabulary[index] for index in row["termIndices"]) for row in described])
+    labels = F.lit(_labels(model, vectorizer.vocabulary, uses))
 
-    mixes = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
+    mix = vector_to_array(F.col("topicDistribution"))
+    mix = F.when(F.array_max(mix).between(1e-9, 1), mix).otherwise(F.array_repeat(F.lit(1 / n_topics), n_topics))
     is_up, weight = F.col("voted_up"), F.col("weight")
     return (
-        mixes.select("appid", "voted_up", F.posexplode("mix").alias("topic", "weight"))
+        model.transform(documents)
+        .select("appid", "voted_up", F.posexplode(mix).alias("topic", "weight"))
         .groupBy("appid", "topic")
         .agg(
             labels[F.col("topic")].alias("top_terms"),

@@ -1,19 +1,15 @@
-"""What the models share: the held-out split, hashed features and a plain classifier.
+"""What the models share: the held-out split and hashed features.
 
 Features are hashed into a fixed number of slots, so the size of a model does not grow with the data.
 """
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.scratch import materialize
-
 SEED = 7
 HOLD_OUT_EVERY = 5
 FEATURE_SLOTS = 2**16
-MAX_LABELS = 128
 
 
 def is_held_out(key: str) -> Column:
@@ -27,20 +23,6 @@ def with_features(rows: DataFrame, binary: bool = False) -> DataFrame:
     return hasher.transform(rows).drop("tokens")
 
 
-def classify(rows: DataFrame, label: str, smoothing: float) -> DataFrame:
-    """Add ``predicted``, a value of the text column ``label`` that naive Bayes picks from ``tokens``.
-
-    The model learns from the labelled rows that are not ``held_out``, and knows the commonest
-    ``MAX_LABELS`` labels. It is made of counts, so it takes one pass and is repeatable.
-    Without any training row, ``predicted`` is null.
-    """
-    examples = materialize(with_features(rows))
-    training = examples.where(~F.col("held_out") & F.col(label).isNotNull())
-    commonest = training.groupBy(label).count().orderBy(F.desc("count"), label).take(MAX_LABELS)
-    if not commonest:
-        return examples.withColumn("predicted", F.lit(None).cast("string"))
-    labels = F.lit([row[label] for row in commonest])
-    numbered = training.withColumn("label_number", F.array_position(labels, F.col(label)) - 1)
-    bayes = NaiveBayes(labelCol="label_number", smoothing=smoothing, rawPredictionCol="", probabilityCol="")
-    model = bayes.fit(numbered.where(F.col("label_number") >= 0))
-    return model.transform(examples).withColumn("predicted", labels[F.col("prediction").cast("int")])
+def slot_of(token: Column) -> Column:
+    """The name of a token's slot. A vocabulary of ``FEATURE_SLOTS`` such names leaves no token out."""
+    return F.pmod(F.xxhash64(token), FEATURE_SLOTS).cast("string")

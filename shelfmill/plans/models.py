@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmill.lake import LANGUAGE_DETECTOR, Lake
 from shelfmill.models import catalog_models, recommendations, review_models, topics
 from shelfmill.models.training import is_held_out
 from shelfmill.plans.views import read_catalog, read_english_reviews, read_reviews
 
 
 def learn_review_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a language detector from the declared languages, and label every long review."""
-    return review_models.detect_languages(read_reviews(spark, data_dir))
+    """Learn a language detector from the declared languages, store it, and label every long review."""
+    path = Lake.of_session(spark).path("transformed", LANGUAGE_DETECTOR)
+    return review_models.detect_languages(read_reviews(spark, data_dir), save_to=path)
 
 
 def learn_review_verdict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,14 +83,16 @@ def _tag_sets_of_games(tables):
     return {app["appid"]: frozenset(tags) for app in games if (tags := names(app["user_tags"]))}
 
 
-def check_nearest_sets(rows, sets, k, min_similarity):
+def check_nearest_sets(rows, sets, k, min_similarity, recall=1):
     assert len({row[:2] for row in rows}) == len(rows) and {row[0] for row in rows} <= set(sets)
-    found = grouped(rows, 0)
+    found, n_owed, n_hits = grouped(rows, 0), 0, 0
     for item, own in sets.items():
         similarity = {other: len(own & its) / len(own | its) for other, its in sets.items() if other != item}
-        assert all(row[2] == similarity[row[1]] for row in found[item])
+        assert all(row[2] == similarity[row[1]] >= min_similarity for row in found[item]) and len(found[item]) <= k
         best = sorted(value for value in similarity.values() if value >= min_similarity)[-k:]
-        assert sorted(row[2] for row in found[item]) == best
+        n_owed += len(best)
+        n_hits += (Counter(row[2] for row in found[item]) & Counter(best)).total()
+    assert n_hits >= recall * n_owed
 
 
 @guarantee
@@ -235,5 +237,6 @@ def review_topics(rows, tables):
         for verdict, share in ((True, row.praised_share), (False, row.criticised_share)):
             if share is not None:
                 totals[row.appid, verdict] += share
-    assert set(totals) <= verdicts and len(totals) >= 0.9 * len(verdicts)
+    assert set(totals) == verdicts
+    assert {row.appid for row in rows} == {review["appid"] for review in english}
     assert all(total == pytest.approx(1) for total in totals.values())

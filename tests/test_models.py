@@ -1,16 +1,20 @@
 """Models on made-up rows with a known answer, or with nothing to learn from."""
 
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
-from shelfmill.models import catalog_models, review_models
+from shelfmill.crawl.review_walks import ReviewPolicy, walk_status
+from shelfmill.models import catalog_models, review_models, training
 from shelfmill.models.topics import topic_mix
-from tests.odd_tables import ENGLISH
+from tests.odd_tables import ENGLISH, review_walk
 from tests.support import assert_same_rows, input_frame
 
 
-def test_topics_separate_what_is_praised_from_what_is_criticised(spark):
+@pytest.mark.parametrize("n_apps", [30, 200])
+def test_topics_separate_what_is_praised_from_what_is_criticised(spark, n_apps):
     chance = random.Random(1)
     themes = {
         True: "melody chorus guitar drum tempo concert piano violin".split(),
@@ -18,11 +22,11 @@ def test_topics_separate_what_is_praised_from_what_is_criticised(spark):
     }
     rows = [
         {"appid": appid, "voted_up": verdict, "review": "the " + " and ".join(chance.choices(terms, k=12))}
-        for appid in range(30)
+        for appid in range(n_apps)
         for verdict, terms in themes.items()
     ]
     mixes = topic_mix(input_frame(spark, "user_reviews", rows), n_topics=2).collect()
-    assert len(mixes) == 60
+    assert len(mixes) == 2 * n_apps
     for row in mixes:
         is_praised = row.praised_share > row.criticised_share
         assert set(row.top_terms.split(", ")) == set(themes[is_praised])
@@ -42,3 +46,43 @@ def test_a_single_example_is_enough(spark):
     assert {row.predicted_genre for row in catalog_models.predict_main_genres(catalog).collect()} == {"RPG"}
     assert [row.estimate for row in catalog_models.estimate_prices(catalog).collect()] == pytest.approx([5, 5])
     assert_same_rows(catalog_models.segment_games(catalog), [(1, 1, 0, 0.0)])
+
+
+def invented_words(n):
+    return ["qz" + "".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), n)]
+
+
+def test_every_app_gets_topics_however_many_terms_there_are(spark):
+    terms = invented_words(8000)
+    texts = [" ".join(terms[start : start + 10]) for start in range(0, 8000, 10)] + ["it is the"]
+    rows = [{"appid": appid, "voted_up": True, "review": text} for appid, text in enumerate(texts)]
+    mixes = topic_mix(input_frame(spark, "user_reviews", [*rows, {"appid": -1, "review": "undecided"}]), 2, passes=1)
+    totals = dict(mixes.groupBy("appid").sum("praised_share").collect())
+    assert totals == {-1: None} | dict.fromkeys(range(801), pytest.approx(1))
+
+
+def test_every_one_of_many_genres_is_learned(spark):
+    genres = invented_words(300)
+    rows = [{"appid": n, "genres": [genres[n // 5]], "user_tags": [genres[n // 5], "all"]} for n in range(1500)]
+    predicted = catalog_models.predict_main_genres(input_frame(spark, "app_contents", rows)).collect()
+    assert len(predicted) == 1500 and all(row.predicted_genre == row.main_genre for row in predicted)
+
+
+def test_tags_beyond_the_number_of_slots_still_decide_segments(spark, monkeypatch):
+    for module in (training, catalog_models):
+        monkeypatch.setattr(module, "FEATURE_SLOTS", 16)
+    common = invented_words(16)
+    rows = [{"appid": n, "type": "game", "user_tags": [*common, f"rare {n}", f"rarer {n}"]} for n in range(2)]
+    segments = catalog_models.segment_games(input_frame(spark, "app_contents", rows), n_segments=2)
+    assert {row.segment for row in segments.collect()} == {0, 1}
+
+
+def test_a_stored_detector_can_choose_the_reviews_to_collect(spark, tmp_path):
+    texts = {"en": "wonderful puzzles, lovely music", "pt": "quebra-cabeças ótimos, música linda"}
+    rows = [{"review_id": n, "lang": lang, "review": texts[lang]} for n, lang in enumerate(texts, 1)]
+    review_models.detect_languages(input_frame(spark, "user_reviews", rows), save_to=str(tmp_path / "detector"))
+
+    page = ["lovely, wonderful music", "lovely", "música ótima e linda", "ótimos, ótimos", "12345678901"]
+    log = input_frame(spark, "review_responses", review_walk(1, [page, []]))
+    policies = [ReviewPolicy(), *(ReviewPolicy(lang, language_detector=str(tmp_path / "detector")) for lang in texts)]
+    assert [walk_status(log, policy).first().n_kept for policy in policies] == [0, 1, 2]
