@@ -1,77 +1,50 @@
 """Following linked lists that are stored as rows."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.frames import evaluate_once, lookup
+from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize, materialize_measuring
 
-SHORT_CHAIN_LINKS = 2000
+_NODE = ["chain", "node"]
 
 
-def follow_chains(links: DataFrame, start: str, short_chain_links: int = SHORT_CHAIN_LINKS) -> DataFrame:
+def follow_chains(links: DataFrame, start: str) -> DataFrame:
     """Number the nodes that each chain reaches from its node ``start``.
 
     ``links`` has ``chain``, ``node``, ``next`` and ``label``, with one row per chain and node. The result
     has ``chain``, ``step`` (from 0), ``node``, ``label`` and ``loops``, which marks a last step that leads
-    back into the chain. A chain with few links is followed within one row. A longer one is never gathered;
-    it takes a number of joins that is logarithmic in its length.
+    back into the chain. No chain is gathered, and each takes part in a number of joins that is logarithmic
+    in its own length.
     """
     links = materialize(links)
-    sizes = links.groupBy("chain").count()
-    long_chains, n_long = materialize_measuring(sizes.where(F.col("count") > short_chain_links), F.count("*"))
-    if not n_long:
-        return _follow_in_row(links, start)
-    short_steps = _follow_in_row(links.join(long_chains, "chain", "left_anti"), start)
-    return short_steps.unionByName(_follow_by_doubling(links.join(long_chains, "chain", "left_semi"), start))
-
-
-def _follow_in_row(links: DataFrame, start: str) -> DataFrame:
-    gathered = links.groupBy("chain").agg(F.collect_list(F.struct("node", "next", "label")).alias("links"))
-    gathered = evaluate_once(gathered, nodes=F.col("links.node")).where(F.array_contains("nodes", start))
-
-    def index_of(node: Column) -> Column:
-        return (F.array_position("nodes", node) - 1).cast("int")
-
-    def successor(path: Column) -> Column:
-        return F.get("successors", F.element_at(path, -1))
-
-    def advance(path: Column, _: Column) -> Column:
-        goes_on = (successor(path) >= 0) & ~F.array_contains(path, successor(path))
-        return F.when(goes_on, F.concat(path, F.array(successor(path)))).otherwise(path)
+    steps = _steps(links, start)
+    targets = steps.toDF("chain", "next", "next_step")
+    loops = F.coalesce(F.col("next_step") <= F.col("step"), F.lit(False))
+    visited = links.join(steps, _NODE).join(targets, ["chain", "next"], "left")
+    return visited.select("chain", "step", "node", "label", loops.alias("loops"))
 
-    gathered = evaluate_once(gathered, successors=F.transform("links.next", index_of))
-    walked = evaluate_once(gathered, path=F.aggregate("nodes", F.array(index_of(F.lit(start))), advance))
-    path = F.col("path")
-    steps = walked.select(
-        "chain",
-        F.when(successor(path) >= 0, F.size(path) - 1).alias("looping_step"),
-        F.transform(path, lambda index: F.get("links", index)).alias("visited"),
-    ).select("chain", "looping_step", F.posexplode("visited").alias("step", "link"))
-    loops = F.col("step").eqNullSafe(F.col("looping_step"))
-    return steps.select("chain", "step", "link.node", "link.label", loops.alias("loops"))
 
+def _steps(links: DataFrame, start: str) -> DataFrame:
+    """Each node points ``stride`` steps ahead; numbered nodes number their targets; the stride doubles.
 
-def _follow_by_doubling(links: DataFrame, start: str) -> DataFrame:
-    """Each node points ``stride`` steps ahead; numbered nodes number their targets; the stride doubles."""
-    node = ["chain", "node"]
-    state = links.select(*node, F.col("next").alias("ahead"), F.when(F.col("node") == start, 0).alias("step"))
-    stride, last_step = 1, 0
+    A chain that did not reach the last step of a round has ended, and leaves.
+    """
+    step = F.col("step")
+    state = links.select(*_NODE, F.col("next").alias("ahead"), F.when(F.col("node") == start, 0).alias("step"))
+    found, stride, last_step = [state.where(step == 0)], 1, 0
     while last_step == stride - 1:
+        state = lookup(state, state.where(step == last_step).select("chain"), ["chain"], "left_semi")
         numbered = (
-            state.dropna()
-            .groupBy("chain", F.col("ahead").alias("node"))
-            .agg((F.min("step") + stride).alias("new_step"))
+            state.dropna().groupBy("chain", F.col("ahead").alias("node")).agg((F.min(step) + stride).alias("new_step"))
         )
         onward = state.select("chain", F.col("node").alias("ahead"), F.col("ahead").alias("further"))
-        doubled = lookup(state.join(numbered, node, "left"), onward, ["chain", "ahead"], "left").select(
-            *node, F.col("further").alias("ahead"), F.coalesce("step", "new_step").alias("step")
+        doubled = lookup(state.join(numbered, _NODE, "left"), onward, ["chain", "ahead"], "left").select(
+            *_NODE, F.col("further").alias("ahead"), F.coalesce(step, "new_step").alias("step")
         )
-        state, last_step = materialize_measuring(doubled, F.max("step"))
+        state, last_step = materialize_measuring(doubled, F.max(step))
+        found.append(state.where(step >= stride))
         stride *= 2
-
-    steps = state.where(F.col("step").isNotNull())
-    targets = steps.select("chain", F.col("node").alias("next"), F.col("step").alias("next_step"))
-    loops = F.coalesce(F.col("next_step") <= F.col("step"), F.lit(False))
-    visited = links.join(steps, node).join(targets, ["chain", "next"], "left")
-    return visited.select("chain", "step", "node", "label", loops.alias("loops"))
+    return reduce(DataFrame.union, found).select(*_NODE, "step")

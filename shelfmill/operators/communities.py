@@ -1,23 +1,36 @@
 """Communities of a weighted, undirected graph, at a local optimum of modularity.
 
-Moving a node changes modularity by at most four times its share of all strength, so only the strongest
-``4 / tolerance`` nodes can matter by more than the tolerance. Spark reduces the graph to that core,
-whose size does not depend on the data. The core is optimised as a matrix, and Spark attaches all other
-nodes to the result.
+In each round, joins and aggregates over all links find the best move of every node and the best merger of
+every community. Many of them are then made at once. Changes that gain alone can lose together, so a round
+counts only if the modularity has risen; otherwise fewer are tried, down to the best one, which is sure to
+gain.
 """
 
-import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import lookup
 from shelfmill.operators.graphs import both_directions
-from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize, materialize_measuring
 
+# After all proposals together have failed, one in so many is tried.
+_THINNINGS = (3, 20)
+
+# A rise in modularity that is worth a round, whatever the tolerance.
+_WORTHWHILE = 0.001
+
+
+class _Split(NamedTuple):
+    """``members`` has each node's ``community``; ``outlooks`` sum up the ``proposals`` of each kind."""
+
+    members: DataFrame
+    proposals: DataFrame
+    modularity: float
+    outlooks: list[Row]
+
 
 def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """``node``, ``strength`` and ``community``, named by its smallest node, of each node with an edge.
@@ -25,83 +38,81 @@ def find_communities(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     ``edges`` has ``source``, ``target`` and ``weight``, once per pair. Neither moving one node nor merging
     two communities raises the result's modularity by more than ``tolerance``. The split is repeatable.
     """
-    links, total_strength = materialize_measuring(both_directions(edges), F.sum("weight"))
+    links, total = materialize_measuring(both_directions(edges), F.sum("weight"))
     nodes = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
-    if not total_strength:
+    if not total:
         return nodes.withColumn("community", F.col("node"))
 
-    core = nodes.orderBy(F.desc("strength"), "node").limit(math.ceil(4 / tolerance)).toArrow()
-    n_core = len(core)
-    units = edges.sparkSession.createDataFrame(pa.table({"node": core["node"], "unit": np.arange(n_core)}))
-    labels = _optimise(*_condense(links, units, n_core), total_strength, np.arange(n_core))
-    if core["strength"].to_numpy().sum() < total_strength:
-        # Each community's followers join the matrix as one more unit, and the optimum is restored.
-        followers = _follow_strongest_link(links, _labelled(units, labels))
-        units = materialize(units.union(followers.select("node", F.col("label") + n_core)))
-        labels = np.concatenate([labels, np.arange(labels.max() + 1)])
-        labels = _optimise(*_condense(links, units, len(labels)), total_strength, labels)
+    links = links.select(F.xxhash64("source").alias("id"), F.xxhash64("target").alias("neighbour"), "weight")
+    alone = nodes.withColumns({"id": F.xxhash64("node"), "community": F.xxhash64("node")})
+    better, tolerance = _assess(links, alone, total), min(tolerance, _WORTHWHILE)
+    while better:
+        split = better
+        trials = (_assess(links, members, total) for members in _changed_splits(split, tolerance))
+        better = next((trial for trial in trials if trial.modularity > split.modularity + tolerance / 2), None)
 
-    members = _labelled(units, labels)
-    named = lookup(members, members.groupBy("label").agg(F.min("node").alias("community")), ["label"])
-    community = F.coalesce("community", "node").alias("community")
-    return nodes.join(named, "node", "left").select("node", "strength", community)
+    names = split.members.groupBy("community").agg(F.min("node").alias("name"))
+    return lookup(split.members, names, ["community"]).select("node", "strength", F.col("name").alias("community"))
 
 
-def _labelled(units: DataFrame, labels: np.ndarray) -> DataFrame:
-    of_unit = units.sparkSession.createDataFrame(pa.table({"unit": np.arange(len(labels)), "label": labels}))
-    return units.join(of_unit, "unit").select("node", "label")
+def _assess(links: DataFrame, members: DataFrame, total: float) -> _Split:
+    """The modularity of a split, and per unit, a node or a whole community, its best ``target`` and ``gain``."""
+    members = materialize(members)
+    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
+    placed = lookup(members, volumes, ["community"])
+    targets = placed.select("id", "community", "volume").toDF("neighbour", "target", "target_volume")
+    ends = lookup(lookup(links, placed, ["id"]), targets, ["neighbour"])
 
+    def unit(kind: str, size: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("unit"), F.col(size).alias("size"))
 
-def _follow_strongest_link(links: DataFrame, core: DataFrame) -> DataFrame:
-    """For each other node with a link into the core, the ``label`` to which it has the most weight."""
+    whose = ["kind", "unit", "size", "community", "volume"]
     pulls = (
-        links.join(core.toDF("source", "label"), "source", "left_anti")
-        .join(core.toDF("target", "label"), "target")
-        .groupBy(F.col("source").alias("node"), "label")
-        .agg(F.sum("weight").alias("weight"))
+        ends.select("*", F.inline(F.array(unit("id", "strength"), unit("community", "volume"))))
+        .groupBy(*whose, "target", "target_volume")
+        .agg((F.sum("weight") / total).alias("pull"))
     )
-    return first_per_group(pulls, ["node"], F.desc("weight"), "label")
-
-
-def _condense(links: DataFrame, units: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weights between ``size`` units of nodes, and each unit's strength in the whole graph."""
-    cells = (
-        links.join(units.toDF("source", "row"), "source")
-        .join(units.toDF("target", "column"), "target", "left")
-        .groupBy("row", F.coalesce("column", F.lit(size)))
-        .agg(F.sum("weight"))
-        .toArrow()
+    size, volume, is_own = F.col("size") / total, F.col("volume") / total, F.col("target") == F.col("community")
+    # A whole community goes only to a larger one, so that no two trade places.
+    may_go = (size < volume) | (F.struct("target_volume", "target") > F.struct("volume", "community"))
+
+    def offer(worth: Column, is_allowed: Column, target: Column) -> Column:
+        return F.struct(worth.alias("worth"), is_allowed.alias("is_allowed"), target.alias("target"))
+
+    joining = offer(F.col("pull") - size * (F.col("target_volume") / total), may_go, F.col("target"))
+    parting = offer(F.lit(0.0), F.lit(True), F.xxhash64("unit", "community", "volume"))
+    units = pulls.groupBy(whose).agg(
+        F.sum(F.when(is_own, F.col("pull")).otherwise(0)).alias("inner"),
+        F.greatest(F.max(F.when(~is_own, joining)), parting).alias("best"),
+    )
+    # A whole community takes its inner links along, so only a node has something to lose by leaving.
+    is_node = F.col("kind") == "id"
+    loss = F.when(is_node, F.col("inner") - size * (volume - size)).otherwise(0)
+    gain = F.when(F.col("best.is_allowed"), F.greatest(2 * (F.col("best.worth") - loss), F.lit(0.0))).otherwise(0)
+    share = F.when(~is_node, F.col("inner") - volume**2).otherwise(0)
+    proposals = materialize(units.select("kind", "unit", "best.target", gain.alias("gain"), share.alias("share")))
+
+    def exact_sum(name: str) -> Column:
+        return F.sum(F.col(name).cast("decimal(28, 24)")).cast("double")
+
+    outlooks = proposals.groupBy("kind").agg(
+        exact_sum("gain").alias("all_gain"),
+        F.max(F.struct("gain", "unit")).alias("best"),
+        exact_sum("share").alias("modularity"),
     )
-    rows, columns, values = (column.to_numpy() for column in cells.columns)
-    weights = np.zeros((size, size + 1))
-    weights[rows, columns] = values
-    return weights[:, :size], weights.sum(axis=1)
-
-
-def _optimise(weights: np.ndarray, strength: np.ndarray, total: float, labels: np.ndarray) -> np.ndarray:
-    """Move single units, then whole communities, until neither gains. Labels come back as 0, 1, ..."""
-    while True:
-        labels = _move_units(weights, strength, total, labels)
-        size = labels.max() + 1
-        cell = (labels[:, None] * size + labels).ravel()
-        between = np.bincount(cell, weights.ravel(), size * size).reshape(size, size)
-        merged = _move_units(between, np.bincount(labels, strength), total, np.arange(size))
-        if merged.max() + 1 == size:
-            return labels
-        labels = merged[labels]
-
-
-def _move_units(weights: np.ndarray, strength: np.ndarray, total: float, labels: np.ndarray) -> np.ndarray:
-    labels, size, moved = labels.copy(), len(labels), True
-    volume = np.bincount(labels, strength, size)
-    while moved:
-        moved = False
-        for unit in range(size):
-            own = labels[unit]
-            volume[own] -= strength[unit]
-            gain = np.bincount(labels, weights[unit], size) - strength[unit] * volume / total
-            gain[own] -= weights[unit, unit]
-            if gain.max() > gain[own] + 1e-12 * total:
-                labels[unit], moved = gain.argmax(), True
-            volume[labels[unit]] += strength[unit]
-    return np.unique(labels, return_inverse=True)[1]
+    outlooks = sorted(outlooks.collect(), key=lambda outlook: (-outlook.all_gain, outlook.kind))
+    return _Split(members, proposals, sum(outlook.modularity for outlook in outlooks), outlooks)
+
+
+def _changed_splits(split: _Split, tolerance: float) -> Iterator[DataFrame]:
+    """The members after ever fewer of the proposals, those of the more promising kind first."""
+    for outlook in split.outlooks:
+        choices = [F.lit(True)] if outlook.all_gain > tolerance else []
+        if outlook.best.gain > tolerance:
+            is_best = F.col("unit") == outlook.best.unit
+            choices += [*(is_best | (F.xxhash64("unit", "gain") % n == 0) for n in _THINNINGS), is_best]
+        for is_chosen in choices:
+            chosen = split.proposals.where((F.col("kind") == outlook.kind) & (F.col("gain") > 0) & is_chosen)
+            moves = chosen.select(F.col("unit").alias(outlook.kind), "target")
+            moved = lookup(split.members, moves, [outlook.kind], "left")
+            yield moved.withColumn("community", F.coalesce("target", "community")).drop("target")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.functions.lists import after
-from shelfmill.operators.frames import count_off
+from shelfmill.operators.frames import count_off, lookup
 from shelfmill.scratch import materialize, materialize_measuring
 
 # The pairs of a basket with more items than this are shared among several tasks.
@@ -51,16 +51,23 @@ def frequent_itemsets(baskets: DataFrame, max_size: int, min_support: float, min
     """
     weighted, n_baskets = weigh_baskets(baskets)
     needed = max(min_count, ceil(Fraction(str(min_support)) * n_baskets))
-    growing = weighted.select(F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("rest"), "weight")
+    no_items = F.slice("items", 1, 0).alias("itemset")
+    growing = weighted.select(F.monotonically_increasing_id().alias("basket"), no_items, "items", "weight")
     levels = []
     for _ in range(max_size):
-        grown = growing.select("*", F.posexplode("rest").alias("pos", "item")).select(
-            F.array_append("itemset", F.col("item")).alias("itemset"),
-            after("rest", F.col("pos")).alias("rest"),
-            "weight",
+        grown = materialize(growing).select("basket", "itemset", F.explode("items").alias("item"), "weight")
+        counts = grown.groupBy("itemset", "item").agg(F.sum("weight").alias("count"))
+        frequent = materialize(counts.where(F.col("count") >= needed))
+        levels.append(frequent.select(F.array_append("itemset", F.col("item")).alias("itemset"), "count"))
+        # Only the items that extend a set to a frequent one can extend it further.
+        growing = (
+            lookup(grown, frequent, ["itemset", "item"], "left_semi")
+            .groupBy("basket", "itemset", "weight")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .select("*", F.posexplode("items").alias("pos", "item"))
+            .withColumns({"itemset": F.array_append("itemset", F.col("item")), "items": after("items", F.col("pos"))})
+            .where(F.size("items") > 0)
+            .drop("pos", "item")
         )
-        counts = grown.groupBy("itemset").agg(F.sum("weight").alias("count"))
-        levels.append(materialize(counts.where(F.col("count") >= needed)))
-        growing = grown.join(levels[-1], "itemset", "left_semi")
     support = F.try_divide("count", F.lit(n_baskets))
     return reduce(DataFrame.unionByName, levels).withColumn("support", support)

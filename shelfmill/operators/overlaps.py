@@ -1,13 +1,14 @@
 """For each item, the other items with which it shares the most members. Exact.
 
-Counting from each member's pairs of items is quadratic in that member's items, so the heaviest members
-are never paired out. Items are grouped by which of them they have, and whole groups are compared.
+Counting from each member's pairs of items is quadratic in that member's items, so heavy members, however
+many, are never paired out over items. Items are grouped by which of them they have, and groups are compared
+behind a prefix filter: two groups that share ``n`` members share one besides the ``n - 1`` heaviest of each.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.operators.frames import lookup
+from shelfmill.operators.frames import lookup, matching
 from shelfmill.operators.graphs import both_directions
 from shelfmill.operators.ranking import top_per_group
 from shelfmill.scratch import materialize
@@ -15,8 +16,7 @@ from shelfmill.session import task_count
 
 TILE_ITEMS = 256
 
-# Each heavy member takes one bit of a 64-bit signature.
-_SIGNATURE_BITS = 63
+_GROUPS = ["group", "other_group"]
 
 
 def top_overlaps(
@@ -25,15 +25,16 @@ def top_overlaps(
     """Each item's first ``k`` others, by shared members descending and then by id.
 
     ``memberships`` is a stored table of distinct ``member`` and ``item``. The result has ``item``,
-    ``place``, ``other`` and ``n_shared``, which is at least ``min_shared``.
+    ``place``, ``other`` and ``n_shared``, which is at least ``min_shared``. A member with more than
+    ``tile_items`` items is heavy; that changes only the work.
     """
-    degrees = memberships.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    heaviest = degrees.where(F.col("degree") > tile_items).orderBy(F.desc("degree"), "member")
-    heavy = [row["member"] for row in heaviest.take(_SIGNATURE_BITS)]
-    light = lookup(memberships.where(~F.col("member").isin(heavy)), degrees, ["member"])
-    pairs = _count_in_tiles(light, tile_items)
-    if heavy:
-        pairs = _add_heavy_members(pairs, _signatures(memberships, heavy), k, min_shared, tile_items)
+    sizes = memberships.groupBy("item").count()
+    hopeful = matching(memberships, sizes.where(F.col("count") >= min_shared), ["item"])
+    degrees = hopeful.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
+    memberships, is_heavy = materialize(lookup(hopeful, degrees, ["member"])), F.col("degree") > tile_items
+    pairs = _count_in_tiles(memberships.where(~is_heavy), tile_items)
+    if not memberships.where(is_heavy).isEmpty():
+        pairs = _add_heavy_members(pairs, memberships.where(is_heavy), k, min_shared, tile_items)
     shared_enough = pairs.where(F.col("n_shared") >= min_shared)
     return top_per_group(shared_enough, ["item"], [F.desc("n_shared"), "other"], k)
 
@@ -58,52 +59,53 @@ def _count_in_tiles(memberships: DataFrame, tile_items: int) -> DataFrame:
     return both_directions(counts.toDF("source", "target", "count")).toDF("item", "other", "n_shared")
 
 
-def _signatures(memberships: DataFrame, heavy: list) -> DataFrame:
-    """Each item of a heavy member, with a bit set for each heavy member that it has."""
-    bits = F.map_from_arrays(F.lit(heavy), F.lit([1 << number for number in range(len(heavy))]))
-    of_heavy = memberships.where(F.col("member").isin(heavy))
-    return materialize(of_heavy.groupBy("item").agg(F.sum(bits[F.col("member")]).alias("signature")))
-
-
-def _shared_bits() -> Column:
-    return F.zeroifnull(F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature"))))
-
-
-def _related_signatures(signatures: DataFrame, min_shared: int, tile_items: int) -> DataFrame:
-    """Each two signatures, equal or not, that have enough bits in common."""
-    groups = signatures.where(F.bit_count("signature") >= min_shared).select("signature").distinct()
-    bit = F.explode(F.sequence(F.lit(0), F.lit(_SIGNATURE_BITS - 1)))
-    set_bits = groups.select(bit, "signature").toDF("member", "item").where(F.bit_get("item", "member") == 1)
-    degrees = set_bits.groupBy("member").agg(F.count("*").alias("degree"))
-    return (
-        _count_in_tiles(lookup(set_bits, degrees, ["member"]), tile_items)
-        .where(F.col("n_shared") >= min_shared)
-        .select("item", "other")
-        .union(groups.select("signature", "signature"))
-        .toDF("signature", "other_signature")
-    )
-
-
-def _add_heavy_members(
-    pairs: DataFrame, signatures: DataFrame, k: int, min_shared: int, tile_items: int
-) -> DataFrame:
+class _HeavyGroups:
+    """Items grouped by their heavy members, and how many of those any two groups share."""
+
+    def __init__(self, heavy: DataFrame, min_shared: int, tile_items: int):
+        # Two sums of hashes tell member sets apart without gathering any.
+        digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(f"half_{n}") for n in range(2)))
+        self.of_item = materialize(heavy.groupBy("item").agg(digest.alias("group")))
+        members = materialize(lookup(heavy, self.of_item, ["item"]).select("group", "member", "degree").distinct())
+        heaviest = top_per_group(members, ["group"], [F.desc("degree"), F.desc("member")], min_shared - 1)
+        self._members, self._heaviest = members.drop("degree"), materialize(heaviest.select("group", "member"))
+
+        prefixes = members.drop("degree").join(self._heaviest, ["group", "member"], "left_anti")
+        prefixes = materialize(prefixes.withColumnRenamed("group", "item"))
+        degrees = prefixes.groupBy("member").agg(F.count("*").alias("degree"))
+        with_itself = prefixes.groupBy("item").count().select("item", "item", "count")
+        pairs = _count_in_tiles(lookup(prefixes, degrees, ["member"]), tile_items).union(with_itself)
+        self.candidates = materialize(pairs.toDF(*_GROUPS, "n_heavy"))
+
+    def shared(self, pairs: DataFrame) -> DataFrame:
+        """``n_heavy`` of each of the distinct pairs of groups that shares any heavy member."""
+        of_either = (lookup(pairs, self._heaviest.toDF(side, "member"), [side]) for side in _GROUPS)
+        left_out = DataFrame.unionByName(*of_either).distinct()
+        for side in _GROUPS:
+            left_out = lookup(left_out, self._members.toDF(side, "member"), [side, "member"], "left_semi")
+        in_prefixes = self.candidates.join(pairs, _GROUPS, "left_semi")
+        counts = left_out.select(*_GROUPS, F.lit(1).alias("n_heavy")).unionByName(in_prefixes)
+        return counts.groupBy(_GROUPS).agg(F.sum("n_heavy").alias("n_heavy"))
+
+
+def _add_heavy_members(pairs: DataFrame, heavy: DataFrame, k: int, min_shared: int, tile_items: int) -> DataFrame:
     """Complete the counts of ``pairs``, and add the pairs that heavy members alone can bring into a top.
 
-    Items of one signature tie on heavy members, so only its ``k + 1`` smallest can win by them alone.
+    Items of one group tie on heavy members, so only its ``k + 1`` smallest can win by them alone.
     """
-    leaders = top_per_group(signatures, ["signature"], ["item"], k + 1).select(
-        F.col("signature").alias("other_signature"), F.col("item").alias("other")
-    )
-    rivals = lookup(_related_signatures(signatures, min_shared, tile_items), leaders, ["other_signature"])
-    winners = top_per_group(rivals, ["signature"], [_shared_bits().desc(), "other"], k + 1)
+    groups = _HeavyGroups(heavy, min_shared, tile_items)
+    of_other = groups.of_item.toDF("other", "other_group")
+    leaders = top_per_group(of_other, ["other_group"], ["other"], k + 1).drop("place")
+    related = groups.shared(groups.candidates.select(_GROUPS)).where(F.col("n_heavy") >= min_shared)
+    winners = top_per_group(lookup(related, leaders, ["other_group"]), ["group"], [F.desc("n_heavy"), "other"], k + 1)
     candidates = (
-        lookup(signatures, winners, ["signature"])
+        lookup(groups.of_item, winners, ["group"])
         .where(F.col("item") != F.col("other"))
         .select("item", "other", F.lit(0).alias("n_shared"))
         .unionByName(pairs)
         .groupBy("item", "other")
         .agg(F.sum("n_shared").alias("n_light"))
     )
-    signed = lookup(candidates, signatures, ["item"], "left")
-    signed = lookup(signed, signatures.toDF("other", "other_signature"), ["other"], "left")
-    return signed.select("item", "other", (F.col("n_light") + _shared_bits()).alias("n_shared"))
+    grouped = materialize(lookup(lookup(candidates, groups.of_item, ["item"], "left"), of_other, ["other"], "left"))
+    completed = lookup(grouped, groups.shared(grouped.select(_GROUPS).dropna().distinct()), _GROUPS, "left")
+    return completed.select("item", "other", (F.col("n_light") + F.zeroifnull("n_heavy")).alias("n_shared"))

@@ -1,130 +1,107 @@
-"""Each set's most similar sets by Jaccard similarity, exactly.
+"""Each set's most similar sets by Jaccard similarity, with a stated share of misses.
 
-Tokens are ordered from rare to common. Two sets meet in the bucket that is named by the first few tokens
-they share. A bucket in which few sets still look for neighbours is settled by direct comparison. A crowded
-one is split by one more shared token; sets that share nothing beyond its name are then best served by its
-smallest sets, so only those are compared. The comparisons in a bucket thus grow only linearly with its
-size, and a set stops seeking wherever it cannot beat what it has found.
-
-Large, unrelated sets over few tokens do not thin out when split. Once splitting has cost more than it would
-have to settle the crowded buckets of some level directly, that is done instead.
+In each of several trees the sets are sorted by a row of MinHash values, so a crowded band is split by the
+next value and no member is dropped (Bawa et al., "LSH Forest", 2005). The order is cut into blocks of a
+fixed size, within which similarities are exact. A set's place in its block shows how likely the tree was to
+bring it a better neighbour, and trees are added until the expected share of misses is small enough (Aumüller
+et al., "PUFFINN", 2019).
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions.lists import after
-from shelfmill.operators.frames import evaluate_once, lookup, to_all_cores
-from shelfmill.operators.ranking import top_distinct_per_group, top_per_group
+from shelfmill.operators.frames import lookup
+from shelfmill.operators.ranking import top_distinct_per_group, top_per_group, with_position
 from shelfmill.scratch import materialize, materialize_measuring
+from shelfmill.session import task_count
 
-MAX_SEEKERS = 1024
-
-_PAIR = ["item", "other", "jaccard"]
-_ENTRY = ["item", "tokens", "bits", "bucket", "rest", "smallest_size"]
+_FIRST_TREES = 6
+_FIRST_HASHES = 6
+_FINDINGS = "item long, depth double, neighbours array<struct<other: long, jaccard: double>>"
 
 
 def most_similar_sets(
-    sets: DataFrame, k: int, min_similarity: float, max_seekers: int = MAX_SEEKERS
+    sets: DataFrame, k: int, min_similarity: float, recall: float = 0.95, block_size: int = 1024
 ) -> DataFrame:
-    """Up to ``k`` rows of ``item``, ``other`` and ``jaccard`` per item; ties are broken freely.
+    """Up to ``k`` rows of ``item``, ``other`` and their exact ``jaccard`` per item. The result is repeatable.
 
-    ``sets`` has one row per ``item`` with ``tokens``, an array without repeats or nulls.
+    ``sets`` has one row per integer ``item`` with ``tokens``, an array without repeats or nulls. On average
+    at least the share ``recall`` of the true neighbours is found, and all of them among ``block_size`` sets.
     """
-    sets = _rare_tokens_first(sets)
+    sets = sets.where(F.size("tokens") > 0)
+    sets = materialize(sets.withColumn("tokens", F.sort_array(F.transform("tokens", lambda token: F.xxhash64(token)))))
     # Of many equal sets, k + 1 can stand for all: nobody needs more of them as neighbours.
-    delegates = materialize(top_per_group(sets, ["tokens"], ["item"], k + 1))
+    delegates, n_sets = materialize_measuring(top_per_group(sets, ["tokens"], ["item"], k + 1), F.count("*"))
     twins = delegates.where(F.col("place") <= k).select("tokens", F.col("item").alias("other"))
     copies = lookup(sets.join(delegates, "item", "left_anti"), twins, ["tokens"])
-    found = _search(delegates.drop("place"), k, min_similarity, max_seekers)
-    return found.unionByName(copies.select("item", "other", F.lit(1.0).alias("jaccard")))
-
-
-def _rare_tokens_first(sets: DataFrame) -> DataFrame:
-    """The sets with their tokens as sorted numbers that rise with frequency, and folded into 64 ``bits``."""
-    tokens = sets.select("item", F.explode("tokens").alias("token"))
-    by_frequency = tokens.groupBy("token").count().orderBy("count", "token")
-    numbers = materialize(by_frequency.select("token", F.monotonically_increasing_id().alias("number")))
-    bits = F.bit_or(F.expr("shiftleft(1L, int(number % 64))")).alias("bits")
-    numbered = lookup(tokens, numbers, ["token"]).groupBy("item")
-    return materialize(numbered.agg(F.sort_array(F.collect_list("number")).alias("tokens"), bits))
-
-
-def _search(sets: DataFrame, k: int, min_similarity: float, max_seekers: int) -> DataFrame:
-    entries = sets.select("item", "tokens", "bits", F.slice("tokens", 1, 0), "tokens", F.lit(1)).toDF(*_ENTRY)
-    found = sets.limit(0).select("item", "item", F.lit(0.0)).toDF(*_PAIR)
-
-    def improved_by(compared: DataFrame) -> DataFrame:
-        candidates = found.unionByName(_compare_in_buckets(compared, k, min_similarity))
-        return materialize(top_distinct_per_group(candidates, ["item"], [F.desc("jaccard"), "other"], k))
-
-    workload = F.struct(F.count("*"), F.sum(F.when(F.col("crowded") & F.col("seeks"), F.col("n_sets"))))
-    spent, settlements = 0, {}
-    while True:
-        lists = found.groupBy("item").agg(F.count("*").alias("n"), F.min("jaccard").alias("to_beat"))
-        bars = lists.where(F.col("n") == k).drop("n")
-        entries = _split_buckets(entries.join(bars, "item", "left").fillna({"to_beat": 0.0}), min_similarity)
-        entries, (n_entries, n_deferred) = materialize_measuring(_drop_hopeless(entries, max_seekers), workload)
-        spent += n_entries * max_seekers
-        if settlements and spent > min(settlements):
-            return improved_by(settlements[min(settlements)].withColumn("crowded", F.lit(False)))
-        found = improved_by(entries)
-        if not n_deferred:
-            return found
-        settlements[n_deferred] = entries.where("crowded")
-        entries = settlements[n_deferred].select(_ENTRY)
-
-
-def _jaccard(shared: Column, other_size: Column) -> Column:
-    return shared / (F.size("tokens") + other_size - shared)
-
-
-def _split_buckets(entries: DataFrame, min_similarity: float) -> DataFrame:
-    """Lengthen each entry's bucket name by each of its later tokens.
-
-    ``reach`` is the most tokens that the set can share with a set it meets there for the first time.
-    """
-    longer = {"bucket": F.array_append("bucket", F.col("token")), "rest": after("rest", F.col("pos"))}
-    best_case = _jaccard(F.col("reach"), F.greatest("reach", "smallest_size"))
-    return (
-        entries.select("*", F.posexplode("rest").alias("pos", "token"))
-        .withColumn("reach", F.size("bucket") + F.size("rest") - F.col("pos"))
-        .where(best_case >= min_similarity)
-        .withColumns(longer | {"best_case": best_case, "seeks": best_case > F.col("to_beat")})
-        .drop("pos", "token", "smallest_size")
-    )
-
-
-def _drop_hopeless(entries: DataFrame, max_seekers: int) -> DataFrame:
-    """Keep the entries that could improve some seeker's list in their bucket, and mark the crowded buckets."""
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("n_sets"),
-        F.min(F.size("tokens")).alias("smallest_size"),
-        F.min(F.when(F.col("seeks"), F.col("to_beat"))).alias("lowest_to_beat"),
-        (F.count_if("seeks") > max_seekers).alias("crowded"),
+    copies = copies.select("item", "other", F.lit(1.0).alias("jaccard"))
+
+    found, depths = copies.limit(0), copies.limit(0).select("item", F.lit(0.0).alias("depth"))
+    trees, n_hashes = range(_FIRST_TREES if n_sets > block_size else 1), _FIRST_HASHES
+    while n_sets:
+        blocks = _blocks(delegates, n_sets, trees, n_hashes, block_size).groupBy("tree", "block")
+        findings = materialize(blocks.applyInArrow(lambda block: _compare(block, k, min_similarity), _FINDINGS))
+        candidates = found.union(findings.select("item", F.inline("neighbours")))
+        found = materialize(top_distinct_per_group(candidates, ["item"], [F.desc("jaccard"), "other"], k))
+        depths = depths.union(findings.select("item", "depth"))
+        if n_sets <= block_size or _expected_misses(found, depths, k, min_similarity) <= 1 - recall:
+            break
+        trees, n_hashes = range(trees.stop, 2 * trees.stop), n_hashes + 2
+    return found.union(copies)
+
+
+def _blocks(sets: DataFrame, n_sets: int, trees: range, n_hashes: int, block_size: int) -> DataFrame:
+    """Each set's ``signature`` and ``block`` in each ``tree``; ``at_cut`` marks the two sides of each cut."""
+    tree = F.explode(F.sequence(F.lit(trees.start), F.lit(trees.stop - 1))).alias("tree")
+    signature = F.transform(
+        F.sequence(F.lit(1), F.lit(n_hashes)),
+        lambda number: F.array_min(F.transform("tokens", lambda token: F.hash(token, "tree", number))),
     )
-    shared = lookup(entries, buckets.where(F.col("n_sets") > 1), ["bucket"])
-    return shared.where(F.col("best_case") > F.col("lowest_to_beat"))
-
+    signed = sets.repartition(task_count(sets.sparkSession), "item").select("item", "tokens", tree)
+    in_order = with_position(materialize(signed.withColumn("signature", signature)), "tree", "signature", "item")
+    place = F.col("position") % n_sets
+    at_cut = (place % block_size).isin(0, block_size - 1) & (place > 0) & (n_sets > block_size)
+    blocks = in_order.withColumns({"block": F.floor(place / block_size), "at_cut": at_cut})
+    return blocks.repartition(task_count(sets.sparkSession), "tree", "block")
 
-def _compare_in_buckets(entries: DataFrame, k: int, min_similarity: float) -> DataFrame:
-    smallest = top_per_group(entries.where("crowded"), ["bucket"], [F.size("tokens"), "item"], k + 1)
-    others = (
-        entries.where(~F.col("crowded"))
-        .unionByName(smallest.drop("place"))
-        .select("bucket", "item", "tokens", "bits", "reach")
-        .toDF("bucket", "other", "other_tokens", "other_bits", "other_reach")
-    )
-    other_size = F.size("other_tokens")
 
-    def would_help(similarity: Column) -> Column:
-        return (similarity >= min_similarity) & (similarity > F.col("to_beat"))
+def _compare(block: pa.Table, k: int, min_similarity: float) -> pa.Table:
+    """Per set of a block, its best ``neighbours`` there and its ``depth``.
 
-    # Each differing bit stands for a token that is not shared, which rules out most pairs at little cost.
-    unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
-    most_shared = F.least("reach", "other_reach", F.shiftright(F.size("tokens") + other_size - unshared, 1))
-    promising = lookup(to_all_cores(entries).where("seeks"), others, ["bucket"]).where(
-        (F.col("item") != F.col("other")) & would_help(_jaccard(most_shared, other_size))
-    )
-    similarity = _jaccard(F.size(F.array_intersect("tokens", "other_tokens")), other_size)
-    return evaluate_once(promising, jaccard=similarity).where(would_help(F.col("jaccard"))).select(_PAIR)
+    All sets that agree with it in the first ``depth`` MinHash values are in this block.
+    """
+    block = block.sort_by("item")
+    items, tokens = block["item"].to_numpy().astype(np.int64), block["tokens"].combine_chunks()
+    sizes = tokens.value_lengths().to_numpy()
+    _, token_at, holders = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    is_shared, column = (holders > 1)[token_at], np.cumsum(holders > 1)[token_at] - 1
+    has_token = np.zeros((len(items), np.count_nonzero(holders > 1)), np.float32)
+    has_token[np.repeat(np.arange(len(items)), sizes)[is_shared], column[is_shared]] = 1
+    shared = (has_token @ has_token.T).astype(np.int32)
+    jaccard = shared / (sizes[:, None] + sizes - shared)
+    np.fill_diagonal(jaccard, -1)
+
+    own, other = np.nonzero(jaccard >= min_similarity)
+    order = np.lexsort((-jaccard[own, other], own))
+    order = order[np.arange(len(own)) - np.searchsorted(own, own) < k]
+    own, other = own[order], other[order]
+    best = pa.StructArray.from_arrays([items[other], jaccard[own, other]], ["other", "jaccard"])
+    neighbours = pa.ListArray.from_arrays(np.searchsorted(own, np.arange(len(items) + 1)).astype(np.int32), best)
+
+    signatures = block["signature"].combine_chunks().flatten().to_numpy().reshape(len(items), -1)
+    depth = np.zeros(len(items))
+    for border in signatures[block["at_cut"].to_numpy()]:
+        differs = signatures != border
+        depth = np.maximum(depth, np.where(differs.any(axis=1), differs.argmax(axis=1) + 1, np.inf))
+    return pa.table({"item": items, "depth": depth, "neighbours": neighbours})
+
+
+def _expected_misses(found: DataFrame, depths: DataFrame, k: int, min_similarity: float) -> float:
+    """The mean chance that all trees have hidden from a set a neighbour that it is owed."""
+    full_lists = found.groupBy("item").agg(F.when(F.count("*") == k, F.min("jaccard")).alias("to_beat"))
+    to_beat = F.coalesce("to_beat", F.lit(min_similarity))
+    hidden = F.when(to_beat < 1, 1 - to_beat ** F.col("depth")).otherwise(0)
+    chances = depths.join(full_lists, "item", "left").groupBy("item").agg(F.product(hidden).alias("hidden"))
+    return chances.agg(F.avg("hidden")).collect()[0][0]

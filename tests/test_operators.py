@@ -7,13 +7,13 @@ from itertools import accumulate, combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmill.operators import graphs, sequences
-from shelfmill.operators.chains import follow_chains
+from shelfmill.operators import chains, graphs, sequences
 from shelfmill.operators.communities import find_communities
 from shelfmill.operators.frames import count_off, matching
 from shelfmill.operators.overlaps import top_overlaps
 from shelfmill.operators.ranking import with_position
 from shelfmill.operators.similarity import most_similar_sets
+from shelfmill.scratch import materialize_measuring
 from shelfmill.session import overriding
 from tests.brute_force.catalog import distances
 from tests.guarantees import check_communities, check_nearest_sets
@@ -104,8 +104,7 @@ def test_counting_off_spans_chunks(spark):
     assert_same_rows(counted, [(count, number) for count in range(9) for number in range(count)])
 
 
-@pytest.mark.parametrize("short_chain_links", [2, 100])
-def test_chains_are_followed_alike_in_a_row_and_by_doubling(spark, short_chain_links):
+def test_chains_end_and_loop_at_any_length(spark):
     links, expected = [], []
     shapes = [(1, "*"), (2, "end"), (8, "*"), (9, "n8"), (16, "end"), (21, "n5")]
     for chain, (length, after_last) in enumerate(shapes):
@@ -116,7 +115,21 @@ def test_chains_are_followed_alike_in_a_row_and_by_doubling(spark, short_chain_l
         expected += [(chain, step, nodes[step], -step, step == looping_step) for step in range(length)]
     without_start = [(9, "a", "b", 0), (9, "b", "c", 0), (9, "c", "*", 0)]
     table = frame(spark, links + without_start, "chain int, node string, next string, label int")
-    assert_same_rows(follow_chains(table, "*", short_chain_links), expected)
+    assert_same_rows(chains.follow_chains(table, "*"), expected)
+
+
+def test_short_chains_leave_the_rounds_of_a_long_one(spark, monkeypatch):
+    sizes = []
+
+    def measure(rows, aggregate):
+        stored, value = materialize_measuring(rows, aggregate)
+        sizes.append(stored.count())
+        return stored, value
+
+    monkeypatch.setattr(chains, "materialize_measuring", measure)
+    links = [(0, str(n), str(n + 1), n) for n in range(5)] + [(chain, "0", "1", 0) for chain in range(1, 101)]
+    table = frame(spark, links, "chain int, node string, next string, label int")
+    assert chains.follow_chains(table, "0").count() == 105 and sizes == [105, 5, 5]
 
 
 def test_hops_are_shortest_around_a_hub_and_along_a_chain(spark):
@@ -134,31 +147,32 @@ def test_components_of_long_paths(spark, chance):
     assert_same_rows(found, [(node, min(path)) for path in paths for node in path if node != min(path)])
 
 
-@pytest.mark.parametrize(("n_members", "tile_items"), [(30, 8), (100, 2)])
-def test_overlaps_stay_exact_with_heavy_members(spark, chance, n_members, tile_items):
+@pytest.mark.parametrize(("n_members", "tile_items", "min_shared"), [(30, 8, 2), (260, 2, 2), (30, 4, 3)])
+def test_overlaps_stay_exact_with_heavy_members(spark, chance, n_members, tile_items, min_shared):
     baskets = [range(60), range(50), *(chance.sample(range(45), chance.randint(1, 12)) for _ in range(n_members))]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
     for item in range(60):
-        ranked = sorted((-n, other) for (own, other), n in shared.items() if own == item and n >= 2)
+        ranked = sorted((-n, other) for (own, other), n in shared.items() if own == item and n >= min_shared)
         expected += [(item, other, -n, place) for place, (n, other) in enumerate(ranked[:3], 1)]
     memberships = [(member, item) for member, basket in enumerate(baskets) for item in basket]
-    found = top_overlaps(frame(spark, memberships, "member long, item long"), k=3, tile_items=tile_items)
+    found = top_overlaps(frame(spark, memberships, "member long, item long"), 3, min_shared, tile_items)
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(
     ("n_sets", "tokens", "sizes"), [(250, "aaaabbbccdefghijk", (1, 7)), (40, "abcdefghijklmnopqrstuvwx", (12, 20))]
 )
-def test_similar_sets_stay_exact_when_buckets_are_split(spark, chance, n_sets, tokens, sizes):
+@pytest.mark.parametrize(("block_size", "recall"), [(1024, 1), (24, 0.95)])
+def test_similar_sets_are_found_within_and_across_blocks(spark, chance, n_sets, tokens, sizes, block_size, recall):
     sets = {item: set(chance.choices(tokens, k=chance.randint(*sizes))) for item in range(n_sets)}
     sets |= {item: {"a", "z"} for item in range(300, 320)}
     table = frame(spark, [(item, sorted(sets[item])) for item in sets], "item long, tokens array<string>")
-    check_nearest_sets(most_similar_sets(table, 3, 0.4, max_seekers=5).collect(), sets, 3, 0.4)
+    check_nearest_sets(most_similar_sets(table, 3, 0.4, block_size=block_size).collect(), sets, 3, 0.4, recall)
 
 
 @pytest.mark.parametrize("tolerance", [0.001, 0.2])
-def test_communities_are_found_beyond_the_core(spark, tolerance):
+def test_communities_follow_the_strong_links(spark, tolerance):
     groups = [range(start, start + 15) for start in (0, 15, 30)]
     edges = {(a, b): 20 - a % 15 for group in groups for a, b in combinations(group, 2)}
     edges |= {(0, 15): 1, (15, 30): 1}
@@ -166,3 +180,14 @@ def test_communities_are_found_beyond_the_core(spark, tolerance):
     rows = find_communities(table, tolerance).collect()
     check_communities(rows, edges, tolerance)
     assert all(row.community == row.node // 15 * 15 for row in rows)
+
+
+def test_every_node_of_a_large_graph_is_placed_and_repeatably(spark, chance):
+    groups = [range(start, start + 10) for start in range(0, 4200, 10)]
+    edges = {tuple(sorted(chance.sample(range(4200), 2))): 1 for _ in range(100)}
+    edges |= {pair: chance.randint(20, 30) for group in groups for pair in combinations(group, 2)}
+    table = frame(spark, [(*pair, edges[pair]) for pair in edges], "source int, target int, weight long")
+    rows = find_communities(table).collect()
+    check_communities(rows, edges, 0.001)
+    assert sum(row.community == row.node // 10 * 10 for row in rows) >= 0.99 * 4200
+    assert sorted(find_communities(table.repartition(3)).collect()) == sorted(rows)
