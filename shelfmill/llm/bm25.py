@@ -17,14 +17,19 @@ _K1, _B = 1.2, 0.75
 _TEXT_BITS = 20
 
 
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word, with A-Z folded, and the offset of each text's first."""
+    words, offsets = strings.split_words(texts, lower=True)
+    return strings.hashes(words), offsets
+
+
 class Postings:
     """Each ``term`` of each ``text`` with its ``frequency``, in order of terms. Terms are hashed words."""
 
     MAX_TEXTS = 1 << _TEXT_BITS
 
-    def __init__(self, texts: pa.Array):
-        words, offsets = strings.split_words(texts, lower=True)
-        occurrences = strings.hashes(words) >> _TEXT_BITS << _TEXT_BITS | ragged.owners(offsets).view(np.uint64)
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray):
+        occurrences = hashes >> _TEXT_BITS << _TEXT_BITS | ragged.owners(offsets).view(np.uint64)
         postings, self.frequency = np.unique(occurrences, return_counts=True)
         self.term = (postings >> _TEXT_BITS).view(np.int64)
         self.text = (postings & self.MAX_TEXTS - 1).view(np.int64)
@@ -53,21 +58,34 @@ class CorpusStatistics:
 
 
 class InvertedIndex:
-    """The posting lists of a shard's texts, each of which can be a query for the others."""
+    """The posting lists of a shard's texts, each of which can be a query for the others.
+
+    A list that names one text in sixteen or more is a dense row of weights, which adds up much faster.
+    """
 
     def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
-        postings = Postings(texts)
-        list_lengths = np.diff(np.flatnonzero(np.append(ragged.changes(postings.term), True)))
+        postings = Postings(*hashed_words(texts))
+        self._text, self._weight = postings.text, corpus.weights(postings)
+        self._offsets = np.flatnonzero(np.append(ragged.changes(postings.term), True))
+        self._lengths, list_of = np.diff(self._offsets), ragged.owners(self._offsets)
+
+        is_long = 16 * self._lengths >= len(texts)
+        long = np.flatnonzero(is_long[list_of])
+        rows = (np.cumsum(is_long) - 1)[list_of[long]]
+        self._dense = np.zeros((np.count_nonzero(is_long), len(texts)), np.float32)
+        self._dense[rows, self._text[long]] = self._weight[long]
         # A term that only one text has cannot lead to another.
-        shared = np.flatnonzero(np.repeat(list_lengths > 1, list_lengths))
-        list_offsets = ragged.offsets_of(list_lengths[list_lengths > 1])
-        self._size, self._text, self._weight = len(texts), postings.text[shared], corpus.weights(postings)[shared]
-        lists = ragged.owners(list_offsets)[np.argsort(self._text.astype(np.min_scalar_type(len(texts))), stable=True)]
-        self._list_starts, self._list_lengths = list_offsets[lists], np.diff(list_offsets)[lists]
-        self._query_offsets = ragged.offsets_of(np.bincount(self._text, minlength=len(texts)))
+        short = np.flatnonzero((~is_long & (self._lengths > 1))[list_of])
+        self._rows_of = _by_text(rows, self._text[long], len(texts))
+        self._lists_of = _by_text(list_of[short], self._text[short], len(texts))
 
     def scores(self, query: int) -> np.ndarray:
         """The BM25 score of every other text for all the different terms of text number ``query``."""
-        terms = slice(*self._query_offsets[query : query + 2])
-        found = ragged.ranges(self._list_starts[terms], self._list_lengths[terms])
-        return np.bincount(self._text[found], self._weight[found], self._size).astype(float, copy=False)
+        lists, of_long = self._lists_of[query], self._dense[self._rows_of[query]].sum(axis=0)
+        found = ragged.ranges(self._offsets[lists], self._lengths[lists])
+        return of_long + np.bincount(self._text[found], self._weight[found], len(of_long))
+
+
+def _by_text(values: np.ndarray, text: np.ndarray, n_texts: int) -> list[np.ndarray]:
+    order = np.argsort(text.astype(np.min_scalar_type(n_texts)), stable=True)
+    return np.split(values[order], np.cumsum(np.bincount(text, minlength=n_texts))[:-1])

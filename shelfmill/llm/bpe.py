@@ -82,6 +82,7 @@ class ByteBpe:
         keys = np.append(self._pair_keys(lefts, rights), np.iinfo(np.int64).max)
         order = np.argsort(keys)
         self._sorted_keys, self._key_ranks = keys[order], order.astype(np.int32)
+        self._ids_of = strings.Memo(lambda words: ragged.to_arrow(*self.encode_words(words)))
 
     def _pair_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         return lefts.astype(np.int64) * (self._gap + 1) + rights
@@ -131,7 +132,7 @@ class ByteBpe:
         """The ids of each text."""
         pre_tokens, text_offsets = self.split(texts)
         words, word_at = strings.distinct(pre_tokens)
-        ids, offsets = ragged.from_arrow(ragged.to_arrow(*self.encode_words(words)).take(word_at))
+        ids, offsets = ragged.from_arrow(self._ids_of(words).take(word_at))
         return ragged.to_arrow(ids, offsets[text_offsets])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
-from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings
+from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.bpe import ByteBpe
 from shelfmill.llm.tasks import id_and_text, per_worker, portions, record
 from shelfmill.llm.totals import sum_over_portions
@@ -33,22 +33,21 @@ _PLACES = 1 << 2 * _MIN_HASH_BITS
 _ROW_BYTES = 256
 
 
-def _places_and_sizes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = strings.split_words(texts, lower=True)
-    halves = strings.hashes(words).view(np.uint32).reshape(-1, 2)
+def _places(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     has_words = np.diff(offsets) > 0
-    places = np.zeros(len(texts), np.int64)
-    for half in halves.T:
+    places = np.zeros(len(has_words), np.int64)
+    for half in hashes.view(np.uint32).reshape(-1, 2).T:
         least = np.minimum.reduceat(half, offsets[:-1][has_words])
         places[has_words] = places[has_words] << _MIN_HASH_BITS | least % (1 << _MIN_HASH_BITS)
-    return places, np.diff(strings.to_bytes(texts)[1]) + _ROW_BYTES
+    return places
 
 
-def _survey(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
+def _add_statistics(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
     texts = portion["text"]
-    postings = Postings(texts)
+    words = hashed_words(texts)
+    postings = Postings(*words)
     np.add.at(totals["document_frequency"], postings.slot, 1)
-    np.add.at(totals["place_bytes"], *_places_and_sizes(texts))
+    np.add.at(totals["place_bytes"], _places(*words), np.diff(strings.to_bytes(texts)[1]) + _ROW_BYTES)
     totals["corpus"] += len(texts), postings.text_lengths.sum()
 
 
@@ -64,7 +63,7 @@ def _shard_of(texts: DataFrame, place_bytes: np.ndarray, shard_bytes: int) -> Co
     def shard(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         starts, seen = layout(), Counter()
         for portion in portions(map(pa.RecordBatch.from_struct_array, batches)):
-            places, _ = _places_and_sizes(portion["text"])
+            places = _places(*hashed_words(portion["text"]))
             salts = portion["salt"].to_numpy().copy()
             # Repeats of a whole row are interchangeable, so numbering them is safe when a task runs again.
             for row, (salt, task) in enumerate(zip(salts.tolist(), portion["task"].to_pylist())):
@@ -148,7 +147,7 @@ def pack_with_neighbours(
     if not 0 < shard_bytes <= Postings.MAX_TEXTS * _ROW_BYTES // 2:
         raise ValueError("shard_bytes must be positive and at most 128 MiB")
     texts = id_and_text(docs, id_col, text_col)
-    totals = sum_over_portions(texts, _survey, document_frequency=TERM_SLOTS, place_bytes=_PLACES, corpus=2)
+    totals = sum_over_portions(texts, _add_statistics, document_frequency=TERM_SLOTS, place_bytes=_PLACES, corpus=2)
     corpus = per_worker(docs.sparkSession, CorpusStatistics, *totals["corpus"], totals["document_frequency"])
     packer = _Packer(tokenizer, window, end_id)
     shards = texts.withColumn("shard", _shard_of(texts, totals["place_bytes"], shard_bytes)).groupBy("shard")

@@ -20,7 +20,7 @@ from shelfmill.llm import ragged, strings
 # The English endings that form a pre-token with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-_UNSEEN, _LETTER, _NUMBER, _SYMBOL, _SPACE = range(5)
+_LETTER, _NUMBER, _SYMBOL, _SPACE = range(4)
 
 
 def _kind_of(character: str) -> int:
@@ -36,48 +36,55 @@ class PreTokenizer:
     def __init__(self, added_tokens: Iterable[str]):
         longest_first = sorted((token.encode() for token in added_tokens), key=len, reverse=True)
         self._added = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._kinds = np.zeros(0, np.uint8)
+        self._ascii_kinds = bytes(_kind_of(chr(byte)) for byte in range(128)).ljust(256)
+        self._other_kinds = {}
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All pre-tokens, and the offset of each text's first. Together they are the texts, byte for byte."""
         data, offsets = strings.to_bytes(texts)
         added = [match.span() for span in pairwise(offsets.tolist()) for match in self._added.finditer(data, *span)]
-        byte_at = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
-        added = np.searchsorted(byte_at, np.array(added, np.int64).reshape(-1, 2))
+        added = np.array(added, np.int64).reshape(-1, 2)
+        is_border = np.zeros(len(data) + 1, bool)
+        is_border[offsets] = is_border[added] = True
 
-        is_border = np.zeros(len(byte_at), bool)
-        is_border[np.searchsorted(byte_at, offsets)] = is_border[added] = True
-        is_start = self._match_starts(np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4"), is_border)
+        is_start = _match_starts(data, self._kinds(data), is_border)
         is_start[ragged.ranges(added[:, 0] + 1, added[:, 1] - added[:, 0] - 1)] = False
-
-        cuts = byte_at[np.flatnonzero(is_start)]
+        cuts = np.flatnonzero(is_start)
         return strings.from_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
-    def _classify(self, characters: np.ndarray) -> np.ndarray:
-        self._kinds = np.pad(self._kinds, (0, max(0, int(characters.max(initial=0)) + 1 - len(self._kinds))))
-        kinds = self._kinds.take(characters)
-        unseen = np.flatnonzero(kinds == _UNSEEN)
-        for character in np.unique(characters[unseen]):
-            self._kinds[character] = _kind_of(chr(character))
-        kinds[unseen] = self._kinds[characters[unseen]]
+    def _kinds(self, data: np.ndarray) -> np.ndarray:
+        """For each byte, the class of the character that it is part of."""
+        kinds = np.frombuffer(bytearray(data).translate(self._ascii_kinds), np.uint8)
+        others = np.flatnonzero(data >= 0x80)
+        code_points = np.frombuffer(str(data[others], "utf-8").encode("utf-32-le"), "<u4")
+        different, place = strings.distinct(pa.array(code_points))
+        characters = list(map(chr, different.to_pylist()))
+        self._other_kinds |= {new: _kind_of(new) for new in characters if new not in self._other_kinds}
+        of_character = np.array([self._other_kinds[character] for character in characters], np.uint8)[place]
+        kinds[others] = of_character[np.cumsum(data[others] >= 0xC0) - 1]
         return kinds
 
-    def _match_starts(self, characters: np.ndarray, is_border: np.ndarray) -> np.ndarray:
-        """Where the pattern's matches start, if none may cross or look across a border."""
-        kinds = self._classify(characters)
-        is_space = kinds == _SPACE
-        ends_spaces = is_space[:-1] & ~is_space[1:] & ~is_border[1:-1]
-        leads_next = ends_spaces & (characters[:-1] == ord(" "))
-        is_start = is_border.copy()
-        is_start[1:-1] |= (kinds[1:] != kinds[:-1]) & ~leads_next
-        is_start[:-2] |= ends_spaces
-
-        apostrophes = np.flatnonzero((characters == ord("'")) & is_start[:-1])
-        for ending in _CONTRACTIONS:
-            found = apostrophes
-            for step, letter in enumerate(ending, 1):
-                found = found[~is_border[found + step]]
-                found = found[characters[found + step] == ord(letter)]
-            is_start[found + 1] = False
-            is_start[found + 1 + len(ending)] = True
-        return is_start
+
+def _match_starts(data: np.ndarray, kinds: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+    """At which bytes the pattern's matches start, if none may cross or look across a border."""
+    is_space = kinds == _SPACE
+    ends_spaces = is_space[:-1] & ~is_space[1:] & ~is_border[1:-1]
+    leads_next = ends_spaces & (data[:-1] == ord(" "))
+    is_start = is_border.copy()
+    is_start[1:-1] |= (kinds[1:] != kinds[:-1]) & ~leads_next
+
+    # The last space before anything else starts a match, at the first of its up to three bytes.
+    continues = data[:-1] & 0xC0 == 0x80
+    for _ in range(3):
+        is_start[:-2] |= ends_spaces & ~continues
+        ends_spaces = np.roll(ends_spaces & continues, -1)
+
+    apostrophes = np.flatnonzero((data == ord("'")) & is_start[:-1])
+    for ending in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(ending, 1):
+            found = found[~is_border[found + step]]
+            found = found[data[found + step] == ord(letter)]
+        is_start[found + 1] = False
+        is_start[found + 1 + len(ending)] = True
+    return is_start

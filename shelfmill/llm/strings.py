@@ -76,15 +76,20 @@ def read_numbers(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int
     """The first ``lengths`` bytes, at most eight, from each start as an unsigned 64-bit number."""
     padded = np.concatenate([data, np.zeros(16, np.uint8)])
     at_every_byte = np.ndarray(len(data) + 9, "<u8", padded, strides=(1,))
-    return at_every_byte[starts] & _BYTE_MASKS[np.clip(lengths, 0, 8)]
+    return at_every_byte[starts] & _BYTE_MASKS.take(lengths, mode="clip")
 
 
-def hashes(strings: pa.Array, seed: int = 0) -> np.ndarray:
-    """An unsigned 64-bit hash of all bytes of each string. Different seeds give unrelated hashes."""
+def hashes(strings: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of each string: the sum of its blocks of eight bytes, each scrambled with its place."""
     data, offsets = to_bytes(strings)
-    n_blocks = (np.diff(offsets) + 7) // 8
-    blocks = ragged.offsets_of(n_blocks)
-    starts = 8 * np.arange(blocks[-1]) + np.repeat(offsets[:-1] - 8 * blocks[:-1], n_blocks)
-    remaining = np.repeat(offsets[1:], n_blocks) - starts
-    place = (remaining + (seed << 40)).view(np.uint64) * _GOLDEN
-    return ragged.sums(mix(read_numbers(data, starts, remaining) ^ place), blocks)
+
+    def scrambled(starts: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return mix(read_numbers(data, starts, remaining) ^ remaining.view(np.uint64) * _GOLDEN)
+
+    lengths = np.diff(offsets)
+    totals, longer = scrambled(offsets[:-1], lengths), np.flatnonzero(lengths > 8)
+    n_more = (lengths[longer] - 1) >> 3
+    blocks = ragged.offsets_of(n_more)
+    starts = 8 * np.arange(1, blocks[-1] + 1) + np.repeat(offsets[longer] - 8 * blocks[:-1], n_more)
+    totals[longer] += np.add.reduceat(scrambled(starts, np.repeat(offsets[longer + 1], n_more) - starts), blocks[:-1])
+    return totals
