@@ -8,6 +8,7 @@ words' and of one end mark.
 
 from collections.abc import Iterator, Mapping
 from copy import copy
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -41,8 +42,8 @@ class _Trie:
 class _Lattice:
     """All pieces in some words, each word with its leading blank. Nodes are positions between bytes.
 
-    ``steps`` holds the edges as (source, target, piece), grouped by the target's distance from its word's
-    start. One pass over them visits every word's nodes in order.
+    ``edges`` holds source, target and piece, sorted by the target's distance from its word's start. A step
+    takes the edges of one distance, and so advances all words at once.
     """
 
     def __init__(self, words: pa.Array, trie: _Trie):
@@ -64,26 +65,28 @@ class _Lattice:
             alive = np.flatnonzero((states > 0) & ~is_last[targets])
             sources, targets, states = sources[alive], targets[alive], states[alive]
 
-        self.edges = [np.concatenate(column) for column in zip(*edges)]
-        depths = (np.arange(len(data)) - self.firsts[self.word])[self.edges[1]]
+        edges = [np.concatenate(column) for column in zip(*edges)]
+        depths = (np.arange(len(data)) - self.firsts[self.word])[edges[1]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), stable=True)
-        bounds = np.cumsum(np.bincount(depths))[1:-1]
-        self.steps = list(zip(*(np.split(column[order], bounds) for column in self.edges)))
+        self.edges = [column[order] for column in edges]
+        self._step_offsets = np.cumsum(np.bincount(depths))
 
     def forward(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the log probability of all paths to it from its word's start."""
         reached = np.full(len(self.word), -np.inf)
         reached[self.firsts] = 0
-        for sources, targets, pieces in self.steps:
-            np.logaddexp.at(reached, targets, reached[sources] + scores[pieces])
+        sources, targets, weights = *self.edges[:2], scores[self.edges[2]]
+        for start, stop in pairwise(self._step_offsets.tolist()):
+            np.logaddexp.at(reached, targets[start:stop], reached[sources[start:stop]] + weights[start:stop])
         return reached
 
     def backward(self, scores: np.ndarray) -> np.ndarray:
         """For each node, the log probability of all paths from it to its word's end."""
         remaining = np.full(len(self.word), -np.inf)
         remaining[self.lasts] = 0
-        for sources, targets, pieces in reversed(self.steps):
-            np.logaddexp.at(remaining, sources, remaining[targets] + scores[pieces])
+        sources, targets, weights = *self.edges[:2], scores[self.edges[2]]
+        for stop, start in pairwise(self._step_offsets[::-1].tolist()):
+            np.logaddexp.at(remaining, sources[start:stop], remaining[targets[start:stop]] + weights[start:stop])
         return remaining
 
 
