@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize, materialize_measuring
+from shelfmill.session import task_count
 
 EDGE = ["source", "target"]
 
 _ITERATIONS_PER_PLAN = 4
+_EDGES_PER_SALT = 1 << 16
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -96,9 +98,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
 
     Nodes without outgoing edges all behave alike, so they are lumped into one state with an edge to every
     node (Ipsen and Selee, "PageRank Computation, with Special Attention to Dangling Nodes", 2007). An
-    iteration then needs no total over all nodes, and several run as one plan.
+    iteration then needs no total over all nodes, and several run as one plan. The edges are partitioned
+    once, those of a hub under several salts, and only the scores are shuffled after that.
     """
-    senders = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    senders = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"), F.count("*").alias("n_edges"))
     nodes = materialize(nodes.join(senders.withColumnRenamed("source", "node"), "node", "left"))
     is_dangling = F.col("out_weight").isNull()
     n_nodes, lump = nodes.agg(F.count("*"), F.min(F.when(is_dangling, F.col("node")))).collect()[0]
@@ -108,16 +111,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         *EDGE, damping * F.col("weight") / F.col("out_weight"), F.lit(0.0)
     )
     dealt = nodes.select(F.lit(lump), "node", F.lit(damping * even_share), F.lit((1 - damping) * even_share))
-    transitions = materialize(
-        lookup(followed.union(dealt).toDF("state", "node", "fraction", "fixed"), nodes, ["node"])
-        .withColumn("next_state", F.when(is_dangling, F.lit(lump)).otherwise(F.col("node")))
-        .drop("out_weight")
+    states = nodes.select(
+        "node",
+        F.when(is_dangling, F.lit(lump)).otherwise(F.col("node")).alias("next_state"),
+        F.ceil(F.coalesce("n_edges", F.lit(n_nodes)) / _EDGES_PER_SALT).alias("n_salts"),
     )
+    of_source = states.select(F.col("node").alias("state"), "n_salts")
+    salted = lookup(followed.union(dealt).toDF("state", "node", "fraction", "fixed"), of_source, ["state"], "left")
+    salted = salted.withColumn("salt", F.pmod(F.xxhash64("node"), F.coalesce("n_salts", F.lit(n_nodes))))
+    transitions = materialize(lookup(salted.drop("n_salts"), states, ["node"]))
+    transitions = transitions.repartition(task_count(nodes.sparkSession), "state", "salt").persist()
+
     flows = transitions.where(F.col("state").eqNullSafe(lump)).withColumn("flow", F.lit(even_share))
     for iteration in range(iterations):
-        scores = flows.groupBy("next_state").agg(F.sum("flow")).toDF("state", "score")
+        scores = flows.groupBy("next_state", "n_salts").agg(F.sum("flow")).toDF("state", "n_salts", "score")
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        flow = F.col("fraction") * F.col("score") + F.col("fixed")
-        flows = lookup(transitions, scores, ["state"], "left").fillna({"score": 0}).withColumn("flow", flow)
-    return flows.groupBy("node").agg(F.sum("flow").alias("score"))
+        scores = scores.select("state", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"), "score")
+        flow = F.col("fraction") * F.zeroifnull("score") + F.col("fixed")
+        flows = transitions.join(scores, ["state", "salt"], "left").withColumn("flow", flow)
+    ranked = materialize(flows.groupBy("node").agg(F.sum("flow").alias("score")))
+    transitions.unpersist()
+    return ranked

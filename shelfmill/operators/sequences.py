@@ -10,21 +10,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfmill.operators.frames import matching, not_matching
 from shelfmill.scratch import materialize
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 16_384
 
 
 def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_block``, a number that rises along the order and that few of a key's rows share.
 
     A 32-bit counter, such as a page number, can simply be divided. Any other order may be dense in one
-    place and sparse in another, as times are in a burst, so the rows are sorted and counted off.
+    place and sparse in another, as times are in a burst, so the rows are sorted and counted off. That is
+    done only for the keys with more rows than one block holds.
     """
     if rows.select(*order).dtypes == [(order[0], "int")]:
         return rows.withColumn("_block", F.floor(F.col(order[0]) / BLOCK_ROWS))
-    in_order = rows.orderBy(*keys, *order)
-    return materialize(in_order.withColumn("_block", F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)))
+    whole = rows.withColumn("_block", F.lit(0).cast("long"))
+    large_keys = rows.groupBy(*keys).count().where(F.col("count") > BLOCK_ROWS)
+    if not large_keys.count():
+        return whole
+    in_order = matching(rows, large_keys, keys).orderBy(*keys, *order)
+    counted_off = materialize(in_order.withColumn("_block", F.floor(F.monotonically_increasing_id() / BLOCK_ROWS)))
+    return not_matching(whole, large_keys, keys).unionByName(counted_off).select(whole.columns)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -140,6 +140,15 @@ def test_hops_are_shortest_around_a_hub_and_along_a_chain(spark):
     assert_same_rows(graphs.shortest_hops(edges), expected)
 
 
+def test_page_rank_does_not_depend_on_how_hubs_are_salted(spark, monkeypatch):
+    links = [(0, n, n) for n in range(1, 9)] + [(1, 0, 1), (2, 1, 3)]
+    graph = spark.range(10).toDF("node"), frame(spark, links, "source long, target long, weight long")
+    unsalted = graphs.page_rank(*graph, iterations=3).collect()
+    monkeypatch.setattr(graphs, "_EDGES_PER_SALT", 2)
+    assert_same_rows(graphs.page_rank(*graph, iterations=3), unsalted)
+    assert sum(row.score for row in unsalted) == pytest.approx(1)
+
+
 def test_components_of_long_paths(spark, chance):
     paths = [list(range(40)), chance.sample(range(100, 160), 60)]
     edges = [(path[i], path[i + 1]) for path in paths for i in range(len(path) - 1)]
