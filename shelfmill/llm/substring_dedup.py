@@ -20,12 +20,13 @@ from shelfmill.llm import ragged, strings
 from shelfmill.llm.selection import ROW_KEY, row_key, with_decisions
 from shelfmill.llm.tasks import id_and_text, map_texts, portions, record
 from shelfmill.scratch import materialize
-from shelfmill.session import overriding
+from shelfmill.session import overriding, task_count
 
-# Odd bases of two independent 64-bit hashes. With one alone, a corpus of 10^10 windows would see collisions.
+# Odd bases of two independent hashes. With 64 bits alone, a corpus of 10^10 windows would see collisions.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
-_WINDOWS = "hash long, check int, row_id long, row_hash long, start int, settled boolean"
+_WINDOW = {"hash": "long", "check": "short", "row_id": "long", "row_hash": "long", "start": "int", "settled": "boolean"}
+_BUNDLES = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _WINDOW.items())])
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 
 
@@ -50,46 +51,74 @@ class _Windows:
         self.offsets = ragged.offsets_of(counts)
         self.text = ragged.owners(self.offsets)
         self.start = firsts - offsets[self.text]
-        words, word_at = strings.distinct(words)
-        self.hash, self.check = (
-            _rabin_karp(strings.hashes(words, seed).take(word_at), width, base)[firsts]
-            for seed, base in enumerate(_BASES)
-        )
+        values = strings.hashes(words)
+        self.hash, self.check = (_rabin_karp(values, width, base)[firsts] for base in _BASES)
 
     def grouped(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chosen windows with equal ones adjacent and in order, and for each the first equal one."""
-        chosen = chosen[np.argsort(self.hash[chosen], kind="stable")]
+        chosen = chosen[np.argsort(self.hash[chosen], stable=True)]
         is_first = ragged.changes(self.hash[chosen], self.check[chosen])
         return chosen, chosen[is_first][np.cumsum(is_first) - 1]
 
 
-def _window_rows(width: int, part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first occurrence in each text of each window whose hash lies in one part of the hash space."""
+def _share(hashes: np.ndarray, n_shares: int) -> np.ndarray:
+    """In which of several equal ranges each hash lies."""
+    return (hashes >> 32) * n_shares >> 32
+
+
+def _bundled(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row of arrays per bucket, which shuffles far faster than a row per window."""
+    order = np.argsort(bucket, stable=True)
+    offsets = np.flatnonzero(np.append(ragged.changes(bucket[order]), True))
+    arrays = {name: ragged.to_arrow(column[order], offsets) for name, column in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int32), **arrays})
+
+
+def _bundles(
+    width: int, part: int, parts: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The first occurrence in each text of each window whose hash lies in one part of the hash space.
+
+    The second hash gives a window's ``bucket`` and 16 more bits to ``check``.
+    """
     for portion in portions(batches):
         portion = portion.sort_by([(name, "ascending") for name in ROW_KEY])
         portion = portion.filter(ragged.changes(*(portion[name].to_numpy() for name in ROW_KEY)))
         row_id, row_hash = (portion[name].to_numpy() for name in ROW_KEY)
         windows = _Windows(portion["text"], width)
-        found, first = windows.grouped(np.flatnonzero((windows.hash >> 32) * parts >> 32 == part))
+        found, first = windows.grouped(np.flatnonzero(_share(windows.hash, parts) == part))
         is_sent = ragged.changes(first, windows.text[found])
         found, text, first_text = found[is_sent], windows.text[found[is_sent]], windows.text[first[is_sent]]
         settled = row_id[text] > row_id[first_text]
-        # A settled window needs no company, so its row's hash scatters it over the partitions.
-        key = windows.hash[found].view(np.int64) ^ np.where(settled, row_hash[text], 0)
-        check = (windows.check[found] >> 32).astype(np.int32)
-        columns = [key, check, row_id[text], row_hash[text], windows.start[found].astype(np.int32), settled]
-        yield pa.record_batch(columns, ["hash", "check", *ROW_KEY, "start", "settled"])
+        # A settled window needs no company, so its row's hash scatters it over the buckets.
+        second = windows.check[found] ^ np.where(settled, row_hash[text], 0).view(np.uint64)
+        yield _bundled(
+            _share(second, n_buckets).astype(np.min_scalar_type(n_buckets)),
+            hash=windows.hash[found].view(np.int64),
+            check=(second >> 16).astype(np.int16),
+            row_id=row_id[text],
+            row_hash=row_hash[text],
+            start=windows.start[found].astype(np.int32),
+            settled=settled,
+        )
 
 
 def _repeated_starts(texts: DataFrame, width: int, parts: int) -> DataFrame:
     """Per row that has any, the ``starts`` at which windows of earlier documents first occur in it."""
-    same_window = Window.partitionBy("hash", "check")
+    n_buckets = task_count(texts.sparkSession)
+    same_window = Window.partitionBy("hash", "check", "bucket")
     follows_another = (F.count("*").over(same_window) > 1) & (F.col("row_id") > F.min("row_id").over(same_window))
     found = []
     with overriding(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         for part in range(parts):
-            windows = texts.mapInArrow(partial(_window_rows, width, part, parts), _WINDOWS)
-            repeated = windows.withColumn("repeated", F.col("settled") | follows_another).where("repeated")
+            repeated = (
+                texts.mapInArrow(partial(_bundles, width, part, parts, n_buckets), _BUNDLES)
+                .repartitionById(n_buckets, "bucket")
+                .select("*", F.posexplode("hash"))
+                .select("bucket", *(F.get(name, "pos").alias(name) for name in _WINDOW))
+                .withColumn("repeated", F.col("settled") | follows_another)
+                .where("repeated")
+            )
             found.append(materialize(repeated.groupBy(ROW_KEY).agg(F.collect_set("start").alias("starts"))))
     return reduce(DataFrame.union, found).groupBy(ROW_KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
@@ -140,7 +169,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     window_words: int = 13,
-    passes: int = 4,
+    passes: int = 2,
     output_col: str = "cleaned",
 ) -> DataFrame:
     """Add a struct of the remaining ``text``, ``n_words``, ``n_removed`` and the ``removed`` word intervals.
