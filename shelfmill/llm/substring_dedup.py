@@ -29,6 +29,14 @@ _WINDOW = {"hash": "long", "check": "short", "row_id": "long", "row_hash": "long
 _BUNDLES = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in _WINDOW.items())])
 _CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: long, stop: long>>"
 
+_SHUFFLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # What a portion settles depends on the order of its task's rows. If a task is repeated and that order
+    # has changed, Spark notices and repeats the counting too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def _rabin_karp(values: np.ndarray, width: int, base: int) -> np.ndarray:
     """For each start, the polynomial in ``base`` of the next ``width`` values, modulo 2^64.
@@ -109,7 +117,7 @@ def _repeated_starts(texts: DataFrame, width: int, parts: int) -> DataFrame:
     same_window = Window.partitionBy("hash", "check", "bucket")
     follows_another = (F.count("*").over(same_window) > 1) & (F.col("row_id") > F.min("row_id").over(same_window))
     found = []
-    with overriding(texts.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overriding(texts.sparkSession, _SHUFFLE_SETTINGS):
         for part in range(parts):
             repeated = (
                 texts.mapInArrow(partial(_bundles, width, part, parts, n_buckets), _BUNDLES)
