@@ -3,19 +3,23 @@
 A written table outlives any executor, cuts the lineage of a loop, and tells the optimizer its true size.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfmill import storage
 
-_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+_at_exit = ExitStack()
+atexit.register(_at_exit.close)
+_cleanup: ContextVar[ExitStack] = ContextVar("scratch_cleanup", default=_at_exit)
 
 
 @cache
@@ -34,13 +38,18 @@ def _scratch_root(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    # When the process ends, the JVM may be gone already.
+    with suppress(Py4JError, ConnectionError):
+        system, own_folder = storage.locate(spark, folder)
+        system.delete(own_folder, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
     application = spark.sparkContext.applicationId
     folder = f"{_scratch_root(spark)}/shelfmill-{application}/{label}-{uuid.uuid4().hex}"
-    if cleanup := _cleanup.get():
-        system, own_folder = storage.locate(spark, folder)
-        cleanup.callback(system.delete, own_folder, True)
+    _cleanup.get().callback(_remove_own, spark, folder)
     return folder
 
 
@@ -48,7 +57,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def temporary_scratch() -> Iterator[None]:
     """Remove the scratch folders that are made within the block, and only those, when it ends.
 
-    Outside such a block they stay, because a returned DataFrame may still read them.
+    Outside such a block they stay until the process ends, because a returned DataFrame may still read them.
     """
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))

@@ -224,9 +224,19 @@ def test_superseded_commits_expire_unless_another_run_wrote_them(spark, table, m
     assert_same_rows(table.read(), [(1, "c")])
 
 
-def test_local_scratch_needs_no_change_to_the_session():
+@pytest.fixture
+def removed(monkeypatch):
+    """The scratch folders that would have been removed."""
+    folders = []
+    monkeypatch.setattr("shelfmill.scratch._remove_own", lambda _, folder: folders.append(folder))
+    return folders
+
+
+def test_local_scratch_needs_no_change_to_the_session(removed):
     context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
-    assert Path(scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")).parents[1].is_dir()
+    with temporary_scratch():
+        folder = scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "table")
+    assert Path(folder).parents[1].is_dir() and removed == [folder]
 
 
 def test_only_scratch_from_within_a_temporary_block_is_removed(spark):
@@ -240,7 +250,7 @@ def test_only_scratch_from_within_a_temporary_block_is_removed(spark):
     assert lasting.exists() and not passing.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_a_cluster_must_name_its_shared_folder(removed):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
