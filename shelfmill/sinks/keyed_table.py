@@ -120,7 +120,9 @@ class KeyedTable:
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """All attempts to commit, newest first."""
-        names = filter(None, map(_COMMIT.fullmatch, storage.child_names(self.spark, self.path)))
+        names = [_COMMIT.fullmatch(name) for name in storage.child_names(self.spark, self.path) if name[0].isdigit()]
+        if not all(names):
+            raise ValueError(f"{self.path} holds commits in a layout without buckets; load them into a new table")
         found = (_Commit(int(name[1]), name[2] == "snapshot", int(name[3]), f"{self.path}/{name[0]}") for name in names)
         return sorted((commit for commit in found if before is None or commit.version < before), reverse=True)
 

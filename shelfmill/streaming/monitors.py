@@ -1,8 +1,10 @@
 """Streams on the request logs: new apps, crawler health and the page crawler's lag."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ class NewAppIds(Stream):
         self.output.upsert(batch, number)
 
 
+def _without_local_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch. Streaming de-duplication would shuffle them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 @dataclass(frozen=True)
 class CrawlHealth(Stream):
     """Requests and failures of each crawler in sliding windows.
@@ -53,7 +65,7 @@ class CrawlHealth(Stream):
     def source(self) -> DataFrame:
         requests = health.pooled_requests({kind: self.read(log) for kind, log in health.LOG_TABLES.items()})
         # Spark sets watermarks only on instants.
-        requests = requests.withColumn("fetched_at", to_instant(F.col("fetched_at")))
+        requests = _without_local_copies(requests).withColumn("fetched_at", to_instant(F.col("fetched_at")))
         if self.max_lateness:
             requests = requests.withWatermark("fetched_at", self.max_lateness)
         return (
