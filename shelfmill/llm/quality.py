@@ -89,6 +89,7 @@ class QualityClassifier:
     words: WordVectors
     network: Network
     temperature: float
+    n_examples: int
 
     @classmethod
     def fit(
@@ -119,7 +120,7 @@ class QualityClassifier:
         features = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
         targets = table["label"].to_numpy()
         temperature = fit_temperature(_unseen_logits(features, targets, hidden_units), targets)
-        return cls(words, Network(features, targets, hidden_units), temperature)
+        return cls(words, Network(features, targets, hidden_units), temperature, len(targets))
 
     def _probability(self, docs: DataFrame, text_col: str) -> Column:
         shared = per_worker(docs.sparkSession, WordVectors, self.words.vocabulary, self.words.vectors)
@@ -139,5 +140,8 @@ class QualityClassifier:
         return docs.withColumn(score_col, self._probability(docs, text_col))
 
     def accepted(self, docs: DataFrame, threshold: float, text_col: str = "text") -> DataFrame:
-        """The rows that score ``threshold`` or more, with all their columns unchanged."""
-        return docs.where(self._probability(docs, text_col) >= threshold)
+        """The rows that score ``threshold`` or more, with all their columns unchanged.
+
+        A classifier that had no example has no ground to reject anything, and accepts every row.
+        """
+        return docs.where(self._probability(docs, text_col) >= threshold) if self.n_examples else docs

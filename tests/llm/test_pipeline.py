@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from shelfmill.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents, extras_are_intact, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, extras_are_intact, prose
 from tests.llm.test_classifiers import junk
 from tests.support import frame
 
@@ -39,6 +39,11 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sum(piece.length for piece in pieces) == sum(len(ids_of(row.text)) + 1 for row in kept)
 
 
+def test_a_corpus_without_labels_is_not_filtered_away(spark, tmp_path):
+    docs = write_inputs(spark, tmp_path, ODD_ROWS)
+    assert bag(corpus_pipeline.filter_quality(spark, docs, str(tmp_path))) == bag(docs)
+
+
 @pytest.mark.parametrize("columns", [["doc_id", "text"], ["*"]])
 def test_cutting_passages_keeps_every_row_and_null_texts(spark, columns):
     cut = corpus_pipeline.cut_repeated_passages(spark, documents(spark, ODD_ROWS).select(columns), "").collect()
