@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep the documents that a classifier, trained on the table ``labels``, scores 0.7 or more.
 
     A null text is scored as an empty one, and repeated rows share their verdict. If no document has a label,
-    every score is 0.5 and nothing is kept.
+    nothing can be learned and every row stays.
     """
     docs = to_all_cores(docs)
     labels = inputs.labels(spark, sf_dir).where(~inputs.in_fold(2, of=4))
