@@ -3,6 +3,9 @@
 The symbols of all different pre-tokens of a portion of texts lie in one flat array. In each round, a
 binary search over the sorted pair keys ranks the pairs that are new, and every word merges its pair of
 lowest rank. Both directions are map-only.
+
+A word takes one round per different merge in it. So a long word is first divided wherever no merge can
+join two adjacent bytes, which changes no token and spares it most of its rounds.
 """
 
 import json
@@ -22,6 +25,7 @@ from shelfmill.llm.tasks import PORTION_BYTES, map_texts
 
 _NO_MERGE = np.iinfo(np.int32).max
 _UNRANKED = -1
+_LONG_WORD_BYTES = 64
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -82,6 +86,9 @@ class ByteBpe:
         keys = np.append(self._pair_keys(lefts, rights), np.iinfo(np.int64).max)
         order = np.argsort(keys)
         self._sorted_keys, self._key_ranks = keys[order], order.astype(np.int32)
+        spelled, bounds = strings.to_bytes(self._spellings)
+        self._can_join = np.zeros((256, 256), bool)
+        self._can_join[spelled[bounds[lefts + 1] - 1], spelled[bounds[rights]]] = True
         self._ids_of = strings.Memo(lambda words: ragged.to_arrow(*self.encode_words(words)))
 
     def _pair_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -115,6 +122,14 @@ class ByteBpe:
             symbols, ranks, places = symbols[staying], ranks[staying], places[staying]
         return tokens
 
+    def _independent_ends(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """In order, the end of each word and the places in long words that no token can span."""
+        lengths = np.diff(offsets)
+        long = np.flatnonzero(lengths > _LONG_WORD_BYTES)
+        inner = ragged.ranges(offsets[long] + 1, lengths[long] - 1)
+        cuts = inner[~self._can_join[data[inner - 1], data[inner]]]
+        return np.insert(offsets, np.searchsorted(offsets, cuts), cuts)[1:]
+
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pre-tokens, and the offset of each pre-token's first."""
         data, offsets = strings.to_bytes(words)
@@ -124,9 +139,10 @@ class ByteBpe:
         symbols[ragged.ranges(offsets[added], np.diff(offsets)[added])] = self._gap
         symbols[offsets[added]] = self._added_ids[which_added[added]]
 
-        tokens = self._merge_rounds(np.insert(symbols, offsets[1:], self._gap))
+        ends = self._independent_ends(data, offsets)
+        tokens = self._merge_rounds(np.insert(symbols, ends, self._gap))
         filled = np.flatnonzero(tokens != self._gap)
-        return tokens[filled], np.searchsorted(filled, offsets + np.arange(len(offsets)))
+        return tokens[filled], np.searchsorted(filled, offsets + np.searchsorted(ends, offsets, "right"))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -1,7 +1,9 @@
 """BPE encoding, decoding and token counts against the tokenizers library."""
 
 import os
+import random
 from pathlib import Path
+from string import ascii_letters, digits
 
 import pyarrow as pa
 import pytest
@@ -34,6 +36,19 @@ def test_any_ids_decode_as_in_the_library(tokenizer, library, ids):
     assert decoded.to_pylist() == [library.decode(ids, skip_special_tokens=False)]
 
 
+@pytest.mark.parametrize("alphabet", [ascii_letters, digits, "ACGT", "=-*#", "的一是不了人我在有他éжя"])
+def test_very_long_words_encode_as_in_the_library(tokenizer, ids_of, alphabet):
+    texts = ["", "".join(random.Random(0).choices(alphabet, k=30_000)), "", alphabet[0]]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+
+
+def test_a_very_long_word_takes_few_rounds(tokenizer, monkeypatch):
+    rounds, ranks = [], bpe.ByteBpe._ranks
+    monkeypatch.setattr(bpe.ByteBpe, "_ranks", lambda *pairs: rounds.append(1) or ranks(*pairs))
+    tokenizer.encode_words(pa.array(["".join(random.Random(0).choices(ascii_letters, k=100_000))]))
+    assert len(rounds) < 100
+
+
 def test_every_row_makes_the_round_trip(spark, tokenizer, ids_of, rows, monkeypatch):
     monkeypatch.setattr(tasks, "PORTION_BYTES", 1000)
     found = bpe.decode(bpe.encode(documents(spark, rows), tokenizer), tokenizer, text_col="again").collect()
