@@ -13,7 +13,7 @@ from shelfmill.crawl.review_lines import review_text
 from shelfmill.functions import json_text
 from shelfmill.functions.language import SHORT_TEXT_LENGTH, is_long, is_usable
 from shelfmill.models.language_detector import LanguageDetector
-from shelfmill.operators.frames import evaluate_once
+from shelfmill.operators.frames import evaluate_once, not_matching
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.operators.sequences import with_running_sums
 from shelfmill.scratch import materialize
@@ -22,6 +22,9 @@ PAGE = ["appid", "page_no"]
 FIRST_CURSOR = "*"
 FINISHED_OUTCOMES = ("empty", "quota", "same_cursor")
 
+# Most walks end within this many pages. The number decides what is parsed first, and changes no result.
+OPENING_PAGES = 16
+
 
 @dataclass(frozen=True)
 class ReviewPolicy:
@@ -200,14 +203,31 @@ def walk(pages: DataFrame, quota: int = DEFAULT_POLICY.quota) -> DataFrame:
     )
 
 
+def _ended_apps(pages: DataFrame, quota: int) -> DataFrame:
+    """The apps whose walk cannot get past the given pages, whatever follows them."""
+    is_last = F.col("fault").isNotNull() | (F.col("n_seen") == 0) | F.col("repeats_cursor")
+    ended = F.bool_or(is_last) | (F.sum("n_kept") >= quota)
+    return pages.where(F.col("page_no") >= 0).groupBy("appid").agg(ended.alias("ended")).where("ended")
+
+
 def answered_pages(
     responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY, with_reviews: bool = True
 ) -> DataFrame:
-    """The stored input of ``walk``. Without ``with_reviews`` the kept objects are only counted."""
-    summaries = summarise_responses(responses, policy)
-    if not with_reviews:
-        summaries = summaries.withColumn("kept", F.lit(None).cast("array<string>"))
-    return materialize(best_answers(summaries))
+    """The stored input of ``walk``. Without ``with_reviews`` the kept objects are only counted.
+
+    If a walk ends within its opening pages, the app's later pages are neither parsed nor stored.
+    """
+
+    def answers(some: DataFrame) -> DataFrame:
+        summaries = summarise_responses(some, policy)
+        if not with_reviews:
+            summaries = summaries.withColumn("kept", F.lit(None).cast("array<string>"))
+        return materialize(best_answers(summaries))
+
+    is_later = F.col("page_no") >= OPENING_PAGES
+    opening = answers(responses.where(~is_later | F.col("page_no").isNull()))
+    later = not_matching(responses.where(is_later), _ended_apps(opening, policy.quota), ["appid"])
+    return opening.unionByName(answers(later))
 
 
 def walk_status(responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfmill.lake import Lake
 from shelfmill.operators.frames import evaluate_once
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize
+from shelfmill.session import side_by_side
 from shelfmill.sinks.files import write_lines
 from shelfmill.sources.landed import read_text
 
@@ -39,9 +40,12 @@ def collect_reviews(
         .fillna({"outcome": "not_started", "last_page": 0, "finished": False})
         .where(~F.col("finished"))
     )
-    lake.report(unfinished.select("appid", "outcome", "last_page"), "review_walks")
     finished = walks.where("finished")
-    journal.append(finished, review_lines.review_line())
+    side_by_side(
+        lake.spark,
+        lambda: journal.append(finished, review_lines.review_line()),
+        lambda: lake.report(unfinished.select("appid", "outcome", "last_page"), "review_walks"),
+    )
     return finished
 
 

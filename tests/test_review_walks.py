@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from shelfmill.crawl import review_walks
 from shelfmill.operators import sequences
 from tests.brute_force.reviews import walk_app
@@ -24,7 +26,9 @@ def random_response(chance, appid, page_no, attempt):
     }
 
 
-def test_walks_agree_with_a_loop_across_block_borders(spark, monkeypatch):
+@pytest.mark.parametrize("opening_pages", [2, review_walks.OPENING_PAGES])
+def test_walks_agree_with_a_loop_across_block_borders(spark, monkeypatch, opening_pages):
+    monkeypatch.setattr(review_walks, "OPENING_PAGES", opening_pages)
     monkeypatch.setattr(sequences, "BLOCK_ROWS", 2)
     chance, policy = random.Random(11), review_walks.ReviewPolicy(quota=6)
     log = [
@@ -39,3 +43,17 @@ def test_walks_agree_with_a_loop_across_block_borders(spark, monkeypatch):
         review_walks.walk_status(input_frame(spark, "review_responses", log), policy),
         [(appid, w.outcome, w.finished, w.last_page, w.n_seen, len(w.kept)) for appid, w in walks.items()],
     )
+
+
+def test_later_pages_are_read_only_for_walks_that_reach_them(spark):
+    request = {"attempt": 1, "sent_cursor": "a", "fetched_at": at(0), "status": 200}
+    log = [
+        {**request, "appid": appid, "page_no": page_no, "body": review_body([ENGLISH] * per_page, "b")}
+        for appid, per_page in [(1, 10), (2, 1)]
+        for page_no in range(40)
+    ]
+    policy = review_walks.ReviewPolicy(quota=30)
+    pages = review_walks.answered_pages(input_frame(spark, "review_responses", log), policy)
+    assert_same_rows(pages.groupBy("appid").count(), [(1, review_walks.OPENING_PAGES), (2, 40)])
+    walks = review_walks.walk(pages, policy.quota).select("appid", "outcome", "last_page", "n_kept")
+    assert_same_rows(walks, [(1, "quota", 2, 30), (2, "quota", 29, 30)])
