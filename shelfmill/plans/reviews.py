@@ -50,6 +50,12 @@ def price_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_reports.price_at_review_time(visits, read_reviews(spark, data_dir))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare an app's review volume and approval in the four weeks before and after each price change."""
+    visits = read_table(spark, data_dir, "app_contents")
+    return review_reports.price_change_effect(visits, read_reviews(spark, data_dir))
+
+
 def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group authors by the month of their first review, and follow how many keep writing."""
     return review_reports.author_cohorts(read_reviews(spark, data_dir))
