@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmill import storage
 from shelfmill.llm.selection import ROW_KEY, row_key, rows_with_keys
-from shelfmill.llm.tasks import id_and_text
+from shelfmill.llm.texts import id_and_text
 from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize, scratch_folder
 from shelfmill.session import task_count

@@ -14,9 +14,14 @@ from shelfmill.operators.frames import to_all_cores
 END_ID = 1
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text`` and whatever else describes a document."""
-    return to_all_cores(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored documents, on all cores even if their files are few, for heavy work on each text."""
+    return to_all_cores(stored_documents(spark, data_dir))
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:

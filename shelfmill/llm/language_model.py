@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.lattice import SubwordModel
-from shelfmill.llm.tasks import id_and_text, map_texts, per_worker, portions, record, whole_text
+from shelfmill.llm.tasks import map_texts, per_worker, portions, record
+from shelfmill.llm.texts import id_and_text, whole_text
 from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize
 

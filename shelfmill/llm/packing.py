@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.bpe import ByteBpe
-from shelfmill.llm.tasks import id_and_text, per_worker, portions, record
+from shelfmill.llm.tasks import per_worker, portions, record
+from shelfmill.llm.texts import id_and_text
 from shelfmill.llm.totals import sum_over_portions
 
 _SEQUENCES = (

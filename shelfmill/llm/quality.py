@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from shelfmill.llm import ragged
-from shelfmill.llm.tasks import map_texts, per_worker, whole_text
+from shelfmill.llm.tasks import map_texts, per_worker
+from shelfmill.llm.texts import whole_text
 from shelfmill.llm.training import labelled_sample, minimise, sigmoid
 from shelfmill.llm.word_vectors import WordVectors, fit_word_vectors
 

@@ -12,7 +12,7 @@ from shelfmill.llm.exact_dedup import DigestIndex, single_spaced
 from shelfmill.llm.language_model import LanguageModel
 from shelfmill.llm.quality import QualityClassifier
 from shelfmill.llm.substring_dedup import remove_repeated_passages
-from shelfmill.llm.tasks import whole_text
+from shelfmill.llm.texts import whole_text
 from shelfmill.llm.token_counts import count_tokens, frequent_pre_tokens
 from shelfmill.llm.toxicity import ToxicityClassifier
 
@@ -89,7 +89,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays for its text when all are added to a new digest index."""
-    marks = DigestIndex.scratch(spark).add(inputs.documents(spark, data_dir))
+    marks = DigestIndex.scratch(spark).add(inputs.stored_documents(spark, data_dir))
     return marks.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

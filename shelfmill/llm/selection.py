@@ -7,7 +7,7 @@ rows are joined, their columns travel in one struct, where no name can clash wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.llm.tasks import whole_text
+from shelfmill.llm.texts import whole_text
 from shelfmill.operators.frames import lookup
 from shelfmill.operators.ranking import first_per_group
 

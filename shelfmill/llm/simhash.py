@@ -23,7 +23,8 @@ from xxhash import xxh64_intdigest
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.groups import Forest, with_group_minimum
 from shelfmill.llm.selection import ROW_KEY, row_key, rows_with_keys
-from shelfmill.llm.tasks import id_and_text, map_texts
+from shelfmill.llm.tasks import map_texts
+from shelfmill.llm.texts import id_and_text
 from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize
 

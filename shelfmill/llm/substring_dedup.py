@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.selection import ROW_KEY, row_key, with_decisions
-from shelfmill.llm.tasks import id_and_text, map_texts, portions, record
+from shelfmill.llm.tasks import map_texts, portions, record
+from shelfmill.llm.texts import id_and_text
 from shelfmill.scratch import materialize
 from shelfmill.session import overriding, task_count
 

@@ -4,25 +4,16 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
+from shelfmill.llm.texts import whole_text
 
 # Array code needs some tens of bytes per byte of text. A text is never divided, so one may exceed this.
 PORTION_BYTES = 2 << 20
 
 
-def whole_text(text: Column | str) -> Column:
-    """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Just ``doc_id`` and ``text``, so that no other column can clash with a working name."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), whole_text(text_col).alias("text"))
-
-
 def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a task in portions of about ``PORTION_BYTES`` of their column ``text``."""
     for batch in batches:

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.bpe import ByteBpe
 from shelfmill.llm.frequent import frequent_strings
-from shelfmill.llm.tasks import map_texts, per_worker, whole_text
+from shelfmill.llm.tasks import map_texts, per_worker
+from shelfmill.llm.texts import whole_text
 
 _KEY_BYTES = 15
 _CACHED_BYTES = 64

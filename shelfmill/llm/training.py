@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.llm.tasks import id_and_text
+from shelfmill.llm.texts import id_and_text
 from shelfmill.operators.frames import matching
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.scratch import materialize

@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql.readwriter import DataFrameWriter
 
+from shelfmill.llm import queries
 from shelfmill.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from tests.llm.corpus import bag, documents, extras_are_intact, smallest
 from tests.support import physical_plan
@@ -47,3 +48,10 @@ def test_a_later_session_adds_only_new_texts_by_sort_merge(spark, tmp_path, monk
     assert index.buckets == 3 and bag(index.entries().select("keep_id")) == bag([(2,), (5,), (6,)])
     assert re.search("SortMergeJoin.*LeftAnti", plans[0]) and "Bucketed: true" in plans[0]
     assert not re.search("Python|Arrow", plans[0] + physical_plan(marks))
+
+
+def test_the_query_needs_nothing_but_dataframes(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(1, "one text"), (2, "one\ttext")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(type(docs), "rdd", property(lambda _: pytest.fail("a DataFrame became an RDD")))
+    assert bag(queries.exact_dedup(spark, str(tmp_path)).select("doc_id", "kept")) == bag([(1, True), (2, False)])
