@@ -42,8 +42,9 @@ class _Trie:
 class _Lattice:
     """All pieces in some words, each word with its leading blank. Nodes are positions between bytes.
 
-    ``edges`` holds source, target and piece, sorted by the target's distance from its word's start. A step
-    takes the edges of one distance, and so advances all words at once.
+    A node that no piece spans is a joint: all paths pass through it, so the stretches between joints are
+    independent. A step takes the edges that end at one distance from their stretch's start, and so advances
+    all stretches at once. A page of text without spaces thus takes about as few steps as a word.
     """
 
     def __init__(self, words: pa.Array, trie: _Trie):
@@ -51,9 +52,8 @@ class _Lattice:
         # A zero byte after each word gives its last node a position of its own.
         data = np.insert(data, np.repeat(offsets, 2)[1:-1], np.tile([ord(" "), 0], len(words)))
         offsets = offsets + 2 * np.arange(len(offsets))
-        self.firsts, self.lasts, self.word = offsets[:-1], offsets[1:] - 1, ragged.owners(offsets)
         is_last = np.zeros(len(data), bool)
-        is_last[self.lasts] = True
+        is_last[offsets[1:] - 1] = True
 
         sources = targets = np.flatnonzero(~is_last)
         states, edges = np.zeros_like(sources), []
@@ -65,29 +65,38 @@ class _Lattice:
             alive = np.flatnonzero((states > 0) & ~is_last[targets])
             sources, targets, states = sources[alive], targets[alive], states[alive]
 
-        edges = [np.concatenate(column) for column in zip(*edges)]
-        depths = (np.arange(len(data)) - self.firsts[self.word])[edges[1]]
+        sources, targets, pieces = map(np.concatenate, zip(*edges))
+        is_joint = np.cumsum(np.bincount(sources + 1) - np.bincount(targets)) == 0
+        self._joints, self._stretch = np.flatnonzero(is_joint), np.cumsum(is_joint) - 1
+        depths = targets - self._joints[self._stretch][sources]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), stable=True)
-        self.edges = [column[order] for column in edges]
-        self._step_offsets = np.cumsum(np.bincount(depths))
-
-    def forward(self, scores: np.ndarray) -> np.ndarray:
-        """For each node, the log probability of all paths to it from its word's start."""
-        reached = np.full(len(self.word), -np.inf)
-        reached[self.firsts] = 0
-        sources, targets, weights = *self.edges[:2], scores[self.edges[2]]
-        for start, stop in pairwise(self._step_offsets.tolist()):
-            np.logaddexp.at(reached, targets[start:stop], reached[sources[start:stop]] + weights[start:stop])
-        return reached
-
-    def backward(self, scores: np.ndarray) -> np.ndarray:
-        """For each node, the log probability of all paths from it to its word's end."""
-        remaining = np.full(len(self.word), -np.inf)
-        remaining[self.lasts] = 0
-        sources, targets, weights = *self.edges[:2], scores[self.edges[2]]
-        for stop, start in pairwise(self._step_offsets[::-1].tolist()):
-            np.logaddexp.at(remaining, sources[start:stop], remaining[targets[start:stop]] + weights[start:stop])
-        return remaining
+        self._sources, self._targets, self.pieces = sources[order], targets[order], pieces[order]
+        self._offsets, self.step_offsets = offsets, np.cumsum(np.bincount(depths))
+        # Where a recursion reads a node's value. For a joint that is an extra, last entry, which holds log 1.
+        self._read_at = np.where(is_joint, -1, np.arange(len(data)))
+
+    def _recursion(self, scores: np.ndarray, backward: bool = False) -> np.ndarray:
+        """For each node, the log probability of all paths from the joint before it, or to the one after it."""
+        origins, goals = (self._targets, self._sources) if backward else (self._sources, self._targets)
+        origins, weights = self._read_at[origins], scores[self.pieces]
+        sums = np.append(np.full(len(self._read_at), -np.inf), 0)
+        for bounds in pairwise(self.step_offsets[:: -1 if backward else 1].tolist()):
+            step = slice(*sorted(bounds))
+            np.logaddexp.at(sums, goals[step], sums[origins[step]] + weights[step])
+        return sums
+
+    def marginals(self, scores: np.ndarray) -> np.ndarray:
+        """For each word, the log probability of all its paths."""
+        reached = self._recursion(scores)
+        reached[self._offsets[:-1]] = 0
+        return ragged.sums(reached[self._joints], np.searchsorted(self._joints, self._offsets))
+
+    def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected on the paths of words that occur ``counts`` times."""
+        reached, remaining = self._recursion(scores), self._recursion(scores, backward=True)
+        through = reached[self._read_at[self._sources]] + scores[self.pieces] + remaining[self._read_at[self._targets]]
+        shares = np.exp(through - reached[self._joints[self._stretch[self._sources] + 1]])
+        return np.bincount(self.pieces, shares * np.repeat(counts, np.diff(self._offsets))[self._sources], len(scores))
 
 
 class SubwordModel:
@@ -128,7 +137,7 @@ class SubwordModel:
         """The log10 marginal probability of each word."""
         marginals = np.zeros(len(words))
         for part, lattice in self._lattices(words):
-            marginals[part] = lattice.forward(self.scores)[lattice.lasts]
+            marginals[part] = lattice.marginals(self.scores)
         return marginals / np.log(10)
 
     @property
@@ -140,11 +149,7 @@ class SubwordModel:
         uses = np.zeros(len(self.scores))
         for batch in batches:
             for part, lattice in self._lattices(batch["word"]):
-                reached, remaining = lattice.forward(self.scores), lattice.backward(self.scores)
-                word_weights = np.log(batch["count"].to_numpy()[part]) - reached[lattice.lasts]
-                sources, targets, pieces = lattice.edges
-                paths = reached[sources] + self.scores[pieces] + remaining[targets]
-                uses += np.bincount(pieces, np.exp(paths + word_weights[lattice.word[sources]]), len(uses))
+                uses += lattice.expected_uses(self.scores, batch["count"].to_numpy()[part])
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     def adapted(self, words: DataFrame, n_texts: int, rounds: int = 2, prior_weight: float = 1e3) -> "SubwordModel":

@@ -34,6 +34,14 @@ def test_a_word_has_the_sum_of_all_its_segmentations():
     assert -math.inf < model.log10_words(pa.array(["ab" * 2000]))[0] < -1000
 
 
+def test_a_page_without_spaces_takes_as_few_steps_as_a_word():
+    model, phrase = SubwordModel(PIECES, end_score=-3), "漢abébab"
+    page = pa.array([phrase * 20_000])
+    assert max(len(lattice.step_offsets) for _, lattice in model._lattices(page)) < 10
+    once, twice = model.log10_words(pa.array([phrase, phrase * 2]))
+    assert model.log10_words(page)[0] == pytest.approx(once + 19_999 * (twice - once))
+
+
 def test_a_round_of_adaptation_sets_scores_to_expected_uses(spark):
     model, counts = SubwordModel(PIECES, end_score=-3), {"abab": 5, "bé": 2}
     uses = np.exp(model.scores)
