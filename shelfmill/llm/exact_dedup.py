@@ -58,6 +58,18 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
+    def _append_new(self, entries: DataFrame) -> None:
+        new = entries.join(self.entries().hint("merge"), "digest", "left_anti")
+        new.repartition(self.buckets, "digest").write.insertInto(self._table)
+
+    def absorb(self, other: "DigestIndex") -> None:
+        """Take over the texts of another index. One that both hold stays with this index's document.
+
+        Every batch adds a file to each bucket. Absorbing a grown index into a new one leaves one sorted file
+        per bucket, and is the way to more buckets. ``other`` is only read, and a second call changes nothing.
+        """
+        self._append_new(other.entries())
+
     def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Index the new texts of a batch, and say for each of its rows whether it stays.
 
@@ -74,9 +86,7 @@ class DigestIndex:
         rows = materialize(id_and_text(docs, id_col, text_col).select("doc_id", digest, serial, *row_key()))
         first = F.min(F.struct(*ROW_KEY, "serial", "doc_id"))
         groups = materialize(rows.groupBy("digest").agg(first.alias("first"), F.count("*").alias("group_size")))
-
-        new = groups.join(self.entries().hint("merge"), "digest", "left_anti")
-        new.select("digest", "first.doc_id").repartition(self.buckets, "digest").write.insertInto(self._table)
+        self._append_new(groups.select("digest", "first.doc_id"))
 
         owned = groups.join(self.entries().hint("merge"), "digest")
         kept = (F.col("serial") == F.col("first.serial")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))

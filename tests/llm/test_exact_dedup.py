@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
 from shelfmill.llm import queries
@@ -50,6 +51,17 @@ def test_a_later_session_adds_only_new_texts_by_sort_merge(spark, tmp_path, monk
     assert not re.search("Python|Arrow", plans[0] + physical_plan(marks))
 
 
+def test_a_grown_index_moves_into_one_file_per_bucket(spark, tmp_path):
+    grown, fresh = DigestIndex(spark, f"{tmp_path}/grown", 2), DigestIndex(spark, f"{tmp_path}/fresh", 4)
+    for batch in (range(30), range(30, 60)):
+        grown.add(documents(spark, [(n, f"text {n}") for n in batch]))
+    fresh.absorb(grown)
+    assert len(fresh.entries().inputFiles()) == 4
+    fresh.absorb(grown)
+    assert bag(fresh.entries()) == bag(grown.entries()) == bag([(digest(f"text {n}"), n) for n in range(60)])
+    assert bag(fresh.add(documents(spark, [(-1, "text 7")])).select("keep_id", "kept")) == bag([(7, False)])
+
+
 def test_the_query_needs_nothing_but_dataframes(spark, tmp_path, monkeypatch):
     docs = documents(spark, [(1, "one text"), (2, "one\ttext")])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
