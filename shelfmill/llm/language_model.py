@@ -11,15 +11,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmill.llm import ragged, strings
+from shelfmill.llm import model_files, ragged, strings
 from shelfmill.llm.lattice import SubwordModel
 from shelfmill.llm.tasks import map_texts, per_worker, portions, record
 from shelfmill.llm.texts import id_and_text, whole_text
 from shelfmill.operators.frames import lookup
 from shelfmill.scratch import materialize
+from shelfmill.sinks.files import write_table
 
 _COMMON_WORD_BYTES = 64
 _TALLIES = "n_words long, score double, n_common long, common_sum double, rare array<struct<word: string, n: long>>"
@@ -75,6 +76,28 @@ class LanguageModel:
         subwords = vocabulary.adapted(counts, n_texts, rounds)
         return cls(subwords, counts, n_texts, n_words + n_texts, n_different + (n_texts > 0))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in place of the one at ``path``. Scores and word counts are committed together."""
+        piece_bytes, piece_offsets = strings.to_bytes(pa.array(self.subwords.pieces))
+        parameters = model_files.as_rows(
+            spark,
+            piece_bytes=piece_bytes,
+            piece_offsets=piece_offsets,
+            scores=self.subwords.scores,
+            totals=[self.n_texts, self.n_tokens, self.n_types],
+        )
+        write_table(parameters.unionByName(self.word_counts, allowMissingColumns=True), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that was last saved at ``path``. Its word counts are read from there when it scores."""
+        rows = model_files.read_rows(spark, path)
+        saved = model_files.arrays_in(rows)
+        pieces = map(bytes, np.split(saved["piece_bytes"], saved["piece_offsets"][1:-1]))
+        *scores, end_score = saved["scores"]
+        subwords = SubwordModel(dict(zip(pieces, scores, strict=True)), end_score)
+        return cls(subwords, rows.select("word", "count").dropna(), *saved["totals"].tolist())
+
     def score(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", common_words: int = 1 << 21
     ) -> DataFrame:

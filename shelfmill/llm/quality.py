@@ -6,52 +6,62 @@ et al., "On Calibration of Modern Neural Networks", 2017), so a threshold on the
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfmill.llm import ragged
+from shelfmill.llm import model_files, ragged, strings
 from shelfmill.llm.tasks import map_texts, per_worker
 from shelfmill.llm.texts import whole_text
 from shelfmill.llm.training import labelled_sample, minimise, sigmoid
 from shelfmill.llm.word_vectors import WordVectors, fit_word_vectors
+from shelfmill.sinks.files import write_table
 
 _FOLDS = 4
 _STEPS, _BATCH, _DECAY = 1000, 256, 1e-3
 
 
-class Network:
-    """One hidden layer of rectified units on standardised features, trained on the cross-entropy."""
+class Network(NamedTuple):
+    """One hidden layer of rectified units on standardised features."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray, hidden_units: int):
+    centre: np.ndarray
+    scale: np.ndarray
+    first: np.ndarray
+    first_bias: np.ndarray
+    second: np.ndarray
+    second_bias: np.ndarray
+
+    @classmethod
+    def fit(cls, features: np.ndarray, labels: np.ndarray, hidden_units: int) -> "Network":
+        """Train on the cross-entropy. Without examples, every logit is 0."""
         random, n_features = np.random.default_rng(0), features.shape[1]
-        self._centre, self._scale = np.zeros(n_features, np.float32), np.ones(n_features, np.float32)
-        self._layers = [
+        layers = [
             random.standard_normal((n_features, hidden_units), np.float32) / n_features**0.5,
             *(np.zeros(size, np.float32) for size in (hidden_units, hidden_units, 1)),
         ]
-        if len(labels):
-            self._centre, self._scale = features.mean(axis=0), features.std(axis=0) + 1e-4
-            batches = (random.integers(len(labels), size=_BATCH) for _ in range(_STEPS))
-            gradients = (self._gradients(features[batch], labels[batch]) for batch in batches)
-            minimise(self._layers, gradients.__next__, _STEPS, rate=0.01)
+        if not len(labels):
+            return cls(np.zeros(n_features, np.float32), np.ones(n_features, np.float32), *layers)
+        network = cls(features.mean(axis=0), features.std(axis=0) + 1e-4, *layers)
+        batches = (random.integers(len(labels), size=_BATCH) for _ in range(_STEPS))
+        gradients = (network._gradients(features[batch], labels[batch]) for batch in batches)
+        minimise(layers, gradients.__next__, _STEPS, rate=0.01)
+        return network
 
     def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        first, first_bias, second, second_bias = self._layers
-        inputs = (features - self._centre) / self._scale
-        hidden = np.maximum(inputs @ first + first_bias, 0)
-        return inputs, hidden, hidden @ second + second_bias
+        inputs = (features - self.centre) / self.scale
+        hidden = np.maximum(inputs @ self.first + self.first_bias, 0)
+        return inputs, hidden, hidden @ self.second + self.second_bias
 
     def _gradients(self, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        first, _, second, _ = self._layers
         inputs, hidden, logits = self._forward(features)
         errors = ((sigmoid(logits) - labels) / len(labels)).astype(np.float32)
-        hidden_errors = np.outer(errors, second) * (hidden > 0)
+        hidden_errors = np.outer(errors, self.second) * (hidden > 0)
         return [
-            inputs.T @ hidden_errors + _DECAY * first,
+            inputs.T @ hidden_errors + _DECAY * self.first,
             hidden_errors.sum(axis=0),
-            errors @ hidden + _DECAY * second,
+            errors @ hidden + _DECAY * self.second,
             errors.sum(keepdims=True),
         ]
 
@@ -79,7 +89,7 @@ def _unseen_logits(features: np.ndarray, labels: np.ndarray, hidden_units: int)
     fold = np.argsort(np.argsort(labels, stable=True)) % _FOLDS
     logits = np.zeros(len(labels))
     for unseen in (fold == number for number in range(_FOLDS)):
-        logits[unseen] = Network(features[~unseen], labels[~unseen], hidden_units).logits(features[unseen])
+        logits[unseen] = Network.fit(features[~unseen], labels[~unseen], hidden_units).logits(features[unseen])
     return logits
 
 
@@ -121,7 +131,29 @@ class QualityClassifier:
         features = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, n_features)
         targets = table["label"].to_numpy()
         temperature = fit_temperature(_unseen_logits(features, targets, hidden_units), targets)
-        return cls(words, Network(features, targets, hidden_units), temperature, len(targets))
+        return cls(words, Network.fit(features, targets, hidden_units), temperature, len(targets))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in place of the one at ``path``, so that later crawls are judged alike."""
+        word_bytes, word_offsets = strings.to_bytes(self.words.vocabulary)
+        rows = model_files.as_rows(
+            spark,
+            word_bytes=word_bytes,
+            word_offsets=word_offsets,
+            vectors=self.words.vectors,
+            temperature=self.temperature,
+            n_examples=self.n_examples,
+            **self.network._asdict(),
+        )
+        write_table(rows, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The classifier that was last saved at ``path``."""
+        saved = model_files.arrays_in(model_files.read_rows(spark, path))
+        words = WordVectors(strings.from_bytes(saved["word_bytes"], saved["word_offsets"]), saved["vectors"])
+        network = Network(*(saved[name] for name in Network._fields))
+        return cls(words, network, float(saved["temperature"]), int(saved["n_examples"]))
 
     def _probability(self, docs: DataFrame, text_col: str) -> Column:
         shared = per_worker(docs.sparkSession, WordVectors, self.words.vocabulary, self.words.vectors)

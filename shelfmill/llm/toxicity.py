@@ -10,16 +10,17 @@ by heart before it finds them. So only n-grams that are significantly commoner i
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfmill.llm import ragged, strings
+from shelfmill.llm import model_files, ragged, strings
 from shelfmill.llm.tasks import map_texts, record
 from shelfmill.llm.totals import sum_over_portions
 from shelfmill.llm.training import labelled_sample, minimise, sigmoid
+from shelfmill.sinks.files import write_table
 
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
@@ -176,6 +177,15 @@ class ToxicityClassifier:
         layers = _train(table["bag"].combine_chunks(), table["label"].to_numpy(), log_odds, dimensions)
         return cls(SubwordSoftmax(slots, *layers))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in place of the one at ``path``, so that later crawls are judged alike."""
+        write_table(model_files.as_rows(spark, **asdict(self.model)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityClassifier":
+        """The classifier that was last saved at ``path``."""
+        return cls(SubwordSoftmax(**model_files.arrays_in(model_files.read_rows(spark, path))))
+
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, replacing any column of that name.
 

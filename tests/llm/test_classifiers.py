@@ -68,6 +68,15 @@ def test_every_row_gets_a_score_that_depends_on_its_text_alone(spark, request, n
     assert all(0 <= row.score <= 1 and row.score == pytest.approx(score_of[row.text or ""]) for row in found)
 
 
+@pytest.mark.parametrize("name", ["quality", "toxicity"])
+def test_a_saved_classifier_replaces_an_older_one_and_scores_the_same(spark, request, name, tmp_path):
+    trained, docs, path = request.getfixturevalue(name), documents(spark, ODD_ROWS), f"{tmp_path}/model"
+    untrained = trained.fit(documents(spark, []), frame(spark, [], "doc_id long, mark int"), "mark")
+    for classifier in (untrained, trained):
+        classifier.save(spark, path)
+        assert bag(classifier.load(spark, path).score(docs)) == bag(classifier.score(docs))
+
+
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
 def test_without_examples_every_score_is_one_half(spark, classifier):
     untrained = classifier.fit(documents(spark, []), frame(spark, [], "doc_id long, mark int"), "mark")
