@@ -155,6 +155,23 @@ def pack_with_neighbours(
     return shards.applyInArrow(lambda shard: packer.pack(shard, corpus()), _SEQUENCES)
 
 
+def padded(sequences: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
+    """Packed sequences as a trainer reads them: ``sequence_id``, ``ids``, ``n_tokens`` and ``boundaries``.
+
+    ``ids`` is filled up to ``window`` with ``pad_id``, unless its length is a power of two already, and is
+    never cut. ``n_tokens`` counts the ids before the padding. ``boundaries`` lists where each piece starts
+    and where the last one ends, which keeps attention from crossing between documents.
+    """
+    n_tokens = (F.octet_length("ids") / 4).cast("long")
+    length = F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(F.greatest(n_tokens, F.lit(window)))
+    return sequences.select(
+        "sequence_id",
+        F.rpad("ids", (4 * length).cast("int"), F.lit(pad_id.to_bytes(4, "little"))).alias("ids"),
+        n_tokens.alias("n_tokens"),
+        F.array_append("pieces.offset", n_tokens).alias("boundaries"),
+    )
+
+
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of packed sequences, with its ``sequence_id``, its ``ids`` there and their CRC-32."""
 

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
-from shelfmill.llm.packing import pack_with_neighbours, pieces_of
+from shelfmill.llm.packing import pack_with_neighbours, padded, pieces_of
 from tests.llm.corpus import bag, documents, prose, words
+from tests.support import frame
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, tokenizer, ids_of, rows):
@@ -58,3 +59,14 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus():
         return rarity * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * own.total() * 21 / n_words))
 
     assert index.scores(0)[1:] == pytest.approx([sum(weight(word, own) for word in bags[10]) for own in bags[11:]])
+
+
+def test_sequences_are_padded_to_the_window_unless_their_length_is_a_power_of_two(spark):
+    lengths = {1: 1, 3: 8, 4: 4, 7: 8, 8: 8, 9: 9}
+    rows = [(n, np.arange(n, dtype="<u4").tobytes(), [{"offset": 0}, {"offset": n // 2}]) for n in lengths]
+    sequences = frame(spark, rows, "sequence_id long, ids binary, pieces array<struct<offset: long>>")
+    found = padded(sequences, pad_id=50_256, window=8).collect()
+    assert len(found) == len(lengths)
+    for n, ids, n_tokens, boundaries in found:
+        assert np.frombuffer(ids, "<u4").tolist() == [*range(n), *[50_256] * (lengths[n] - n)]
+        assert n_tokens == n and boundaries == [0, n // 2, n]
