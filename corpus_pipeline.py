@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
-tables. Its result is written as Parquet to the shared scratch folder and read back for the next, so a lost
-executor never repeats an earlier stage. An empty table passes through all stages as an empty table, and
-columns beyond ``doc_id`` and ``text`` reach the last one unchanged, whatever their names.
+tables. Its result is written as Parquet and read back for the next, so neither a lost executor nor a restart
+repeats an earlier stage. An empty table passes through all stages as an empty table, and columns beyond
+``doc_id`` and ``text`` reach the last one unchanged, whatever their names.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmill import storage
 from shelfmill.llm import inputs
 from shelfmill.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from shelfmill.llm.packing import pack_with_neighbours, pieces_of
@@ -21,8 +22,9 @@ from shelfmill.llm.queries import SCORE_THRESHOLD
 from shelfmill.llm.simhash import drop_near_duplicates
 from shelfmill.llm.substring_dedup import remove_repeated_passages
 from shelfmill.operators.frames import to_all_cores
-from shelfmill.scratch import materialize, temporary_scratch
+from shelfmill.scratch import scratch_folder, temporary_scratch
 from shelfmill.session import build_session
+from shelfmill.sinks.files import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,21 +79,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store each stage's result as ``<output>/<number>-<name>``, and return the last.
+
+    A stage whose result is committed there is not run again, so a stopped run goes on where it was, and
+    other input needs another folder. A stage's own working tables are freed as soon as it ends.
+    """
+    docs = inputs.stored_documents(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        folder = f"{output}/{number}-{name}"
+        if not storage.is_committed(spark, storage.current(spark, folder)):
+            with temporary_scratch():
+                write_table(stage(spark, docs, sf_dir), folder)
+        docs = spark.read.parquet(storage.current(spark, folder))
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents``, with their results in the shared scratch folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for each stage's result; name it again to resume a stopped run")
     arguments = parser.parse_args()
-    with temporary_scratch():
-        run(build_session(), arguments.tables).write.parquet(arguments.output)
+    run_into(build_session(), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
