@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from shelfmill import storage
 from shelfmill.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, bag, documents, extras_are_intact, prose
 from tests.llm.test_classifiers import junk
@@ -50,6 +51,26 @@ def test_cutting_passages_keeps_every_row_and_null_texts(spark, columns):
     assert len(cut) == len(ODD_ROWS) and [row.doc_id for row in cut if row.text is None] == [1]
 
 
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    write_inputs(spark, tmp_path, CLEAN)
+    working_files = []
+
+    def keep_even(spark, docs, sf_dir):
+        stored = materialize(docs.where("doc_id % 2 = 0"))
+        working_files.append(stored.inputFiles())
+        return stored
+
+    def run(last_column):
+        stages = [("even", keep_even), ("last", lambda spark, docs, sf_dir: docs.selectExpr(last_column))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/output")
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run("if(doc_id < 150, doc_id, raise_error('stopped midway')) AS doc_id")
+    assert bag(run("doc_id")) == bag([(n,) for n in range(100, 160, 2)])
+    assert len(working_files) == 1 and not any(storage.exists(spark, file) for file in working_files[0])
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
