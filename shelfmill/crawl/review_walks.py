@@ -13,7 +13,7 @@ from shelfmill.crawl.review_lines import review_text
 from shelfmill.functions import json_text
 from shelfmill.functions.language import SHORT_TEXT_LENGTH, is_long, is_usable
 from shelfmill.models.language_detector import LanguageDetector
-from shelfmill.operators.frames import evaluate_once, not_matching
+from shelfmill.operators.frames import evaluate_once, matching
 from shelfmill.operators.ranking import first_per_group
 from shelfmill.operators.sequences import with_running_sums
 from shelfmill.scratch import materialize
@@ -203,11 +203,11 @@ def walk(pages: DataFrame, quota: int = DEFAULT_POLICY.quota) -> DataFrame:
     )
 
 
-def _ended_apps(pages: DataFrame, quota: int) -> DataFrame:
-    """The apps whose walk cannot get past the given pages, whatever follows them."""
-    is_last = F.col("fault").isNotNull() | (F.col("n_seen") == 0) | F.col("repeats_cursor")
-    ended = F.bool_or(is_last) | (F.sum("n_kept") >= quota)
-    return pages.where(F.col("page_no") >= 0).groupBy("appid").agg(ended.alias("ended")).where("ended")
+def _continuing_apps(opening: DataFrame, quota: int) -> DataFrame:
+    """The apps whose walk gets through all its opening pages without a gap or a reason to stop."""
+    leads_on = F.col("fault").isNull() & (F.col("n_seen") > 0) & ~F.col("repeats_cursor").eqNullSafe(True)
+    goes_on = (F.count_if(leads_on) == OPENING_PAGES) & (F.sum("n_kept") < quota)
+    return opening.where(F.col("page_no") >= 0).groupBy("appid").agg(goes_on.alias("goes_on")).where("goes_on")
 
 
 def answered_pages(
@@ -215,7 +215,8 @@ def answered_pages(
 ) -> DataFrame:
     """The stored input of ``walk``. Without ``with_reviews`` the kept objects are only counted.
 
-    If a walk ends within its opening pages, the app's later pages are neither parsed nor stored.
+    If a walk ends within its opening pages, the app's later pages are neither parsed nor stored. If all
+    walks do, the log's bodies are read only once.
     """
 
     def answers(some: DataFrame) -> DataFrame:
@@ -225,9 +226,14 @@ def answered_pages(
         return materialize(best_answers(summaries))
 
     is_later = F.col("page_no") >= OPENING_PAGES
-    opening = answers(responses.where(~is_later | F.col("page_no").isNull()))
-    later = not_matching(responses.where(is_later), _ended_apps(opening, policy.quota), ["appid"])
-    return opening.unionByName(answers(later))
+    opening, later = answers(responses.where(~is_later | F.col("page_no").isNull())), responses.where(is_later)
+    # Any one page of an app that has no opening page is enough to tell that its first is missing.
+    strays = later.groupBy("appid").agg(F.min("page_no").alias("page_no")).join(opening, "appid", "left_anti")
+    continuing = _continuing_apps(opening, policy.quota)
+    if continuing.select("appid").union(strays.select("appid")).isEmpty():
+        return opening
+    rest = answers(matching(later, continuing, ["appid"]))
+    return opening.unionByName(rest).unionByName(materialize(strays), allowMissingColumns=True)
 
 
 def walk_status(responses: DataFrame, policy: ReviewPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -57,3 +57,14 @@ def test_later_pages_are_read_only_for_walks_that_reach_them(spark):
     assert_same_rows(pages.groupBy("appid").count(), [(1, review_walks.OPENING_PAGES), (2, 40)])
     walks = review_walks.walk(pages, policy.quota).select("appid", "outcome", "last_page", "n_kept")
     assert_same_rows(walks, [(1, "quota", 2, 30), (2, "quota", 29, 30)])
+
+
+@pytest.mark.parametrize(("logged", "last_page", "n_tables"), [([0, 1, 30, 31], 2, 1), ([30, 31], 0, 3)])
+def test_pages_beyond_a_gap_are_not_parsed(spark, monkeypatch, logged, last_page, n_tables):
+    stored, materialize = [], review_walks.materialize
+    monkeypatch.setattr(review_walks, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    request = {"appid": 1, "attempt": 1, "sent_cursor": "a", "fetched_at": at(0), "status": 200}
+    log = [{**request, "page_no": page_no, "body": review_body([ENGLISH], "b")} for page_no in logged]
+    pages = review_walks.answered_pages(input_frame(spark, "review_responses", log))
+    assert pages.where("page_no >= 30 AND n_seen IS NOT NULL").isEmpty() and len(stored) == n_tables
+    assert_same_rows(review_walks.walk(pages).select("outcome", "last_page"), [("missing_page", last_page)])
