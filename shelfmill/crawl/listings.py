@@ -16,6 +16,9 @@ from shelfmill.scratch import materialize
 WALK = ["run_id", "tagid"]
 REQUEST = [*WALK, "page_no"]
 
+# A body with nothing but an array of whole numbers, which its parsed ids describe completely.
+_PLAIN_BODY = r'\A\s*\{\s*"appids"\s*:\s*\[[0-9,\s]*+\]\s*\}\s*\z'
+
 
 def parse_listings(responses: DataFrame) -> DataFrame:
     """Add ``appids``, the page's elements as text. It is null unless the page is good.
@@ -38,6 +41,20 @@ def walk_pages(responses: DataFrame) -> DataFrame:
     return parse_listings(lookup(responses, walk_ends(responses), WALK, "left"))
 
 
+def without_bodies(pages: DataFrame) -> DataFrame:
+    """Parsed pages as they are worth storing. ``verbatim`` is the id array's text where ``appids`` loses detail."""
+    body = F.col("body")
+    is_irregular = F.col("appids").isNotNull() & ~body.rlike(_PLAIN_BODY)
+    verbatim = F.when(is_irregular, json_text.parse(body, "appids string")["appids"])
+    return pages.withColumn("verbatim", verbatim).drop("body")
+
+
+def id_array() -> Column:
+    """Of ``without_bodies``, the JSON text of a good page's ids, each in the type that the store gave it."""
+    plain = F.concat(F.lit("["), F.array_join("appids", ","), F.lit("]"))
+    return F.coalesce("verbatim", plain).alias("id_array")
+
+
 def _before_end() -> Column:
     return F.coalesce(F.col("page_no") < F.col("end_page"), F.lit(True))
 

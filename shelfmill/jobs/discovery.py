@@ -31,7 +31,7 @@ def _land_newer_pages(lake: Lake, kept: DataFrame) -> None:
     index = lake.keyed_table("landed_listings")
     landed = index.read().withColumnRenamed("run_id", "landed_run_id")
     is_newer = F.coalesce(F.col("run_id") > F.col("landed_run_id"), F.lit(True))
-    newest = first_per_group(kept.select(*LISTING_PAGE, "run_id", "body"), LISTING_PAGE, F.desc("run_id"))
+    newest = first_per_group(kept.select(*LISTING_PAGE, "run_id", listings.id_array()), LISTING_PAGE, F.desc("run_id"))
     to_land = materialize(newest.join(landed, LISTING_PAGE, "left").where(is_newer))
     write_listing_pages(to_land, lake.path("raw", "appids"))
     index.upsert(to_land)
@@ -43,7 +43,7 @@ def land_listings(lake: Lake, tags: DataFrame, responses: DataFrame) -> DataFram
     A file holds the page of the highest run that kept it; other files stay. Failed pages and walks that
     never reached an empty page are reported.
     """
-    pages = materialize(listings.walk_pages(responses.join(tags, "tagid", "left_semi")))
+    pages = materialize(listings.without_bodies(listings.walk_pages(responses.join(tags, "tagid", "left_semi"))))
     kept = listings.kept_pages(pages)
     side_by_side(
         lake.spark,

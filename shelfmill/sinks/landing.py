@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmill.functions import json_text
 from shelfmill.sinks.files import write_files
 
 
@@ -34,6 +33,5 @@ def listing_file() -> Column:
 
 
 def write_listing_pages(pages: DataFrame, root: str) -> None:
-    """Replace the file of each good listing response with its id array. Other files stay."""
-    id_array = json_text.parse(F.col("body"), "appids string")["appids"]
-    write_files(pages.select(listing_file(), id_array.alias("text")), root)
+    """Replace the file of each listing page with the JSON text in its ``id_array``. Other files stay."""
+    write_files(pages.select(listing_file(), F.col("id_array").alias("text")), root)

@@ -56,6 +56,20 @@ def test_landing_replaces_only_the_pages_of_a_higher_run(spark, lake):
     assert_same_rows(lake.read("rejects", "listing_files"), [("7/cut.json", "not_one_json_array")])
 
 
+def test_landed_ids_keep_their_types_though_no_body_is_stored(spark, lake):
+    bodies = [
+        '{"appids": [1, 123456789012345678901234567890]}',
+        '{"appids": ["2", -3, 4.5, [6]]}',
+        '{"appids": [7], "appids": ["8"]}',
+        '{"other": {"appids": [9]}, "appids": ["10"]}',
+    ]
+    log = input_frame(spark, "listing_responses", [(1, 7, n, at(0), 200, body) for n, body in enumerate(bodies)])
+    kept = discovery.land_listings(lake, input_frame(spark, "store_tags", [(7, "Indie")]), log)
+    landed = {name: json.loads(text) for name, text in files_below(lake.path("raw", "appids")).items()}
+    assert landed == {f"7/query_{n}.json": json.loads(body)["appids"] for n, body in enumerate(bodies)}
+    assert "body" not in kept.columns and kept.where("verbatim IS NULL").count() == 1
+
+
 def test_the_catalog_grows_by_retries_and_never_doubles(spark, lake):
     log = [(1, 1, at(0), 200, edited_page({"Genre:": ""})), (2, 1, at(0), 503, ""), (3, 1, at(0), 200, STORE_PAGE)]
     retried = [*log, (2, 2, at(9), 200, STORE_PAGE)]
