@@ -30,44 +30,50 @@ def _spread(entries: DataFrame) -> DataFrame:
     return entries.repartition(max(cores, entries.count() // _PATHS_PER_TASK), "path")
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+def _entries(system: fs.FileSystem, folder: str, sizes: bool) -> Iterator[tuple[str, int | None]]:
     """The name and size of each entry of a folder; a subfolder has no size.
 
-    A mounted folder is streamed. Arrow's remote clients offer only a folder's whole listing at once.
+    A mounted folder is streamed. There each size is a request of its own, so without ``sizes`` it is given
+    as 0. Arrow's remote clients offer only a folder's whole listing at once.
     """
     if not isinstance(system, fs.LocalFileSystem):
         listing = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
         yield from ((entry.base_name, entry.size) for entry in listing)
     elif os.path.isdir(folder):
+        size_of = os.path.getsize if sizes else lambda _: 0
         with os.scandir(folder) as listing:
-            yield from ((entry.name, entry.stat().st_size if entry.is_file() else None) for entry in listing)
+            yield from ((entry.name, size_of(entry) if entry.is_file() else None) for entry in listing)
 
 
-def list_files(spark: SparkSession, root: str, depth: int = 0) -> DataFrame:
+def list_files(spark: SparkSession, root: str, depth: int = 0, sizes: bool = True) -> DataFrame:
     """Relative ``path`` and ``size`` of each file exactly ``depth`` folders below ``root``; none is opened.
 
     The listing leaves its task in bounded batches and is stored. Otherwise the optimizer would take it for
-    the single row that it grows from, and might broadcast it.
+    the single row that it grows from, and might broadcast it. Without ``sizes`` there is only ``path``,
+    which spares the listing task a request for each file.
     """
     client = storage.task_client(spark, root)
 
     def children(folders: DataFrame) -> DataFrame:
-        return folders.mapInArrow(lambda batches: listing_batches(*client(), batches), "path string, size bigint")
+        return folders.mapInArrow(lambda paths: listing_batches(*client(), paths, sizes), "path string, size bigint")
 
     is_folder = F.col("size").isNull()
     entries = children(spark.range(1, numPartitions=1).select(F.lit("").alias("path")))
     for _ in range(depth):
         entries = children(_spread(entries.where(is_folder)))
-    return materialize(entries.where(~is_folder))
+    files = entries.where(~is_folder)
+    return materialize(files if sizes else files.drop("size"))
 
 
-def listing_batches(system: fs.FileSystem, base: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def listing_batches(
+    system: fs.FileSystem, base: str, folders: Iterator[pa.RecordBatch], sizes: bool = True
+) -> Iterator[pa.RecordBatch]:
     """The entries of each ``path`` below ``base``, a bounded number at a time."""
     entries = (
         {"path": f"{folder}/{name}".lstrip("/"), "size": size}
         for batch in folders
         for folder in batch["path"].to_pylist()
-        for name, size in _entries(system, f"{base}/{folder}")
+        for name, size in _entries(system, f"{base}/{folder}", sizes)
     )
     while portion := list(islice(entries, _ENTRIES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(portion, _ENTRY_SCHEMA)

@@ -39,7 +39,7 @@ def read_tags(spark: SparkSession, path: str) -> DataFrame:
 
 def read_listing_pages(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``tag`` and ``appids`` of each ``<root>/<tag>/<file>``; an unreadable file has null ids."""
-    files = list_files(spark, root, depth=1).withColumn("tag", F.substring_index("path", "/", 1))
+    files = list_files(spark, root, depth=1, sizes=False).withColumn("tag", F.substring_index("path", "/", 1))
     appids = json_text.id_texts(F.col("text"))
     return with_file_text(files, root).select("path", "tag", appids.alias("appids"))
 
@@ -87,7 +87,7 @@ def read_batch_manifests(
 def list_landed_ids(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``path`` and ``appid`` of each ``<folder>/<appid><suffix>``, from the names alone."""
     stem = F.left("path", F.length("path") - len(suffix))
-    return list_files(spark, folder).where(F.col("path").endswith(suffix)).withColumn("appid", stem)
+    return list_files(spark, folder, sizes=False).where(F.col("path").endswith(suffix)).withColumn("appid", stem)
 
 
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,6 +78,14 @@ def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
     assert [len(batch) for batch in batches] == [4, 4, 2]
 
 
+def test_names_alone_are_listed_without_a_request_per_file(tmp_path, monkeypatch):
+    (tmp_path / "7.json").write_text("{}")
+    (tmp_path / "folder").mkdir()
+    monkeypatch.setattr("os.path.getsize", lambda _: pytest.fail("a file was asked for its size"))
+    (batch,) = listing_batches(fs.LocalFileSystem(), str(tmp_path), iter([pa.record_batch({"path": [""]})]), False)
+    assert {entry["path"]: entry["size"] for entry in batch.to_pylist()} == {"7.json": 0, "folder": None}
+
+
 def test_tasks_reach_an_object_store_with_the_session_settings(spark, monkeypatch):
     monkeypatch.setattr(fs, "S3FileSystem", dict)
     # The endpoint and the key are made up for the test.
