@@ -1,79 +1,67 @@
 """Packing documents into training sequences with their lexical neighbours.
 
 A first pass gathers BM25 statistics of the whole corpus. Documents are then dealt into shards of bounded
-size, in order of their MinHash, so that texts with words in common tend to meet. Each shard builds its
-inverted index. A seed document opens a window, and its best unused neighbours fill it; the one that
-overflows is cut, and its rest seeds the next window. So only a shard's last sequence needs padding.
+size, and each shard builds its inverted index. A seed document opens a window, and its best unused
+neighbours in all shards fill it; the one that overflows is cut, and its rest seeds the next window.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.bpe import ByteBpe
+from shelfmill.llm.chains import Piece, fill_windows
+from shelfmill.llm.retrieval import POSTING_LISTS, ShardedIndex, posting_lists
 from shelfmill.llm.tasks import per_worker, portions, record
 from shelfmill.llm.texts import id_and_text
 from shelfmill.llm.totals import sum_over_portions
+from shelfmill.scratch import materialize, scratch_folder
 
 _SEQUENCES = (
     "sequence_id long, ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, offset: long, doc_tokens: long>>"
 )
+_SHARDS = f"shard long, n_tokens binary, doc_id array<long>, ids array<binary>, {POSTING_LISTS}"
 
-# A text's place in the order of shards is given by two MinHash values of nine bits.
-_MIN_HASH_BITS = 9
-_PLACES = 1 << 2 * _MIN_HASH_BITS
+_SHARDS_PER_FILE = 4
+_PIECES_PER_WRITE = 1 << 17
+# Up to so many pieces are sent to the documents, which saves one shuffle of all ids.
+_BROADCAST_PIECES = 1 << 19
 # Added to the size of each text, which bounds the number of texts in a shard and so the cost of a query.
 _ROW_BYTES = 256
 
 
-def _places(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    has_words = np.diff(offsets) > 0
-    places = np.zeros(len(has_words), np.int64)
-    for half in hashes.view(np.uint32).reshape(-1, 2).T:
-        least = np.minimum.reduceat(half, offsets[:-1][has_words])
-        places[has_words] = places[has_words] << _MIN_HASH_BITS | least % (1 << _MIN_HASH_BITS)
-    return places
-
-
 def _add_statistics(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
     texts = portion["text"]
-    words = hashed_words(texts)
-    postings = Postings(*words)
+    postings = Postings(*hashed_words(texts))
     np.add.at(totals["document_frequency"], postings.slot, 1)
-    np.add.at(totals["place_bytes"], _places(*words), np.diff(strings.to_bytes(texts)[1]) + _ROW_BYTES)
+    totals["n_bytes"] += len(strings.to_bytes(texts)[0]) + _ROW_BYTES * len(texts)
     totals["corpus"] += len(texts), postings.text_lengths.sum()
 
 
-def _shard_of(texts: DataFrame, place_bytes: np.ndarray, shard_bytes: int) -> Column:
-    """Lay all places end to end by their bytes, and put each text at a hashed point within its place.
-
-    A place with many copies so spreads over as many shards as it needs, and small places share one.
-    """
-    layout = per_worker(texts.sparkSession, ragged.offsets_of, place_bytes)
-    shards_per_byte = -(-place_bytes.sum() // shard_bytes) / max(place_bytes.sum(), 1)
+def _shard_of(n_shards: int) -> Column:
+    """A shard by the hash of each row. Repeats of one row spread over all shards."""
 
     @F.arrow_udf("long")
     def shard(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        starts, seen = layout(), Counter()
-        for portion in portions(map(pa.RecordBatch.from_struct_array, batches)):
-            places = _places(*hashed_words(portion["text"]))
-            salts = portion["salt"].to_numpy().copy()
+        seen = Counter()
+        for batch in map(pa.RecordBatch.from_struct_array, batches):
+            salts = batch["salt"].to_numpy().copy()
             # Repeats of a whole row are interchangeable, so numbering them is safe when a task runs again.
-            for row, (salt, task) in enumerate(zip(salts.tolist(), portion["task"].to_pylist())):
+            for row, (salt, task) in enumerate(zip(salts.tolist(), batch["task"].to_pylist())):
                 salts[row] ^= seen[salt] and seen[salt] + (task << 32)
                 seen[salt] += 1
-            within = strings.mix(salts.view(np.uint64)).view(np.int64) % (starts[places + 1] - starts[places])
-            yield pa.array(((starts[places] + within) * shards_per_byte).astype(np.int64))
+            yield pa.array(strings.mix(salts.view(np.uint64)).view(np.int64) % n_shards)
 
-    return shard(F.struct("text", F.xxhash64("doc_id", "text").alias("salt"), F.spark_partition_id().alias("task")))
+    return shard(F.struct(F.xxhash64("doc_id", "text").alias("salt"), F.spark_partition_id().alias("task")))
 
 
 def _fill_order(index: InvertedIndex, n_tokens: list[int], window: int) -> list[int]:
@@ -97,9 +85,30 @@ class _Packer:
     window: int
     end_id: int
 
-    def pack(self, shard: pa.Table, corpus: CorpusStatistics) -> pa.Table:
+    def _encoded(self, shard: pa.Table) -> tuple[pa.Table, pa.Array]:
         rows = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-        id_lists = pa.concat_arrays([self.tokenizer.encode(part["text"]) for part in portions(rows.to_batches())])
+        return rows, pa.concat_arrays([self.tokenizer.encode(part["text"]) for part in portions(rows.to_batches())])
+
+    def index(self, shard: pa.Table, corpus: CorpusStatistics) -> pa.Table:
+        """One row with a shard's encoded documents and its posting lists."""
+        rows, id_lists = self._encoded(shard)
+        ids, offsets = ragged.from_arrow(id_lists)
+        stream, n_tokens = np.insert(ids.to_numpy(), offsets[1:], self.end_id).astype("<u4"), np.diff(offsets) + 1
+        encoded = strings.from_bytes(stream, 4 * ragged.offsets_of(n_tokens)).cast(pa.binary())
+        whole = np.array([0, len(rows)])
+        return pa.table(
+            {
+                "shard": rows["shard"][:1],
+                "n_tokens": [n_tokens.astype(np.int32).tobytes()],
+                "doc_id": ragged.to_arrow(rows["doc_id"].combine_chunks(), whole),
+                "ids": ragged.to_arrow(encoded, whole),
+                **{name: [value] for name, value in posting_lists(rows["text"].combine_chunks(), corpus).items()},
+            }
+        )
+
+    def pack(self, shard: pa.Table, corpus: CorpusStatistics) -> pa.Table:
+        """The sequences of a corpus that is a single shard, where no search has to leave the task."""
+        rows, id_lists = self._encoded(shard)
         n_tokens = id_lists.value_lengths().to_numpy() + 1
         order = _fill_order(InvertedIndex(rows["text"].combine_chunks(), corpus), n_tokens.tolist(), self.window)
 
@@ -118,13 +127,48 @@ class _Packer:
         )
         return pa.table(
             {
-                "sequence_id": (rows["shard"][0].as_py() << 32) + np.arange(len(windows) - 1),
+                "sequence_id": np.arange(len(windows) - 1),
                 "ids": strings.from_bytes(stream, 4 * windows).cast(pa.binary()),
                 "pieces": ragged.to_arrow(pieces, np.searchsorted(cuts, windows)),
             }
         )
 
 
+def _stored_pieces(spark: SparkSession, pieces: Iterator[Piece], firsts: np.ndarray) -> DataFrame:
+    """A table of pieces, in which ``shard`` and ``row`` name the document."""
+    folder = scratch_folder(spark, "pieces")
+    while portion := list(islice(pieces, _PIECES_PER_WRITE)):
+        columns = dict(zip(Piece._fields, np.array(portion).T))
+        documents = columns.pop("document")
+        shards = np.searchsorted(firsts, documents, "right") - 1
+        table = pa.table({"shard": shards, "row": documents - firsts[shards], **columns})
+        spark.createDataFrame(table).write.mode("append").parquet(folder)
+    stored = spark.read.parquet(folder)
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_PIECES else stored
+
+
+def _pack_across(shards: DataFrame, n_shards: int, window: int) -> DataFrame:
+    """Plan all windows from the documents' lengths and posting lists, and then bring their ids together."""
+    lengths = dict(shards.select("shard", "n_tokens").collect())
+    by_shard = [np.frombuffer(lengths.get(shard, b""), np.int32) for shard in range(n_shards)]
+    firsts = ragged.offsets_of(np.array([len(n_tokens) for n_tokens in by_shard]))
+    passes = fill_windows(ShardedIndex(shards, firsts), np.concatenate(by_shard), window, n_padded=n_shards)
+    pieces = _stored_pieces(shards.sparkSession, chain.from_iterable(passes), firsts)
+
+    documents = shards.select("shard", F.posexplode(F.arrays_zip("doc_id", "ids")).alias("row", "document"))
+    doc_tokens = (F.octet_length("document.ids") / 4).cast("long").alias("doc_tokens")
+    part = F.struct(
+        "offset",
+        F.struct("document.doc_id", "start", "length", "offset", doc_tokens).alias("piece"),
+        F.substring("document.ids", 4 * F.col("start") + 1, 4 * F.col("length")).alias("ids"),
+    )
+    windows = documents.join(pieces, ["shard", "row"]).select("sequence_id", part.alias("part"))
+    parts = F.sort_array(F.collect_list("part")).alias("parts")
+    sequences = windows.repartition("sequence_id").groupBy("sequence_id").agg(parts)
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda before, after: F.concat(before, after))
+    return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.piece").alias("pieces"))
+
+
 def pack_with_neighbours(
     docs: DataFrame,
     tokenizer: ByteBpe,
@@ -140,19 +184,31 @@ def pack_with_neighbours(
     ``end_id``. A piece names its ``doc_id``, that document's ``doc_tokens``, its ``start`` there, its
     ``length`` and its ``offset`` in the sequence. Each id lies in exactly one piece.
 
-    Neighbours are sought within shards of about ``shard_bytes`` of text; larger shards find closer ones and
-    cost more per query. Equal scores go to the smaller id. A null or empty text is just ``end_id``, a long
-    text runs over several sequences, and a repeated row or a null id is packed like any other. An empty
-    table gives no rows, and other columns are not read.
+    Every seed is scored against all unused documents, so the work grows with the square of the corpus. The
+    index is cut into shards of about ``shard_bytes`` of text, and at most as many sequences as there are
+    shards need padding. With several shards the search runs during this call, and the application holds
+    each document's length and whether it is used. Equal scores go to the earlier shard, then the smaller id.
+
+    A null or empty text is just ``end_id``, a long text runs over several sequences, and a repeated row or a
+    null id is packed like any other. An empty table gives no rows, and other columns are not read.
     """
     if not 0 < shard_bytes <= Postings.MAX_TEXTS * _ROW_BYTES // 2:
         raise ValueError("shard_bytes must be positive and at most 128 MiB")
     texts = id_and_text(docs, id_col, text_col)
-    totals = sum_over_portions(texts, _add_statistics, document_frequency=TERM_SLOTS, place_bytes=_PLACES, corpus=2)
+    totals = sum_over_portions(texts, _add_statistics, document_frequency=TERM_SLOTS, n_bytes=1, corpus=2)
     corpus = per_worker(docs.sparkSession, CorpusStatistics, *totals["corpus"], totals["document_frequency"])
     packer = _Packer(tokenizer, window, end_id)
-    shards = texts.withColumn("shard", _shard_of(texts, totals["place_bytes"], shard_bytes)).groupBy("shard")
-    return shards.applyInArrow(lambda shard: packer.pack(shard, corpus()), _SEQUENCES)
+    n_shards = -(-int(totals["n_bytes"][0]) // shard_bytes)
+    if n_shards <= 1:
+        together = texts.withColumn("shard", F.lit(0)).groupBy("shard")
+        return together.applyInArrow(lambda shard: packer.pack(shard, corpus()), _SEQUENCES)
+
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_files = cores * -(-n_shards // (cores * _SHARDS_PER_FILE))
+    dealt = texts.withColumn("shard", _shard_of(n_shards)).withColumn("file", (F.col("shard") % n_files).cast("int"))
+    shards = dealt.repartitionById(n_files, "file").groupBy("file", "shard")
+    indexed = materialize(shards.applyInArrow(lambda shard: packer.index(shard, corpus()), _SHARDS))
+    return _pack_across(indexed, n_shards, window)
 
 
 def padded(sequences: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

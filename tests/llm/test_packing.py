@@ -4,13 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfmill.llm import chains
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.packing import pack_with_neighbours, padded, pieces_of
+from shelfmill.llm.retrieval import POSTING_LISTS, ShardedIndex, posting_lists
 from tests.llm.corpus import bag, documents, prose, words
 from tests.support import frame
 
@@ -61,6 +65,70 @@ def test_scores_follow_the_formula_with_statistics_of_the_whole_corpus():
     assert index.scores(0)[1:] == pytest.approx([sum(weight(word, own) for word in bags[10]) for own in bags[11:]])
 
 
+def all_scores(texts):
+    """BM25 of every pair by its formula. Words with the same slot share their document frequency."""
+    bags = [Counter(words(text)) for text in texts]
+    mean_length, held = sum(map(Counter.total, bags)) / len(bags), [word for own in bags for word in own]
+    postings = Postings(*hashed_words(pa.array(held)))
+    holders = {held[n]: count for n, count in zip(postings.text, np.bincount(postings.slot)[postings.slot])}
+
+    def weight(word, own):
+        rarity = math.log(1 + (len(bags) - holders[word] + 0.5) / (holders[word] + 0.5))
+        return rarity * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
+
+    return np.array([[sum(weight(word, own) for word in query.keys() & own) for own in bags] for query in bags])
+
+
+def test_a_seed_is_followed_by_its_best_neighbour_in_whichever_shard(spark, tokenizer):
+    texts = [" ".join([f"pair{n // 2}", *(f"own{n}x{k}" for k in range(12))]) for n in range(80)]
+    scores = all_scores(texts)
+    np.fill_diagonal(scores, -1)
+    docs = documents(spark, list(enumerate(texts)))
+    sequences = pack_with_neighbours(docs, tokenizer, end_id=1, window=160, shard_bytes=4000).collect()
+    windows = [[piece.doc_id for piece in row.pieces] for row in sequences if len(row.pieces) > 1]
+    # Only the earlier of a pair can claim the other, and only while nothing else has.
+    assert sum(scores[seed].argmax() == second for seed, second, *_ in windows) >= len(windows) / 3
+    again = pack_with_neighbours(docs.repartition(3), tokenizer, end_id=1, window=160, shard_bytes=4000)
+    assert sorted(again.collect()) == sorted(sequences)
+
+
+def test_a_search_of_many_shards_finds_what_brute_force_does(spark):
+    texts = ["", *(prose(n, 5 + n) for n in range(119))]
+    postings, firsts = Postings(*hashed_words(pa.array(texts))), np.array([0, 1, *range(10, 121, 10)])
+    corpus = CorpusStatistics(120, postings.text_lengths.sum(), np.bincount(postings.slot, minlength=TERM_SLOTS))
+    lists = [posting_lists(pa.array(texts[first:end]), corpus) for first, end in pairwise(firsts)]
+    shards = frame(spark, [(n, *own.values()) for n, own in enumerate(lists)], f"shard long, {POSTING_LISTS}")
+    seeds, wanted = np.arange(120)[::-1], np.arange(120) % 7 != 3
+    found = ShardedIndex(shards.repartition(3), firsts).neighbours(seeds, wanted, depth=5)
+    for scores, best in zip(all_scores(texts)[seeds], found, strict=True):
+        assert wanted[best].all() and len(set(best)) == 5
+        assert scores[best] == pytest.approx(np.sort(scores[wanted])[::-1][:5], rel=1e-5)
+
+
+def test_each_claim_is_the_best_unused_document_however_short_the_lists(monkeypatch):
+    chance = np.random.default_rng(0)
+    scores, n_tokens = chance.random((300, 300)) + 3 * chance.random(300), chance.integers(1, 40, 300)
+    fill = chains._Claims.fill
+
+    def neighbours(seeds, wanted, depth):
+        return [ranked[wanted[ranked]][:depth] for ranked in np.argsort(-scores[seeds])]
+
+    def checked_fill(claims, chain, ranked):
+        seed, before = chain.seed, claims.unused.copy()
+        opened = fill(claims, chain, ranked)
+        taken = np.flatnonzero(before & ~claims.unused)
+        assert seed < 0 or set(taken) == set(neighbours([seed], before, len(taken))[0])
+        return opened
+
+    monkeypatch.setattr(chains, "_LEAST_DEPTH", 1)
+    monkeypatch.setattr(chains._Claims, "fill", checked_fill)
+    pieces = sum(chains.fill_windows(SimpleNamespace(neighbours=neighbours), n_tokens, window=32, n_padded=2), [])
+    tokens = sorted((piece.document, piece.start + n) for piece in pieces for n in range(piece.length))
+    assert tokens == [(document, n) for document, length in enumerate(n_tokens) for n in range(length)]
+    filled = Counter(piece.sequence_id for piece in pieces for _ in range(piece.length))
+    assert sum(length != 32 for length in filled.values()) <= 2
+
+
 def test_sequences_are_padded_to_the_window_unless_their_length_is_a_power_of_two(spark):
     lengths = {1: 1, 3: 8, 4: 4, 7: 8, 8: 8, 9: 9}
     rows = [(n, np.arange(n, dtype="<u4").tobytes(), [{"offset": 0}, {"offset": n // 2}]) for n in lengths]
