@@ -95,7 +95,7 @@ def _unseen_logits(features: np.ndarray, labels: np.ndarray, hidden_units: int)
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Scores a text by the probability that it would be labelled 1, good. The model takes about 5 MB."""
+    """Scores a text by the probability that it would be labelled 1, good. The model takes about 22 MB."""
 
     words: WordVectors
     network: Network

@@ -3,8 +3,13 @@
 Each word has a sparse random index vector of a few +1 and -1. Its own vector is the sum of the index
 vectors of its neighbours all over the corpus, rotated one way for those before it and the other way for
 those after. Words in like surroundings so get like vectors, from one pass of additions.
+
+The commonest words have a row of sums each. Any other word is told apart by a combination of shared rows, as
+in hash embeddings (Svenstrup et al., 2017): two by a hash of the whole word, and one by its ending, which
+says something even of a word that was never seen.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,43 +17,72 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmill.llm import ragged, strings
-from shelfmill.llm.frequent import frequent_strings
+from shelfmill.llm.tasks import portions
 from shelfmill.llm.totals import sum_over_portions
 
-_ENDING_ROWS = 2048
+_ENDING_ROWS, _HASH_ROWS = 2048, 1 << 15
+_SHARED_ROWS = _ENDING_ROWS + 2 * _HASH_ROWS
 _WORD_BYTES = 32
 _INDEX_SIGNS = (1, -1, 1, -1)
 _POOLED_AT_ONCE = 4096
 
 
-def _rows(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each word's vector, and the offset of each text's first word."""
-    words, text_offsets = strings.split_words(texts)
+def _rows(words: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's own row or else its ending's, and the two rows by hash that count if it has none of its own."""
     rows = pc.index_in(words, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
     rare = np.flatnonzero(rows < 0)
     data, offsets = strings.to_bytes(words)
     lengths = np.minimum(np.diff(offsets)[rare], 2)
     endings = strings.read_numbers(data, offsets[rare + 1] - lengths, lengths)
     rows[rare] = len(vocabulary) + strings.mix(endings) % _ENDING_ROWS
-    return rows, text_offsets
+    halves = strings.hashes(words).view(np.uint32).reshape(-1, 2).T
+    return rows, halves % _HASH_ROWS + np.array([[0], [_HASH_ROWS]]) + len(vocabulary) + _ENDING_ROWS
+
+
+def _commonest_words(texts: DataFrame, size: int) -> pa.Array:
+    """The ``size`` commonest words of up to 32 bytes, by exact counts and then in order of their bytes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portions(batches):
+            words, counts = strings.split_words(portion["text"])[0].value_counts().flatten()
+            yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
+
+    counts = texts.select("text").mapInArrow(count, "word string, count long")
+    totals = counts.where(F.octet_length("word") <= _WORD_BYTES).groupBy("word").agg(F.sum("count").alias("count"))
+    return totals.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].combine_chunks()
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector of length 1 for each word of ``vocabulary``. Other words share one per two-byte ending."""
+    """A vector of length 1 for each word of ``vocabulary``, and after them the rows that other words combine."""
 
     vocabulary: pa.Array
     vectors: np.ndarray
 
+    def __post_init__(self) -> None:
+        if len(self.vectors) != len(self.vocabulary) + _SHARED_ROWS:
+            raise ValueError("these word vectors have another layout of shared rows; fit them again")
+
+    def of_words(self, words: pa.Array) -> np.ndarray:
+        """The vector of each word, whether or not it is in the vocabulary."""
+        rows, hashed = _rows(words, self.vocabulary)
+        vectors, rare = self.vectors.take(rows, axis=0), np.flatnonzero(rows >= len(self.vocabulary))
+        sums = vectors[rare] + self.vectors[hashed[0, rare]] + self.vectors[hashed[1, rare]]
+        vectors[rare] = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-6)[:, None]
+        return vectors
+
     def pool(self, texts: pa.Array) -> np.ndarray:
         """Per text: its mean word vector, the mean size of the step between adjacent vectors, and its log length."""
-        rows, offsets = _rows(texts, self.vocabulary)
+        words, offsets = strings.split_words(texts)
+        different, rows = strings.distinct(words)
+        table = self.of_words(different)
         totals, steps = np.zeros((2, len(texts), self.vectors.shape[1]), np.float32)
         for text, (first, end) in enumerate(pairwise(offsets.tolist())):
             for start in range(first, end, _POOLED_AT_ONCE):
-                vectors = self.vectors.take(rows[start : min(start + _POOLED_AT_ONCE + 1, end)], axis=0)
+                vectors = table.take(rows[start : min(start + _POOLED_AT_ONCE + 1, end)], axis=0)
                 totals[text] += vectors[:_POOLED_AT_ONCE].sum(axis=0)
                 steps[text] += np.abs(vectors[1:] - vectors[:-1]).sum(axis=0)
         n_words = np.diff(offsets).astype(np.float32)[:, None]
@@ -57,20 +91,26 @@ class WordVectors:
 
 def fit_word_vectors(texts: DataFrame, vocabulary_size: int = 16_384, dimensions: int = 64) -> WordVectors:
     """Learn from every word of the column ``text``. Words keep their case and punctuation."""
-    vocabulary = frequent_strings(texts, lambda part: strings.split_words(part)[0], vocabulary_size, _WORD_BYTES)
-    n_rows = len(vocabulary) + _ENDING_ROWS
-    identities = np.append(strings.hashes(vocabulary), np.arange(_ENDING_ROWS, dtype=np.uint64) << 8)
-    places = [(strings.mix(identities + n) % dimensions).view(np.int64) for n in range(len(_INDEX_SIGNS))]
+    vocabulary = _commonest_words(texts, vocabulary_size)
+    n_rows = len(vocabulary) + _SHARED_ROWS
 
     def add_neighbours(totals: dict[str, np.ndarray], portion: pa.RecordBatch) -> None:
-        rows, offsets = _rows(portion["text"], vocabulary)
+        words, offsets = strings.split_words(portion["text"])
+        different, word_at = strings.distinct(words)
+        (rows, hashed), identities = _rows(different, vocabulary), strings.hashes(different)
+        places = [(strings.mix(identities + n) % dimensions).view(np.int64) for n in range(len(_INDEX_SIGNS))]
         followed = ragged.ranges(offsets[:-1], np.maximum(np.diff(offsets) - 1, 0))
-        before, after = rows[followed], rows[followed + 1]
-        for cells, neighbours, turn in ((before * dimensions, after, 1), (after * dimensions, before, -1)):
+        before, after = word_at[followed], word_at[followed + 1]
+        for centres, neighbours, turn in ((before, after, 1), (after, before, -1)):
+            rare = np.flatnonzero(rows[centres] >= len(vocabulary))
+            cells = np.concatenate([rows[centres], *hashed[:, centres[rare]]]) * dimensions
+            seen = np.concatenate([neighbours, neighbours[rare], neighbours[rare]], dtype=np.int64)
             for place, sign in zip(places, _INDEX_SIGNS):
-                np.add.at(totals["contexts"], cells + ((place + turn) % dimensions)[neighbours], sign)
+                np.add.at(totals["contexts"], cells + ((place + turn) % dimensions)[seen], sign)
 
-    contexts = sum_over_portions(texts, add_neighbours, contexts=n_rows * dimensions)["contexts"]
+    # Each task sends a whole table of sums, so there is only one per core.
+    per_core = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    contexts = sum_over_portions(per_core, add_neighbours, contexts=n_rows * dimensions)["contexts"]
     # The root keeps the few commonest neighbours from drowning out the rest.
     damped = (np.sign(contexts) * np.sqrt(np.abs(contexts))).reshape(n_rows, dimensions)
     return WordVectors(vocabulary, (damped / np.maximum(np.linalg.norm(damped, axis=1), 1)[:, None]).astype(np.float32))

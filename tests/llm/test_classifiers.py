@@ -100,6 +100,23 @@ def test_words_in_like_surroundings_get_like_vectors(spark):
     assert long[:-1] == pytest.approx(short[:-1], abs=1e-3)
 
 
+def test_rare_words_with_one_ending_are_told_apart_by_their_surroundings(spark):
+    rare = ["walking", "talking", "zzxqing", "z" * 40 + "ing"]
+    texts = [f"we were {word} home" for word in rare[:2]] + [f"buy now {word} free" for word in rare[2:]]
+    fitted = fit_word_vectors(documents(spark, list(enumerate(texts))).select("text"), vocabulary_size=6)
+    walking, talking, short_junk, long_junk = fitted.pool(pa.array(rare))[:, :64]
+    assert min(walking @ talking, short_junk @ long_junk) > 0.99
+    assert max(walking @ short_junk, walking @ long_junk) < 0.8
+
+
+def test_the_vocabulary_follows_exact_counts_in_any_partitioning(spark):
+    rows = [(f"a{n} a{n} a{n} b{n} b{n} everywhere",) for n in range(4)]
+    splits = (spark.sparkContext.parallelize(rows, n_tasks).toDF("text string") for n_tasks in (1, 4))
+    whole, spread = (fit_word_vectors(texts, vocabulary_size=2) for texts in splits)
+    assert whole.vocabulary.to_pylist() == spread.vocabulary.to_pylist() == ["everywhere", "a0"]
+    assert np.array_equal(whole.vectors, spread.vectors)
+
+
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(0, 2, 5000)
