@@ -5,7 +5,7 @@ listing in one process. For a crawl, an empty file is a fact to report and there
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfmill import storage
-from shelfmill.operators.frames import count_off
 from shelfmill.scratch import materialize
 
 _ENTRY_SCHEMA = pa.schema({"path": pa.string(), "size": pa.int64()})
@@ -79,8 +78,8 @@ def listing_batches(
         yield pa.RecordBatch.from_pylist(portion, _ENTRY_SCHEMA)
 
 
-def _with_text(files: DataFrame, root: str, content: Callable[[pa.NativeFile, dict], bytes]) -> DataFrame:
-    """Add as ``text`` what ``content`` reads from each row's open file."""
+def with_file_text(files: DataFrame, root: str) -> DataFrame:
+    """Add ``text``, the whole UTF-8 content of the file at each row's ``path`` below ``root``."""
     client = storage.task_client(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,33 +88,10 @@ def _with_text(files: DataFrame, root: str, content: Callable[[pa.NativeFile, di
             texts, n_chars = [], 0
             for end, row in enumerate(batch.to_pylist(), 1):
                 with system.open_input_file(f"{base}/{row['path']}") as file:
-                    texts.append(content(file, row).decode(errors="replace"))
+                    texts.append(file.read().decode(errors="replace"))
                 n_chars += len(texts[-1])
                 if n_chars >= _TEXT_PER_BATCH or end == len(batch):
                     yield batch[end - len(texts) : end].append_column("text", pa.array(texts, pa.string()))
                     texts, n_chars = [], 0
 
-    return files.mapInArrow(read, StructType([*files.schema, StructField("text", StringType())]))
-
-
-def with_file_text(files: DataFrame, root: str) -> DataFrame:
-    """Add ``text``, the whole UTF-8 content of the file at each row's ``path`` below ``root``."""
-    return _with_text(_spread(files), root, lambda file, _: file.read())
-
-
-def with_file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Cut each listed file into splits of its ``split_bytes``, and add as ``text`` the lines that start in each.
-
-    The splits of a large file are read by many tasks. An empty file has none.
-    """
-
-    def lines_starting_in_split(file: pa.NativeFile, row: dict) -> bytes:
-        start, length = row["split"] * row["split_bytes"], row["split_bytes"]
-        file.seek(max(start - 1, 0))
-        pieces = [file.read(length + 1).partition(b"\n")[2] if start else file.read(length)]
-        while pieces[-1] and not pieces[-1].endswith(b"\n"):
-            pieces.append(b"".join(file.read(4096).partition(b"\n")[:2]))
-        return b"".join(pieces)
-
-    splits = count_off(files, F.ceil(F.col("size") / F.col("split_bytes")), "split", chunk=1)
-    return _with_text(splits, root, lines_starting_in_split)
+    return _spread(files).mapInArrow(read, StructType([*files.schema, StructField("text", StringType())]))

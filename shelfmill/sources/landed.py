@@ -1,5 +1,6 @@
 """Readers for each kind of file in the crawlers' folders. A missing folder reads as empty."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,12 @@ from shelfmill.crawl.tags import unpack_tags
 from shelfmill.functions import json_text
 from shelfmill.functions.text import strip
 from shelfmill.operators.frames import empty_frame
-from shelfmill.sources.folders import list_files, with_file_lines, with_file_text
+from shelfmill.scratch import materialize
+from shelfmill.session import overriding
+from shelfmill.sources.folders import list_files, with_file_text
+
+# Relative paths that Spark's file sources may pass over, or cannot open for a colon in the file's name.
+_HIDDEN_PATH = r"(?:^|/)[_.]|\._COPYING_(?:/|$)|:[^/]*$"
 
 
 def read_text(spark: SparkSession, *paths: str, whole: bool = False) -> DataFrame:
@@ -68,20 +74,45 @@ def read_id_manifest(spark: SparkSession, path: str, missing_ok: bool = True) ->
     return ids_on_lines(read_text(spark, path))
 
 
+def _glob_literal(text: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", text)
+
+
+def _scan_batches(spark: SparkSession, root: str, names: list[str], whole: bool) -> DataFrame:
+    """Relative ``path`` and ``text`` of each line, or whole file, of the ``<root>/<batch>/<name>`` not hidden."""
+    any_name = "{" + ",".join(_glob_literal(name).replace(",", r"\,") for name in names) + "}"
+    texts = spark.read.text(
+        _glob_literal(root), wholetext=whole, lineSep="\n", pathGlobFilter=any_name, recursiveFileLookup=True
+    )
+    depth = storage.locate(spark, storage.qualify(spark, root))[1].depth()
+    encoded = F.regexp_extract("_metadata.file_path", rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+/[^/]+)$", 1)
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    texts = texts.select(path.alias("path"), F.make_valid_utf8("value").alias("text"))
+    return texts.where((F.col("path") != "") & ~F.col("path").rlike(_HIDDEN_PATH))
+
+
 def read_batch_manifests(
-    spark: SparkSession, root: str, names: Collection[str], split_bytes: int = 4 << 20
+    spark: SparkSession, root: str, names: Collection[str], split_bytes: int | None = None
 ) -> DataFrame:
     """``batch``, ``name`` and ``appid`` of each id in the manifests ``<root>/<batch>/<name>``.
 
-    One scan reads them all, and shares a long file of lines among tasks. An array is one split, since it
-    counts only if it is complete.
+    One text scan reads the files of lines, and shares a long one among tasks. Another reads the arrays whole,
+    since they count only if complete. A file whose path Spark hides is read whole by a task. With
+    ``split_bytes`` in place of the session's split size, the ids are read at once and stored.
     """
     name = F.substring_index("path", "/", -1)
-    is_array = name.endswith(".json")
-    files = list_files(spark, root, depth=1).where(name.isin(*names))
-    files = files.withColumn("split_bytes", F.when(is_array, F.col("size") + 1).otherwise(split_bytes))
-    ids = _manifest_ids(with_file_lines(files, root), is_array, "path")
-    return ids.select(F.substring_index("path", "/", 1).alias("batch"), name.alias("name"), "appid")
+    is_hidden = name.isin(*names) & F.col("path").rlike(_HIDDEN_PATH)
+    texts = with_file_text(list_files(spark, root, depth=1, sizes=False).where(is_hidden), root)
+    for whole in (False, True):
+        of_kind = sorted({file for file in names if file.endswith(".json") == whole})
+        if of_kind and storage.exists(spark, root):
+            texts = texts.unionByName(_scan_batches(spark, root, of_kind, whole))
+    ids = _manifest_ids(texts, name.endswith(".json"), "path")
+    ids = ids.select(F.substring_index("path", "/", 1).alias("batch"), name.alias("name"), "appid")
+    if split_bytes is None:
+        return ids
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        return materialize(ids)
 
 
 def list_landed_ids(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

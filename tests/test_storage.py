@@ -70,6 +70,18 @@ def test_each_line_of_a_manifest_lies_in_one_split(spark, tmp_path, split_bytes)
     assert_same_rows(found.drop("name"), [("12:00", "5"), *(("_hidden", appid) for appid in ids)])
 
 
+def test_manifests_are_read_by_two_text_scans_and_hidden_ones_once_beside_them(spark, tmp_path):
+    root, batches = tmp_path / "lake [1]", ["plain", "a b+c%20é", "day=1", "_day=2", ".dot", "b._COPYING_"]
+    for folder in [*batches, "plain/deeper", ""]:
+        (root / folder).mkdir(parents=True, exist_ok=True)
+        for name, text in {"ids.txt": "1\r\n", "ids.json": "[\n2]", "_ids.txt": "3", "other.txt": "4"}.items():
+            (root / folder / name).write_text(text)
+    names = ["ids.txt", "ids.json", "_ids.txt"]
+    found = landed.read_batch_manifests(spark, str(root), names)
+    assert found._jdf.queryExecution().sparkPlan().toString().count("FileScan text") == 2
+    assert_same_rows(found, [(batch, name, str(appid)) for batch in batches for appid, name in enumerate(names, 1)])
+
+
 def test_a_large_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
     monkeypatch.setattr("shelfmill.sources.folders._ENTRIES_PER_BATCH", 4)
     for number in range(10):
