@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmill.llm import chains
+from shelfmill import storage
+from shelfmill.llm import chains, packing, retrieval
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.packing import pack_with_neighbours, padded, pieces_of
 from shelfmill.llm.retrieval import POSTING_LISTS, ShardedIndex, posting_lists
+from shelfmill.scratch import materialize
 from tests.llm.corpus import bag, documents, prose, words
 from tests.support import frame
 
@@ -105,6 +107,44 @@ def test_a_search_of_many_shards_finds_what_brute_force_does(spark):
         assert scores[best] == pytest.approx(np.sort(scores[wanted])[::-1][:5], rel=1e-5)
 
 
+def test_shards_and_seeds_without_words_match_in_order_of_documents(spark):
+    lists = posting_lists(pa.array(["", " "]), CorpusStatistics(4, 0, np.zeros(TERM_SLOTS, np.int64)))
+    shards = frame(spark, [(n, *lists.values()) for n in range(2)], f"shard long, {POSTING_LISTS}")
+    (found,) = ShardedIndex(shards, np.array([0, 2, 4])).neighbours(np.array([1]), np.arange(4) != 1, depth=5)
+    assert found.tolist() == [0, 2, 3]
+
+
+def test_the_index_takes_under_four_bytes_a_posting_where_words_recur():
+    texts = pa.array([" ".join(f"word{(n + k) % 100}" for k in range(50)) for n in range(300)])
+    corpus = CorpusStatistics(300, 300 * 50, np.ones(TERM_SLOTS, np.int64))
+    assert sum(map(len, posting_lists(texts, corpus).values())) < 4 * 300 * 50
+
+
+def test_the_index_is_freed_before_the_sequences_are_put_together(spark, tokenizer, ids_of, monkeypatch):
+    rows, index_files = [(n, prose(n, 20)) for n in range(6)], []
+
+    def stored(index):
+        index = materialize(index)
+        index_files.extend(index.inputFiles())
+        return index
+
+    monkeypatch.setattr(packing, "materialize", stored)
+    sequences = pack_with_neighbours(documents(spark, rows), tokenizer, end_id=1, shard_bytes=1500)
+    assert index_files and not any(storage.exists(spark, file) for file in index_files)
+    assert sum(len(row.ids) for row in sequences.collect()) == 4 * sum(len(ids_of(text)) + 1 for _, text in rows)
+
+
+@pytest.mark.parametrize("depth", [1, 7, 300, 1200])
+def test_passing_over_low_scores_loses_no_match_and_no_tie(depth):
+    chance = np.random.default_rng(0)
+    scores, order = chance.integers(0, [1, 3, 50, 10**6], (1000, 4)).astype(np.float32), chance.permutation(1000)
+    finds = retrieval._Finds(4, depth)
+    for tile in np.array_split(order, 9):
+        finds.add(scores[tile], tile)
+    for own, matches in zip(scores.T, np.sort(finds.best())[:, ::-1], strict=True):
+        assert (~matches[matches >= 0] % 2**32).tolist() == np.argsort(-own, stable=True)[:depth].tolist()
+
+
 def test_each_claim_is_the_best_unused_document_however_short_the_lists(monkeypatch):
     chance = np.random.default_rng(0)
     scores, n_tokens = chance.random((300, 300)) + 3 * chance.random(300), chance.integers(1, 40, 300)
