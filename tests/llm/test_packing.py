@@ -107,6 +107,44 @@ def test_a_search_of_many_shards_finds_what_brute_force_does(spark):
         assert scores[best] == pytest.approx(np.sort(scores[wanted])[::-1][:5], rel=1e-5)
 
 
+def shards_of(spark, texts, firsts):
+    postings = Postings(*hashed_words(pa.array(texts)))
+    frequencies = np.bincount(postings.slot, minlength=TERM_SLOTS)
+    corpus = CorpusStatistics(len(texts), postings.text_lengths.sum(), frequencies)
+    lists = [posting_lists(pa.array(texts[first:end]), corpus) for first, end in pairwise(firsts)]
+    rows = [(n, n, *own.values()) for n, own in enumerate(lists)]
+    return frame(spark, rows, f"task int, shard long, {POSTING_LISTS}").repartitionById(len(rows), "task")
+
+
+def test_a_few_tasks_send_their_share_of_the_best_without_a_scratch_table(spark, monkeypatch):
+    texts, firsts, merged, widths = [prose(n, 20) for n in range(240)], np.arange(0, 241, 60), retrieval._merged, []
+
+    def measured(matches, depth):
+        widths.extend(own.shape[1] for own in matches)
+        return merged(matches, depth)
+
+    monkeypatch.setattr(retrieval, "_merged", measured)
+    monkeypatch.setattr(retrieval, "materialize", lambda rows: pytest.fail("the finds were written to a table"))
+    index = ShardedIndex(shards_of(spark, texts, firsts), firsts)
+    found = index.neighbours(np.arange(10), np.ones(240, bool), depth=100)
+    assert len(widths) == 4 and sum(widths) < 200
+    for scores, best in zip(all_scores(texts)[:10], found, strict=True):
+        assert scores[best] == pytest.approx(np.sort(scores)[::-1][:100], rel=1e-5)
+
+
+@pytest.mark.parametrize("fan_in", [2, 16])
+@pytest.mark.parametrize("n_copies", [1, 20])
+def test_no_better_document_is_passed_over_when_one_task_holds_the_best(spark, monkeypatch, fan_in, n_copies):
+    texts = [("ant bee " if n < 60 else "") + prose(n, 30) if n >= 20 else "ant bee" for n in range(240)]
+    firsts, seeds, wanted = np.arange(0, 241, 60), np.r_[:n_copies, 60:100], np.arange(240) % 9 != 0
+    monkeypatch.setattr(retrieval, "_FAN_IN", fan_in)
+    found = ShardedIndex(shards_of(spark, texts, firsts), firsts).neighbours(seeds, wanted, depth=40)
+    assert 8 * sum(len(best) < 40 for best in found) <= len(seeds)
+    for scores, best in zip(all_scores(texts)[seeds], found, strict=True):
+        assert wanted[best].all() and len(set(best)) == len(best) >= 20
+        assert scores[best] == pytest.approx(np.sort(scores[wanted])[::-1][: len(best)], rel=1e-5)
+
+
 def test_shards_and_seeds_without_words_match_in_order_of_documents(spark):
     lists = posting_lists(pa.array(["", " "]), CorpusStatistics(4, 0, np.zeros(TERM_SLOTS, np.int64)))
     shards = frame(spark, [(n, *lists.values()) for n in range(2)], f"shard long, {POSTING_LISTS}")
