@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from contextlib import closing
 from itertools import pairwise
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from shelfmill import storage
-from shelfmill.llm import chains, packing, retrieval
+from shelfmill.llm import block_scores, chains, packing, retrieval
 from shelfmill.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, Postings, hashed_words
 from shelfmill.llm.packing import pack_with_neighbours, padded, pieces_of
 from shelfmill.llm.retrieval import POSTING_LISTS, ShardedIndex, posting_lists
@@ -145,6 +146,52 @@ def test_no_better_document_is_passed_over_when_one_task_holds_the_best(spark, m
         assert scores[best] == pytest.approx(np.sort(scores[wanted])[::-1][: len(best)], rel=1e-5)
 
 
+def test_each_language_is_multiplied_alone_and_still_scored_against_the_others(spark):
+    # Three made-up languages, which have some words in common and borrow a few more.
+    chance, common = random.Random(0), [f"both{n}" for n in range(20)]
+    languages = [[f"{name}{n}" for n in range(150)] for name in ("ant", "bee", "cat")]
+    lists = [chance.choices(languages[n % 3] + common, k=200) + [chance.choice(languages[n % 2])] for n in range(297)]
+    texts, firsts = [*map(" ".join, lists), "", "both1 alone", "ant1 bee1 cat1"], np.array([0, 140, 300])
+    shards, wanted, found = shards_of(spark, texts, firsts), np.arange(300) % 7 != 0, np.zeros((300, 300))
+    scorer = block_scores.Scorer(ShardedIndex(shards, firsts)._queries(np.arange(300)))
+    assert len(scorer._groups) == 3 and all(group.asked.shape[1] <= 102 for group in scorer._groups)
+    for shard, *index in retrieval._shards(shards.drop("task").toArrow().to_batches()):
+        for tile, scores in scorer.tiles(wanted[firsts[shard] : firsts[shard + 1]], *index):
+            found[firsts[shard] + tile] += scores[:, scorer.column_of]
+    np.testing.assert_allclose(found.T, all_scores(texts) * wanted, rtol=1e-5)
+
+
+def test_a_thinned_index_finds_the_same_and_frees_its_copies(spark):
+    texts, firsts, seeds = [prose(n, 20) for n in range(120)], np.arange(0, 121, 40), np.arange(42, 120, 12)
+    sizes, files = np.array([len(set(words(text))) for text in texts]), []
+    with closing(ShardedIndex(shards_of(spark, texts, firsts), firsts)) as index:
+        for needed in np.arange(120) % 2 == 0, (np.arange(120) % 6 == 0) & (np.arange(120) >= 40):
+            index.keep_only(needed)
+            assert not any(storage.exists(spark, file) for file in files)
+            files, stored = index._shards.inputFiles(), index._shards.select("shard", "holders").toArrow()
+            assert sum(len(holders) for _, holders in retrieval._shards(stored.to_batches())) == sizes[needed].sum()
+            for scores, best in zip(all_scores(texts)[seeds], index.neighbours(seeds, needed, depth=5), strict=True):
+                assert scores[best] == pytest.approx(np.sort(scores[needed])[::-1][:5], rel=1e-5)
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
+def test_used_documents_leave_the_index_but_none_that_is_asked_for_later(monkeypatch):
+    chance = np.random.default_rng(0)
+    scores, n_tokens, kept = chance.random((900, 900)), chance.integers(1, 20, 900), [np.ones(900, bool)]
+    n_tokens[::90] = 700
+
+    def neighbours(seeds, wanted, depth):
+        indexed = np.all(kept, axis=0)
+        assert indexed[seeds].all() and indexed[wanted].all()
+        return [ranked[wanted[ranked]][:2] for ranked in np.argsort(-scores[seeds])]
+
+    index = SimpleNamespace(neighbours=neighbours, keep_only=kept.append)
+    with_whole_index = list(chains.fill_windows(index, n_tokens, window=32, n_padded=2))
+    monkeypatch.setattr(chains, "_LEAST_REWRITTEN", 1)
+    assert list(chains.fill_windows(index, n_tokens, window=32, n_padded=2)) == with_whole_index
+    assert kept[-1].sum() < 900 / 3
+
+
 def test_shards_and_seeds_without_words_match_in_order_of_documents(spark):
     lists = posting_lists(pa.array(["", " "]), CorpusStatistics(4, 0, np.zeros(TERM_SLOTS, np.int64)))
     shards = frame(spark, [(n, *lists.values()) for n in range(2)], f"shard long, {POSTING_LISTS}")
